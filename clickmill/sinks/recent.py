@@ -1,0 +1,43 @@
+"""A stream's short-term memory, for jobs that compare a micro-batch with the rows just before it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickmill.functions.periods import MICROS_PER_SECOND, instant_at
+from clickmill.sinks.versions import Versions
+
+
+class RecentRows:
+    """The rows whose `clock` lies within `seconds` of the newest one so far.
+
+    Each micro-batch is stored once, marked with its newest time. Batches that have
+    fallen out of reach are never read again, so the work per batch does not grow with the stream's
+    age. As these are plain tables, joins with them are pre-aggregated and split by AQE like any
+    batch join, which a join inside Spark's state store is not.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, clock: str, seconds: int):
+        self._batches = Versions(spark, path, schema)
+        self._clock = clock
+        self._reach = seconds * MICROS_PER_SECOND
+
+    def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store the rows of a micro-batch, and return them as read from the store."""
+        return self._batches.write(rows, batch_no, mark=F.unix_micros(F.max(self._clock)))
+
+    def newest(self, batch_no: int) -> int | None:
+        """The newest time in the batches before this one, in epoch microseconds."""
+        return max(self._marks_before(batch_no).values(), default=None)
+
+    def before(self, batch_no: int) -> DataFrame:
+        """The rows that are in reach when this micro-batch begins."""
+        marks = self._marks_before(batch_no)
+        horizon = max(marks.values(), default=0) - self._reach
+        in_reach = self._batches.read([number for number, mark in marks.items() if mark >= horizon])
+        return in_reach.where(F.col(self._clock) >= instant_at(horizon))
+
+    def _marks_before(self, batch_no: int) -> dict[int, int]:
+        return {number: mark for number, mark in self._batches.marks.items() if number < batch_no}
