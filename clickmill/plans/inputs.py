@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators.decode import decode_clicks
 from clickmill.sources.lookup import write_lookup_csv
-from clickmill.sources.replay import Replay
+from clickmill.sources.replay import equal_stretches, replay
 from clickmill.sources.tables import read_table, stream_table
 
 
@@ -20,9 +22,9 @@ def streamed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_clicks(stream_table(spark, data_dir, "click_records"))
 
 
-def click_replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
-    """A replay of the recorded topic, with its inbox in `folder`."""
-    return Replay(read_table(spark, data_dir, "click_records"), f"{folder}/inbox")
+def records_in_runs(spark: SparkSession, data_dir: str, runs: int) -> Iterator[DataFrame]:
+    """The recorded topic as the streams of that many runs of a job, cut evenly by time of receipt."""
+    return replay(spark, data_dir, "click_records", equal_stretches(runs))
 
 
 def lookup_csv(spark: SparkSession, data_dir: str, folder: str) -> str:

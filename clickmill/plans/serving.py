@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators.decode import decode_clicks
 from clickmill.operators.sketches import heavy_hitters
-from clickmill.plans.inputs import click_replay, streamed_clicks
+from clickmill.plans.inputs import records_in_runs, streamed_clicks
 from clickmill.plans.sql_views import CLICKS
 from clickmill.sources.tables import read_table, stream_table
 from clickmill.storage import work_folder
@@ -32,10 +32,9 @@ FROM clicks GROUP BY url"""
 def url_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time clicks per url, from a job that is stopped halfway through the recording and resumed."""
     folder = work_folder(spark, "url_totals")
-    replay = click_replay(spark, data_dir, folder)
-    for half in range(2):
+    for records in records_in_runs(spark, data_dir, 2):
         with backlog_run(spark, folder) as job:
-            table = serving.keep_url_totals(job, decode_clicks(replay.deliver_part(half, 2)))
+            table = serving.keep_url_totals(job, decode_clicks(records))
     return table.read()
 
 

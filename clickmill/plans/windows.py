@@ -13,7 +13,7 @@ from clickmill.functions.periods import shifted
 from clickmill.operators.decode import decode_clicks
 from clickmill.operators.results import decode_results
 from clickmill.operators.windows import DEFAULT_WINDOWS
-from clickmill.plans.inputs import click_replay, lookup_csv, streamed_clicks
+from clickmill.plans.inputs import lookup_csv, records_in_runs, streamed_clicks
 from clickmill.plans.sql_views import CLICKS, HISTORY
 from clickmill.sources.lookup import load_lookup
 from clickmill.sources.tables import read_table, stream_table
@@ -83,13 +83,13 @@ def click_windows_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the whole job halfway through the recording and resume it; `run_no` wrote the window."""
     folder = work_folder(spark, "window_job_restart")
     counts, totals = _topic(spark, folder, COUNTS_TOPIC), _topic(spark, folder, TOTAL_TOPIC)
-    replay, lookup = click_replay(spark, data_dir, folder), lookup_csv(spark, data_dir, folder)
+    lookup = lookup_csv(spark, data_dir, folder)
     runs, seen_files = [], set()
-    for half in range(2):
+    for run_no, records in enumerate(records_in_runs(spark, data_dir, 2), start=1):
         with backlog_run(spark, folder) as job:
-            minutes = start_window_job(job, replay.deliver_part(half, 2), lookup, counts, totals)
+            minutes = start_window_job(job, records, lookup, counts, totals)
         written = _job_outputs(*(_added(output.read(), seen_files) for output in (counts, totals, minutes)))
-        runs.append(written.withColumn("run_no", F.lit(half + 1)))
+        runs.append(written.withColumn("run_no", F.lit(run_no)))
     return reduce(DataFrame.union, runs)
 
 
@@ -142,10 +142,10 @@ WHERE window_end <= (FROM watermark) AND coalesce(window_end > closed_before, tr
 def sliding_total_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding totals of a recording that comes in four deliveries, so that late clicks miss windows."""
     folder = work_folder(spark, "late_totals")
-    topic, replay = _topic(spark, folder, TOTAL_TOPIC), click_replay(spark, data_dir, folder)
-    for quarter in range(4):
+    topic = _topic(spark, folder, TOTAL_TOPIC)
+    for records in records_in_runs(spark, data_dir, 4):
         with backlog_run(spark, folder) as job:
-            publish_sliding_totals(job, decode_clicks(replay.deliver_part(quarter, 4)), topic)
+            publish_sliding_totals(job, decode_clicks(records), topic)
     return decode_results(_with_bounds(topic.read())).selectExpr("window_start", "window_end", "n AS total")
 
 

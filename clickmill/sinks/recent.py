@@ -14,7 +14,7 @@ class RecentRows:
     """The rows whose `clock` lies within `seconds` of the newest one so far.
 
     Each micro-batch is stored once, marked with its newest time. Batches that have
-    fallen out of reach are never read again, so the work per batch does not grow with the stream's
+    fallen out of reach are discarded, so the work per batch does not grow with the stream's
     age. As these are plain tables, joins with them are pre-aggregated and split by AQE like any
     batch join, which a join inside Spark's state store is not.
     """
@@ -26,6 +26,7 @@ class RecentRows:
 
     def add(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the rows of a micro-batch, and return them as read from the store."""
+        self._batches.discard_before(min(self._in_reach(batch_no), default=batch_no))
         return self._batches.write(rows, batch_no, mark=F.unix_micros(F.max(self._clock)))
 
     def newest(self, batch_no: int) -> int | None:
@@ -34,10 +35,15 @@ class RecentRows:
 
     def before(self, batch_no: int) -> DataFrame:
         """The rows that are in reach when this micro-batch begins."""
-        marks = self._marks_before(batch_no)
-        horizon = max(marks.values(), default=0) - self._reach
-        in_reach = self._batches.read([number for number, mark in marks.items() if mark >= horizon])
-        return in_reach.where(F.col(self._clock) >= instant_at(horizon))
+        rows = self._batches.read(self._in_reach(batch_no))
+        return rows.where(F.col(self._clock) >= instant_at(self._horizon(batch_no)))
+
+    def _horizon(self, batch_no: int) -> int:
+        return (self.newest(batch_no) or 0) - self._reach
+
+    def _in_reach(self, batch_no: int) -> list[int]:
+        horizon = self._horizon(batch_no)
+        return [number for number, mark in self._marks_before(batch_no).items() if mark >= horizon]
 
     def _marks_before(self, batch_no: int) -> dict[int, int]:
         return {number: mark for number, mark in self._batches.marks.items() if number < batch_no}

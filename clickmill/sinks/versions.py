@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from itertools import count
 from typing import NamedTuple
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickmill.sinks.tables import Table
-from clickmill.storage import list_names, touch
+from clickmill.storage import OwnFolder, list_names
 
 
 class _Commit(NamedTuple):
@@ -19,17 +18,17 @@ class _Commit(NamedTuple):
 
     sequence: int
     number: int
-    folder: str
     mark: int | None
+    folder: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        sequence, number, folder, mark = name.split("_")
-        return cls(int(sequence), int(number), folder, int(mark) if mark else None)
+        sequence, number, mark, folder = name.split("_")
+        return cls(int(sequence), int(number), int(mark) if mark else None, folder)
 
     @property
-    def name(self) -> str:
-        return "_".join("" if part is None else str(part) for part in self)
+    def prefix(self) -> str:
+        return f"{self.sequence}_{self.number}_{'' if self.mark is None else self.mark}_"
 
 
 class Versions:
@@ -45,6 +44,7 @@ class Versions:
         self._schema = schema
         commits = sorted(_Commit.parse(name) for name in list_names(spark, f"{path}/_commits"))
         self._commits = {commit.number: commit for commit in commits}
+        self._own: dict[int, OwnFolder] = {}
         self._sequence = count(commits[-1].sequence + 1 if commits else 0)
 
     @property
@@ -62,15 +62,22 @@ class Versions:
         `mark` is a bigint aggregate of the rows that can later be looked up without reading them.
         """
         number = max(self._commits, default=-1) + 1 if number is None else number
-        folder = f"v{number}-{uuid.uuid4().hex}"
-        table = Table(self._spark, f"{self._path}/{folder}", self._schema)
+        folder = OwnFolder(self._spark, self._path, f"v{number}")
+        table = Table(self._spark, folder.path, self._schema)
         table.append(rows)
         stored = table.read()
-        commit = _Commit(next(self._sequence), number, folder, None if mark is None else stored.agg(mark).first()[0])
-        touch(self._spark, f"{self._path}/_commits/{commit.name}")
-        self._commits[number] = commit
+        marked = None if mark is None else stored.agg(mark).first()[0]
+        commit = _Commit(next(self._sequence), number, marked, folder.name)
+        folder.mark(f"{self._path}/_commits", commit.prefix)
+        self._commits[number], self._own[number] = commit, folder
         return stored
 
+    def discard_before(self, number: int) -> None:
+        """Remove the lower versions that this object wrote. Those of earlier runs stay."""
+        for old in sorted(own for own in self._own if own < number):
+            del self._commits[old]
+            self._own.pop(old).remove()
+
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of all those versions together."""
         if not numbers:
@@ -116,7 +123,11 @@ class UpsertTable:
         if self._merged.numbers and len(pending) < self._max_pending:
             self._changes.write(self._merge(changes), batch_no)
         else:
+            previous = max(self._merged.numbers, default=-1)
             self._merged.write(self._merge(changes.unionByName(self._stored(pending))), batch_no)
+            # The previous table and its changes stay, for readers that are still under way.
+            self._merged.discard_before(previous)
+            self._changes.discard_before(previous)
 
     def read(self) -> DataFrame:
         pending = self._pending()

@@ -2,41 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import instant_at
+from clickmill.sources.tables import read_table, stream_table
 
+# A part of a recording's time range, from one fraction of it up to another.
+Stretch = tuple[Fraction, Fraction]
 
-class Replay:
-    """Feeds a stream with stretches of `recording`, given as fractions of its time range."""
 
-    def __init__(self, recording: DataFrame, inbox: str, clock: str = "received_at"):
-        self._recording = recording
-        self._inbox = inbox
-        self._clock = F.col(clock)
-        first, last = recording.agg(F.unix_micros(F.min(clock)), F.unix_micros(F.max(clock))).first()
-        self._first, self._span = (0, 0) if first is None else (first, last - first)
+def equal_stretches(parts: int) -> list[Stretch]:
+    return [(Fraction(part, parts), Fraction(part + 1, parts)) for part in range(parts)]
 
-    def deliver(self, start: Fraction, end: Fraction) -> DataFrame:
-        """Add the rows from `start` up to `end` to the inbox and return the inbox as a stream.
 
-        A row exactly at `end` is left for the next stretch, unless the recording ends there.
-        """
-        rows = self._recording
-        if start > 0:
-            rows = rows.where(self._clock >= self._instant(start))
-        if end < 1:
-            rows = rows.where(self._clock < self._instant(end))
-        rows.write.mode("append").parquet(self._inbox)
-        return rows.sparkSession.readStream.schema(rows.schema).parquet(self._inbox)
+def replay(
+    spark: SparkSession, data_dir: str, name: str, stretches: Sequence[Stretch], clock: str = "received_at"
+) -> Iterator[DataFrame]:
+    """One stream for each run of a job. Resumed on the next one, the job gets the next stretch.
 
-    def deliver_part(self, part: int, parts: int) -> DataFrame:
-        """Deliver one of `parts` equally long stretches, counted from 0."""
-        return self.deliver(Fraction(part, parts), Fraction(part + 1, parts))
+    A row exactly at the end of a stretch is left out of it, unless the recording ends there. Nothing
+    is copied: every stretch is a source of its own on the recorded table, with a filter that reaches
+    the scan, and it shows no files before its turn.
+    """
+    extent = read_table(spark, data_dir, name).agg(F.unix_micros(F.min(clock)), F.unix_micros(F.max(clock)))
+    first, last = (micros or 0 for micros in extent.first())
 
-    def _instant(self, fraction: Fraction) -> Column:
-        return instant_at(self._first + ceil(self._span * fraction))
+    def covers(start: Fraction, end: Fraction) -> Column:
+        since, until = (first + ceil((last - first) * fraction) for fraction in (start, end))
+        return F.col(clock).between(instant_at(since), instant_at(last if end == 1 else until - 1))
+
+    for run in range(len(stretches)):
+        sources = (
+            stream_table(spark, data_dir, name, withheld=turn > run).where(covers(*stretch))
+            for turn, stretch in enumerate(stretches)
+        )
+        yield reduce(DataFrame.union, sources)

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.sources.schemas import TABLES
 
+# Spark takes no file whose name starts with an underscore for data.
+_NO_DATA_FILE = "_withheld"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream from its first row. What it holds at the start is one micro-batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, withheld: bool = False) -> DataFrame:
+    """The table as a stream from its first row. What it holds at the start is one micro-batch.
+
+    A `withheld` stream shows no files, so a job finds them all new when it resumes without that.
+    """
+    reader = spark.readStream.schema(TABLES[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}", pathGlobFilter=_NO_DATA_FILE if withheld else None)

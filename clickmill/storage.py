@@ -74,6 +74,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+class OwnFolder:
+    """A folder with a new, random name, and so the only kind of path that is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._markers: list[str] = []
+
+    def mark(self, folder: str, prefix: str) -> None:
+        """Create a marker in another folder, named by `prefix` and this folder's name."""
+        self._markers.append(f"{folder}/{prefix}{self.name}")
+        touch(self._spark, self._markers[-1])
+
+    def remove(self) -> None:
+        """Remove the markers and then the folder."""
+        for path in [*self._markers, self.path]:
+            file_system, location = _resolve(self._spark, path)
+            file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -67,6 +67,7 @@ def tail_results_as_group(
         ends = batch.select(*_LOG, (F.col("record_offset") + 1).alias("next_offset"))
         advanced = ends.unionByName(positions.frame).groupBy(*_LOG).agg(F.max("next_offset").alias("next_offset"))
         tail.positions.write(advanced.withColumn("consumer_group", F.lit(group)), batch_no)
+        tail.positions.discard_before(batch_no - 1)
 
     job.for_each_batch("payloads", payload_texts(records), show)
     return tail
