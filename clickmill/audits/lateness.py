@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.periods import HOUR, MICROS_PER_SECOND, millis_between, period_start, shifted
-from clickmill.operators.ordered import MICROS_BLOCK_BITS, OFFSET_BLOCK_BITS, with_preceding
+from clickmill.functions.periods import HOUR, millis_between, period_no, period_start, shifted
+from clickmill.operators.decode import decode_clicks
+from clickmill.operators.joins import side_table
+from clickmill.operators.ordered import OFFSET_BLOCK_BITS, with_preceding
 from clickmill.operators.windows import DEFAULT_WINDOWS
 from clickmill.sources.schemas import CLICK_RECORD_KEY
-from clickmill.storage import checkpointed
+from clickmill.storage import checkpointed_with
 
 CANDIDATE_DELAYS = (0, 5, 20, 60, 300, 3600)
 
 # A quantile's rank is off by at most the number of records divided by this.
 _QUANTILE_ACCURACY = 2000
 
+_NEVER = 2**63 - 1
+
 
 def late_clicks(clicks: DataFrame, disorder: int = DEFAULT_WINDOWS.disorder) -> DataFrame:
     """Each click that is more than `disorder` seconds older than one before it in its partition."""
@@ -30,31 +35,41 @@ def late_clicks(clicks: DataFrame, disorder: int = DEFAULT_WINDOWS.disorder) ->
 
 
 def losses_by_delay(
-    clicks: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, window: int = DEFAULT_WINDOWS.listed
+    records: DataFrame,
+    delays: Sequence[int] = CANDIDATE_DELAYS,
+    window: int = DEFAULT_WINDOWS.listed,
+    per_partition: bool = False,
 ) -> DataFrame:
-    """For each watermark delay in seconds, the clicks that would find their window closed.
+    """For each watermark delay in seconds, the clicks among `records` that would find their window closed.
 
-    A click meets the watermark of all clicks received strictly before it. Copies all count, as they
-    do in the window job.
+    A window closes on receipt of a click that is `delay` past its end, as in Spark. With
+    `per_partition` it waits until every partition has delivered such a click. Copies all count, as
+    they do in the window job. The clicks are not shuffled: they meet a table of closing times.
     """
-    window_end = shifted(period_start("event_time", window), window).alias("window_end")
-    receipts = clicks.groupBy("received_at", window_end).agg(
-        F.count("*").alias("clicks"), F.max("event_time").alias("newest")
+    step = gcd(window, *delays)
+    reader = F.col("partition_no") if per_partition else F.lit(0)
+    steps = (
+        decode_clicks(records)
+        .groupBy(reader.alias("reader"), period_no("event_time", step).alias("step_no"))
+        .agg(F.unix_micros(F.min("received_at")).alias("first_received"), F.count("*").alias("clicks"))
     )
-    compared = with_preceding(
-        checkpointed(receipts), [], F.unix_micros("received_at"), MICROS_BLOCK_BITS, {"horizon": (F.max, "newest")}
+    steps, measured = checkpointed_with(steps, clicks=F.sum("clicks"))
+    closings = side_table(_closing_times(steps, step, window, delays))
+    is_lost = {delay: F.unix_micros("received_at") > F.col(f"closed_{delay}") for delay in delays}
+    placed = records.withColumn("window_no", period_no("record_ts", window)).join(closings.joinable, "window_no")
+    windows = (
+        decode_clicks(placed.where(is_lost[min(delays)]))
+        .groupBy("window_no")
+        .agg(*(F.count_if(lost).alias(f"lost_{delay}") for delay, lost in is_lost.items()))
     )
-    overdue = F.unix_micros("horizon") - F.unix_micros("window_end")
-    lost = (F.sum(F.when(overdue >= delay * MICROS_PER_SECOND, F.col("clicks"))) for delay in delays)
-    windows = compared.groupBy("window_end").agg(F.sum("clicks").alias("clicks"), F.array(*lost).alias("lost"))
     outcomes = (
         F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
-            F.coalesce(F.sum(F.col("lost")[index]), F.lit(0)).alias("lost_clicks"),
-            F.count(F.col("lost")[index]).alias("windows_affected"),
+            F.lit(measured["clicks"] or 0).cast("bigint").alias("clicks"),
+            F.coalesce(F.sum(f"lost_{delay}"), F.lit(0)).alias("lost_clicks"),
+            F.count_if(F.col(f"lost_{delay}") > 0).alias("windows_affected"),
         )
-        for index, delay in enumerate(delays)
+        for delay in is_lost
     )
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
@@ -72,3 +87,25 @@ def delivery_delays(records: DataFrame) -> DataFrame:
     )
     quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(["p50_ms", "p90_ms", "p99_ms"]))
     return hours.select("partition_no", "hour_start", "records", *quantiles, "max_ms")
+
+
+def _closing_times(steps: DataFrame, step: int, window: int, delays: Sequence[int]) -> DataFrame:
+    """Per `window_no` and delay, when the last reader first received a stamp that far past the window.
+
+    `steps` has one row per reader and `step` seconds of event time, however much traffic there is.
+    """
+    later = Window.partitionBy("reader").orderBy(F.desc("step_no")).rowsBetween(Window.unboundedPreceding, -1)
+    passed = steps.select("step_no", F.coalesce(F.min("first_received").over(later), F.lit(_NEVER)).alias("passed"))
+    began = steps.groupBy("reader").agg(F.min("first_received").alias("passed"))
+    began = began.select(F.lit(-_NEVER).alias("step_no"), "passed")
+    questions = (
+        steps.select(F.floor(F.col("step_no") / (window // step)).alias("window_no"))
+        .distinct()
+        .withColumn("delay", F.explode(F.lit(list(delays))))
+        .withColumn("step_no", F.expr(f"((window_no + 1) * {window} + delay) DIV {step} - 1"))
+    )
+    answers = questions.unionByName(passed.union(began), allowMissingColumns=True).withColumn(
+        "closed", F.max("passed").over(Window.orderBy("step_no"))
+    )
+    closed = (F.max(F.when(F.col("delay") == delay, F.col("closed"))).alias(f"closed_{delay}") for delay in {*delays})
+    return answers.where(F.col("window_no").isNotNull()).groupBy("window_no").agg(*closed)

@@ -15,6 +15,7 @@ from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, listed_counts,
 from clickmill.sinks.tables import Table
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
+ROLLUPS = "grain string, period_start timestamp, all_urls boolean, url string, clicks bigint"
 
 
 class WindowTables(NamedTuple):
@@ -43,15 +44,15 @@ def build_rollups(history: DataFrame, path: str) -> Table:
 
     The history is read once; each grain is summed from the stored rows of the one below it.
     """
+    table = Table(history.sparkSession, path, ROLLUPS, ("grain",))
     finer = history.select(F.col("event_time").alias("period_start"), "url", F.lit(1).alias("clicks"))
     for grain, seconds in GRAINS.items():
         level = (
             finer.withColumn("period_start", period_start("period_start", seconds))
             .groupingSets([["period_start", "url"], ["period_start"]], "period_start", "url")
             .agg((F.grouping("url") == 1).alias("all_urls"), F.sum("clicks").alias("clicks"))
-            .select(F.lit(grain).alias("grain"), "period_start", "all_urls", "url", "clicks")
         )
-        table = _replace(level, path, "grain")
+        table.replace_partitions(level.withColumn("grain", F.lit(grain)), arrange=False)
         finer = table.read().where((F.col("grain") == grain) & ~F.col("all_urls"))
     return table
 

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from clickmill.functions.periods import utc_day
 from clickmill.operators.decode import decode_clicks, rejected_records
 from clickmill.operators.history import history_clicks
-from clickmill.operators.offsets import count_once
+from clickmill.operators.offsets import count_once, offset_words, without_offsets, word_of
 from clickmill.sinks.ledger import append_once
 from clickmill.sinks.revisions import Revisions
 from clickmill.sinks.tables import Table
+from clickmill.sinks.versions import Versions
 from clickmill.sources.schemas import CLICK_RECORD_KEY, REJECTED_RECORD
-from clickmill.storage import checkpointed_with
 
 DAILY_COUNTS = "click_day date, url string, clicks bigint"
 
+# A row of the log has either a day and a url with their new clicks, or a word with its new offsets.
+_MERGE_LOG = f"{DAILY_COUNTS}, partition_no bigint, word bigint, bits bigint"
+
 _DAY_AND_URL = ["click_day", "url"]
+_OFFSET_WORD = ["partition_no", "word"]
 
 
 def write_daily_counts(records: DataFrame, folder: str) -> Table:
@@ -37,49 +41,46 @@ class MergedDailyCounts:
     """Daily counts that start from the history and are corrected as more clicks arrive.
 
     `added` is the part of a row's `clicks` that came from merges, and `outcome` says what they did
-    to it: 'inserted', 'updated' or 'kept'. The merged clicks are remembered in a second table, from
-    which `added` is counted, so that no record can be added twice.
+    to it: 'inserted', 'updated' or 'kept'. A merge is logged before it is applied, in one write that
+    holds both its counts and, as bit sets, the offsets behind them. So no record is ever added twice,
+    and a merge that was cut short is finished by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(
             spark, f"{folder}/daily_counts", f"{DAILY_COUNTS}, added bigint, outcome string", ("click_day",)
         )
-        self._merged_clicks = Table(
-            spark,
-            f"{folder}/merged_clicks",
-            "click_day date, partition_no bigint, record_offset bigint, url string",
-            ("click_day",),
-        )
+        self._log = Versions(spark, f"{folder}/merges", _MERGE_LOG)
 
     def start_from(self, history: DataFrame) -> None:
-        """Write the history's days, in which every row is a click."""
+        """Write the history's days, in which every row is a click. Merged counts are never replaced."""
+        if self._log.numbers:
+            raise ValueError(f"{self.table.path} already holds merged clicks")
         counts = _dated(history_clicks(history)).groupBy(*_DAY_AND_URL).agg(F.count("*").alias("clicks"))
         self.table.replace_partitions(counts.withColumns({"added": F.lit(0), "outcome": F.lit("kept")}))
 
     def merge(self, records: DataFrame) -> None:
         """Add the clicks that have not been merged before. Only days that gain a click are rewritten."""
+        self._log.write(self._log_entry(records))
         revisions = Revisions(self.table)
         revisions.recover()
-        clicks = _dated(decode_clicks(records)).select(*self._merged_clicks.columns)
-        clicks, calendar = checkpointed_with(clicks, days=F.collect_set("click_day"))
-        append_once(self._merged_clicks, clicks, CLICK_RECORD_KEY)
-        if days := self._days_behind(calendar["days"]):
-            revisions.apply(self._recounted(days))
-
-    def _days_behind(self, days: list) -> list:
-        """Those of `days` with merged clicks that the counts do not hold yet."""
-        merged = self._merged_clicks.read().select("click_day", F.lit(1).alias("missing"))
-        counted = self.table.read().select("click_day", -F.col("added"))
-        balance = merged.union(counted).where(F.col("click_day").isin(days)).groupBy("click_day")
-        return [day for day, missing in balance.sum("missing").collect() if missing]
-
-    def _recounted(self, days: list) -> DataFrame:
-        started = self.table.read().selectExpr(*_DAY_AND_URL, "clicks - added AS clicks", "0L AS added")
-        merged = self._merged_clicks.read().selectExpr(*_DAY_AND_URL, "1L AS clicks", "1L AS added")
+        pending = self._log.read([number for number in self._log.numbers if number > revisions.newest])
+        gains = pending.where(F.col("url").isNotNull())
+        if days := [day for (day,) in gains.select(F.unix_date("click_day")).distinct().collect()]:
+            revisions.apply(self._with_gains(gains, days), self._log.numbers[-1])
+
+    def _log_entry(self, records: DataFrame) -> DataFrame:
+        words = offset_words(_dated(decode_clicks(records)), [*_DAY_AND_URL, "partition_no"])
+        if self._log.numbers:
+            first, last = records.agg(word_of(F.min("record_offset")), word_of(F.max("record_offset"))).first()
+            words = without_offsets(words, self._log.read(self._log.numbers).where(F.col("word").between(first, last)))
+        both = words.groupingSets([_DAY_AND_URL, _OFFSET_WORD], *_DAY_AND_URL, *_OFFSET_WORD)
+        return both.agg(F.sum(F.bit_count("bits")).alias("clicks"), F.bit_or("bits").alias("bits"))
+
+    def _with_gains(self, gains: DataFrame, days: list[int]) -> DataFrame:
+        stored = self.table.read().where(F.unix_date("click_day").isin(days)).drop("outcome")
         counts = (
-            started.union(merged)
-            .where(F.col("click_day").isin(days))
+            stored.unionByName(gains.selectExpr(*_DAY_AND_URL, "clicks", "clicks AS added"))
             .groupBy(*_DAY_AND_URL)
             .agg(F.sum("clicks").alias("clicks"), F.sum("added").alias("added"))
         )

@@ -77,6 +77,13 @@ def load_stdout_lines(lines: DataFrame, folder: str) -> StdoutTables:
     return tables
 
 
+def load_web_requests(requests: DataFrame, path: str) -> Table:
+    """Store each request of the web logs once, under its UTC day. A log may be handed in again."""
+    table = Table(requests.sparkSession, path, f"{TABLES['web_requests']}, request_day date", ("request_day",))
+    append_once(table, requests.withColumn("request_day", utc_day("requested_at")), ["request_id"])
+    return table
+
+
 def load_lookup_lines(lines: DataFrame, folder: str, view: str = LOOKUP_ENTRIES_VIEW) -> LookupTables:
     """Store the entries of the list's editions, which SQL can then read as `view`, and the bad lines."""
     spark = lines.sparkSession

@@ -1,0 +1,199 @@
+"""The command line: start and stop the stream jobs, publish and follow topics, and run the plans."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill.batch.loads import publish_clicks
+from clickmill.operators.decode import decode_clicks
+from clickmill.operators.encode import CLICK_PARTITIONS
+from clickmill.operators.windows import Windows
+from clickmill.plans.catalogue import all_plans, summary
+from clickmill.session import build_session
+from clickmill.sources.lookup import load_lookup
+from clickmill.sources.schemas import TABLES
+from clickmill.sources.topics import CLICKS_TOPIC, COUNTS_TOPIC, TOTAL_TOPIC, FolderTopic, KafkaTopic, Topic
+from clickmill.streaming import alerts, dashboards, ingest, serving
+from clickmill.streaming.job import CHECKPOINT_SECONDS, StreamJob, request_stop
+from clickmill.streaming.results import tail_results
+from clickmill.streaming.windows import WindowOptions, offer_views, print_rows, start_window_job
+
+logger = logging.getLogger(__name__)
+
+# The jobs that need nothing but the click topic: some take its raw records, the others its clicks.
+_RECORD_JOBS = {
+    "archive": ingest.archive_records,
+    "deduplicate": ingest.store_records_once,
+    "validate": ingest.validate_records,
+    "grand-total": serving.keep_grand_total,
+}
+_CLICK_JOBS = {
+    "url-totals": serving.keep_url_totals,
+    "popularity": serving.keep_popularity,
+    "frequent-urls": serving.keep_frequent_urls,
+    "sites": dashboards.track_sites,
+    "peaks": dashboards.track_peaks,
+    "variety": dashboards.track_url_variety,
+    "leaders": dashboards.track_leaders,
+    "spikes": alerts.alert_on_spikes,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Spark's own settings come from spark-submit or spark-defaults.conf."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("clickmill").setLevel(logging.INFO)
+    options.command(options)
+
+
+def windows(options: argparse.Namespace) -> None:
+    """Run the window job: per-url counts and sliding totals to their topics, listed minutes printed."""
+    choices = WindowOptions(
+        windows=_window_lengths(options),
+        wall_clock=not options.recorded_clock,
+        fail_on_bad=options.fail_on_bad,
+        colon_names=options.colon_names,
+    )
+    with _job(options) as job:
+        counts, totals = (_topic(job.spark, options, name) for name in (COUNTS_TOPIC, TOTAL_TOPIC))
+        start_window_job(job, _click_records(job, options), options.lookup, counts, totals, choices)
+        job.wait()
+
+
+def sql(options: argparse.Namespace) -> None:
+    """Run a statement on the views `clicks` and `url_lookup`; print its rows and keep them as `answer`."""
+    with _job(options) as job:
+        offer_views(decode_clicks(_click_records(job, options)), load_lookup(job.spark, options.lookup))
+        print_rows(job, "answer", job.spark.sql(options.statement))
+        job.wait()
+
+
+def stream(options: argparse.Namespace) -> None:
+    """Run further jobs on the click topic. Each keeps its table in the job's folder."""
+    with _job(options) as job:
+        records = _click_records(job, options)
+        for name in dict.fromkeys(options.jobs):
+            if name in _RECORD_JOBS:
+                _RECORD_JOBS[name](job, records)
+            else:
+                _CLICK_JOBS[name](job, decode_clicks(records))
+        job.wait()
+
+
+def tail(options: argparse.Namespace) -> None:
+    """Follow both result topics and print every payload."""
+    with _job(options) as job:
+        start = "earliest" if options.from_start else "latest"
+        counts, totals = (_topic(job.spark, options, name, start).stream() for name in (COUNTS_TOPIC, TOTAL_TOPIC))
+        tail_results(job, counts.unionByName(totals))
+        job.wait()
+
+
+def stop(options: argparse.Namespace) -> None:
+    """Ask a running job to stop at its next saved point. Started on the same folder, it resumes."""
+    request_stop(build_session(), options.folder)
+
+
+def publish(options: argparse.Namespace) -> None:
+    """Send stored clicks to the click topic."""
+    spark = build_session()
+    history = spark.read.schema(TABLES["click_history"]).parquet(options.clicks)
+    unpublished = publish_clicks(history, _topic(spark, options, CLICKS_TOPIC), options.folder, options.partitions)
+    logger.info("%d rows had no url or no valid time and were set aside in %s", unpublished.count(), options.folder)
+
+
+def plans(_: argparse.Namespace) -> None:
+    """List the plans that `run` knows."""
+    for name, plan in all_plans().items():
+        print(f"{name:30} {summary(plan)}")
+
+
+def run(options: argparse.Namespace) -> None:
+    """Run one plan on a folder of recorded tables; show its first rows or write all of them."""
+    result = all_plans()[options.plan](build_session(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clickmill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable[[argparse.Namespace], None], *shared: Callable) -> argparse.ArgumentParser:
+        own = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command)
+        for add_options in shared:
+            add_options(own)
+        return own
+
+    job_options = _add_topics, _add_folder, _add_pace
+    own = add(windows, *job_options, _add_lookup)
+    own.add_argument("--recorded-clock", action="store_true", help="count urls by `received_at`, not the live clock")
+    own.add_argument("--fail-on-bad", action="store_true", help="fail at a record that is no click")
+    own.add_argument("--colon-names", action="store_true", help="write results with a colon before each member name")
+    for length in fields(Windows):
+        flag = f"--{length.name.replace('_', '-')}-seconds"
+        own.add_argument(flag, dest=length.name, type=int, default=length.default, help="default: %(default)s")
+
+    add(sql, *job_options, _add_lookup).add_argument("statement")
+    add(stream, *job_options).add_argument("jobs", nargs="+", choices=[*_RECORD_JOBS, *_CLICK_JOBS])
+    add(tail, *job_options).add_argument("--from-start", action="store_true", help="on Kafka, do not start at the end")
+    add(stop, _add_folder)
+
+    own = add(publish, _add_topics, _add_folder)
+    own.add_argument("clicks", help="Parquet with event_time, url and click_time")
+    own.add_argument("--partitions", type=int, default=CLICK_PARTITIONS, help="partitions of the click topic")
+
+    add(plans)
+    own = add(run)
+    own.add_argument("plan", choices=list(all_plans()), metavar="PLAN")
+    own.add_argument("data", help="the folder that holds each table as NAME.parquet")
+    own.add_argument("--output", help="a new folder for the result, as Parquet")
+    return parser
+
+
+def _add_topics(parser: argparse.ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--brokers", help="Kafka brokers, as host:port,...")
+    place.add_argument("--topics", help="instead of Kafka, a folder with one folder per topic")
+    parser.add_argument("--kafka-options", type=json.loads, default={}, help="options of the connector, as JSON")
+
+
+def _add_folder(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--folder", required=True, help="the job's own folder, which every executor can reach")
+
+
+def _add_pace(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--backlog", action="store_true", help="work off what the topics hold, then end")
+    parser.add_argument("--checkpoint-seconds", type=float, default=CHECKPOINT_SECONDS, help="default: %(default)s")
+
+
+def _add_lookup(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lookup", required=True, help="the listed urls: a CSV file with one column and no header")
+
+
+def _job(options: argparse.Namespace) -> StreamJob:
+    return StreamJob(build_session(), options.folder, options.backlog, options.checkpoint_seconds)
+
+
+def _topic(spark: SparkSession, options: argparse.Namespace, name: str, start: str = "earliest") -> Topic:
+    if options.brokers:
+        return KafkaTopic(spark, name, options.brokers, start, options.kafka_options)
+    return FolderTopic(spark, name, f"{options.topics}/{name}")
+
+
+def _click_records(job: StreamJob, options: argparse.Namespace) -> DataFrame:
+    return _topic(job.spark, options, CLICKS_TOPIC).stream()
+
+
+def _window_lengths(options: argparse.Namespace) -> Windows:
+    return Windows(**{length.name: getattr(options, length.name) for length in fields(Windows)})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Regular expressions for JSON values that need no parser: a string without escapes, and a
 # non-negative integer short enough to fit 64 bits.
-PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 PLAIN_INTEGER = r"(?:0|[1-9][0-9]{0,17})"
 
 
@@ -37,6 +37,11 @@ def string_content(json: Column) -> Column:
     )
 
 
+def between_quotes(plain_json: Column, quote_no: int) -> Column:
+    """The text between that double quote, counted from 1, and the next. For JSON without escapes."""
+    return F.substring_index(F.substring_index(plain_json, '"', quote_no + 1), '"', -1)
+
+
 def member(document: Column, name: str) -> Column:
     """A top-level member as a variant. An absent member is SQL null; a JSON null is not."""
     return F.try_variant_get(document, f'$["{name}"]', "variant")

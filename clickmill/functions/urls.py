@@ -13,6 +13,12 @@ def url_path(url: Column) -> Column:
     return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
 
 
+def url_host(url: Column) -> Column:
+    """The host of an absolute http or https url, in lower case and without `www.`; else null."""
+    host = F.regexp_extract(url, r"(?i)\Ahttps?://(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)", 1)
+    return F.nullif(F.lower(host), F.lit(""))
+
+
 def path_segments(path: Column) -> Column:
     """The non-empty pieces between the slashes."""
     return F.array_remove(F.split(path, "/"), "")

@@ -87,6 +87,11 @@ def with_robot_score(visitors: DataFrame, weights: DataFrame) -> DataFrame:
     return visitors.withColumn("robot_score", 1 / (1 + F.exp(-sum(terms))))
 
 
+def likely_robots(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The visitors that are labelled as robots, or have no label and score above `threshold`."""
+    return scored.where(F.coalesce("is_robot", F.col("robot_score") > threshold)).select("visitor_id")
+
+
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The chance that a robot outscores a person, with ties as half; null without both.
 

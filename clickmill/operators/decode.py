@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.json_text import (
     PLAIN_INTEGER,
     PLAIN_STRING,
+    between_quotes,
     is_json,
     is_object,
     lenient_integer,
@@ -22,8 +23,8 @@ from clickmill.functions.records import utf8_text
 from clickmill.operators.payloads import PAYLOAD_COLUMNS, computed_once, with_payload
 
 PLAIN_CLICK_MEMBERS = rf'"url":{PLAIN_STRING},"time":{PLAIN_INTEGER}'
-_FURTHER_MEMBER = rf',"(?!url"|time")\w++":(?:{PLAIN_INTEGER}|{PLAIN_STRING})'
-_PLAIN_CLICK = rf"\{{{PLAIN_CLICK_MEMBERS}(?:{_FURTHER_MEMBER}){{0,16}}\}}"
+_FURTHER_MEMBER = rf',"(?!url"|time")\w+":(?:{PLAIN_INTEGER}|{PLAIN_STRING})'
+_PLAIN_CLICK = rf"\{{{PLAIN_CLICK_MEMBERS}(?:\}}|(?:{_FURTHER_MEMBER}){{1,16}}\}})"
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
@@ -33,14 +34,12 @@ def inspect_records(records: DataFrame) -> DataFrame:
     Event time is the record's own stamp, never the `time` in its payload.
     """
     text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
-    plain_url = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
-    plain_time = F.regexp_extract(text, r'","time":(\d+)', 1).try_cast("bigint")
-    url = F.when(is_plain, plain_url).otherwise(lenient_text(member(payload, "url")))
+    url = F.when(is_plain, between_quotes(text, 3)).otherwise(lenient_text(member(payload, "url")))
+    plain_time = F.btrim(between_quotes(text, 6), F.lit(":,}")).try_cast("bigint")
     click_time = F.when(is_plain, plain_time).otherwise(lenient_integer(member(payload, "time")))
-    judged = computed_once(with_payload(records, _PLAIN_CLICK), reason=_first_defect(text, is_plain, payload))
-    return judged.withColumns(
-        {"url": F.coalesce(url, F.lit("")), "click_time": click_time, "event_time": F.col("record_ts")}
-    ).drop(*PAYLOAD_COLUMNS)
+    parsed = with_payload(records, _PLAIN_CLICK).withColumn("url", F.coalesce(url, F.lit("")))
+    judged = computed_once(parsed, reason=_first_defect(text, is_plain, payload))
+    return judged.withColumns({"click_time": click_time, "event_time": F.col("record_ts")}).drop(*PAYLOAD_COLUMNS)
 
 
 def decode_clicks(records: DataFrame, fail_on_bad: bool = False) -> DataFrame:
@@ -64,8 +63,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def _first_defect(text: Column, is_plain: Column, payload: Column) -> Column:
     key = F.col("record_key")
+    is_keyed_by_url = key.cast("string") == F.concat(F.lit('"'), F.col("url"), F.lit('"'))
     return (
-        F.when(key.isNotNull() & ~is_json(utf8_text(key)), "bad_key")
+        F.when(is_plain & is_keyed_by_url, F.lit(None))
+        .when(key.isNotNull() & ~is_json(utf8_text(key)), "bad_key")
         .when(is_plain, F.lit(None))
         .when(F.col("record_value").isNull(), "no_value")
         .when(text.isNull(), "not_utf8")

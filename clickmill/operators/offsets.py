@@ -18,6 +18,26 @@ _WORD_BITS = 6
 _WORD_SIZE = 1 << _WORD_BITS
 
 
+def word_of(offset: Column | str) -> Column:
+    """The number of the word that has a bit for `offset`."""
+    return F.shiftright(offset, _WORD_BITS)
+
+
+def offset_words(records: DataFrame, keys: Sequence[str], extremes: Mapping[str, Fold] | None = None) -> DataFrame:
+    """Per `keys`, which must include the partition, and `word`: the `bits` of the offsets that occur."""
+    bit = F.expr(f"shiftleft(1L, CAST(record_offset & {_WORD_SIZE - 1} AS INT))")
+    folds = (fold(source).alias(alias) for alias, (fold, source) in (extremes or {}).items())
+    return records.groupBy(*keys, word_of("record_offset").alias("word")).agg(F.bit_or(bit).alias("bits"), *folds)
+
+
+def without_offsets(words: DataFrame, known: DataFrame) -> DataFrame:
+    """`words` less the offsets that the `known` words hold. A word that has none left is dropped."""
+    place = ["partition_no", "word"]
+    masks = known.groupBy(*place).agg(F.bitwise_not(F.bit_or("bits")).alias("mask"))
+    remaining = F.coalesce(F.col("bits").bitwiseAND(F.col("mask")), "bits")
+    return words.join(masks, place, "left").withColumn("bits", remaining).where(F.col("bits") != 0).drop("mask")
+
+
 def count_once(
     records: DataFrame, keys: Sequence[str], name: str = "records", extremes: Mapping[str, Fold] | None = None
 ) -> DataFrame:
@@ -26,7 +46,7 @@ def count_once(
     `extremes` adds minima and maxima, which copies do not change.
     """
     extremes = extremes or {}
-    words = _offset_words(records, list(dict.fromkeys([*keys, "partition_no"])), extremes)
+    words = offset_words(records, list(dict.fromkeys([*keys, "partition_no"])), extremes)
     return words.groupBy(*keys).agg(
         F.sum(F.bit_count("bits")).alias(name), *(fold(alias).alias(alias) for alias, (fold, _) in extremes.items())
     )
@@ -38,7 +58,7 @@ def offset_runs(records: DataFrame) -> DataFrame:
     firsts = _set_bits(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
     lasts = _set_bits(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
     is_full = bits == -1
-    edges = _offset_words(records, ["partition_no"], {}).select(
+    edges = offset_words(records, ["partition_no"]).select(
         "partition_no",
         F.shiftleft("word", _WORD_BITS).alias("base"),
         F.when(is_full, F.array(F.lit(0))).otherwise(firsts).alias("first"),
@@ -51,12 +71,5 @@ def offset_runs(records: DataFrame) -> DataFrame:
     )
 
 
-def _offset_words(records: DataFrame, keys: list[str], extremes: Mapping[str, Fold]) -> DataFrame:
-    bit = F.expr(f"shiftleft(1L, CAST(record_offset & {_WORD_SIZE - 1} AS INT))")
-    return records.groupBy(*keys, F.shiftright("record_offset", _WORD_BITS).alias("word")).agg(
-        F.bit_or(bit).alias("bits"), *(fold(source).alias(alias) for alias, (fold, source) in extremes.items())
-    )
-
-
 def _set_bits(word: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.lit(_WORD_SIZE - 1)), lambda place: F.getbit(word, place) == 1)

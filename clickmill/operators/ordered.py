@@ -14,6 +14,9 @@ from clickmill.operators.offsets import Fold, count_once
 OFFSET_BLOCK_BITS = 16
 MICROS_BLOCK_BITS = 20
 
+# Most blocks enter a sweep as one row, so its own blocks span 64 of them.
+_BLOCKS_PER_SWEEP_BITS = 6
+
 _PAIRWISE = {
     F.max: F.greatest,
     F.min: F.least,
@@ -74,8 +77,8 @@ def with_records_from(
     sweep = tallies.withColumn("_order", -F.col("position")).unionByName(
         pinned.frame.withColumn("_order", 1 - F.col("position")), allowMissingColumns=True
     )
-    folds = {"records": (F.sum, "_own_records")} | {name: (fold, f"_own_{name}") for name, (fold, _) in extremes.items()}
-    swept = with_preceding(sweep, keys, F.col("_order"), block_bits + 6, folds)
+    folds = {name: (fold, f"_own_{name}") for name, (fold, _) in {"records": (F.sum, None), **extremes}.items()}
+    swept = with_preceding(sweep, keys, F.col("_order"), block_bits + _BLOCKS_PER_SWEEP_BITS, folds)
     return swept.where(F.col("_own_records").isNull()).select(
         *marks.columns, F.coalesce("records", F.lit(0)).alias("records"), *extremes
     )

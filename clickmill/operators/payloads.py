@@ -23,15 +23,12 @@ def with_payload(records: DataFrame, plain_pattern: str) -> DataFrame:
     which this function switches on.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text, is_plain = F.col("_text"), F.col("_is_plain")
-    parsed = (
-        records.withColumn("_text", utf8_text(F.col("record_value")))
-        .withColumn("_is_plain", F.coalesce(text.rlike(rf"\A(?:{plain_pattern})\z"), F.lit(False)))
-        .withColumn("_sealed", F.when(~is_plain, parse_sealed(text)))
-    )
-    payload = F.when(~is_plain, unseal(F.col("_sealed"), text))
-    return computed_once(parsed, payload_text=text, is_plain=is_plain, payload=payload).drop(
-        "_text", "_is_plain", "_sealed"
+    text, is_plain = F.col("payload_text"), F.col("is_plain")
+    return (
+        records.withColumn("payload_text", utf8_text(F.col("record_value")))
+        .withColumn("is_plain", F.coalesce(text.rlike(rf"\A{plain_pattern}\z"), F.lit(False)))
+        .withColumn("payload", F.when(~is_plain, parse_sealed(text)))
+        .withColumn("payload", F.when(~is_plain, unseal(F.col("payload"), text)))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.json_text import PLAIN_INTEGER, PLAIN_STRING, exact_integer, exact_text, member
+from clickmill.functions.json_text import PLAIN_INTEGER, PLAIN_STRING, between_quotes, exact_integer, exact_text, member
 from clickmill.functions.records import utf8_text
 from clickmill.operators.payloads import PAYLOAD_COLUMNS, computed_once, with_payload
 from clickmill.sources.schemas import RESULT_RECORD_KEY
@@ -33,9 +33,8 @@ def decode_results(records: DataFrame) -> DataFrame:
     """
     text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
     is_count = F.col("topic") == COUNTS_TOPIC
-    plain_url = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
     plain_count = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
-    url = F.when(is_plain, plain_url).otherwise(exact_text(_either_spelling(payload, "key")))
+    url = F.when(is_plain, between_quotes(text, 3)).otherwise(exact_text(_either_spelling(payload, "key")))
     count = F.when(is_plain, plain_count).otherwise(exact_integer(_either_spelling(payload, "count")))
     decoded = computed_once(
         with_payload(records.where(F.col("topic").isin(*RESULT_TOPICS)), _PLAIN_COUNT),

@@ -100,22 +100,41 @@ def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_clicks(stored_clicks(spark, data_dir))
 
 
-WATERMARK_DELAY_TRADEOFF_SQL = f"""WITH {CLICKS},
-horizons AS (
-    SELECT date_trunc('minute', record_ts) + INTERVAL 1 MINUTE AS window_end,
-           max(record_ts) OVER (ORDER BY epoch_us(received_at)
-                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS horizon
-    FROM clicks)
+_LOSSES_BY_HORIZON = """
 SELECT delay_seconds, (SELECT count(*) FROM clicks) AS clicks, count(window_end) AS lost_clicks,
        count(DISTINCT window_end) AS windows_affected
 FROM (SELECT unnest([0, 5, 20, 60, 300, 3600]) AS delay_seconds)
-LEFT JOIN horizons ON epoch_us(horizon) - epoch_us(window_end) >= delay_seconds::BIGINT * 1000000
+LEFT JOIN (SELECT horizon, date_trunc('minute', record_ts) + INTERVAL 1 MINUTE AS window_end FROM horizons)
+    ON epoch_us(horizon) - epoch_us(window_end) >= delay_seconds::BIGINT * 1000000
 GROUP BY delay_seconds"""
 
+WATERMARK_DELAY_TRADEOFF_SQL = f"""WITH {CLICKS},
+horizons AS (
+    SELECT record_ts, max(record_ts) OVER (ORDER BY epoch_us(received_at)
+                                           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS horizon
+    FROM clicks)
+{_LOSSES_BY_HORIZON}"""
+
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks the minute counts would lose under six allowances for disorder."""
-    return lateness.losses_by_delay(stored_clicks(spark, data_dir))
+    return lateness.losses_by_delay(read_table(spark, data_dir, "click_records"))
+
+
+PARTITION_WATERMARK_TRADEOFF_SQL = f"""WITH {CLICKS},
+views AS (
+    SELECT received_at, max(record_ts) FILTER (partition_no = reader) OVER earlier AS newest
+    FROM (SELECT *, unnest((SELECT list(DISTINCT partition_no) FROM clicks)) AS reader FROM clicks)
+    WINDOW earlier AS (PARTITION BY reader ORDER BY epoch_us(received_at)
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+slowest AS (SELECT received_at, min(newest) AS horizon FROM views GROUP BY ALL HAVING count(newest) = count(*)),
+horizons AS (SELECT record_ts, horizon FROM clicks JOIN slowest USING (received_at))
+{_LOSSES_BY_HORIZON}"""
+
+
+def partition_watermark_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks lost under the same allowances if a window waited for the slowest partition."""
+    return lateness.losses_by_delay(read_table(spark, data_dir, "click_records"), per_partition=True)
 
 
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

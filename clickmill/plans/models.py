@@ -13,6 +13,7 @@ from clickmill.operators.history import HOURS_PER_DAY, HOURS_PER_WEEK, covered_h
 from clickmill.operators.joins import side_table
 from clickmill.operators.moves import moves
 from clickmill.plans.sql_views import REQUESTS
+from clickmill.reports.requests import counts_without_robots
 from clickmill.sinks.versions import Versions
 from clickmill.sources.lookup import listed_urls
 from clickmill.sources.tables import read_table
@@ -52,16 +53,19 @@ def hourly_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def robot_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's score as a robot. The quality on held-out visitors is stored and logged."""
     folder = work_folder(spark, "robot_model")
-    features = robots.visitor_features(read_table(spark, data_dir, "web_requests"))
-    visitors = checkpointed(robots.with_labels(features, read_table(spark, data_dir, "visitor_labels")))
-    fitted = robots.fit_robot_weights(visitors.where(F.col("subset") == "train"))
-    scored = robots.with_robot_score(visitors, Versions(spark, f"{folder}/weights", robots.ROBOT_WEIGHTS).write(fitted))
+    scored = _scored_visitors(spark, data_dir, folder)
     quality = robots.ranking_quality(scored.where(F.col("subset") == "test"))
     stored = Versions(spark, f"{folder}/quality", robots.ROBOT_QUALITY).write(quality)
     logger.info("robot model in %s, on the test visitors: %s", folder, stored.first().asDict())
     return scored.select("visitor_id", "requests", "subset", "robot_score")
 
 
+def daily_counts_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily requests per url, split into those of people, of robots and of unknown visitors."""
+    scored = _scored_visitors(spark, data_dir, work_folder(spark, "robot_model"))
+    return counts_without_robots(read_table(spark, data_dir, "web_requests"), robots.likely_robots(scored))
+
+
 NEXT_URL_MODEL_SQL = f"""WITH {REQUESTS},
 split AS (SELECT *, requested_at::DATE >= (SELECT max(requested_at)::DATE - 1 FROM requests) AS is_test FROM moves),
 links AS (
@@ -87,3 +91,10 @@ def next_url_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's route templates, learned from its urls, with the clicks of each."""
     return templates.route_templates(read_table(spark, data_dir, "click_history"))
+
+
+def _scored_visitors(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    features = robots.visitor_features(read_table(spark, data_dir, "web_requests"))
+    visitors = checkpointed(robots.with_labels(features, read_table(spark, data_dir, "visitor_labels")))
+    fitted = robots.fit_robot_weights(visitors.where(F.col("subset") == "train"))
+    return robots.with_robot_score(visitors, Versions(spark, f"{folder}/weights", robots.ROBOT_WEIGHTS).write(fitted))

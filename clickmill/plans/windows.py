@@ -121,7 +121,8 @@ def sliding_total_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     with backlog_run(spark, work_folder(spark, "sliding_totals")) as job:
         topic = _topic(spark, job.folder, TOTAL_TOPIC)
         publish_sliding_totals(job, accept_clicks(job, stream_table(spark, data_dir, "click_records")), topic)
-    return decode_results(_with_bounds(topic.read())).selectExpr("window_start", "window_end", "n AS total", *_RECORD_AS_TEXT)
+    totals = decode_results(_with_bounds(topic.read()))
+    return totals.selectExpr("window_start", "window_end", "n AS total", *_RECORD_AS_TEXT)
 
 
 SLIDING_TOTAL_LATE_DROP_SQL = f"""WITH {CLICKS},

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.graphs import page_rank, shortest_depths
 from clickmill.operators.joins import side_table
-from clickmill.operators.moves import moves
+from clickmill.operators.moves import is_move, moves
 from clickmill.storage import checkpointed
 
 
@@ -28,7 +28,7 @@ def page_ranks(requests: DataFrame) -> DataFrame:
 
 def click_depths(requests: DataFrame) -> DataFrame:
     """The least number of moves from the most requested page to each page; null if none lead there."""
-    source = F.when(F.col("referrer").startswith("/"), F.col("referrer")).alias("source")
+    source = F.when(is_move(), F.col("referrer")).alias("source")
     unique = requests.where(F.col("url").isNotNull()).select("request_id", source, "url").distinct()
     arrivals = checkpointed(unique.groupBy("source", F.col("url").alias("target")).count())
     requested = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("count").alias("requests"))

@@ -84,7 +84,7 @@ def sample_per_url(clicks: DataFrame, size: int = 20, seed: int = 0) -> DataFram
 
     The draw is a hash of a click's place in the log, so it repeats whatever the order of the rows.
     """
-    unique = checkpointed(clicks.select("url", *CLICK_RECORD_KEY).distinct())
+    unique = clicks.select("url", *CLICK_RECORD_KEY).distinct()
     lot = [F.xxhash64(F.lit(seed), *CLICK_RECORD_KEY), *map(F.col, CLICK_RECORD_KEY)]
     drawn = top_k(unique, ["url"], lot, size, "draw_no").join(unique.groupBy("url").count().hint("merge"), "url")
     weight = F.col("count") / F.least("count", F.lit(size))

@@ -7,12 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_LEAST_CLUSTER_PARTITIONS = 200
 
 # A backlog can hold more open windows than fit on the heap, so state lives in RocksDB. With a
 # changelog, each checkpoint uploads only what the micro-batch changed.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state for a metric would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a hot key reaches its task as a few rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -51,11 +54,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def apply_stream_defaults(spark: SparkSession) -> None:
-    """Give the session those streaming settings that its owner has left unset."""
-    defaults = dict(STREAM_DEFAULTS)
-    if is_local(spark):
-        defaults.update(LOCAL_STREAM_DEFAULTS)
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
+    """Give the session those streaming settings that its owner has left unset.
+
+    A stream keeps the number of shuffle partitions that it first ran with, so that is at least one per core.
+    """
+    local = is_local(spark)
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if local else _LEAST_CLUSTER_PARTITIONS)
+    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    for name, value in (defaults | LOCAL_STREAM_DEFAULTS if local else defaults).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

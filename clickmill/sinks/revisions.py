@@ -21,9 +21,14 @@ class Revisions:
         self._folder = f"{table.path}/_revisions"
         self._log = Versions(table.spark, self._folder, table.schema)
 
-    def apply(self, partitions: DataFrame) -> None:
+    @property
+    def newest(self) -> int:
+        """The number of the last revision, or -1."""
+        return max(self._log.numbers, default=-1)
+
+    def apply(self, partitions: DataFrame, number: int | None = None) -> None:
         """Replace the partitions that the frame has rows for. It may be computed from the table."""
-        self._log.write(partitions)
+        self._log.write(partitions, number)
         self.recover()
 
     def recover(self) -> None:

@@ -42,11 +42,14 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._arranged(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` has data for and leave all others as they are."""
+    def replace_partitions(self, rows: DataFrame, arrange: bool = True) -> None:
+        """Replace the partitions that `rows` has data for and leave all others as they are.
+
+        Rows that all belong to one partition need not be shuffled to `arrange` them.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        self._replace(self._arranged(rows))
+        self._replace(self._arranged(rows) if arrange else self._conformed(rows))
 
     def put_batch(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the output of a micro-batch in a folder of its own, which a replay replaces.

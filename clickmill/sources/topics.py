@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.sinks.tables import Table
 from clickmill.sources.schemas import HEADERS, RECORD
-from clickmill.storage import exists, touch
+from clickmill.storage import exists, make_folder, touch
 
 CLICKS_TOPIC = "clicks"
 COUNTS_TOPIC = "counts"
@@ -82,7 +82,8 @@ class FolderTopic:
         return self._table.read()
 
     def stream(self) -> DataFrame:
-        """The folder's records from the first one on."""
+        """The folder's records from the first one on. The reader may start before the writer."""
+        make_folder(self.spark, self.path)
         files = self.spark.readStream.schema(RECORD).parquet(self.path, recursiveFileLookup=True)
         return files.withColumn("received_at", F.coalesce("received_at", "_metadata.file_modification_time"))
 

@@ -74,6 +74,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 class OwnFolder:
     """A folder with a new, random name, and so the only kind of path that is safe to remove."""
 

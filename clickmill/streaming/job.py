@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickmill.session import apply_stream_defaults
 from clickmill.sinks.tables import Table
+from clickmill.storage import list_names, touch
 
 CHECKPOINT_SECONDS = 2
 
 _POLL_SECONDS = 0.1
+_STOP_REQUESTS = "stop_requests"
 
 
 class StreamJob:
@@ -40,6 +45,8 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
         self._backlog = backlog
         self._checkpoint_seconds = checkpoint_seconds
+        self._old_requests = set(list_names(spark, self.path(_STOP_REQUESTS)))
+        self._next_look = 0.0
 
     def __enter__(self) -> StreamJob:
         return self
@@ -50,7 +57,7 @@ class StreamJob:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: str, *partition_by: str) -> Table:
+    def table(self, name: str, schema: StructType | str, *partition_by: str) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
     def start(self, name: str, writer: DataStreamWriter, every_seconds: float | None = None) -> None:
@@ -73,12 +80,15 @@ class StreamJob:
         self.start(name, rows.writeStream.foreachBatch(handle))
 
     def wait(self) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        self._watch(until=lambda: False)
+        """Block until all queries have ended, or until `request_stop` is called for the job's folder.
+
+        If one query fails, the others are stopped and its error is raised.
+        """
+        self._watch(until=self._is_asked_to_stop)
 
     def drain(self) -> None:
         """Stop a live job once it has processed all that its sources hold. Fails like `wait`."""
-        with ThreadPoolExecutor(len(self.queries)) as pool:
+        with ThreadPoolExecutor(max(len(self.queries), 1)) as pool:
             catching_up = [pool.submit(query.processAllAvailable) for query in self.queries]
             self._watch(until=lambda: all(future.done() for future in catching_up))
 
@@ -89,17 +99,40 @@ class StreamJob:
 
     def _watch(self, until: Callable[[], bool]) -> None:
         try:
-            while True:
-                active = [] if until() else [query for query in self.queries if query.isActive]
-                for query in self.queries:
-                    if failure := query.exception():
-                        raise failure
-                if not active:
-                    return
+            while (active := self._healthy_queries()) and not until():
                 active[0].awaitTermination(_POLL_SECONDS)
+            self._stop_between_batches()
         finally:
             self.stop()
 
+    def _healthy_queries(self) -> list[StreamingQuery]:
+        """The queries that still run. Raises the error of one that has failed."""
+        active = [query for query in self.queries if query.isActive]
+        for query in self.queries:
+            if failure := query.exception():
+                raise failure
+        return active
+
+    def _stop_between_batches(self) -> None:
+        """Let each query finish and checkpoint the micro-batch that it is working on."""
+        finished = {query.id: _last_batch(query) for query in self._healthy_queries()}
+        while active := self._healthy_queries():
+            for query in active:
+                if not query.status["isTriggerActive"] or _last_batch(query) != finished[query.id]:
+                    query.stop()
+            active[0].awaitTermination(_POLL_SECONDS)
+
+    def _is_asked_to_stop(self) -> bool:
+        if time.monotonic() < self._next_look:
+            return False
+        self._next_look = time.monotonic() + self._checkpoint_seconds
+        return not self._old_requests.issuperset(list_names(self.spark, self.path(_STOP_REQUESTS)))
+
+
+def request_stop(spark: SparkSession, folder: str) -> None:
+    """Ask the job that runs on `folder`, in whatever process, to stop at its next saved point."""
+    touch(spark, f"{folder}/{_STOP_REQUESTS}/{uuid.uuid4().hex}")
+
 
 @contextmanager
 def backlog_run(spark: SparkSession, folder: str) -> Iterator[StreamJob]:
@@ -107,3 +140,9 @@ def backlog_run(spark: SparkSession, folder: str) -> Iterator[StreamJob]:
     with StreamJob(spark, folder, backlog=True) as job:
         yield job
         job.wait()
+
+
+def _last_batch(query: StreamingQuery) -> str | None:
+    """When the last finished micro-batch began."""
+    progress = query.lastProgress
+    return progress.timestamp if progress else None

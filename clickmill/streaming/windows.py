@@ -21,10 +21,6 @@ from clickmill.streaming.job import StreamJob
 CLICKS_VIEW = "clicks"
 LOOKUP_VIEW = "url_lookup"
 
-LISTED_MINUTES = (
-    "url string, window_start timestamp, window_end timestamp, window_rowtime timestamp, url_count bigint"
-)
-
 
 @dataclass(frozen=True)
 class WindowOptions:
@@ -110,18 +106,27 @@ def print_listed_minutes(
 ) -> Table:
     """Print the clicks of each listed url per minute, and keep those rows in a table.
 
-    The stream and the list are also offered to SQL, as the views `clicks` and `url_lookup`.
+    The stream and the list are also offered to SQL, as by `offer_views`.
     """
-    watermarked = clicks.withWatermark("event_time", f"{options.windows.disorder} seconds")
-    watermarked.createOrReplaceTempView(CLICKS_VIEW)
-    lookup.frame.createOrReplaceTempView(LOOKUP_VIEW)
-    table = job.table("listed_minutes", LISTED_MINUTES)
+    offer_views(clicks, lookup, options.windows)
+    return print_rows(job, "listed_minutes", listed_counts(clicks, lookup, options.windows), options.printer)
+
+
+def offer_views(clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> None:
+    """Name the stream `clicks`, with its watermark on `event_time`, and the list `url_lookup`, for SQL."""
+    clicks.withWatermark("event_time", f"{windows.disorder} seconds").createOrReplaceTempView(CLICKS_VIEW)
+    lookup.joinable.createOrReplaceTempView(LOOKUP_VIEW)
+
+
+def print_rows(job: StreamJob, name: str, rows: DataFrame, printer: Printer = print_lines) -> Table:
+    """Print each row of a stream as a line of JSON, after storing it in the job's table `name`."""
+    table = job.table(name, rows.schema)
 
     def store_and_print(batch: DataFrame, batch_no: int) -> None:
-        minutes = table.put_batch(batch, batch_no)
-        options.printer(minutes.select(F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("line")))
+        stored = table.put_batch(batch, batch_no)
+        printer(stored.select(F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("line")))
 
-    job.for_each_batch("listed_minutes", listed_counts(clicks, lookup, options.windows), store_and_print)
+    job.for_each_batch(name, rows, store_and_print)
     return table
 
 
