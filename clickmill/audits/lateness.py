@@ -8,15 +8,17 @@ from math import gcd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.periods import HOUR, millis_between, period_no, period_start, shifted
+from clickmill.functions.periods import DAY, HOUR, millis_between, period_no, period_start, shifted, utc_day
 from clickmill.operators.decode import decode_clicks
 from clickmill.operators.joins import side_table
+from clickmill.operators.lines import parse_stdout_lines
 from clickmill.operators.ordered import OFFSET_BLOCK_BITS, with_preceding
-from clickmill.operators.windows import DEFAULT_WINDOWS
+from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, exact_sliding_totals
 from clickmill.sources.schemas import CLICK_RECORD_KEY
 from clickmill.storage import checkpointed_with
 
 CANDIDATE_DELAYS = (0, 5, 20, 60, 300, 3600)
+REPORT_HOURS = (0, 1, 6, 12)
 
 # A quantile's rank is off by at most the number of records divided by this.
 _QUANTILE_ACCURACY = 2000
@@ -89,6 +91,40 @@ def delivery_delays(records: DataFrame) -> DataFrame:
     return hours.select("partition_no", "hour_start", "records", *quantiles, "max_ms")
 
 
+def total_corrections(published: DataFrame, clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Each closed sliding window whose `published` total is not the `exact` number of its clicks.
+
+    The stream misses late clicks and counts redelivered ones again; `clicks` is all that has arrived
+    since. `published` has one row per window. A window is closed if it ends no later than the last
+    published one, and if it was never published, its figure is 0.
+    """
+    exact = exact_sliding_totals(clicks, windows)
+    closed = exact.where(F.col("window_end") <= published.select(F.max("window_end")).scalar())
+    bounds = "window_start", "window_end"
+    both = published.selectExpr(*bounds, "total AS published", "0L AS exact").unionByName(
+        closed.selectExpr(*bounds, "0L AS published", "total AS exact")
+    )
+    compared = both.groupBy(*bounds).agg(*(F.sum(name).alias(name) for name in ("published", "exact")))
+    return compared.where(F.col("published") != F.col("exact"))
+
+
+def report_readiness(lines: DataFrame, hours: Sequence[int] = REPORT_HOURS) -> DataFrame:
+    """How long after midnight a daily report must wait for the lines that each region's apps print.
+
+    Per day and site: the `clicks`, how many were `missing_after_Nh` hours past the day's end, and when
+    the last one was collected as `complete_at`.
+    """
+    clicks = parse_stdout_lines(lines).where(F.col("event_time").isNotNull())
+    unique = clicks.select("line_id", "site", "collected_at", period_start("event_time", DAY).alias("day")).distinct()
+    missing = (
+        F.count_if(F.col("collected_at") > shifted("day", DAY + hour * HOUR)).alias(f"missing_after_{hour}h")
+        for hour in hours
+    )
+    return unique.groupBy(utc_day("day").alias("click_day"), "site").agg(
+        F.count("*").alias("clicks"), *missing, F.max("collected_at").alias("complete_at")
+    )
+
+
 def _closing_times(steps: DataFrame, step: int, window: int, delays: Sequence[int]) -> DataFrame:
     """Per `window_no` and delay, when the last reader first received a stamp that far past the window.
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import period_no, shifted
 from clickmill.functions.records import byte_length, utf8_text
+from clickmill.operators.encode import partition_of
 from clickmill.operators.joins import side_table
 from clickmill.operators.offsets import count_once, offset_runs
 from clickmill.operators.ordered import MICROS_BLOCK_BITS, OFFSET_BLOCK_BITS, with_preceding, with_records_from
@@ -15,6 +18,8 @@ from clickmill.operators.windows import DEFAULT_WINDOWS
 from clickmill.sources.schemas import CLICK_RECORD_KEY
 from clickmill.storage import checkpointed
 
+CANDIDATE_PARTITIONS = (4, 8, 16, 32, 64, 128)
+
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """Each run of offsets missing inside a partition, and when the records around it were received."""
@@ -95,6 +100,25 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
 
 
+def load_by_partition_count(records: DataFrame, candidates: Sequence[int] = CANDIDATE_PARTITIONS) -> DataFrame:
+    """How the keyed records would spread if the topic had each number of `partitions`.
+
+    `idle` partitions get no record and `busiest` is the most that one gets. Readers work in parallel
+    but wait for that one, so `speedup` over a single partition is all `records` divided by it.
+    """
+    per_key = count_once(records.where(F.col("record_key").isNotNull()), ["record_key"])
+    tried = per_key.withColumn("partitions", F.explode(F.lit(sorted({*candidates}))))
+    loads = tried.groupBy("partitions", partition_of(F.col("record_key"), F.col("partitions"))).agg(
+        F.sum("records").alias("load")
+    )
+    return loads.groupBy("partitions").agg(
+        F.sum("load").alias("records"),
+        (F.col("partitions") - F.count("*")).alias("idle"),
+        F.max("load").alias("busiest"),
+        (F.sum("load") / F.max("load")).alias("speedup"),
+    )
+
+
 def partition_stalls(records: DataFrame, seconds: int = DEFAULT_WINDOWS.disorder) -> DataFrame:
     """Each pause of more than `seconds` in a partition, and the `other_records` received during it.
 

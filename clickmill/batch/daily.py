@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import utc_day
-from clickmill.operators.decode import decode_clicks, rejected_records
+from clickmill.operators.decode import clicks_or_rejected, decode_clicks, only_clicks, only_rejected
 from clickmill.operators.history import history_clicks
 from clickmill.operators.offsets import count_once, offset_words, without_offsets, word_of
 from clickmill.sinks.ledger import append_once
@@ -14,6 +14,7 @@ from clickmill.sinks.revisions import Revisions
 from clickmill.sinks.tables import Table
 from clickmill.sinks.versions import Versions
 from clickmill.sources.schemas import CLICK_RECORD_KEY, REJECTED_RECORD
+from clickmill.storage import cached
 
 DAILY_COUNTS = "click_day date, url string, clicks bigint"
 
@@ -28,12 +29,15 @@ def write_daily_counts(records: DataFrame, folder: str) -> Table:
     """Count the distinct clicks of `records` by the day of their stamp, and replace those days.
 
     `records` must hold all that is known of those days. Records that are no clicks go to the table
-    `rejected` beside the counts.
+    `rejected` beside the counts. They pass through the count as groups of their own, so that the
+    records are read and decoded once.
     """
     spark = records.sparkSession
-    append_once(Table(spark, f"{folder}/rejected", REJECTED_RECORD), rejected_records(records), CLICK_RECORD_KEY)
     table = Table(spark, f"{folder}/daily_counts", DAILY_COUNTS, ("click_day",))
-    table.replace_partitions(count_once(_dated(decode_clicks(records)), _DAY_AND_URL, "clicks"))
+    both = _dated(clicks_or_rejected(records, *CLICK_RECORD_KEY, "event_time"))
+    with cached(count_once(both, [*_DAY_AND_URL, "rejected"], "clicks")) as counted:
+        append_once(Table(spark, f"{folder}/rejected", REJECTED_RECORD), only_rejected(counted), CLICK_RECORD_KEY)
+        table.replace_partitions(only_clicks(counted))
     return table
 
 

@@ -14,7 +14,7 @@ from clickmill.operators.joins import side_table
 from clickmill.operators.lines import parse_lookup_lines, parse_stdout_lines
 from clickmill.operators.offsets import count_once
 from clickmill.sinks.ledger import Ledger, append_once
-from clickmill.sinks.tables import Table
+from clickmill.sinks.tables import Table, sort_into
 from clickmill.sinks.versions import Versions
 from clickmill.sources.schemas import CLICK, CLICK_RECORD_KEY, TABLES
 from clickmill.sources.topics import Topic
@@ -52,7 +52,8 @@ def load_until_first_bad(records: DataFrame, folder: str) -> StrictLoad:
         "is_loaded", F.expr("stopped_at IS NULL OR record_offset < stopped_at")
     )
     clicks = Table(spark, f"{folder}/clicks", CLICK)
-    append_once(clicks, decode_clicks(marked.where("is_loaded"), fail_on_bad=True), CLICK_RECORD_KEY)
+    unseen = Ledger(CLICK_RECORD_KEY, [clicks]).unseen(marked.where("is_loaded"))
+    clicks.append(decode_clicks(unseen, fail_on_bad=True))
     report = (
         count_once(marked, ["partition_no", "stopped_at", "is_loaded"])
         .groupBy("partition_no", "stopped_at")
@@ -70,10 +71,9 @@ def load_stdout_lines(lines: DataFrame, folder: str) -> StdoutTables:
         Table(spark, f"{folder}/clicks", click_schema, ("click_day",)),
         Table(spark, f"{folder}/quarantine", TABLES["stdout_lines"]),
     )
-    ledger = Ledger(["line_id"], tables)
-    parsed = parse_stdout_lines(ledger.unseen(lines)).withColumn("click_day", utc_day("event_time"))
-    ledger.append(tables.quarantine, parsed.where(F.col("status") == "damaged"))
-    ledger.append(tables.clicks, parsed.where(F.col("status") == "click"))
+    parsed = parse_stdout_lines(Ledger(["line_id"], tables).unseen(lines))
+    dated = parsed.withColumn("click_day", utc_day("event_time"))
+    sort_into({"click": tables.clicks, "damaged": tables.quarantine}, dated, F.col("status"))
     return tables
 
 
@@ -91,10 +91,8 @@ def load_lookup_lines(lines: DataFrame, folder: str, view: str = LOOKUP_ENTRIES_
         Table(spark, f"{folder}/entries", "line_id bigint, published_at timestamp, url string"),
         Table(spark, f"{folder}/malformed", TABLES["lookup_file_lines"]),
     )
-    ledger = Ledger(["line_id"], tables)
-    parsed = parse_lookup_lines(ledger.unseen(lines))
-    ledger.append(tables.malformed, parsed.where(F.col("status") == "malformed"))
-    ledger.append(tables.entries, parsed.where(F.col("status") == "entry"))
+    parsed = parse_lookup_lines(Ledger(["line_id"], tables).unseen(lines))
+    sort_into({"entry": tables.entries, "malformed": tables.malformed}, parsed, F.col("status"))
     tables.entries.read().createOrReplaceTempView(view)
     return tables
 

@@ -20,6 +20,7 @@ from clickmill.functions.json_text import (
     member,
 )
 from clickmill.functions.records import utf8_text
+from clickmill.functions.reuse import built_once
 from clickmill.operators.payloads import PAYLOAD_COLUMNS, computed_once, with_payload
 
 PLAIN_CLICK_MEMBERS = rf'"url":{PLAIN_STRING},"time":{PLAIN_INTEGER}'
@@ -33,13 +34,9 @@ def inspect_records(records: DataFrame) -> DataFrame:
     Also adds `url`, `click_time` and `event_time`; the first two mean something only for a click.
     Event time is the record's own stamp, never the `time` in its payload.
     """
-    text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
-    url = F.when(is_plain, between_quotes(text, 3)).otherwise(lenient_text(member(payload, "url")))
-    plain_time = F.btrim(between_quotes(text, 6), F.lit(":,}")).try_cast("bigint")
-    click_time = F.when(is_plain, plain_time).otherwise(lenient_integer(member(payload, "time")))
-    parsed = with_payload(records, _PLAIN_CLICK).withColumn("url", F.coalesce(url, F.lit("")))
-    judged = computed_once(parsed, reason=_first_defect(text, is_plain, payload))
-    return judged.withColumns({"click_time": click_time, "event_time": F.col("record_ts")}).drop(*PAYLOAD_COLUMNS)
+    parsed = with_payload(records, _PLAIN_CLICK).withColumn("url", _url())
+    judged = computed_once(parsed, reason=_first_defect())
+    return judged.withColumns({"click_time": _click_time(), "event_time": F.col("record_ts")}).drop(*PAYLOAD_COLUMNS)
 
 
 def decode_clicks(records: DataFrame, fail_on_bad: bool = False) -> DataFrame:
@@ -61,7 +58,45 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return inspect_records(records).where(F.col("reason").isNotNull()).select(*records.columns, "reason")
 
 
-def _first_defect(text: Column, is_plain: Column, payload: Column) -> Column:
+def clicks_or_rejected(records: DataFrame, *click_columns: str) -> DataFrame:
+    """Both kinds of record from one pass: a click has `url` and `click_columns`, any other only `rejected`.
+
+    `rejected` is a struct that holds the record as `rejected_records` gives it.
+    """
+    is_click = F.col("reason").isNull()
+    return inspect_records(records).select(
+        *(F.when(is_click, F.col(name)).alias(name) for name in ("url", *click_columns)),
+        F.when(~is_click, F.struct(*records.columns, "reason")).alias("rejected"),
+    )
+
+
+def only_clicks(both: DataFrame) -> DataFrame:
+    """The clicks among rows that come from `clicks_or_rejected`."""
+    return both.where(F.col("url").isNotNull()).drop("rejected")
+
+
+def only_rejected(both: DataFrame) -> DataFrame:
+    """The rejected records among rows that come from `clicks_or_rejected`."""
+    return both.where(F.col("url").isNull()).select("rejected.*")
+
+
+@built_once
+def _url() -> Column:
+    text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
+    url = F.when(is_plain, between_quotes(text, 3)).otherwise(lenient_text(member(payload, "url")))
+    return F.coalesce(url, F.lit(""))
+
+
+@built_once
+def _click_time() -> Column:
+    text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
+    plain_time = F.btrim(between_quotes(text, 6), F.lit(":,}")).try_cast("bigint")
+    return F.when(is_plain, plain_time).otherwise(lenient_integer(member(payload, "time")))
+
+
+@built_once
+def _first_defect() -> Column:
+    text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
     key = F.col("record_key")
     is_keyed_by_url = key.cast("string") == F.concat(F.lit('"'), F.col("url"), F.lit('"'))
     return (

@@ -21,18 +21,20 @@ def is_publishable() -> Column:
     return F.col("url").isNotNull() & F.col("click_time").isNotNull() & (F.col("click_time") >= 0)
 
 
+def partition_of(key: Column, partitions: Column | int) -> Column:
+    """The partition that a key's bytes go to. It is their CRC-32, so that the clicks of one url stay in order."""
+    return F.crc32(key) % partitions
+
+
 def click_records(
     clicks: DataFrame, headers: Mapping[str, Column] | None = None, partitions: int = CLICK_PARTITIONS
 ) -> DataFrame:
-    """One record per click, keyed by the url as a JSON string and stamped with its event time.
-
-    The partition is the CRC-32 of the key, so that the clicks of one url stay in order.
-    """
+    """One record per click, keyed by the url as a JSON string and stamped with its event time."""
     if headers is None:
         headers = {DEFAULT_HEADER[0]: F.lit(DEFAULT_HEADER[1])}
     key = F.col("quoted_url")
     return clicks.withColumn("quoted_url", json_string(F.col("url"))).select(
-        (F.crc32(key.cast("binary")) % partitions).alias("partition_no"),
+        partition_of(key.cast("binary"), partitions).alias("partition_no"),
         *_record(key, {"url": key, "time": F.col("click_time")}, "event_time"),
         F.array(*(header(name, text) for name, text in headers.items())).alias("headers"),
     )

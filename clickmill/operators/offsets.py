@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.operators.joins import side_table
+
 # An aggregate that may be applied again to its own results (F.sum, F.min, F.max), and its input.
 Fold = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -25,9 +27,9 @@ def word_of(offset: Column | str) -> Column:
 
 def offset_words(records: DataFrame, keys: Sequence[str], extremes: Mapping[str, Fold] | None = None) -> DataFrame:
     """Per `keys`, which must include the partition, and `word`: the `bits` of the offsets that occur."""
-    bit = F.expr(f"shiftleft(1L, CAST(record_offset & {_WORD_SIZE - 1} AS INT))")
+    bits = F.bit_or(_bit_of("record_offset")).alias("bits")
     folds = (fold(source).alias(alias) for alias, (fold, source) in (extremes or {}).items())
-    return records.groupBy(*keys, word_of("record_offset").alias("word")).agg(F.bit_or(bit).alias("bits"), *folds)
+    return records.groupBy(*keys, word_of("record_offset").alias("word")).agg(bits, *folds)
 
 
 def without_offsets(words: DataFrame, known: DataFrame) -> DataFrame:
@@ -52,6 +54,31 @@ def count_once(
     )
 
 
+def without_copies(rows: DataFrame, key: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """One row for each `key` of `rows` that is not among the `known` keys. The key ends in an offset.
+
+    A first pass over the keys alone marks the offsets that are known or come more than once. While
+    the marks are few enough to broadcast, only the copies are shuffled, and all other rows stay in
+    the task and order in which they were read. `rows` is read up to three times, so it should be cheap.
+    """
+    *partition, offset = key
+    marks = side_table(_offset_marks(rows, known, partition, offset))
+    if not marks.rows:
+        return rows
+    if not marks.is_small:
+        unique = rows.dropDuplicates(list(key))
+        return unique if known is None else unique.join(known, list(key), "left_anti").select(*rows.columns)
+
+    def is_marked(mark: str) -> Column:
+        return F.coalesce(F.col(mark).bitwiseAND(_bit_of(offset)), F.lit(0)) != 0
+
+    marked = rows.withColumn("_word", word_of(offset)).join(marks.joinable, [*partition, "_word"], "left")
+    unknown = marked.where(~is_marked("_known"))
+    singles = unknown.where(~is_marked("_copied")).select(*rows.columns)
+    copies = unknown.where(is_marked("_copied")).select(*rows.columns)
+    return singles.union(copies.dropDuplicates(list(key)))
+
+
 def offset_runs(records: DataFrame) -> DataFrame:
     """Each partition's offsets as runs from `first_offset` to `last_offset`. Runs may touch."""
     bits = F.col("bits")
@@ -71,5 +98,26 @@ def offset_runs(records: DataFrame) -> DataFrame:
     )
 
 
+def _offset_marks(rows: DataFrame, known: DataFrame | None, partition: list[str], offset: str) -> DataFrame:
+    """The words that have an offset which may be `_copied` in `rows`, or is `_known`.
+
+    XOR cancels the bit of an offset that comes twice. If such pairs do not account for all rows of a
+    word, some offset comes more often, and then all of that word's offsets are marked.
+    """
+    checked = F.coalesce(offset, F.raise_error(f"cannot tell the copies of a row without {offset}"))
+    place, bit = [*partition, word_of(checked).alias("_word")], _bit_of(offset)
+    seen = F.bit_or(bit)
+    paired = seen.bitwiseXOR(F.bit_xor(bit))
+    copied = F.when(F.count("*") == F.bit_count(seen) + F.bit_count(paired), paired).otherwise(seen)
+    marks = rows.groupBy(*place).agg(copied.alias("_copied")).where(F.col("_copied") != 0)
+    if known is None:
+        return marks.withColumn("_known", F.lit(0))
+    return marks.join(known.groupBy(*place).agg(seen.alias("_known")), [*partition, "_word"], "full")
+
+
+def _bit_of(offset: str) -> Column:
+    return F.expr(f"shiftleft(1L, CAST({offset} & {_WORD_SIZE - 1} AS INT))")
+
+
 def _set_bits(word: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.lit(_WORD_SIZE - 1)), lambda place: F.getbit(word, place) == 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.json_text import parse_sealed, unseal
 from clickmill.functions.records import utf8_text
+from clickmill.functions.reuse import built_once
 
 PAYLOAD_COLUMNS = ("payload_text", "is_plain", "payload")
 
@@ -23,13 +24,9 @@ def with_payload(records: DataFrame, plain_pattern: str) -> DataFrame:
     which this function switches on.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text, is_plain = F.col("payload_text"), F.col("is_plain")
-    return (
-        records.withColumn("payload_text", utf8_text(F.col("record_value")))
-        .withColumn("is_plain", F.coalesce(text.rlike(rf"\A{plain_pattern}\z"), F.lit(False)))
-        .withColumn("payload", F.when(~is_plain, parse_sealed(text)))
-        .withColumn("payload", F.when(~is_plain, unseal(F.col("payload"), text)))
-    )
+    for name, column in _payload_steps(plain_pattern):
+        records = records.withColumn(name, column)
+    return records
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -40,3 +37,14 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select("*", F.inline(F.array(fields)))
+
+
+@built_once
+def _payload_steps(plain_pattern: str) -> tuple[tuple[str, Column], ...]:
+    text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
+    return (
+        ("payload_text", utf8_text(F.col("record_value"))),
+        ("is_plain", F.coalesce(text.rlike(rf"\A{plain_pattern}\z"), F.lit(False))),
+        ("payload", F.when(~is_plain, parse_sealed(text))),
+        ("payload", F.when(~is_plain, unseal(payload, text))),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.json_text import PLAIN_INTEGER, PLAIN_STRING, between_quotes, exact_integer, exact_text, member
 from clickmill.functions.records import utf8_text
+from clickmill.functions.reuse import built_once
 from clickmill.operators.payloads import PAYLOAD_COLUMNS, computed_once, with_payload
 from clickmill.sources.schemas import RESULT_RECORD_KEY
 from clickmill.sources.topics import COUNTS_TOPIC, RESULT_TOPICS
@@ -31,18 +32,24 @@ def decode_results(records: DataFrame) -> DataFrame:
     `n` is the count or the total and `url` the key member of a count; each is null if the payload
     lacks it or has it in another type. A record is readable if it has all that its topic promises.
     """
+    parsed = with_payload(records.where(F.col("topic").isin(*RESULT_TOPICS)), _PLAIN_COUNT)
+    readable = F.col("n").isNotNull() & (F.col("url").isNotNull() | (F.col("topic") != COUNTS_TOPIC))
+    return computed_once(parsed, url=_url(), n=_number()).withColumn("readable", readable).drop(*PAYLOAD_COLUMNS)
+
+
+@built_once
+def _url() -> Column:
     text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
-    is_count = F.col("topic") == COUNTS_TOPIC
-    plain_count = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
     url = F.when(is_plain, between_quotes(text, 3)).otherwise(exact_text(_either_spelling(payload, "key")))
+    return F.when(F.col("topic") == COUNTS_TOPIC, url)
+
+
+@built_once
+def _number() -> Column:
+    text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
+    plain_count = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
     count = F.when(is_plain, plain_count).otherwise(exact_integer(_either_spelling(payload, "count")))
-    decoded = computed_once(
-        with_payload(records.where(F.col("topic").isin(*RESULT_TOPICS)), _PLAIN_COUNT),
-        url=F.when(is_count, url),
-        n=F.when(is_count, count).otherwise(exact_integer(_either_spelling(payload, "total"))),
-    )
-    readable = F.col("n").isNotNull() & (F.col("url").isNotNull() | ~is_count)
-    return decoded.withColumn("readable", readable).drop(*PAYLOAD_COLUMNS)
+    return F.when(F.col("topic") == COUNTS_TOPIC, count).otherwise(exact_integer(_either_spelling(payload, "total")))
 
 
 def _either_spelling(payload: Column, name: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.periods import MINUTE, shifted
 from clickmill.functions.records import last_header
 from clickmill.operators.joins import SideTable, join_side
+from clickmill.operators.offsets import count_once
 
 # With 2^14 registers, a distinct count has a standard error of 0.8% and takes at most 16 KiB.
 SKETCH_BITS = 14
@@ -46,6 +47,12 @@ def sliding_totals(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Dat
     return _with_bounds(grouped.agg(F.count("*").alias("total")))
 
 
+def exact_sliding_totals(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Like `sliding_totals`, but for a table only, and with copies of a record counted once."""
+    placed = clicks.select("partition_no", "record_offset", _window(windows.total, windows.total_slide))
+    return _with_bounds(count_once(placed, ["window"], "total"))
+
+
 def listed_clicks(clicks: DataFrame, lookup: SideTable) -> DataFrame:
     """Each click once for every entry of its url in the list, so not at all if it is unlisted."""
     return join_side(clicks, lookup, ["url"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.audits import content, lateness, log
 from clickmill.plans.inputs import stored_clicks
-from clickmill.plans.sql_views import CLICKS, COMMITS, RECORDS, RESULTS
+from clickmill.plans.sql_views import CLICKS, COMMITS, RECORDS, RESULTS, STDOUT_LINES
 from clickmill.sources.tables import read_table
 
 OFFSET_GAP_AUDIT_SQL = f"""WITH {RECORDS}
@@ -51,6 +51,11 @@ def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.partition_load(read_table(spark, data_dir, "click_records"))
 
 
+def partition_count_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much faster the click topic could be read with 4 to 128 partitions, given its hot keys."""
+    return log.load_by_partition_count(read_table(spark, data_dir, "click_records"))
+
+
 PARTITION_STALL_REPORT_SQL = f"""WITH {RECORDS},
 receipts AS (SELECT DISTINCT partition_no, record_offset, received_at FROM records),
 stalls AS (
@@ -142,6 +147,22 @@ def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delivery_delays(read_table(spark, data_dir, "click_records"))
 
 
+DAILY_REPORT_READINESS_SQL = f"""WITH {STDOUT_LINES},
+waits AS (
+    SELECT event_time::DATE AS click_day, site, make_timestamp(epoch_us(collected_at)) AS collected,
+           (epoch_us(collected) - epoch_us(click_day + 1)) / 3600e6 AS hours
+    FROM app_lines WHERE event_time IS NOT NULL)
+SELECT click_day, site, count(*) AS clicks, max(collected) AS complete_at,
+       count(*) FILTER (hours > 0) AS missing_after_0h, count(*) FILTER (hours > 1) AS missing_after_1h,
+       count(*) FILTER (hours > 6) AS missing_after_6h, count(*) FILTER (hours > 12) AS missing_after_12h
+FROM waits GROUP BY ALL"""
+
+
+def daily_report_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and region, the printed clicks that a report would miss 0, 1, 6 and 12 hours after midnight."""
+    return lateness.report_readiness(read_table(spark, data_dir, "stdout_lines"))
+
+
 KEY_PAYLOAD_AUDIT_SQL = f"""WITH {CLICKS}
 SELECT url, count(*) AS clicks, count(*) FILTER (key_json IS NULL) AS unkeyed,
        count(*) FILTER (json_type(key_json) <> 'VARCHAR' OR (key_json ->> '$') <> url) AS miskeyed,

@@ -78,7 +78,7 @@ results AS (
 
 STDOUT_LINES = r"""
 stamped AS (
-    SELECT DISTINCT line_id, site, line_text, split_part(line_text, ' ', 1) AS stamp,
+    SELECT DISTINCT line_id, site, collected_at, line_text, split_part(line_text, ' ', 1) AS stamp,
            CASE WHEN regexp_matches(line_text,
                     '(?s)^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d\.\d{3}(Z|[+-]\d\d:[0-5]\d) click .')
                 THEN make_timestamp(epoch_us(try_cast(stamp AS TIMESTAMPTZ))) END AS event_time

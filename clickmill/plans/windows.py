@@ -8,21 +8,25 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.audits.lateness import total_corrections
 from clickmill.batch.backfill import backfill_windows
 from clickmill.functions.periods import shifted
 from clickmill.operators.decode import decode_clicks
 from clickmill.operators.results import decode_results
 from clickmill.operators.windows import DEFAULT_WINDOWS
-from clickmill.plans.inputs import lookup_csv, records_in_runs, streamed_clicks
+from clickmill.plans.inputs import lookup_csv, records_in_runs, stored_clicks, streamed_clicks
 from clickmill.plans.sql_views import CLICKS, HISTORY
 from clickmill.sources.lookup import load_lookup
 from clickmill.sources.tables import read_table, stream_table
 from clickmill.sources.topics import COUNTS_TOPIC, TOTAL_TOPIC, FolderTopic
 from clickmill.storage import work_folder
 from clickmill.streaming.job import StreamJob, backlog_run
+from clickmill.streaming.saved_points import open_windows
 from clickmill.streaming.windows import (
     accept_clicks,
+    offer_views,
     print_listed_minutes,
+    print_rows,
     publish_sliding_totals,
     publish_url_counts,
     publish_wall_clock_counts,
@@ -93,6 +97,26 @@ def click_windows_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, runs)
 
 
+OPEN_WINDOW_REPORT_SQL = f"""WITH {CLICKS}
+SELECT 'counts' AS output_name, url, time_bucket(INTERVAL 5 SECOND, received_at) AS window_start,
+       window_start + INTERVAL 5 SECOND AS window_end, count(*) AS n
+FROM clicks WHERE window_end > (SELECT max(received_at) FROM clicks) GROUP BY ALL
+UNION ALL
+SELECT 'total', NULL, window_start, window_end, count(*) FROM slides WHERE window_end > (FROM watermark) GROUP BY ALL
+UNION ALL
+SELECT 'listed_minutes', url, date_trunc('minute', record_ts) AS minute, minute + INTERVAL 1 MINUTE AS until, count(*)
+FROM clicks JOIN url_lookup USING (url) WHERE url <> '' AND until > (FROM watermark) GROUP BY ALL"""
+
+
+def open_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job to the end of the recording; return the windows that its saved point holds open."""
+    with backlog_run(spark, work_folder(spark, "open_windows")) as job:
+        counts, totals = _topic(spark, job.folder, COUNTS_TOPIC), _topic(spark, job.folder, TOTAL_TOPIC)
+        records = stream_table(spark, data_dir, "click_records")
+        start_window_job(job, records, lookup_csv(spark, data_dir, job.folder), counts, totals)
+    return open_windows(spark, job.folder)
+
+
 URL_COUNTS_TO_TOPIC_SQL = f"""WITH {CLICKS}
 SELECT time_bucket(INTERVAL 5 SECOND, received_at) AS window_start,
        window_start + INTERVAL 5 SECOND AS window_end, url AS record_key,
@@ -150,6 +174,20 @@ def sliding_total_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_results(_with_bounds(topic.read())).selectExpr("window_start", "window_end", "n AS total")
 
 
+SLIDING_TOTAL_CORRECTIONS_SQL = f"""WITH {CLICKS},
+streamed AS ({SLIDING_TOTAL_LATE_DROP_SQL}),
+counted AS (
+    SELECT window_start, window_end, count(DISTINCT (partition_no, record_offset)) AS exact
+    FROM slides WHERE window_end <= (SELECT max(window_end) FROM streamed) GROUP BY ALL)
+SELECT window_start, window_end, coalesce(total, 0) AS published, exact
+FROM counted LEFT JOIN streamed USING (window_start, window_end) WHERE published <> exact"""
+
+
+def sliding_total_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals that late or redelivered clicks have made wrong in the stream, with their exact values."""
+    return total_corrections(sliding_total_late_drop(spark, data_dir), stored_clicks(spark, data_dir))
+
+
 LISTED_URL_MINUTE_COUNTS_SQL = f"""WITH {CLICKS}
 SELECT url, window_start, window_end, window_end - INTERVAL 1 MILLISECOND AS window_rowtime,
        count(*) AS url_count
@@ -164,6 +202,23 @@ def listed_url_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.read()
 
 
+LISTED_MINUTES_FROM_VIEWS_SQL = LISTED_URL_MINUTE_COUNTS_SQL
+
+
+def listed_minutes_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed url's clicks per minute, from a Spark SQL statement on the named stream and list."""
+    with backlog_run(spark, work_folder(spark, "minutes_from_views")) as job:
+        offer_views(streamed_clicks(spark, data_dir), load_lookup(spark, lookup_csv(spark, data_dir, job.folder)))
+        minutes = spark.sql(
+            """SELECT url, window.start AS window_start, window.end AS window_end,
+                      window.end - INTERVAL 1 MILLISECOND AS window_rowtime, count(url) AS url_count
+               FROM clicks JOIN url_lookup USING (url)
+               GROUP BY url, window(event_time, '60 seconds')"""
+        )
+        table = job.append("answer", minutes)
+    return table.read()
+
+
 CLICK_WINDOWS_BACKFILL_SQL = f"""WITH {HISTORY}
 SELECT 'counts' AS output_name, url, time_bucket(INTERVAL 5 SECOND, event_time) AS window_start,
        window_start + INTERVAL 5 SECOND AS window_end, count(*) AS n

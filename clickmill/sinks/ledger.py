@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.operators.offsets import without_copies
 from clickmill.sinks.tables import Table
 
 
@@ -28,18 +29,13 @@ class Ledger:
         self._floor: int | None = None
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key is in none of the tables. Pass them on to `append`."""
-        stretch = self._repeated_stretch(rows) if any(table.exists() for table in self._tables) else None
-        if stretch is None:
-            return rows
-        stored = self._stored_keys().where(F.col(self._key[-1]).between(*stretch))
-        return rows.dropDuplicates(self._key).join(stored, self._key, "left_anti")
+        """One row for each key of `rows` that is in none of the tables. The caller appends them.
 
-    def append(self, table: Table, unseen: DataFrame) -> None:
-        """Add one row for each key of `unseen` to `table`."""
-        position = self._key[-1]
-        checked = F.coalesce(position, F.raise_error(f"cannot load a row without {position} exactly once"))
-        table.append(unseen.select(*table.columns).withColumn(position, checked).dropDuplicates(self._key))
+        `rows` is read several times, so decoding belongs after this step.
+        """
+        stretch = self._repeated_stretch(rows) if any(table.exists() for table in self._tables) else None
+        stored = None if stretch is None else self._stored_keys().where(F.col(self._key[-1]).between(*stretch))
+        return without_copies(rows, self._key, stored)
 
     def _repeated_stretch(self, rows: DataFrame) -> tuple[int, int] | None:
         spans = self._spans(rows)
@@ -67,5 +63,4 @@ class Ledger:
 
 def append_once(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Add to a single table those of `rows` that it does not hold yet, each once."""
-    ledger = Ledger(key, [table])
-    ledger.append(table, ledger.unseen(rows))
+    table.append(Ledger(key, [table]).unseen(rows))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from clickmill.storage import exists
+from clickmill.storage import cached, exists
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,10 @@ class Table:
             return self.no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
+    def stream(self) -> DataFrame:
+        """The rows that a started `stream_writer` commits, from the first one on and whole batches at a time."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns, which Spark optimises out of joins and unions."""
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._fields)
@@ -81,3 +86,19 @@ class Table:
     def _replace(self, rows: DataFrame, *outer_partitions: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*outer_partitions, *self.partition_by).parquet(self.path)
+
+
+def sort_into(tables: Mapping[str, Table], rows: DataFrame, kind: Column) -> None:
+    """Append each row to the table that its `kind` names, if any, and compute the rows only once.
+
+    Between the writes, a row keeps just the columns of its own table.
+    """
+    kinds_with: dict[str, list[str]] = {}
+    for name, table in tables.items():
+        for column in table.columns:
+            kinds_with.setdefault(column, []).append(name)
+    named = rows.withColumn("_kind", kind)
+    kept = (F.when(F.col("_kind").isin(names), F.col(column)).alias(column) for column, names in kinds_with.items())
+    with cached(named.select("_kind", *kept)) as ready:
+        for name, table in tables.items():
+            table.append(ready.where(F.col("_kind") == name))

@@ -31,6 +31,11 @@ def load_lookup(spark: SparkSession, path: str) -> SideTable:
     return side_table(read_lookup_csv(spark, path).select(F.nullif("url", F.lit("")).alias("url")))
 
 
+def listed_once(lookup: SideTable) -> SideTable:
+    """The `listed_urls` of a list, pinned anew so that their filter cannot reach a stream that joins them."""
+    return side_table(listed_urls(lookup.frame))
+
+
 def listed_urls(entries: DataFrame) -> DataFrame:
     """Each non-empty url of the list once."""
     return entries.where(F.col("url") != "").select("url").distinct()

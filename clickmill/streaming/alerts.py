@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import MINUTE
-from clickmill.operators.joins import side_table
+from clickmill.operators.joins import SideTable
 from clickmill.operators.sessions import SILENCE_SECONDS, silences
 from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, url_counts
 from clickmill.sinks.recent import RecentRows
 from clickmill.sinks.tables import Table
-from clickmill.sources.lookup import listed_urls
+from clickmill.sources.lookup import listed_once
 from clickmill.streaming.job import StreamJob
 
 
@@ -55,9 +55,9 @@ def alert_on_spikes(
 def alert_on_silence(
     job: StreamJob,
     clicks: DataFrame,
-    lookup: DataFrame,
+    lookup: SideTable,
     seconds: int = SILENCE_SECONDS,
     windows: Windows = DEFAULT_WINDOWS,
 ) -> Table:
     """Report a listed url that has been clicked and then gets no click for that many seconds."""
-    return job.append("silences", silences(clicks, side_table(listed_urls(lookup)), seconds, windows.disorder))
+    return job.append("silences", silences(clicks, listed_once(lookup), seconds, windows.disorder))

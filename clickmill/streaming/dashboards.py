@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import MINUTE
-from clickmill.operators.joins import side_table
+from clickmill.operators.joins import SideTable
 from clickmill.operators.ordered import top_k
 from clickmill.operators.windows import (
     DEFAULT_WINDOWS,
@@ -18,7 +18,7 @@ from clickmill.operators.windows import (
     url_counts,
 )
 from clickmill.sinks.tables import Table
-from clickmill.sources.lookup import listed_urls
+from clickmill.sources.lookup import listed_once
 from clickmill.streaming.job import StreamJob
 
 LEADERBOARD_SIZE = 10
@@ -53,7 +53,7 @@ def track_leaders(
     return table
 
 
-def track_shares(job: StreamJob, clicks: DataFrame, lookup: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Table:
+def track_shares(job: StreamJob, clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> Table:
     """Each listed url's `share` of all clicks, listed or not, per sliding window."""
     table = job.table("shares", "window_start timestamp, url string, clicks bigint, total bigint, share double")
 
@@ -63,5 +63,5 @@ def track_shares(job: StreamJob, clicks: DataFrame, lookup: DataFrame, windows:
         listed = with_total.where(F.col("url").isNotNull())
         table.put_batch(listed.withColumn("share", F.col("clicks") / F.col("total")), batch_no)
 
-    job.for_each_batch("shares", sliding_listed_counts(clicks, side_table(listed_urls(lookup)), windows), divide)
+    job.for_each_batch("shares", sliding_listed_counts(clicks, listed_once(lookup), windows), divide)
     return table

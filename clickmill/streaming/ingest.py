@@ -14,7 +14,7 @@ from clickmill.operators.joins import SideTable
 from clickmill.operators.lines import parse_stdout_lines
 from clickmill.operators.windows import listed_clicks
 from clickmill.sinks.ledger import Ledger
-from clickmill.sinks.tables import Table
+from clickmill.sinks.tables import Table, sort_into
 from clickmill.sources.schemas import CLICK, CLICK_RECORD_KEY, RECORD, REJECTED_RECORD
 from clickmill.sources.topics import Topic
 from clickmill.storage import cached
@@ -42,7 +42,7 @@ def store_records_once(job: StreamJob, records: DataFrame) -> Table:
     """Turn an at-least-once feed into a table that holds each record once, also after a rewind."""
     table = job.table("records", RECORD)
     ledger = Ledger(CLICK_RECORD_KEY, [table])
-    job.for_each_batch("records", records, lambda batch, _: ledger.append(table, ledger.unseen(batch)))
+    job.for_each_batch("records", records, lambda batch, _: table.append(ledger.unseen(batch)))
     return table
 
 
@@ -52,9 +52,8 @@ def validate_records(job: StreamJob, records: DataFrame) -> ValidatedClicks:
     ledger = Ledger(CLICK_RECORD_KEY, tables)
 
     def sort_out(batch: DataFrame, _: int) -> None:
-        inspected = inspect_records(ledger.unseen(batch))
-        ledger.append(tables.quarantine, inspected.where(F.col("reason").isNotNull()))
-        ledger.append(tables.clicks, inspected.where(F.col("reason").isNull()))
+        kind = F.when(F.col("reason").isNull(), "clicks").otherwise("quarantine")
+        sort_into(tables._asdict(), inspect_records(ledger.unseen(batch)), kind)
 
     job.for_each_batch("validation", records, sort_out)
     return tables
@@ -77,7 +76,7 @@ def forward_stdout_clicks(job: StreamJob, lines: DataFrame, topic: Topic) -> Non
 
     def forward(batch: DataFrame, batch_no: int) -> None:
         clicks = parse_stdout_lines(ledger.unseen(batch)).where(F.col("event_time").isNotNull())
-        with cached(clicks.select("line_id", "site", "url", "event_time").dropDuplicates(["line_id"])) as fresh:
+        with cached(clicks.select("line_id", "site", "url", "event_time")) as fresh:
             timed = fresh.withColumn("click_time", F.unix_seconds("event_time"))
             topic.send(click_records(timed, {name: F.col(name) for name in ("site", "line_id")}), batch_no)
             sent.append(fresh)

@@ -6,8 +6,9 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -43,6 +44,7 @@ class StreamJob:
         self.spark = spark
         self.folder = folder
         self.queries: list[StreamingQuery] = []
+        self._relays: list[StreamingQuery] = []
         self._backlog = backlog
         self._checkpoint_seconds = checkpoint_seconds
         self._old_requests = set(list_names(spark, self.path(_STOP_REQUESTS)))
@@ -66,7 +68,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every_seconds or self._checkpoint_seconds} seconds")
-        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
+        writer = writer.option("checkpointLocation", checkpoint_path(self.folder, name))
         self.queries.append(writer.queryName(f"{name} in {self.folder}").start())
 
     def append(self, name: str, rows: DataFrame, *partition_by: str) -> Table:
@@ -75,6 +77,17 @@ class StreamJob:
         self.start(name, table.stream_writer(rows))
         return table
 
+    def relay(self, name: str, rows: DataFrame) -> DataFrame:
+        """Pass a stream through the job's table `name`, so that it is computed once for all its readers.
+
+        Spark's queries share nothing, and each would otherwise read the source for itself.
+        """
+        table = self.append(name, rows)
+        self._relays.append(self.queries[-1])
+        if self._backlog:
+            self._watch(until=lambda: not self._relays[-1].isActive)
+        return table.stream()
+
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch and its number to `handle`. After a failure the last one comes again."""
         self.start(name, rows.writeStream.foreachBatch(handle))
@@ -85,12 +98,13 @@ class StreamJob:
         If one query fails, the others are stopped and its error is raised.
         """
         self._watch(until=self._is_asked_to_stop)
+        self._stop_between_batches()
 
     def drain(self) -> None:
         """Stop a live job once it has processed all that its sources hold. Fails like `wait`."""
-        with ThreadPoolExecutor(max(len(self.queries), 1)) as pool:
-            catching_up = [pool.submit(query.processAllAvailable) for query in self.queries]
-            self._watch(until=lambda: all(future.done() for future in catching_up))
+        self._catch_up(self._relays)
+        self._catch_up([query for query in self.queries if query not in self._relays])
+        self._stop_between_batches()
 
     def stop(self) -> None:
         """Stop all queries now. A micro-batch that was under way is done again on resuming."""
@@ -98,18 +112,20 @@ class StreamJob:
             query.stop()
 
     def _watch(self, until: Callable[[], bool]) -> None:
-        try:
-            while (active := self._healthy_queries()) and not until():
-                active[0].awaitTermination(_POLL_SECONDS)
-            self._stop_between_batches()
-        finally:
-            self.stop()
+        while (active := self._healthy_queries()) and not until():
+            _await_briefly(active[0])
+
+    def _catch_up(self, queries: list[StreamingQuery]) -> None:
+        with ThreadPoolExecutor(max(len(queries), 1)) as pool:
+            catching_up = [pool.submit(query.processAllAvailable) for query in queries]
+            self._watch(until=lambda: all(future.done() for future in catching_up))
 
     def _healthy_queries(self) -> list[StreamingQuery]:
-        """The queries that still run. Raises the error of one that has failed."""
+        """The queries that still run. If one has failed, this stops the others and raises its error."""
         active = [query for query in self.queries if query.isActive]
         for query in self.queries:
             if failure := query.exception():
+                self.stop()
                 raise failure
         return active
 
@@ -120,7 +136,7 @@ class StreamJob:
             for query in active:
                 if not query.status["isTriggerActive"] or _last_batch(query) != finished[query.id]:
                     query.stop()
-            active[0].awaitTermination(_POLL_SECONDS)
+            _await_briefly(active[0])
 
     def _is_asked_to_stop(self) -> bool:
         if time.monotonic() < self._next_look:
@@ -129,6 +145,11 @@ class StreamJob:
         return not self._old_requests.issuperset(list_names(self.spark, self.path(_STOP_REQUESTS)))
 
 
+def checkpoint_path(folder: str, name: str) -> str:
+    """Where the job on `folder` keeps the read positions and the state of its query `name`."""
+    return f"{folder}/checkpoints/{name}"
+
+
 def request_stop(spark: SparkSession, folder: str) -> None:
     """Ask the job that runs on `folder`, in whatever process, to stop at its next saved point."""
     touch(spark, f"{folder}/{_STOP_REQUESTS}/{uuid.uuid4().hex}")
@@ -142,6 +163,12 @@ def backlog_run(spark: SparkSession, folder: str) -> Iterator[StreamJob]:
         job.wait()
 
 
+def _await_briefly(query: StreamingQuery) -> None:
+    """A failure is left for the next look at the job's health, which also stops the other queries."""
+    with suppress(StreamingQueryException):
+        query.awaitTermination(_POLL_SECONDS)
+
+
 def _last_batch(query: StreamingQuery) -> str | None:
     """When the last finished micro-batch began."""
     progress = query.lastProgress

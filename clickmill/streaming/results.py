@@ -12,7 +12,7 @@ from clickmill.operators.positions import latest_commits
 from clickmill.operators.results import decode_results, payload_texts
 from clickmill.sinks.console import Printer, print_lines
 from clickmill.sinks.ledger import Ledger
-from clickmill.sinks.tables import Table
+from clickmill.sinks.tables import Table, sort_into
 from clickmill.sinks.versions import Versions
 from clickmill.sources.schemas import RESULT_RECORD, RESULT_RECORD_KEY
 from clickmill.sources.topics import COUNTS_TOPIC, RESULT_TOPICS, TOTAL_TOPIC
@@ -83,11 +83,9 @@ def load_results(job: StreamJob, records: DataFrame) -> ResultTables:
     ledger = Ledger(RESULT_RECORD_KEY, tables)
 
     def sort_out(batch: DataFrame, _: int) -> None:
-        results = decode_results(ledger.unseen(batch))
-        readable = results.where("readable")
-        ledger.append(tables.counts, readable.where(F.col("topic") == COUNTS_TOPIC))
-        ledger.append(tables.totals, readable.where(F.col("topic") == TOTAL_TOPIC))
-        ledger.append(tables.quarantine, results.where(~F.col("readable")))
+        by_kind = {COUNTS_TOPIC: tables.counts, TOTAL_TOPIC: tables.totals, "unreadable": tables.quarantine}
+        kind = F.when(F.col("readable"), F.col("topic")).otherwise("unreadable")
+        sort_into(by_kind, decode_results(ledger.unseen(batch)), kind)
 
     job.for_each_batch("results", records.where(F.col("topic").isin(*RESULT_TOPICS)), sort_out)
     return tables

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.decode import decode_clicks, rejected_records
+from clickmill.operators.decode import clicks_or_rejected, decode_clicks, only_clicks, only_rejected, rejected_records
 from clickmill.operators.encode import count_records, total_records
 from clickmill.operators.joins import SideTable
 from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, listed_counts, sliding_totals, url_counts
@@ -21,6 +21,14 @@ from clickmill.streaming.job import StreamJob
 CLICKS_VIEW = "clicks"
 LOOKUP_VIEW = "url_lookup"
 
+# The names of the three outputs' queries, and so of their checkpoints.
+COUNTS_QUERY = "counts"
+TOTAL_QUERY = "total"
+MINUTES_QUERY = "listed_minutes"
+
+# What the outputs need of a click besides its url.
+_RELAYED = ("event_time", "received_at")
+
 
 @dataclass(frozen=True)
 class WindowOptions:
@@ -29,12 +37,15 @@ class WindowOptions:
     `wall_clock` times the per-url counts by the live clock instead of the records' `received_at`.
     `fail_on_bad` fails the job at a record that is no click instead of setting it aside.
     `colon_names` writes the results in the older format, with a colon before each member name.
+    `read_once` reads and decodes the topic once and feeds the outputs from a table of the clicks.
+    Without it each output reads the topic itself, which is one trigger sooner and stores no clicks.
     """
 
     windows: Windows = DEFAULT_WINDOWS
     wall_clock: bool = False
     fail_on_bad: bool = False
     colon_names: bool = False
+    read_once: bool = True
     printer: Printer = print_lines
 
 
@@ -51,7 +62,8 @@ def start_window_job(
 ) -> Table:
     """Start all three outputs, and return the table that keeps the printed minute rows."""
     lookup = load_lookup(job.spark, lookup_csv)
-    clicks = accept_clicks(job, records, options)
+    take_in = relay_clicks if options.read_once else accept_clicks
+    clicks = take_in(job, records, options)
     start_counts = publish_wall_clock_counts if options.wall_clock else publish_url_counts
     start_counts(job, clicks, counts, options)
     publish_sliding_totals(job, clicks, totals, options)
@@ -65,12 +77,21 @@ def accept_clicks(job: StreamJob, records: DataFrame, options: WindowOptions = D
     return decode_clicks(records, options.fail_on_bad)
 
 
+def relay_clicks(job: StreamJob, records: DataFrame, options: WindowOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Like `accept_clicks`, for a job with several outputs: they all read the job's table `decoded`."""
+    if options.fail_on_bad:
+        return job.relay("decoded", decode_clicks(records, fail_on_bad=True).select("url", *_RELAYED))
+    both = job.relay("decoded", clicks_or_rejected(records, *_RELAYED))
+    job.append("rejected", only_rejected(both))
+    return only_clicks(both)
+
+
 def publish_url_counts(
     job: StreamJob, clicks: DataFrame, topic: Topic, options: WindowOptions = DEFAULT_OPTIONS
 ) -> None:
     """Publish the clicks per url in windows of recorded processing time, so a replay gives the same."""
     counts = url_counts(clicks, options.windows.count, clock="received_at")
-    job.start("counts", topic.stream_writer(count_records(counts, options.colon_names)))
+    job.start(COUNTS_QUERY, topic.stream_writer(count_records(counts, options.colon_names)))
 
 
 def publish_wall_clock_counts(
@@ -98,7 +119,7 @@ def publish_sliding_totals(
 ) -> None:
     """Publish the total of each sliding window. A late click misses only its closed windows."""
     totals = sliding_totals(clicks, options.windows)
-    job.start("total", topic.stream_writer(total_records(totals, options.colon_names)))
+    job.start(TOTAL_QUERY, topic.stream_writer(total_records(totals, options.colon_names)))
 
 
 def print_listed_minutes(
@@ -109,7 +130,7 @@ def print_listed_minutes(
     The stream and the list are also offered to SQL, as by `offer_views`.
     """
     offer_views(clicks, lookup, options.windows)
-    return print_rows(job, "listed_minutes", listed_counts(clicks, lookup, options.windows), options.printer)
+    return print_rows(job, MINUTES_QUERY, listed_counts(clicks, lookup, options.windows), options.printer)
 
 
 def offer_views(clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> None:

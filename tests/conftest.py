@@ -49,11 +49,21 @@ def no_data(small_data, tmp_path_factory):
 
 
 @pytest.fixture
-def nothing_is_small(spark):
-    """Make every side of a join too large to broadcast."""
-    limits = BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold"
-    for name in limits:
-        spark.conf.set(name, "-1")
-    yield
-    for name in limits:
+def setting(spark):
+    """Give the session a further setting for the length of one test."""
+    names = []
+
+    def apply(name, value):
+        names.append(name)
+        spark.conf.set(name, value)
+
+    yield apply
+    for name in names:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def nothing_is_small(setting):
+    """Make every side of a join too large to broadcast."""
+    setting(BROADCAST_LIMIT_SETTING, "-1")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.operators.offsets import count_once, offset_runs, offset_words, without_offsets
+from clickmill.operators.offsets import count_once, offset_runs, offset_words, without_copies, without_offsets
 from clickmill.operators.ordered import top_k, with_preceding, with_records_from
 from tests.support import frame, ordered, rows_of
 
@@ -30,6 +30,17 @@ def test_copies_count_once(spark, log):
     assert rows_of(counted) == ordered(expected)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+@pytest.mark.parametrize("known", [0, 300])
+def test_one_row_stays_of_each_record_that_is_not_known(spark, log, request, broadcast, known):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
+    key = ["partition_no", "record_offset"]
+    stored = log[1 : 1 + 2 * known : 2]
+    kept = without_copies(frame(spark, LOG, log), key, frame(spark, LOG, stored).select(*key) if known else None)
+    assert rows_of(kept) == ordered(set(log) - set(stored))
+
+
 def test_runs_cover_each_offset_once(spark, log):
     runs = rows_of(offset_runs(frame(spark, LOG, log)))
     covered = [(partition, offset) for partition, first, last in runs for offset in range(first, last + 1)]

@@ -61,7 +61,7 @@ def test_a_ledger_admits_each_key_once_in_whatever_order_they_come(spark, folder
     ledger = Ledger(["part", "n"], [table])
     for rows in deliveries:
         ledger = Ledger(["part", "n"], [table]) if restarts else ledger
-        ledger.append(table, ledger.unseen(frame(spark, PAIRS, rows)))
+        table.append(ledger.unseen(frame(spark, PAIRS, rows)))
     assert rows_of(table.read()) == sorted({row for rows in deliveries for row in rows})
 
 

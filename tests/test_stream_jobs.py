@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.records import last_header
 from clickmill.operators.decode import decode_clicks
+from clickmill.operators.joins import side_table
 from clickmill.sources.replay import equal_stretches, replay
 from clickmill.sources.topics import FolderTopic
 from clickmill.streaming import alerts, ingest, results, serving, visits
@@ -46,7 +47,7 @@ def test_a_visit_survives_exactly_thirty_idle_minutes(deliver):
 
 
 def test_a_silence_alerts_once_and_without_another_click_of_its_url(spark, deliver):
-    lookup = frame(spark, "url_lookup", [("/a",), ("/a",), ("/b",), ("/never",)])
+    lookup = side_table(frame(spark, "url_lookup", [("/a",), ("/a",), ("/b",), ("/never",)]))
     times = [("/a", 0), ("/a", 300), ("/a", 600 + TICK), ("/b", 700), ("/unlisted", 1020)]
 
     def start(job, records):

@@ -55,11 +55,14 @@ def setup(spark, folder):
     return Setup(spark, folder)
 
 
-def test_one_start_gives_all_three_outputs_and_sets_bad_records_aside(spark, folder, setup):
+@pytest.mark.parametrize("read_once", [True, False])
+def test_one_start_gives_all_three_outputs_and_sets_bad_records_aside(spark, folder, setup, read_once):
     bad = record(3, time=500, record_value=b"made-up garbage")
     setup.feed.add(record(0, "/a", 1), record(1, "/a", 2, received=6), record(2, "/unlisted", 80), bad)
     with backlog_run(spark, folder) as job:
-        minutes = setup.start(job)
+        minutes = setup.start(job, read_once=read_once)
+    readers = [query for query in job.queries if "feed_of" in query.lastProgress.sources[0].description]
+    assert len(readers) == (1 if read_once else 4)
     count = b'{"key":"/a","count":1}'
     assert rows_of(setup.counts.read(), "record_ts", "record_key", "record_value") == [
         (5, b"/a", count),
@@ -105,16 +108,17 @@ def test_a_late_click_misses_only_its_closed_windows_which_leave_no_state(spark,
     assert rows_of(state.select("key.window.end")) == [(105,), (110,)]
 
 
-def test_when_one_output_fails_all_stop(spark, folder, setup):
+@pytest.mark.parametrize(("read_once", "queries"), [(True, 5), (False, 4)])
+def test_when_one_output_fails_all_stop(spark, folder, setup, read_once, queries):
     def refuse(_):
         raise OSError("the printer is out of order")
 
     setup.feed.add(record(0))
     with StreamJob(spark, folder) as job:
-        setup.start(job, printer=refuse)
+        setup.start(job, printer=refuse, read_once=read_once)
         with pytest.raises(StreamingQueryException, match="out of order"):
             job.wait()
-        assert len(job.queries) == 4
+        assert len(job.queries) == queries
         assert not any(query.isActive for query in job.queries)
 
 
