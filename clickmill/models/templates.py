@@ -24,34 +24,37 @@ PLACEHOLDERS = {
     "{slug}-{id}": r"(?s).+-\d+",
 }
 
+# A template that covers too few pages is widened in steps. Each turns the fixed words that it matches
+# into `{slug}`: first those between the first and the last segment, then the last one too.
+_WIDENINGS = (r"(?!\A)/[^/{][^/]*(?=/)", r"(?!\A)/[^/{][^/]*")
+
 
 def route_templates(history: DataFrame, min_pages: int = 8) -> DataFrame:
     """Per `template`: its `clicks`, `pages` and `urls`, and its most clicked page as `example_page`.
 
     A word is fixed if `min_pages` pages have it at one depth, and a template is accepted if it covers
-    that many pages. Any other page is its own template, so every click is counted exactly once.
+    that many pages, if need be after widening. Any other page is its own template, so every click is
+    counted exactly once.
     """
     pages = checkpointed(
         clicks_per_url(history)
         .groupBy(canonical_page(F.col("url")).alias("page"))
         .agg(F.sum("clicks").alias("clicks"), F.count("*").alias("urls"))
     )
-    proposed = checkpointed(_with_candidate(pages, min_pages))
-    accepted = side_table(proposed.groupBy("candidate").count().where(F.col("count") >= min_pages))
-    template = F.when(F.col("count").isNull(), F.col("page")).otherwise(F.col("candidate"))
-    return (
-        proposed.join(accepted.joinable, "candidate", "left")
-        .groupBy(template.alias("template"))
-        .agg(
-            F.sum("clicks").alias("clicks"),
-            F.count("*").alias("pages"),
-            F.sum("urls").alias("urls"),
-            F.min_by("page", F.struct(-F.col("clicks"), "page")).alias("example_page"),
-        )
+    proposed = checkpointed(_with_template(pages, min_pages))
+    for fallback in [*(F.regexp_replace("template", words, "/{slug}") for words in _WIDENINGS), F.col("page")]:
+        accepted = side_table(proposed.groupBy("template").count().where(F.col("count") >= min_pages))
+        template = F.when(F.col("count").isNull(), fallback).otherwise(F.col("template")).alias("template")
+        proposed = proposed.join(accepted.joinable, "template", "left").select(*pages.columns, template)
+    return proposed.groupBy("template").agg(
+        F.sum("clicks").alias("clicks"),
+        F.count("*").alias("pages"),
+        F.sum("urls").alias("urls"),
+        F.min_by("page", F.struct(-F.col("clicks"), "page")).alias("example_page"),
     )
 
 
-def _with_candidate(pages: DataFrame, min_pages: int) -> DataFrame:
+def _with_template(pages: DataFrame, min_pages: int) -> DataFrame:
     words = pages.select("*", F.posexplode(F.split(F.substr("page", F.lit(2)), "/")).alias("depth", "word"))
     word = F.col("word")
     fixed = side_table(words.groupBy("depth", "word").count().where(F.col("count") >= min_pages))
@@ -59,7 +62,7 @@ def _with_candidate(pages: DataFrame, min_pages: int) -> DataFrame:
     part = F.coalesce(_placeholder(word), kept, F.lit("{slug}"))
     parts = F.array_sort(F.collect_list(F.struct("depth", part.alias("part"))))["part"]
     labelled = words.join(fixed.joinable, ["depth", "word"], "left")
-    return labelled.groupBy(*pages.columns).agg(path_of(parts).alias("candidate"))
+    return labelled.groupBy(*pages.columns).agg(path_of(parts).alias("template"))
 
 
 def _placeholder(word: Column) -> Column:

@@ -152,6 +152,8 @@ def test_templates_keep_the_words_of_a_route_and_replace_its_ids_and_slugs(spark
         *(f"/item/{number}?ref=x" for number in range(10)),
         *(f"/Blog/{word}/" for word in words),
         *(f"/shop/{word}-{number}/reviews" for number, word in enumerate(words)),
+        *(f"/item/{'new' if number % 2 else 'old'}/{number}/photos" for number in range(10)),
+        *(f"/item/{age}/{number}" for age in ("new", "old") for number in range(8)),
         *["/blog/elm"] * 50,
         *["/about", "/rare/7", "", "//", None],
     ]
@@ -160,7 +162,10 @@ def test_templates_keep_the_words_of_a_route_and_replace_its_ids_and_slugs(spark
         ("/", 2, 1, 2, "/"),
         ("/about", 1, 1, 1, "/about"),
         ("/blog/{slug}", 59, 9, 10, "/blog/elm"),
+        ("/item/new/{id}", 8, 8, 8, "/item/new/0"),
+        ("/item/old/{id}", 8, 8, 8, "/item/old/0"),
         ("/item/{id}", 10, 10, 10, "/item/0"),
+        ("/item/{slug}/{id}/photos", 10, 10, 10, "/item/new/1/photos"),
         ("/rare/7", 1, 1, 1, "/rare/7"),
         ("/shop/{slug}-{id}/reviews", 9, 9, 9, "/shop/amber-0/reviews"),
     ]
