@@ -128,20 +128,29 @@ def report_readiness(lines: DataFrame, hours: Sequence[int] = REPORT_HOURS) -> D
 def _closing_times(steps: DataFrame, step: int, window: int, delays: Sequence[int]) -> DataFrame:
     """Per `window_no` and delay, when the last reader first received a stamp that far past the window.
 
-    `steps` has one row per reader and `step` seconds of event time, however much traffic there is.
+    The questions and the `_passing_times` are swept in one order. That is a few rows per `step` seconds
+    of event time, however many clicks and readers there are.
     """
-    later = Window.partitionBy("reader").orderBy(F.desc("step_no")).rowsBetween(Window.unboundedPreceding, -1)
-    passed = steps.select("step_no", F.coalesce(F.min("first_received").over(later), F.lit(_NEVER)).alias("passed"))
-    began = steps.groupBy("reader").agg(F.min("first_received").alias("passed"))
-    began = began.select(F.lit(-_NEVER).alias("step_no"), "passed")
     questions = (
         steps.select(F.floor(F.col("step_no") / (window // step)).alias("window_no"))
         .distinct()
         .withColumn("delay", F.explode(F.lit(list(delays))))
         .withColumn("step_no", F.expr(f"((window_no + 1) * {window} + delay) DIV {step} - 1"))
     )
-    answers = questions.unionByName(passed.union(began), allowMissingColumns=True).withColumn(
+    answers = questions.unionByName(_passing_times(steps), allowMissingColumns=True).withColumn(
         "closed", F.max("passed").over(Window.orderBy("step_no"))
     )
     closed = (F.max(F.when(F.col("delay") == delay, F.col("closed"))).alias(f"closed_{delay}") for delay in {*delays})
     return answers.where(F.col("window_no").isNotNull()).groupBy("window_no").agg(*closed)
+
+
+def _passing_times(steps: DataFrame) -> DataFrame:
+    """Per `step_no`, when the last of the readers that have clicks in it `passed` on to a later step.
+
+    A step before all others stands for the time until every reader has received its first click.
+    """
+    later = Window.partitionBy("reader").orderBy(F.desc("step_no")).rowsBetween(Window.unboundedPreceding, -1)
+    passed = steps.select("step_no", F.coalesce(F.min("first_received").over(later), F.lit(_NEVER)).alias("passed"))
+    began = steps.groupBy("reader").agg(F.min("first_received").alias("passed"))
+    both = passed.union(began.select(F.lit(-_NEVER), "passed"))
+    return both.groupBy("step_no").agg(F.max("passed").alias("passed"))

@@ -32,6 +32,7 @@ class StrictLoad(NamedTuple):
 class StdoutTables(NamedTuple):
     clicks: Table
     quarantine: Table
+    others: Table
 
 
 class LookupTables(NamedTuple):
@@ -64,16 +65,20 @@ def load_until_first_bad(records: DataFrame, folder: str) -> StrictLoad:
 
 
 def load_stdout_lines(lines: DataFrame, folder: str) -> StdoutTables:
-    """Store each click line once under the day of its stamp, and each damaged one with its text."""
+    """Store each click line once under the day of its stamp, and each damaged one with its text.
+
+    Of the other lines only the id and the site are kept, so that every line is accounted for.
+    """
     spark = lines.sparkSession
     click_schema = "line_id bigint, site string, event_time timestamp, click_day date, url string"
     tables = StdoutTables(
         Table(spark, f"{folder}/clicks", click_schema, ("click_day",)),
         Table(spark, f"{folder}/quarantine", TABLES["stdout_lines"]),
+        Table(spark, f"{folder}/others", "line_id bigint, site string"),
     )
     parsed = parse_stdout_lines(Ledger(["line_id"], tables).unseen(lines))
     dated = parsed.withColumn("click_day", utc_day("event_time"))
-    sort_into({"click": tables.clicks, "damaged": tables.quarantine}, dated, F.col("status"))
+    sort_into({"click": tables.clicks, "damaged": tables.quarantine, "other": tables.others}, dated, F.col("status"))
     return tables
 
 

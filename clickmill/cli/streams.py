@@ -105,10 +105,9 @@ def listed(options: Namespace) -> None:
 def consume(options: Namespace) -> None:
     """Follow both result topics: print every payload, load typed tables, or serve the latest counts."""
     with chosen_job(options) as job:
-        start = "earliest" if options.from_start else "latest"
-        counts, totals = (chosen_topic(job.spark, options, name, start).stream() for name in RESULT_TOPICS)
+        records = _result_records(job, options)
         for name in dict.fromkeys(options.jobs):
-            _RESULT_JOBS[name](job, counts.unionByName(totals))
+            _RESULT_JOBS[name](job, records)
         job.wait()
 
 
@@ -156,3 +155,11 @@ def add_commands(commands: Commands) -> None:
 
 def _click_records(job: StreamJob, options: Namespace) -> DataFrame:
     return chosen_topic(job.spark, options, CLICKS_TOPIC).stream()
+
+
+def _result_records(job: StreamJob, options: Namespace) -> DataFrame:
+    if options.brokers:
+        start = "earliest" if options.from_start else "latest"
+        return chosen_topic(job.spark, options, ",".join(RESULT_TOPICS), start).stream()
+    counts, totals = (chosen_topic(job.spark, options, name).stream() for name in RESULT_TOPICS)
+    return counts.unionByName(totals)

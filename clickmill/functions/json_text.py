@@ -65,10 +65,20 @@ def is_object(json: Column) -> Column:
     return json.rlike(r"\A\s*\{")
 
 
-def lenient_text(value: Column) -> Column:
-    """Any JSON value as text: a scalar as it is spelled, an object or array as ''."""
-    is_container = F.schema_of_variant(value).rlike(r"\A(?:OBJECT|ARRAY)")
-    return F.when(is_container, "").otherwise(F.coalesce(value.cast("string"), F.lit("null")))
+def member_text(document: Column, json: Column, name: str) -> Column:
+    """A member of any kind as text: a string's content, another scalar as it is spelled, a container as ''.
+
+    `document` is what was parsed from `json`. Parsing turns 1.50 into 1.5, so a number is put in quotes
+    and parsed again.
+    """
+    value = member(document, name)
+    type_name = F.schema_of_variant(value)
+    quoted = F.try_parse_json(F.regexp_replace(json, rf'("{name}"\s*:\s*)(-?[0-9][-+.eE0-9]*)', '$1"$2"'))
+    return (
+        F.when(type_name == "STRING", value.cast("string"))
+        .when(type_name.rlike(r"\A(?:OBJECT|ARRAY)"), "")
+        .otherwise(F.coalesce(member(quoted, name).cast("string"), F.lit("null")))
+    )
 
 
 def lenient_integer(value: Column) -> Column:

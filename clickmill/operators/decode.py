@@ -16,8 +16,8 @@ from clickmill.functions.json_text import (
     is_json,
     is_object,
     lenient_integer,
-    lenient_text,
     member,
+    member_text,
 )
 from clickmill.functions.records import utf8_text
 from clickmill.functions.reuse import built_once
@@ -83,7 +83,7 @@ def only_rejected(both: DataFrame) -> DataFrame:
 @built_once
 def _url() -> Column:
     text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
-    url = F.when(is_plain, between_quotes(text, 3)).otherwise(lenient_text(member(payload, "url")))
+    url = F.when(is_plain, between_quotes(text, 3)).otherwise(member_text(payload, text, "url"))
     return F.coalesce(url, F.lit(""))
 
 

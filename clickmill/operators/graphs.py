@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,19 +42,23 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The `depth` of each `node` that edges (`source`, `target`) lead to from one of the `roots`.
 
-    Each step goes one level further. The edges are only scanned while the frontier is small enough
-    to broadcast.
+    Each step goes one level further and drops the edges into the nodes it has reached. Most nodes of
+    a site lie in the first few levels, so the long tail of deeper ones works on very few edges.
     """
-    edges = checkpointed(edges.select("source", "target"))
-    found = roots.select("node", F.lit(0).alias("depth"))
-    for depth in count():
-        is_new = F.col("depth") == depth
-        reached, new = checkpointed_with(found, rows=F.count_if(is_new), size=total_bytes(found, is_new))
-        if not new["rows"]:
-            return reached
-        frontier = SideTable(reached.where(is_new).select(F.col("node").alias("source")), new["rows"], new["size"])
-        further = edges.join(frontier.joinable, "source", "left_semi").select("target", F.lit(depth + 1))
-        found = reached.union(further).groupBy("node").agg(F.min("depth").alias("depth"))
+    frontier = side_table(roots.select("node").distinct())
+    levels = [frontier.frame.withColumn("depth", F.lit(0))]
+    while frontier.rows:
+        onward = (
+            edges.select("source", "target")
+            .join(frontier.joinable.toDF("target"), "target", "left_anti")
+            .join(frontier.joinable.selectExpr("node AS source", "true AS is_next"), "source", "left")
+        )
+        size = total_bytes(onward.select("target"), F.col("is_next"))
+        edges, measured = checkpointed_with(onward, rows=F.count("is_next"), size=size)
+        reached = edges.where("is_next").select(F.col("target").alias("node")).distinct()
+        frontier = SideTable(reached, measured["rows"], measured["size"])
+        levels.append(reached.withColumn("depth", F.lit(len(levels))))
+    return reduce(DataFrame.union, levels)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:

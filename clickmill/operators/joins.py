@@ -67,3 +67,15 @@ def join_side(rows: DataFrame, side: SideTable, on: list[str], how: str = "inner
     repeated = side.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def without_matches(rows: DataFrame, side: SideTable, on: list[str]) -> DataFrame:
+    """The rows of a table that have no match in `side`, whose rows are distinct values of `on`.
+
+    A large side is first cut down to its matches. For few rows, such as a micro-batch, that takes a
+    scan of it and no shuffle.
+    """
+    if not side.is_small:
+        pinned = side_table(rows)
+        rows, side = pinned.frame, pinned.narrowed(side.frame.join(pinned.joinable, on, "left_semi"))
+    return rows.join(side.joinable, on, "left_anti")

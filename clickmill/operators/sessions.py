@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.periods import MICROS_PER_SECOND, MINUTE, shifted
 from clickmill.operators.joins import SideTable, join_side
+from clickmill.operators.lists import entries_per_url
 from clickmill.operators.windows import DEFAULT_WINDOWS
 
 VISIT_GAP_SECONDS = 30 * MINUTE
@@ -50,14 +51,14 @@ def visits(
 
 
 def silences(
-    clicks: DataFrame, listed: SideTable, gap: int = SILENCE_SECONDS, disorder: int = DEFAULT_WINDOWS.disorder
+    clicks: DataFrame, lookup: SideTable, gap: int = SILENCE_SECONDS, disorder: int = DEFAULT_WINDOWS.disorder
 ) -> DataFrame:
     """One row for each time that a listed url goes `gap` seconds without a click.
 
     On a stream the clicks of any url move time forward, so a url that stays silent is reported too.
     """
     clocked = _clocked(clicks.select("url", "event_time"), "event_time", disorder)
-    sessions = join_side(clocked, listed, ["url"]).groupBy("url", _session(gap))
+    sessions = join_side(clocked, entries_per_url(lookup), ["url"]).groupBy("url", _session(gap))
     return sessions.agg(F.max("event_time").alias("last_click")).select(
         "url", "last_click", shifted("last_click", gap).alias("alert_at")
     )

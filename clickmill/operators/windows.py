@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.periods import MINUTE, shifted
 from clickmill.functions.records import last_header
 from clickmill.operators.joins import SideTable, join_side
+from clickmill.operators.lists import entries_per_url
 from clickmill.operators.offsets import count_once
 
 # With 2^14 registers, a distinct count has a standard error of 0.8% and takes at most 16 KiB.
@@ -53,18 +54,14 @@ def exact_sliding_totals(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS)
     return _with_bounds(count_once(placed, ["window"], "total"))
 
 
-def listed_clicks(clicks: DataFrame, lookup: SideTable) -> DataFrame:
-    """Each click once for every entry of its url in the list, so not at all if it is unlisted."""
-    return join_side(clicks, lookup, ["url"])
-
-
 def listed_counts(clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """`url_count` of `listed_clicks` per url and window; `window_rowtime` is its last millisecond.
+    """`url_count` per listed url and window, in which a click counts once for every entry of its url.
 
-    The watermark is taken before the join, so that unlisted clicks move time forward too.
+    `window_rowtime` is the window's last millisecond. The watermark is taken before the join, so that
+    unlisted clicks move time forward too.
     """
-    listed = listed_clicks(_watermarked(clicks, windows.disorder), lookup)
-    counts = _with_bounds(listed.groupBy(_window(windows.listed), "url").agg(F.count("*").alias("url_count")))
+    listed = join_side(_watermarked(clicks, windows.disorder), entries_per_url(lookup), ["url"])
+    counts = _with_bounds(listed.groupBy(_window(windows.listed), "url").agg(F.sum("entries").alias("url_count")))
     rowtime = shifted("window_end", -0.001).alias("window_rowtime")
     return counts.select("url", "window_start", "window_end", rowtime, "url_count")
 
@@ -86,11 +83,11 @@ def sliding_distinct_urls(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS)
     )
 
 
-def sliding_listed_counts(clicks: DataFrame, listed: SideTable, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """`clicks` per sliding window and url of `listed`, with all other urls together under null."""
-    marked = SideTable(listed.frame.withColumn("listed_url", F.col("url")), listed.rows, 2 * listed.size_bytes)
-    joined = join_side(_watermarked(clicks, windows.disorder), marked, ["url"], "left")
-    grouped = joined.groupBy(_window(windows.total, windows.total_slide), F.col("listed_url").alias("url"))
+def sliding_listed_counts(clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """`clicks` per sliding window and listed url, with all other urls together under null."""
+    joined = join_side(_watermarked(clicks, windows.disorder), entries_per_url(lookup), ["url"], "left")
+    listed_url = F.when(F.col("entries").isNotNull(), F.col("url")).alias("url")
+    grouped = joined.groupBy(_window(windows.total, windows.total_slide), listed_url)
     return _with_bounds(grouped.agg(F.count("*").alias("clicks")))
 
 

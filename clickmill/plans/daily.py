@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.batch.backfill import build_click_sketches, build_rollups, build_visitor_sketches
 from clickmill.batch.daily import MergedDailyCounts, write_daily_counts
 from clickmill.batch.retention import ClickStore
+from clickmill.operators.lists import listed_urls
 from clickmill.operators.sketches import count_min_estimates, weekly_visitors
 from clickmill.plans.sql_views import CLICKS, HISTORY
-from clickmill.sources.lookup import listed_urls
 from clickmill.sources.tables import read_table
 from clickmill.storage import work_folder
 

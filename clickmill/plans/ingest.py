@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickmill.batch.loads import load_stdout_lines, load_until_first_bad, publish_clicks
 from clickmill.functions.periods import HOUR, period_start
 from clickmill.functions.records import byte_length, last_header
-from clickmill.operators.lines import parse_stdout_lines
 from clickmill.plans.inputs import stored_clicks
 from clickmill.plans.sql_views import CLICKS, RECORDS, STDOUT_LINES
 from clickmill.sources.schemas import CLICK_RECORD_KEY
@@ -105,12 +104,11 @@ FROM app_lines"""
 
 def stdout_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the apps' printed lines into a daily click table; return what became of each line."""
-    lines = read_table(spark, data_dir, "stdout_lines")
-    tables = load_stdout_lines(lines, work_folder(spark, "stdout_ingest"))
+    tables = load_stdout_lines(read_table(spark, data_dir, "stdout_lines"), work_folder(spark, "stdout_ingest"))
     clicks = tables.clicks.read().selectExpr("line_id", "site", "'click' AS status", "event_time", "click_day", "url")
     damaged = tables.quarantine.read().selectExpr("line_id", "site", "'damaged' AS status")
-    passed_over = parse_stdout_lines(lines).where(F.col("status") == "other").select(*damaged.columns).distinct()
-    return clicks.unionByName(damaged.union(passed_over), allowMissingColumns=True)
+    others = tables.others.read().selectExpr("line_id", "site", "'other' AS status")
+    return clicks.unionByName(damaged.union(others), allowMissingColumns=True)
 
 
 STDOUT_TO_CLICK_TOPIC_SQL = f"""WITH {STDOUT_LINES}

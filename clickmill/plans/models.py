@@ -11,11 +11,11 @@ from clickmill.functions.periods import HOUR, period_no
 from clickmill.models import anomalies, day_shapes, forecast, next_page, robots, templates
 from clickmill.operators.history import HOURS_PER_DAY, HOURS_PER_WEEK, covered_hours, hourly_clicks, last_day_start
 from clickmill.operators.joins import side_table
+from clickmill.operators.lists import listed_urls
 from clickmill.operators.moves import moves
 from clickmill.plans.sql_views import REQUESTS
 from clickmill.reports.requests import counts_without_robots
 from clickmill.sinks.versions import Versions
-from clickmill.sources.lookup import listed_urls
 from clickmill.sources.tables import read_table
 from clickmill.storage import checkpointed, work_folder
 

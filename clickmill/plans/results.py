@@ -64,8 +64,8 @@ LATEST_COUNT_UPSERT_SQL = f"""WITH {RESULTS}
 SELECT try(decode(record_key)) AS url, n AS latest_count, record_ts AS updated_at
 FROM results
 WHERE topic = 'counts' AND try(decode(record_key)) IS NOT NULL AND (record_value IS NULL OR n IS NOT NULL)
-QUALIFY n IS NOT NULL
-    AND row_number() OVER (PARTITION BY record_key ORDER BY record_ts DESC, partition_no DESC, record_offset DESC) = 1"""
+WINDOW newest_first AS (PARTITION BY record_key ORDER BY record_ts DESC, partition_no DESC, record_offset DESC)
+QUALIFY n IS NOT NULL AND row_number() OVER newest_first = 1"""
 
 
 def latest_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

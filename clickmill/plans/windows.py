@@ -26,7 +26,6 @@ from clickmill.streaming.windows import (
     accept_clicks,
     offer_views,
     print_listed_minutes,
-    print_rows,
     publish_sliding_totals,
     publish_url_counts,
     publish_wall_clock_counts,

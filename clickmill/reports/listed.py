@@ -9,7 +9,7 @@ from clickmill.functions.periods import DAY, period_no
 from clickmill.operators.editions import edition_entries, edition_spans
 from clickmill.operators.history import HOURS_PER_DAY, covered_hours, history_clicks, hourly_clicks, unbroken_series
 from clickmill.operators.joins import side_table
-from clickmill.sources.lookup import listed_urls
+from clickmill.operators.lists import listed_urls
 
 
 def hourly_series(history: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _LEAST_CLUSTER_PARTITIONS = 200
 
+# Logs compress so well that a few megabytes are seconds of decoding, so small files are split as well.
+SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
+
 # A backlog can hold more open windows than fit on the heap, so state lives in RocksDB. With a
 # changelog, each checkpoint uploads only what the micro-batch changed.
 STREAM_DEFAULTS = {
@@ -25,9 +28,12 @@ LOCAL_STREAM_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # The local file system already keeps a checksum beside every file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 SESSION_DEFAULTS = {
+    **SCAN_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -60,7 +66,7 @@ def apply_stream_defaults(spark: SparkSession) -> None:
     """
     local = is_local(spark)
     partitions = max(spark.sparkContext.defaultParallelism, 1 if local else _LEAST_CLUSTER_PARTITIONS)
-    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    defaults = {**SCAN_DEFAULTS, **STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
     for name, value in (defaults | LOCAL_STREAM_DEFAULTS if local else defaults).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -6,35 +6,37 @@ from pyspark.sql import DataFrame
 
 from clickmill.sinks.tables import Table
 from clickmill.sinks.versions import Versions
-from clickmill.storage import exists, touch
+from clickmill.storage import list_names, touch
 
 
 class Revisions:
     """A redo log for a partitioned table.
 
     Spark replaces a partition by removing it and then moving the new one in, so a stop between the
-    two would lose it. A revision is therefore stored whole before the table is touched.
+    two would lose it. A revision is therefore stored whole before the table is touched, and that
+    copy goes once the table has it.
     """
 
     def __init__(self, table: Table):
         self._table = table
-        self._folder = f"{table.path}/_revisions"
-        self._log = Versions(table.spark, self._folder, table.schema)
+        self._log = Versions(table.spark, f"{table.path}/_revisions", table.schema)
+        self._receipts = f"{table.path}/_revisions/_applied"
 
     @property
     def newest(self) -> int:
-        """The number of the last revision, or -1."""
-        return max(self._log.numbers, default=-1)
+        """The number of the last revision that was applied in full, or -1."""
+        return max(map(int, list_names(self._table.spark, self._receipts)), default=-1)
 
     def apply(self, partitions: DataFrame, number: int | None = None) -> None:
         """Replace the partitions that the frame has rows for. It may be computed from the table."""
+        number = self.newest + 1 if number is None else number
         self._log.write(partitions, number)
         self.recover()
+        self._log.discard_before(number + 1)
 
     def recover(self) -> None:
         """Finish a revision that was cut short. Call this before reading the table to revise it."""
         for number in self._log.numbers[-1:]:
-            receipt = f"{self._folder}/_applied/{number}"
-            if not exists(self._table.spark, receipt):
+            if number > self.newest:
                 self._table.replace_partitions(self._log.read([number]))
-                touch(self._table.spark, receipt)
+                touch(self._table.spark, f"{self._receipts}/{number}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import SideTable, side_table
+from clickmill.operators.joins import SideTable
+from clickmill.operators.lists import pin_list
 from clickmill.sources.schemas import TABLES
 
 # Inner quotes are doubled. Backslashes and spaces are ordinary characters of the url.
@@ -26,16 +27,4 @@ def write_lookup_csv(entries: DataFrame, path: str) -> None:
 
 def load_lookup(spark: SparkSession, path: str) -> SideTable:
     """Read the file once and pin its entries, so that later edits cannot reach a running job."""
-    # An empty entry becomes null and so matches nothing. Were it filtered out instead, Spark would
-    # copy the filter to the clicks and apply it before their watermark.
-    return side_table(read_lookup_csv(spark, path).select(F.nullif("url", F.lit("")).alias("url")))
-
-
-def listed_once(lookup: SideTable) -> SideTable:
-    """The `listed_urls` of a list, pinned anew so that their filter cannot reach a stream that joins them."""
-    return side_table(listed_urls(lookup.frame))
-
-
-def listed_urls(entries: DataFrame) -> DataFrame:
-    """Each non-empty url of the list once."""
-    return entries.where(F.col("url") != "").select("url").distinct()
+    return pin_list(read_lookup_csv(spark, path))

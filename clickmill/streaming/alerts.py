@@ -13,7 +13,6 @@ from clickmill.operators.sessions import SILENCE_SECONDS, silences
 from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, url_counts
 from clickmill.sinks.recent import RecentRows
 from clickmill.sinks.tables import Table
-from clickmill.sources.lookup import listed_once
 from clickmill.streaming.job import StreamJob
 
 
@@ -60,4 +59,4 @@ def alert_on_silence(
     windows: Windows = DEFAULT_WINDOWS,
 ) -> Table:
     """Report a listed url that has been clicked and then gets no click for that many seconds."""
-    return job.append("silences", silences(clicks, listed_once(lookup), seconds, windows.disorder))
+    return job.append("silences", silences(clicks, lookup, seconds, windows.disorder))

@@ -18,7 +18,6 @@ from clickmill.operators.windows import (
     url_counts,
 )
 from clickmill.sinks.tables import Table
-from clickmill.sources.lookup import listed_once
 from clickmill.streaming.job import StreamJob
 
 LEADERBOARD_SIZE = 10
@@ -63,5 +62,5 @@ def track_shares(job: StreamJob, clicks: DataFrame, lookup: SideTable, windows:
         listed = with_total.where(F.col("url").isNotNull())
         table.put_batch(listed.withColumn("share", F.col("clicks") / F.col("total")), batch_no)
 
-    job.for_each_batch("shares", sliding_listed_counts(clicks, listed_once(lookup), windows), divide)
+    job.for_each_batch("shares", sliding_listed_counts(clicks, lookup, windows), divide)
     return table

@@ -12,7 +12,7 @@ from clickmill.operators.decode import inspect_records
 from clickmill.operators.encode import click_records
 from clickmill.operators.joins import SideTable
 from clickmill.operators.lines import parse_stdout_lines
-from clickmill.operators.windows import listed_clicks
+from clickmill.operators.lists import listed_clicks
 from clickmill.sinks.ledger import Ledger
 from clickmill.sinks.tables import Table, sort_into
 from clickmill.sources.schemas import CLICK, CLICK_RECORD_KEY, RECORD, REJECTED_RECORD

@@ -25,5 +25,5 @@ def open_windows(spark: SparkSession, folder: str) -> DataFrame:
         if any(commit.isdigit() for commit in list_names(spark, f"{checkpoint}/commits")):
             state = spark.read.format("statestore").load(checkpoint)
             url = F.lit(None) if name == TOTAL_QUERY else F.col("key.url")
-            found = found.union(state.select(F.lit(name), url, "key.window.start", "key.window.end", "value.count"))
+            found = found.union(state.select(F.lit(name), url, "key.window.start", "key.window.end", "value.*"))
     return found

@@ -75,7 +75,7 @@ def test_waiting_for_the_slowest_partition_loses_fewer_clicks(spark, per_partiti
 def test_corrections_name_the_closed_windows_that_were_published_wrong_or_not_at_all(spark):
     totals = [(at(start), at(start + 10), total) for start, total in [(20, 1), (25, 2), (35, 1)]]
     published = frame(spark, "window_start timestamp, window_end timestamp, total bigint", totals)
-    clicks = decode_clicks(records(spark, record(0, time=26), record(0, time=26), record(1, time=41), record(2, time=1)))
+    clicks = decode_clicks(records(spark, *[record(0, time=26)] * 2, record(1, time=41), record(2, time=1)))
     assert rows_of(lateness.total_corrections(published, clicks)) == [(-5, 5, 0, 1), (0, 10, 0, 1), (25, 35, 2, 1)]
 
 

@@ -10,7 +10,7 @@ from clickmill.batch.daily import MergedDailyCounts, write_daily_counts
 from clickmill.batch.listing import ListingPeriods
 from clickmill.batch.loads import load_lookup_lines, load_stdout_lines, load_until_first_bad, load_web_requests
 from clickmill.batch.retention import ClickStore
-from clickmill.operators.joins import side_table
+from clickmill.operators.lists import pin_list
 from clickmill.sinks.revisions import Revisions
 from clickmill.sinks.tables import Table
 from tests.support import at, data_files, day, frame, past_click, record, request, rows_of
@@ -36,8 +36,10 @@ def partitions(table):
 
 def test_daily_counts_take_late_clicks_to_their_day_and_a_rerun_replaces_those_days(spark, folder):
     late, bad = record(1, time=-1, received=DAY), record(2, record_value=None)
-    write_daily_counts(frame(spark, "click_records", [record(9, "/old", -5 * DAY), record(0, "/replaced"), bad]), folder)
-    table = write_daily_counts(frame(spark, "click_records", [record(0), record(0, partition=1), late, late, bad]), folder)
+    first = [record(9, "/old", -5 * DAY), record(0, "/replaced"), bad]
+    second = [record(0), record(0, partition=1), late, late, bad]
+    for records in (first, second):
+        table = write_daily_counts(frame(spark, "click_records", records), folder)
     assert rows_of(table.read()) == [(day(-5), "/old", 1), (day(-1), "/a", 1), (day(0), "/a", 2)]
     assert partitions(table) == ["click_day=2025-03-27", "click_day=2025-03-31", "click_day=2025-04-01"]
     assert rows_of(spark.read.parquet(f"{folder}/rejected"), "record_offset", "reason") == [(2, "no_value")]
@@ -83,13 +85,14 @@ def test_retention_counts_old_days_and_survives_a_stop_and_a_rerun(spark, folder
     store.put_days(frame(spark, "click_history", [*old, *[past_click(-27 * DAY)] * 2, past_click(0)]))
     with stopped_at(Table, "replace_partitions"):
         store.roll_up()
+    expected = [(day(-28), "rolled", 2, 5), (day(-27), "raw", 2, 2), (day(0), "raw", 1, 1)]
     for _ in range(2):
         store.roll_up()
-        assert rows_of(store.inventory()) == [(day(-28), "rolled", 2, 5), (day(-27), "raw", 2, 2), (day(0), "raw", 1, 1)]
+        assert rows_of(store.inventory()) == expected
 
 
 def test_a_backfill_files_a_window_under_the_day_it_starts_and_doubles_nothing(spark, folder):
-    history, lookup = frame(spark, "click_history", [past_click(1)]), side_table(frame(spark, "url_lookup", [("/a",)]))
+    history, lookup = frame(spark, "click_history", [past_click(1)]), pin_list(frame(spark, "url_lookup", [("/a",)]))
     for _ in range(2):
         tables = backfill_windows(history, lookup, folder)
     assert rows_of(tables.totals.read()) == [(-5, 5, 1, day(-1)), (0, 10, 1, day(0))]

@@ -20,6 +20,8 @@ CONVERSIONS = [
     (rb'{"url":"\/caf\u00e9\t\"\\","time":0}', '/café\t"\\', 0),
     (rb'{"\u0075rl":"/a","time":1}', "/a", 1),
     (b'{"url":404,"time":"12"}', "404", 12),
+    (b'{"url":1.50,"time":"-12"}', "1.50", -12),
+    (b'{"url":7, "before":{"url":8}, "url" : -1E+3,"time":1}', "-1E+3", 1),
     (b'{"url":null,"time":3.7}', "null", 3),
     (b'{"url":true,"time":true}', "true", 1),
     (b'{"url":false,"time":-3.7}', "false", -3),

@@ -17,6 +17,8 @@ JOINING = [
     "listed_counts_as_of",
     "offset_gap_audit",
     "watermark_delay_tradeoff",
+    "click_quarantine",
+    "url_click_depth",
 ]
 
 

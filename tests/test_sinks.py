@@ -119,6 +119,16 @@ def test_a_revision_that_was_cut_short_is_finished_later(spark, folder, monkeypa
     assert rows_of(table.read()) == [(1, 3), (2, 5)]
 
 
+def test_an_applied_revision_leaves_no_copy_behind(spark, folder):
+    table = Table(spark, folder, PAIRS, ("part",))
+    table.append(frame(spark, PAIRS, [(1, 1)]))
+    for _ in range(2):
+        Revisions(table).apply(table.read().selectExpr("part", "n * 3 AS n"))
+    assert rows_of(table.read()) == [(1, 9)]
+    assert Revisions(table).newest == 1
+    assert not list(Path(folder, "_revisions").rglob("*.parquet"))
+
+
 def test_recent_rows_forget_what_is_out_of_reach(spark, folder):
     batches = [frame(spark, "time timestamp", [(at(time),) for time in times]) for times in ([0], [], [89, 90, 100])]
     recent = RecentRows(spark, folder, batches[0].schema, "time", 10)

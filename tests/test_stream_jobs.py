@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.records import last_header
 from clickmill.operators.decode import decode_clicks
-from clickmill.operators.joins import side_table
+from clickmill.operators.lists import pin_list
 from clickmill.sources.replay import equal_stretches, replay
 from clickmill.sources.topics import FolderTopic
 from clickmill.streaming import alerts, ingest, results, serving, visits
@@ -46,9 +46,10 @@ def test_a_visit_survives_exactly_thirty_idle_minutes(deliver):
     assert rows_of(table.read()) == [(1, 0, 1800, 3, None, "/exit"), (2, 3600, 3600, 1, "/a", "/a")]
 
 
-def test_a_silence_alerts_once_and_without_another_click_of_its_url(spark, deliver):
-    lookup = side_table(frame(spark, "url_lookup", [("/a",), ("/a",), ("/b",), ("/never",)]))
-    times = [("/a", 0), ("/a", 300), ("/a", 600 + TICK), ("/b", 700), ("/unlisted", 1020)]
+@pytest.mark.parametrize("newest_url", ["/unlisted", ""])
+def test_a_silence_alerts_once_and_without_another_click_of_its_url(spark, deliver, newest_url):
+    lookup = pin_list(frame(spark, "url_lookup", [("/a",), ("/a",), ("/b",), ("/never",), ("",)]))
+    times = [("", 0), ("/a", 0), ("/a", 300), ("/a", 600 + TICK), ("/b", 700), (newest_url, 1020)]
 
     def start(job, records):
         return alerts.alert_on_silence(job, decode_clicks(records), lookup)

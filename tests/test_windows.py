@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickmill.operators.joins import side_table
+from clickmill.operators.lists import pin_list
 from clickmill.operators.windows import Windows, listed_counts, minute_peaks, sliding_totals, url_counts
 from tests.support import frame, past_click, rows_of
 
@@ -25,7 +25,7 @@ def test_each_click_lies_in_two_sliding_windows_and_empty_ones_give_no_row(spark
 def test_a_url_listed_twice_counts_double(spark, request, broadcast):
     if not broadcast:
         request.getfixturevalue("nothing_is_small")
-    lookup = side_table(frame(spark, "url_lookup", [("/a",), ("/a",), ("/b",), ("/unclicked",), (None,)]))
+    lookup = pin_list(frame(spark, "url_lookup", [("/a",), ("/a",), ("/b",), ("/unclicked",), (None,)]))
     clicks = clicks_at(spark, (0, "/a"), (59, "/a"), (60, "/b"), (0, "/unlisted"), (0, None)).repartition(3)
     assert lookup.is_small == broadcast
     assert rows_of(listed_counts(clicks, lookup)) == [("/a", 0, 60, 59.999, 4), ("/b", 60, 120, 119.999, 1)]
