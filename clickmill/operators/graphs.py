@@ -55,10 +55,10 @@ def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
         )
         size = total_bytes(onward.select("target"), F.col("is_next"))
         edges, measured = checkpointed_with(onward, rows=F.count("is_next"), size=size)
-        reached = edges.where("is_next").select(F.col("target").alias("node")).distinct()
-        frontier = SideTable(reached, measured["rows"], measured["size"])
+        reached = edges.where("is_next").select(F.col("target").alias("node"))
+        frontier = SideTable(reached.distinct(), measured["rows"], measured["size"])
         levels.append(reached.withColumn("depth", F.lit(len(levels))))
-    return reduce(DataFrame.union, levels)
+    return reduce(DataFrame.union, levels).distinct()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:

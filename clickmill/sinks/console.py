@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 Printer = Callable[[DataFrame], None]
 
+# The tasks of an executor share one pipe, which keeps a write of up to this many bytes in one piece.
+_WHOLE_WRITE = 4096
+
 
 def print_lines(lines: DataFrame) -> None:
     """Print every value of a one-column frame of non-null text, from the task that holds it.
@@ -17,10 +20,8 @@ def print_lines(lines: DataFrame) -> None:
     console sink would first send all rows to one process and then show only the first few.
     """
 
-    def print_batches(batches):
-        for batch in batches:
-            sys.stdout.buffer.write("".join(f"{line}\n" for line in batch.column(0).to_pylist()).encode())
-            sys.stdout.buffer.flush()
-        yield from ()
+    def print_partition(rows: Iterator[Row]) -> None:
+        with open(sys.stdout.fileno(), "wb", buffering=_WHOLE_WRITE, closefd=False) as output:
+            output.writelines(f"{line}\n".encode() for (line,) in rows)
 
-    lines.mapInArrow(print_batches, lines.schema).write.format("noop").mode("append").save()
+    lines.foreachPartition(print_partition)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.sources.schemas import TABLES
+from clickmill.storage import exists
 
 # Spark takes no file whose name starts with an underscore for data.
 _NO_DATA_FILE = "_withheld"
@@ -20,6 +21,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, withheld: bool =
 
     A `withheld` stream shows no files, so a job finds them all new when it resumes without that.
     """
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     reader = spark.readStream.schema(TABLES[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}", pathGlobFilter=_NO_DATA_FILE if withheld else None)

@@ -1,10 +1,15 @@
 """The command line from end to end, with folders in place of topics."""
 
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from clickmill.cli import main
 from clickmill.plans.catalogue import all_plans
-from tests.support import at, day, past_click, record, request, rows_of, write_tables
+from tests.support import arrow_table, at, day, past_click, record, request, result, rows_of, write_tables
 
 
 @pytest.fixture
@@ -82,3 +87,15 @@ def test_plans_are_listed_and_run(clickmill, folder, stored, capsys):
     write_tables(folder, click_records=[record(0)])
     clickmill("run click_decode @ --output @decoded")
     assert stored("decoded", "url") == [("/a",)]
+
+
+def test_parallel_tasks_of_a_process_of_its_own_print_every_line_whole(folder):
+    lines = {f"payload {number} {'é' * (number % 90)} end" for number in range(20_000)}
+    table = Path(folder, "result_records.parquet")
+    table.mkdir()
+    for part in range(4):
+        records = [result(0, line.encode()) for line in sorted(lines)[part::4]]
+        pq.write_table(arrow_table("result_records", records), table / f"{part}.parquet")
+    command = [sys.executable, "-m", "clickmill", "run", "result_tail", folder, "--output", f"{folder}/kept"]
+    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=300)
+    assert lines <= set(finished.stderr.decode(errors="replace").splitlines())

@@ -13,7 +13,17 @@ from clickmill.sources.schemas import RECORD
 from clickmill.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.support import at, compact, frame, ordered, past_click, rows_of, write_tables
 
-URLS = ["/a", "", '/"quoted"', "/back\\slash", "/tab\tand\nbreak", "/\x01", "/é/😀", "/ \x7f", "/" + "x" * 5000]
+URLS = [
+    "/a",
+    "",
+    '/"quoted"',
+    "/back\\slash",
+    "/tab\tand\nbreak",
+    "/\x01",
+    "/é/😀",
+    "/\N{LINE SEPARATOR}\x7f",
+    "/" + "x" * 5000,
+]
 
 KAFKA_ROW = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "

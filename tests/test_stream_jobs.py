@@ -9,6 +9,7 @@ from clickmill.functions.records import last_header
 from clickmill.operators.decode import decode_clicks
 from clickmill.operators.lists import pin_list
 from clickmill.sources.replay import equal_stretches, replay
+from clickmill.sources.tables import stream_table
 from clickmill.sources.topics import FolderTopic
 from clickmill.streaming import alerts, ingest, results, serving, visits
 from clickmill.streaming.job import backlog_run
@@ -166,3 +167,8 @@ def test_each_run_of_a_replay_gets_its_stretch_and_a_row_on_a_cut_goes_later(spa
         with backlog_run(spark, f"{folder}/job") as job:
             job.for_each_batch("runs", stream, lambda batch, _: delivered.append(rows_of(batch, "record_offset")))
     assert [[offset for (offset,) in rows] for rows in delivered] == expected
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, folder):
+    with pytest.raises(FileNotFoundError, match="click_records"):
+        stream_table(spark, folder, "click_records")
