@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from clickmill.session import apply_stream_defaults
 from clickmill.sinks.tables import Table
-from clickmill.storage import list_names, touch
+from clickmill.storage import exists, list_names, touch
 
 CHECKPOINT_SECONDS = 2
 
@@ -62,6 +62,10 @@ class StreamJob:
     def table(self, name: str, schema: StructType | str, *partition_by: str) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
+    def has_run(self, name: str) -> bool:
+        """Whether the folder holds a checkpoint of the query `name`."""
+        return exists(self.spark, checkpoint_path(self.folder, name))
+
     def start(self, name: str, writer: DataStreamWriter, every_seconds: float | None = None) -> None:
         """Start one query. `name` identifies its checkpoint, so it must stay the same across runs."""
         if self._backlog:

@@ -26,7 +26,8 @@ COUNTS_QUERY = "counts"
 TOTAL_QUERY = "total"
 MINUTES_QUERY = "listed_minutes"
 
-# What the outputs need of a click besides its url.
+# The table that feeds the outputs, and what they need of a click besides its url.
+_RELAY = "decoded"
 _RELAYED = ("event_time", "received_at")
 
 
@@ -39,6 +40,7 @@ class WindowOptions:
     `colon_names` writes the results in the older format, with a colon before each member name.
     `read_once` reads and decodes the topic once and feeds the outputs from a table of the clicks.
     Without it each output reads the topic itself, which is one trigger sooner and stores no clicks.
+    Counts by the live clock always read the topic themselves.
     """
 
     windows: Windows = DEFAULT_WINDOWS
@@ -61,11 +63,16 @@ def start_window_job(
     options: WindowOptions = DEFAULT_OPTIONS,
 ) -> Table:
     """Start all three outputs, and return the table that keeps the printed minute rows."""
+    if job.has_run(TOTAL_QUERY) and job.has_run(_RELAY) != options.read_once:
+        raise ValueError(f"the job in {job.folder} was started with read_once={not options.read_once}")
     lookup = load_lookup(job.spark, lookup_csv)
     take_in = relay_clicks if options.read_once else accept_clicks
     clicks = take_in(job, records, options)
-    start_counts = publish_wall_clock_counts if options.wall_clock else publish_url_counts
-    start_counts(job, clicks, counts, options)
+    if options.wall_clock:
+        # Relayed clicks come in bursts, one per checkpoint, which would not fall evenly into the windows.
+        publish_wall_clock_counts(job, decode_clicks(records, options.fail_on_bad), counts, options)
+    else:
+        publish_url_counts(job, clicks, counts, options)
     publish_sliding_totals(job, clicks, totals, options)
     return print_listed_minutes(job, clicks, lookup, options)
 
@@ -80,8 +87,8 @@ def accept_clicks(job: StreamJob, records: DataFrame, options: WindowOptions = D
 def relay_clicks(job: StreamJob, records: DataFrame, options: WindowOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Like `accept_clicks`, for a job with several outputs: they all read the job's table `decoded`."""
     if options.fail_on_bad:
-        return job.relay("decoded", decode_clicks(records, fail_on_bad=True).select("url", *_RELAYED))
-    both = job.relay("decoded", clicks_or_rejected(records, *_RELAYED))
+        return job.relay(_RELAY, decode_clicks(records, fail_on_bad=True).select("url", *_RELAYED))
+    both = job.relay(_RELAY, clicks_or_rejected(records, *_RELAYED))
     job.append("rejected", only_rejected(both))
     return only_clicks(both)
 

@@ -15,6 +15,7 @@ from clickmill.plans.sql_views import CLICKS
 from clickmill.sources.lookup import load_lookup
 from clickmill.sources.topics import FolderTopic
 from clickmill.streaming.job import StreamJob, backlog_run, request_stop
+from clickmill.streaming.saved_points import open_windows
 from clickmill.streaming.windows import (
     WindowOptions,
     offer_views,
@@ -98,6 +99,15 @@ def test_a_resumed_job_keeps_its_open_windows_and_writes_nothing_twice(spark, fo
     assert first_results.items() <= data_files(folder).items()
 
 
+@pytest.mark.parametrize("read_once", [True, False])
+def test_a_job_cannot_be_resumed_on_another_source(spark, folder, setup, read_once):
+    with backlog_run(spark, folder) as job:
+        setup.start(job, read_once=read_once)
+    assert open_windows(spark, folder).isEmpty()
+    with pytest.raises(ValueError, match=f"read_once={read_once}"), backlog_run(spark, folder) as job:
+        setup.start(job, read_once=not read_once)
+
+
 def test_a_late_click_misses_only_its_closed_windows_which_leave_no_state(spark, folder, setup):
     for times in ([1, 34.999], [9, 4, 14], [100]):
         setup.feed.add(*(record(0, time=time) for time in times))
