@@ -76,7 +76,8 @@ def fit_robot_weights(training: DataFrame) -> DataFrame:
             array_to_vector(F.array(*FEATURES)).alias("features"), F.col("is_robot").cast("double").alias("label")
         )
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-        weights = {_INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.tolist(), strict=True))}
+        coefficients = model.coefficients.toArray().tolist()
+        weights = {_INTERCEPT: model.intercept, **dict(zip(FEATURES, coefficients, strict=True))}
     listed = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
     return training.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("feature", "weight"))
 

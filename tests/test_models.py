@@ -124,6 +124,13 @@ def test_robots_are_learned_from_the_training_labels_alone(spark, tmp_path):
     assert [score for *_, score in misled] == pytest.approx([score for *_, score in found])
 
 
+@pytest.mark.parametrize("labels", [[(1, True), (2, False)], [(1, True)], []])
+def test_visitors_that_cannot_be_told_apart_get_the_same_score(spark, folder, labels):
+    write_tables(folder, web_requests=[request(who, 0, visitor=who) for who in (1, 2)], visitor_labels=labels)
+    (first,), (second,) = rows_of(models.robot_visitor_scores(spark, folder), "robot_score")
+    assert 0 < first == second < 1
+
+
 def test_robots_outscore_people_among_the_held_out_visitors_of_a_recording(spark, large_data):
     labels = spark.read.parquet(f"{large_data}/visitor_labels.parquet")
     tested = models.robot_visitor_scores(spark, large_data).where("subset = 'test'").join(labels, "visitor_id")
