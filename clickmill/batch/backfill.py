@@ -42,7 +42,8 @@ def backfill_windows(
 def build_rollups(history: DataFrame, path: str) -> Table:
     """Write `clicks` per minute, hour and day: for each url, null included, and over `all_urls`.
 
-    The history is read once; each grain is summed from the stored rows of the one below it.
+    The table is replaced by the counts of `history`. That is read once, and each further grain is summed
+    from the stored rows of the one below it.
     """
     table = Table(history.sparkSession, path, ROLLUPS, ("grain",))
     finer = history.select(F.col("event_time").alias("period_start"), "url", F.lit(1).alias("clicks"))

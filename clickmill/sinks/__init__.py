@@ -1 +1 @@
-"""Where rows go. Every table here can take the same write twice without doubling a row."""
+"""Where rows go: plain Parquet tables, and the means to repeat a write without doubling a row."""

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.offsets import without_copies
 from clickmill.sinks.tables import Table
 
+# The first and the last position of a stretch, for each log partition that has one.
+Spans = dict[tuple, tuple[int, int]]
+
+_LAST_POSITION = 2**63 - 1
+
 
 class Ledger:
     """Tells new rows from those that some tables already hold, however long ago they came.
@@ -26,41 +32,52 @@ class Ledger:
         self._key = list(key)
         self._tables = tables
         self._highest: dict[tuple, int] = {}
-        self._floor: int | None = None
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key of `rows` that is in none of the tables. The caller appends them.
 
         `rows` is read several times, so decoding belongs after this step.
         """
-        stretch = self._repeated_stretch(rows) if any(table.exists() for table in self._tables) else None
-        stored = None if stretch is None else self._stored_keys().where(F.col(self._key[-1]).between(*stretch))
-        return without_copies(rows, self._key, stored)
-
-    def _repeated_stretch(self, rows: DataFrame) -> tuple[int, int] | None:
-        spans = self._spans(rows)
-        if spans and self._floor is None:
-            self._floor = min(first for first, _ in spans.values())
-            stored = self._spans(self._stored_keys().where(F.col(self._key[-1]) >= self._floor))
-            self._highest = {partition: last for partition, (_, last) in stored.items()}
-        bounds = []
-        for partition, (first, last) in spans.items():
-            highest = self._highest.get(partition, self._floor - 1)
+        is_first_load = not any(table.exists() for table in self._tables)
+        repeated = {} if is_first_load else self._advance(self._spans(rows))
+        return without_copies(rows, self._key, self._stored_keys(repeated) if repeated else None)
+
+    def _advance(self, spans: Spans) -> Spans:
+        """Note how far `spans` reach, and return those parts of them that may have come before."""
+        unfamiliar = {log: (first, _LAST_POSITION) for log, (first, _) in spans.items() if log not in self._highest}
+        if unfamiliar:
+            stored = self._spans(self._stored_keys(unfamiliar))
+            self._highest |= {log: first - 1 for log, (first, _) in unfamiliar.items()}
+            self._highest |= {log: last for log, (_, last) in stored.items()}
+        repeated = {}
+        for log, (first, last) in spans.items():
+            highest = self._highest[log]
             if first <= highest:
-                bounds += [first, min(last, highest)]
-            self._highest[partition] = max(last, highest)
-        return (min(bounds), max(bounds)) if bounds else None
+                repeated[log] = first, min(last, highest)
+            self._highest[log] = max(last, highest)
+        return repeated
 
-    def _spans(self, rows: DataFrame) -> dict[tuple, tuple[int, int]]:
-        """The least and greatest position of each log partition: one entry per partition."""
+    def _spans(self, rows: DataFrame) -> Spans:
         *partition, position = self._key
         spans = rows.groupBy(*partition).agg(F.min(position).alias("first"), F.max(position))
         return {span[:-2]: span[-2:] for span in spans.where("first IS NOT NULL").collect()}
 
-    def _stored_keys(self) -> DataFrame:
-        return reduce(DataFrame.union, (table.read().select(*self._key) for table in self._tables))
+    def _stored_keys(self, spans: Spans) -> DataFrame:
+        """The tables' keys within `spans`, by a filter with which the scan skips all other row groups."""
+        *partition, position = self._key
+        stretches = []
+        for log, bounds in spans.items():
+            in_log = (F.col(name) == value for name, value in zip(partition, log, strict=True))
+            stretches.append(reduce(and_, in_log, F.col(position).between(*bounds)))
+        keys = reduce(DataFrame.union, (table.read().select(*self._key) for table in self._tables))
+        return keys.where(_any_of(stretches))
 
 
 def append_once(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Add to a single table those of `rows` that it does not hold yet, each once."""
     table.append(Ledger(key, [table]).unseen(rows))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree, since a chain with a link for each of many partitions would overflow the stack."""
+    return conditions[0] if len(conditions) == 1 else _any_of(conditions[::2]) | _any_of(conditions[1::2])

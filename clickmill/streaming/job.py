@@ -89,7 +89,7 @@ class StreamJob:
         table = self.append(name, rows)
         self._relays.append(self.queries[-1])
         if self._backlog:
-            self._watch(until=lambda: not self._relays[-1].isActive)
+            self._watch(until=lambda: not self._relays[-1].isActive or self._is_asked_to_stop())
         return table.stream()
 
     def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:

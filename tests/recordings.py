@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clickmill.sources.schemas import TABLES
+from tests.edge_rows import edge_rows
 from tests.support import arrow_table, at, past_click, record, request, result
 
 _URLS = ["", " ", "/", "//", "null", "?", "#top", '/q="a,b"\\', "/tab\t", "/Ünï/😀", "/" + "long/" * 400]
@@ -17,9 +18,10 @@ def write_empty_recording(source, target):
 
 
 def write_odd_recording(source, target):
+    random_rows = edge_rows()
     for name, rows in _odd_rows().items():
         recorded = pq.read_table(f"{source}/{name}.parquet")
-        added = arrow_table(name, rows).select(recorded.column_names)
+        added = arrow_table(name, rows + random_rows.get(name, [])).select(recorded.column_names)
         table = pa.concat_tables([added, recorded.cast(added.schema)])
         pq.write_table(table, f"{target}/{name}.parquet", row_group_size=5000)
     return str(target)

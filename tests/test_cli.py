@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickmill.cli import main
+from clickmill.operators.sketches import COUNT_MIN_DEPTH
 from clickmill.plans.catalogue import all_plans
 from tests.support import arrow_table, at, day, past_click, record, request, result, rows_of, write_tables
 
@@ -39,6 +40,8 @@ def test_clicks_go_from_the_publisher_through_the_window_job_to_the_consumer(cli
     payloads = ['{"key":"/a","count":2}', '{"key":"/b","count":1}', '{"total":2}', '{"total":2}']
     assert [payload for (payload,) in stored("consumer/payloads", "payload")] == payloads
     assert stored("job/listed_minutes", "url", "window_start", "url_count") == [("/a", 0, 2)]
+    clickmill("backfill @job/decoded --lookup @urls.csv --folder @redone")
+    assert stored("redone/totals", "window_end", "total") == [(5, 2), (10, 2), (405, 1), (410, 1)]
     clickmill("status --folder @job")
     assert "|total|2|2|2025-04-0100:06:45|" in capsys.readouterr().out.replace(" ", "")
 
@@ -74,6 +77,24 @@ def test_batch_jobs_keep_their_folder_from_run_to_run(clickmill, folder, stored)
     assert stored("windows/counts", "window_end", "clicks") == [(30, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "form", "row", "table", "rows"),
+    [
+        ("daily-counts", "click_records", record(0), "daily_counts", 1),
+        ("stdout-lines", "stdout_lines", (1, None, at(0), "started"), "others", 1),
+        ("list-editions", "lookup_file_lines", (1, at(0), "/a"), "periods/v*", 1),
+        ("retention", "click_history", past_click(0), "", 1),
+        ("click-sketches", "click_history", past_click(0), "", COUNT_MIN_DEPTH),
+        ("visitor-sketches", "web_requests", request(0, 0), "", 1),
+    ],
+)
+def test_a_batch_job_that_is_run_again_doubles_nothing(clickmill, folder, stored, job, form, row, table, rows):
+    write_tables(folder, **{form: [row]})
+    for _ in range(2):
+        clickmill(f"batch {job} @{form}.parquet --folder @job")
+    assert len(stored(f"job/{table}")) == rows
+
+
 def test_a_strict_load_that_stops_ends_with_an_error(clickmill, folder, stored):
     write_tables(folder, click_records=[record(0), record(1, record_value=None), record(2)])
     with pytest.raises(SystemExit, match="bad record"):

@@ -1,5 +1,7 @@
 """Every plan against its SQL statement, on a recording with awkward rows and on an empty one."""
 
+from pathlib import Path
+
 import pytest
 
 from clickmill.plans.catalogue import all_plans, statement, summary
@@ -43,3 +45,8 @@ def test_plan_gives_the_same_without_broadcasts(spark, odd_data, nothing_is_smal
 
 def test_every_plan_says_what_it_does():
     assert all(summary(plan).endswith(".") for plan in PLANS.values())
+
+
+def test_the_readme_names_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in PLANS if f"`{name}`" not in readme] == []

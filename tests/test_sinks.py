@@ -72,6 +72,14 @@ def test_a_feed_that_moves_forward_is_not_joined_with_the_table(spark, folder):
     assert Ledger(["part", "n"], [table]).unseen(onward) is onward
 
 
+def test_a_rewind_of_many_partitions_that_lie_far_apart_adds_only_the_new_rows(spark, folder):
+    table = Table(spark, f"{folder}/table", PAIRS)
+    for steps in ((0, 2), (1, 2, 3)):
+        rows = [(part, part * 10**9 + step) for part in range(1000) for step in steps]
+        append_once(table, frame(spark, PAIRS, rows), ["part", "n"])
+    assert rows_of(table.read()) == [(part, part * 10**9 + step) for part in range(1000) for step in range(4)]
+
+
 def test_a_row_without_a_position_is_refused(spark, folder):
     with pytest.raises(PySparkException, match="without n"):
         append_once(Table(spark, f"{folder}/table", PAIRS), frame(spark, PAIRS, [(0, None)]), ["part", "n"])
