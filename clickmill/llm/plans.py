@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.bpe import Tokenizer, decode_tokens, encode_texts, load_tokenizer, token_count
+from clickmill.llm.documents import in_fold
 from clickmill.llm.jaccard import jaccard_join
+from clickmill.llm.language_model import score_documents, train_language_model
+from clickmill.llm.licences import scan_licences, train_licence_model
 from clickmill.llm.line_templates import TemplateTree, dedup_lines
 from clickmill.llm.mixing import Mix, measure_documents, plan_mix
+from clickmill.llm.neighbours import build_index, search
 from clickmill.llm.quality import assess_quality
+from clickmill.llm.toxicity import labelled_sentences, score_toxicity, train_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BOILERPLATE = TemplateTree(spare_originals=True)
@@ -48,6 +53,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_mix(read_corpus_table(spark, data_dir)).report()
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for each vector whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def recurrent_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that six in seven documents train, beside the unigram's."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, with the evidence for the likeliest."""
+    docs = read_corpus_table(spark, data_dir)
+    return scan_licences(docs, train_licence_model(docs))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
     tokenizer = default_tokenizer()
@@ -63,3 +90,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines whose template recurs, and the numbers of those lines."""
     return dedup_lines(read_corpus_table(spark, data_dir), BOILERPLATE)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that learns from the labels of four in five documents."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    model = train_toxicity(labelled_sentences(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out)))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_word")
