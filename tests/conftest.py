@@ -28,14 +28,25 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+def recording(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
+@pytest.fixture(scope="session")
+def tiny_data():
+    return recording("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return recording("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return recording("sf0.1")
 
 
 @pytest.fixture(scope="session")
