@@ -50,7 +50,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark, nothing_
 
 def test_slots_follow_the_golden_ratio_and_every_prefix_is_near_the_weights(spark):
     targets = [500.0, 0.0, 30.0, 270.0, 200.0]
-    slots = rows_of(schedule(frame(spark, "source_key bigint, target double", list(enumerate(targets))), 3000))
+    slots = rows_of(schedule(frame(spark, "source_key bigint, target double", list(enumerate(targets))), 3000), "slot", "source_key", "block")
     reach, seen, expected = [total / 1000 for total in accumulate(targets)], Counter(), []
     for slot in range(3000):
         source = bisect_right(reach, float((slot + 1) * GOLDEN_FRACTION % 1))
