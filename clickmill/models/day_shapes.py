@@ -12,8 +12,8 @@ from clickmill.operators.history import HOURS_PER_DAY, history_clicks
 
 CENTRES = "cluster_no int, centre array<double>"
 
-# Iterating until nothing moves makes each centre the mean of exactly the shapes nearest to it.
-_STANDSTILL = 1e-9
+# Once no centre moves further than this, each is about that close to the mean of the shapes nearest to it.
+_STANDSTILL = 1e-4
 _MAX_ITERATIONS = 10_000
 _ATTEMPTS = 20
 
@@ -61,6 +61,8 @@ def _k_means(shapes: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     points = shapes.select(array_to_vector("shape").alias("features"))
     for attempt in range(_ATTEMPTS):
         model = KMeans(k=clusters, seed=seed + attempt, tol=_STANDSTILL, maxIter=_MAX_ITERATIONS).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means has not converged after {_MAX_ITERATIONS} iterations")
         sizes = model.summary.clusterSizes
         if len(sizes) == clusters and all(sizes):
             return [centre.tolist() for centre in model.clusterCenters()]

@@ -9,7 +9,6 @@ from clickmill.operators.history import HOURS_PER_DAY, HOURS_PER_WEEK, unbroken_
 
 WEEKLY_RATES = "url string, hour_of_week int, rate double"
 
-_TRAINING_HOURS = 8 * HOURS_PER_WEEK
 _LEVEL_HALF_LIFE_HOURS = 3 * HOURS_PER_DAY
 
 # Clicks added to every hour and every weekday, which keeps the rhythm of a quiet url nearly flat.
@@ -18,13 +17,13 @@ _WEEKDAY_PRIOR = 50
 
 
 def fit_weekly_rates(urls: DataFrame, hourly: DataFrame, hours: range) -> DataFrame:
-    """The expected clicks of each url in each hour of a week, learned from `hours` alone.
+    """The expected clicks of each url in each hour of a week, learned from all of `hours` and no others.
 
     `hourly` is as from `hourly_clicks`. An hour far above what is usual at its time of day is cut
     down first, so that a one-off spike does not become part of the rhythm.
     """
     hour_no = F.col("hour_no")
-    series = unbroken_series(urls, hourly, hours[-_TRAINING_HOURS:]).withColumns(
+    series = unbroken_series(urls, hourly, hours).withColumns(
         {"hour": F.pmod(hour_no, F.lit(HOURS_PER_DAY)), "weekday": _weekday(hour_no)}
     )
     usual = F.median("clicks").over(Window.partitionBy("url", "hour"))

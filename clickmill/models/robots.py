@@ -5,8 +5,9 @@ from __future__ import annotations
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import HOUR, MINUTE, period_no
@@ -33,7 +34,6 @@ _PACE = {
 FEATURES = [*_SIGNS, *_PACE]
 
 _INTERCEPT = "intercept"
-_SCORE_STEPS = 100_000
 
 
 def visitor_features(requests: DataFrame) -> DataFrame:
@@ -94,16 +94,13 @@ def likely_robots(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The chance that a robot outscores a person, with ties as half; null without both.
-
-    Scores are compared to five decimals, which bounds the rows that have to be put in order.
-    """
-    steps = scored.groupBy(F.floor(F.col("robot_score") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if("is_robot").alias("robots"), F.count_if(~F.col("is_robot")).alias("people")
-    )
-    outscored = F.sum("people").over(Window.orderBy("step")) - F.col("people") / 2
-    return steps.withColumn("wins", F.col("robots") * outscored).agg(
-        F.sum("robots").alias("robots"),
-        F.sum("people").alias("people"),
-        F.try_divide(F.sum("wins"), F.sum("robots") * F.sum("people").cast("double")).alias("area_under_roc"),
+    """The chance that a robot outscores a person, with ties as half; null without both."""
+    robots, people = scored.agg(F.count_if("is_robot"), F.count_if(~F.col("is_robot"))).first()
+    examples = scored.where("is_robot IS NOT NULL").selectExpr("robot_score", "CAST(is_robot AS DOUBLE) AS label")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="robot_score", numBins=0)
+    area = evaluator.evaluate(examples) if robots and people else None
+    return scored.sparkSession.range(1, numPartitions=1).select(
+        F.lit(robots).cast("bigint").alias("robots"),
+        F.lit(people).cast("bigint").alias("people"),
+        F.lit(area).cast("double").alias("area_under_roc"),
     )

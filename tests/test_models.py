@@ -7,7 +7,7 @@ from statistics import median
 import numpy as np
 import pytest
 
-from clickmill.models import robots
+from clickmill.models import day_shapes, forecast, robots
 from clickmill.plans import models
 from tests.support import frame, past_click, request, rows_of, write_tables
 
@@ -136,7 +136,7 @@ def test_robots_outscore_people_among_the_held_out_visitors_of_a_recording(spark
     tested = models.robot_visitor_scores(spark, large_data).where("subset = 'test'").join(labels, "visitor_id")
     area = area_under_roc(rows_of(tested, "robot_score", "is_robot"))
     assert area >= 0.8
-    assert robots.ranking_quality(tested).first().area_under_roc == pytest.approx(area, abs=0.001)
+    assert robots.ranking_quality(tested).first().area_under_roc == pytest.approx(area, abs=1e-9)
 
 
 def test_ties_count_half_in_the_ranking_quality(spark):
@@ -183,3 +183,23 @@ def test_few_templates_hold_every_click_of_a_recording(spark, large_data):
     templates = np.array(rows_of(models.url_template_mining(spark, large_data), "clicks", "urls"))
     assert tuple(templates.sum(axis=0)) == tuple(history.selectExpr("count(url)", "count(DISTINCT url)").first())
     assert len(templates) <= 0.05 * templates[:, 1].sum()
+
+
+def test_scores_that_differ_only_far_behind_the_point_are_no_tie(spark):
+    scored = frame(spark, "robot_score double, is_robot boolean", [(2e-9, True), (1e-9, False)])
+    assert rows_of(robots.ranking_quality(scored)) == [(1, 1, 1.0)]
+
+
+def test_clicks_of_the_oldest_weeks_shape_the_rhythm(spark):
+    urls, hours = frame(spark, "url_lookup", [("/a",)]), range(13 * 168)
+    hourly = [("/a", hour, 20 if hour < 4 * 168 and hour % 24 == 9 else 10) for hour in hours]
+    rates = forecast.fit_weekly_rates(urls, frame(spark, "url string, hour_no bigint, clicks bigint", hourly), hours)
+    by_hour = dict(rows_of(rates, "hour_of_week", "rate"))
+    assert by_hour[9] / by_hour[8] == pytest.approx(17 / 13, rel=0.01)
+
+
+def test_centres_that_have_not_converged_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(day_shapes, "_MAX_ITERATIONS", 1)
+    shapes = frame(spark, "shape array<double>", [([float(number)],) for number in range(100)])
+    with pytest.raises(RuntimeError, match="not converged"):
+        day_shapes.fit_centres(shapes)
