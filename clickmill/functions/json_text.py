@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
 PLAIN_INTEGER = r"(?:0|[1-9][0-9]{0,17})"
 
+# Each digit of a number after its first 19 significant ones. With those set to 0, a decimal holds it unrounded.
+_DIGIT_BEYOND_BIGINT = r"(\A-?[0.]*+(?:[0-9]\.?){19}|\G(?!\A)\.?)[0-9]"
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse `[text, seal]`, where the seal is a hash of the text.
@@ -66,24 +69,28 @@ def is_object(json: Column) -> Column:
 
 
 def member_text(document: Column, json: Column, name: str) -> Column:
-    """A member of any kind as text: a string's content, another scalar as it is spelled, a container as ''.
+    """A member of any kind as text: a string's content, another scalar's JSON text, and '' for a container.
 
-    `document` is what was parsed from `json`. Parsing turns 1.50 into 1.5, so a number is put in quotes
-    and parsed again.
+    `document` is what was parsed from `json`. A number with a fraction or an exponent reads as the nearest
+    double does, so 1e3 is '1000.0'. An integer keeps all its digits.
     """
     value = member(document, name)
-    type_name = F.schema_of_variant(value)
-    quoted = F.try_parse_json(F.regexp_replace(json, rf'("{name}"\s*:\s*)(-?[0-9][-+.eE0-9]*)', '$1"$2"'))
+    type_name, spelled = F.schema_of_variant(value), _spelling(json, name)
     return (
         F.when(type_name == "STRING", value.cast("string"))
         .when(type_name.rlike(r"\A(?:OBJECT|ARRAY)"), "")
-        .otherwise(F.coalesce(member(quoted, name).cast("string"), F.lit("null")))
+        .when(spelled.rlike("[0-9][.eE]"), spelled.try_cast("double").cast("string"))
+        .otherwise(F.coalesce(spelled, F.lit("null")))
     )
 
 
-def lenient_integer(value: Column) -> Column:
-    """Any JSON value as a bigint: numbers truncate, digits in quotes parse, true is 1, the rest 0."""
-    return F.coalesce(value.try_cast("bigint"), F.lit(0))
+def member_integer(document: Column, json: Column, name: str) -> Column:
+    """A member of any kind as a bigint: numbers truncate, digits in quotes parse, true is 1, the rest 0."""
+    value = member(document, name)
+    # The parser rounds numbers with an exponent or very many digits to a double, so those are read from their text.
+    is_rounded = (F.schema_of_variant(value) == "DOUBLE") & F.abs(value.try_cast("double")).between(1, 1e19)
+    exact = F.regexp_replace(_spelling(json, name), _DIGIT_BEYOND_BIGINT, "$10").try_cast("decimal(38, 19)")
+    return F.coalesce(F.when(is_rounded, exact.try_cast("bigint")).otherwise(value.try_cast("bigint")), F.lit(0))
 
 
 def exact_text(value: Column) -> Column:
@@ -112,6 +119,13 @@ def json_object(members: dict[str, Column]) -> Column:
     return F.concat(*pieces, F.lit("}"))
 
 
+def _spelling(json: Column, name: str) -> Column:
+    """A scalar member as it is written. A number is put in quotes, however its name is escaped, and parsed again."""
+    letters = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    quoted = F.regexp_replace(json, rf'("{letters}"\s*:\s*)(-?[0-9][-+.eE0-9]*)', '$1"$2"')
+    return member(F.try_parse_json(quoted), name).cast("string")
+
+
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 

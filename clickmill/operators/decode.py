@@ -15,8 +15,8 @@ from clickmill.functions.json_text import (
     between_quotes,
     is_json,
     is_object,
-    lenient_integer,
     member,
+    member_integer,
     member_text,
 )
 from clickmill.functions.records import utf8_text
@@ -91,7 +91,7 @@ def _url() -> Column:
 def _click_time() -> Column:
     text, is_plain, payload = (F.col(name) for name in PAYLOAD_COLUMNS)
     plain_time = F.btrim(between_quotes(text, 6), F.lit(":,}")).try_cast("bigint")
-    return F.when(is_plain, plain_time).otherwise(lenient_integer(member(payload, "time")))
+    return F.when(is_plain, plain_time).otherwise(member_integer(payload, text, "time"))
 
 
 @built_once

@@ -11,11 +11,12 @@ from clickmill.sources.schemas import TABLES
 
 # Inner quotes are doubled. Backslashes and spaces are ordinary characters of the url.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_LINES_PEEKED = 100
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """The file's entries, repeats included. A second field or a broken quote fails the read."""
-    return spark.read.options(**_DIALECT).csv(
+    return spark.read.options(**_DIALECT, lineSep=_line_ending(spark, path)).csv(
         path, TABLES["url_lookup"], mode="FAILFAST", multiLine=True, unescapedQuoteHandling="RAISE_ERROR"
     )
 
@@ -28,3 +29,13 @@ def write_lookup_csv(entries: DataFrame, path: str) -> None:
 def load_lookup(spark: SparkSession, path: str) -> SideTable:
     """Read the file once and pin its entries, so that later edits cannot reach a running job."""
     return pin_list(read_lookup_csv(spark, path))
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """What ends the first entry. Left to guess, the reader also takes a break within quotes, and rewrites those."""
+    quotes = 0
+    for (line,) in spark.read.text(path, lineSep="\n").head(_LINES_PEEKED):
+        quotes += line.count('"')
+        if quotes % 2 == 0:
+            return "\r\n" if line.endswith("\r") else "\n"
+    return "\n"

@@ -20,8 +20,14 @@ CONVERSIONS = [
     (rb'{"url":"\/caf\u00e9\t\"\\","time":0}', '/café\t"\\', 0),
     (rb'{"\u0075rl":"/a","time":1}', "/a", 1),
     (b'{"url":404,"time":"12"}', "404", 12),
-    (b'{"url":1.50,"time":"-12"}', "1.50", -12),
-    (b'{"url":7, "before":{"url":8}, "url" : -1E+3,"time":1}', "-1E+3", 1),
+    (b'{"url":1.50,"time":"-12"}', "1.5", -12),
+    (b'{"url":7, "before":{"url":8}, "url" : -1E+3,"time":1}', "-1000.0", 1),
+    (rb'{"ur\u006C":1.0,"t\u0069me":9007199254740993e0}', "1.0", 9007199254740993),
+    (b'{"url":1e7,"time":9.223372036854775808e18}', "1.0E7", 0),
+    (b'{"url":0.00099,"time":-9.223372036854775808e18}', "9.9E-4", -(2**63)),
+    (b'{"url":0.001,"time":0.99999999999999999999e0}', "0.001", 0),
+    (b'{"url":9999999.0,"time":2999999999999999999.999999e-18}', "9999999.0", 2),
+    (b'{"url":%s,"time":1e-999999999}' % (b"1" * 40), "1" * 40, 0),
     (b'{"url":null,"time":3.7}', "null", 3),
     (b'{"url":true,"time":true}', "true", 1),
     (b'{"url":false,"time":-3.7}', "false", -3),

@@ -68,6 +68,12 @@ def test_a_handwritten_list_has_no_header_and_may_have_blank_lines(spark, folder
     assert rows_of(read_lookup_csv(spark, f"{folder}/urls.csv")) == [("  /url/4",), ("/url/4",), ("/url/7",), ("url",)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_breaks_within_the_first_entry_are_kept(spark, folder, ending):
+    Path(folder, "urls.csv").write_bytes(f'"/a\r\nb\nc"{ending}/d{ending}'.encode())
+    assert rows_of(read_lookup_csv(spark, f"{folder}/urls.csv")) == [("/a\r\nb\nc",), ("/d",)]
+
+
 @pytest.mark.parametrize("line", ["/a,second field", '"/a"b"'])
 def test_a_malformed_list_is_refused(spark, folder, line):
     Path(folder, "urls.csv").write_text(f"/ok\n{line}\n")
