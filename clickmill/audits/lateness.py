@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import DAY, HOUR, millis_between, period_no, period_start, shifted, utc_day
@@ -15,7 +15,7 @@ from clickmill.operators.lines import parse_stdout_lines
 from clickmill.operators.ordered import OFFSET_BLOCK_BITS, with_preceding
 from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, exact_sliding_totals
 from clickmill.sources.schemas import CLICK_RECORD_KEY
-from clickmill.storage import checkpointed_with
+from clickmill.storage import checkpointed, checkpointed_with
 
 CANDIDATE_DELAYS = (0, 5, 20, 60, 300, 3600)
 REPORT_HOURS = (0, 1, 6, 12)
@@ -24,15 +24,19 @@ REPORT_HOURS = (0, 1, 6, 12)
 _QUANTILE_ACCURACY = 2000
 
 _NEVER = 2**63 - 1
+_STEP_BLOCK_BITS = 14
 
 
 def late_clicks(clicks: DataFrame, disorder: int = DEFAULT_WINDOWS.disorder) -> DataFrame:
-    """Each click that is more than `disorder` seconds older than one before it in its partition."""
-    unique = clicks.select(*CLICK_RECORD_KEY, "url", "event_time").distinct()
+    """Each click, once, that is more than `disorder` seconds older than one before it in its partition.
+
+    Copies do not change a running maximum, so they are removed only from the few late rows.
+    """
+    narrow = checkpointed(clicks.select(*CLICK_RECORD_KEY, "url", "event_time"))
     compared = with_preceding(
-        unique, ["partition_no"], F.col("record_offset"), OFFSET_BLOCK_BITS, {"newest_before": (F.max, "event_time")}
+        narrow, ["partition_no"], F.col("record_offset"), OFFSET_BLOCK_BITS, {"newest_before": (F.max, "event_time")}
     )
-    late = compared.where(F.col("newest_before") > shifted("event_time", disorder))
+    late = compared.where(F.col("newest_before") > shifted("event_time", disorder)).distinct()
     return late.withColumn("behind_ms", millis_between("event_time", "newest_before"))
 
 
@@ -128,18 +132,17 @@ def report_readiness(lines: DataFrame, hours: Sequence[int] = REPORT_HOURS) -> D
 def _closing_times(steps: DataFrame, step: int, window: int, delays: Sequence[int]) -> DataFrame:
     """Per `window_no` and delay, when the last reader first received a stamp that far past the window.
 
-    The questions and the `_passing_times` are swept in one order. That is a few rows per `step` seconds
-    of event time, however many clicks and readers there are.
+    The questions and the `_passing_times` are swept in one order, block by block. That is a few rows per
+    `step` seconds of event time, however many clicks and readers there are.
     """
     questions = (
         steps.select(F.floor(F.col("step_no") / (window // step)).alias("window_no"))
         .distinct()
         .withColumn("delay", F.explode(F.lit(list(delays))))
-        .withColumn("step_no", F.expr(f"((window_no + 1) * {window} + delay) DIV {step} - 1"))
-    )
-    answers = questions.unionByName(_passing_times(steps), allowMissingColumns=True).withColumn(
-        "closed", F.max("passed").over(Window.orderBy("step_no"))
+        .withColumn("step_no", F.expr(f"((window_no + 1) * {window} + delay) DIV {step}"))
     )
+    sweep = checkpointed(questions.unionByName(_passing_times(steps), allowMissingColumns=True))
+    answers = with_preceding(sweep, [], F.col("step_no"), _STEP_BLOCK_BITS, {"closed": (F.max, "passed")})
     closed = (F.max(F.when(F.col("delay") == delay, F.col("closed"))).alias(f"closed_{delay}") for delay in {*delays})
     return answers.where(F.col("window_no").isNotNull()).groupBy("window_no").agg(*closed)
 
@@ -149,8 +152,8 @@ def _passing_times(steps: DataFrame) -> DataFrame:
 
     A step before all others stands for the time until every reader has received its first click.
     """
-    later = Window.partitionBy("reader").orderBy(F.desc("step_no")).rowsBetween(Window.unboundedPreceding, -1)
-    passed = steps.select("step_no", F.coalesce(F.min("first_received").over(later), F.lit(_NEVER)).alias("passed"))
+    later = with_preceding(steps, ["reader"], -F.col("step_no"), _STEP_BLOCK_BITS, {"passed": (F.min, "first_received")})
+    passed = later.select("step_no", F.coalesce("passed", F.lit(_NEVER)).alias("passed"))
     began = steps.groupBy("reader").agg(F.min("first_received").alias("passed"))
     both = passed.union(began.select(F.lit(-_NEVER), "passed"))
     return both.groupBy("step_no").agg(F.max("passed").alias("passed"))

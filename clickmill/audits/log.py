@@ -101,19 +101,21 @@ def partition_load(records: DataFrame) -> DataFrame:
 
 
 def load_by_partition_count(records: DataFrame, candidates: Sequence[int] = CANDIDATE_PARTITIONS) -> DataFrame:
-    """How the keyed records would spread if the topic had each number of `partitions`.
+    """How the records would spread if the topic had each number of `partitions`.
 
-    `idle` partitions get no record and `busiest` is the most that one gets. Readers work in parallel
-    but wait for that one, so `speedup` over a single partition is all `records` divided by it.
+    Records without a key are dealt out in turn. `idle` partitions get no record and `busiest` is the most that
+    one gets. Readers work in parallel but wait for that one, so `speedup` is all `records` divided by it.
     """
-    per_key = count_once(records.where(F.col("record_key").isNotNull()), ["record_key"])
+    per_key = count_once(records, ["record_key"])
     tried = per_key.withColumn("partitions", F.explode(F.lit(sorted({*candidates}))))
-    loads = tried.groupBy("partitions", partition_of(F.col("record_key"), F.col("partitions"))).agg(
-        F.sum("records").alias("load")
-    )
+    has_key = F.col("record_key").isNotNull()
+    keyed = F.array(partition_of(F.col("record_key"), F.col("partitions")))
+    placed = tried.withColumn("place", F.explode(F.when(has_key, keyed).otherwise(F.expr("sequence(0, partitions - 1)"))))
+    load = F.when(has_key, F.col("records")).otherwise(F.expr("(records + partitions - 1 - place) DIV partitions"))
+    loads = placed.groupBy("partitions", "place").agg(F.sum(load).alias("load"))
     return loads.groupBy("partitions").agg(
         F.sum("load").alias("records"),
-        (F.col("partitions") - F.count("*")).alias("idle"),
+        (F.col("partitions") - F.count_if(F.col("load") > 0)).alias("idle"),
         F.max("load").alias("busiest"),
         (F.sum("load") / F.max("load")).alias("speedup"),
     )

@@ -52,8 +52,8 @@ def test_more_partitions_do_not_split_a_hot_key(spark, folder):
     write_tables(folder, click_records=[*rows, *rows[150:300], record(-1, record_key=None)])
     expected = []
     for partitions in log.CANDIDATE_PARTITIONS:
-        loads = Counter(zlib.crc32(compact(url)) % partitions for url in urls).values()
-        expected.append((partitions, 600, partitions - len(loads), max(loads), 600 / max(loads)))
+        loads = Counter([0, *(zlib.crc32(compact(url)) % partitions for url in urls)]).values()
+        expected.append((partitions, 601, partitions - len(loads), max(loads), 601 / max(loads)))
     assert rows_of(partition_count_tradeoff(spark, folder)) == expected
     assert all(speedup <= 3 for *_, speedup in expected)
 
