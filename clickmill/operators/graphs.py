@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import SideTable, side_table, total_bytes
+from clickmill.operators.joins import SideTable, side_table
 from clickmill.storage import cached, checkpointed, checkpointed_with
 
 DAMPING = 0.85
@@ -40,25 +42,22 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """The `depth` of each `node` that edges (`source`, `target`) lead to from one of the `roots`.
+    """The `depth` of each numbered `node` that edges (`source`, `target`) lead to from one of the `roots`.
 
-    Each step goes one level further and drops the edges into the nodes it has reached. Most nodes of
-    a site lie in the first few levels, so the long tail of deeper ones works on very few edges.
+    The edges are partitioned once for several levels, of which only the frontier is pinned. Then the edges into
+    all nodes reached are dropped. Most nodes of a site lie in the first few levels; once the edges that are left
+    measure as small, one task follows them to any depth, which saves a job for each level of the long tail.
     """
-    frontier = side_table(roots.select("node").distinct())
-    levels = [frontier.frame.withColumn("depth", F.lit(0))]
+    frontier = side_table(roots.select("node").distinct().withColumn("depth", F.lit(0)))
+    reached, found = frontier, []
     while frontier.rows:
-        onward = (
-            edges.select("source", "target")
-            .join(frontier.joinable.toDF("target"), "target", "left_anti")
-            .join(frontier.joinable.selectExpr("node AS source", "true AS is_next"), "source", "left")
-        )
-        size = total_bytes(onward.select("target"), F.col("is_next"))
-        edges, measured = checkpointed_with(onward, rows=F.count("is_next"), size=size)
-        reached = edges.where("is_next").select(F.col("target").alias("node"))
-        frontier = SideTable(reached.distinct(), measured["rows"], measured["size"])
-        levels.append(reached.withColumn("depth", F.lit(len(levels))))
-    return reduce(DataFrame.union, levels).distinct()
+        onward = side_table(edges.join(reached.joinable.selectExpr("node AS target"), "target", "left_anti"))
+        found, edges = _folded([*found, reached]), onward.frame
+        if onward.is_small and frontier.is_small:
+            return reduce(DataFrame.union, (part.frame for part in found), _deeper_in_one_task(edges, frontier.frame))
+        with cached(_sharded(frontier.frame, edges.withColumn("share", F.lit(0.0)))) as links:
+            reached, frontier = _next_levels(links, frontier)
+    return reduce(DataFrame.union, (part.frame for part in found), reached.frame)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:
@@ -86,6 +85,54 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
             jump -= measured["drift"]
 
 
+def _next_levels(links: DataFrame, frontier: SideTable) -> tuple[SideTable, SideTable]:
+    """The nodes of the next few levels, and those of the last one. No link leads to an earlier level."""
+    hubs = side_table(links.where("shards > 1").selectExpr("source AS node", "shards").distinct())
+    levels = [frontier]
+    while frontier.rows and len(levels) <= _STEPS_PER_CHECKPOINT:
+        spread = frontier.frame.join(hubs.joinable, "node", "left")
+        spread = spread.selectExpr("node AS source", "depth", "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard")
+        arrived = links.join(frontier.narrowed(spread).joinable, ["source", "shard"])
+        arrived = arrived.selectExpr("target AS node", "depth + 1 AS depth").distinct()
+        frontier = side_table(arrived.join(_together(levels).joinable, "node", "left_anti"))
+        levels.append(frontier)
+    return side_table(_together(levels[1:]).frame), frontier
+
+
+def _together(parts: list[SideTable]) -> SideTable:
+    frame = reduce(DataFrame.union, (part.frame for part in parts))
+    return SideTable(frame, sum(part.rows for part in parts), sum(part.size_bytes for part in parts))
+
+
+def _folded(parts: list[SideTable]) -> list[SideTable]:
+    """Merge the last parts until each is over twice the next. So they stay few, and no row is rewritten often."""
+    while len(parts) > 1 and parts[-2].rows <= 2 * parts[-1].rows:
+        parts = [*parts[:-2], side_table(_together(parts[-2:]).frame)]
+    return parts
+
+
+def _deeper_in_one_task(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The depths of all nodes beyond the frontier. Both frames are small, and no edge leads to a known node."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        targets_of, depths = defaultdict(list), {}
+        for source, node, depth in zip(*(rows[name].to_pylist() for name in ("source", "node", "depth"))):
+            if source is None:
+                depths[node] = depth
+            else:
+                targets_of[source].append(node)
+        queue, known = list(depths), len(depths)
+        for source in queue:
+            for node in targets_of[source]:
+                if node not in depths:
+                    depths[node] = depths[source] + 1
+                    queue.append(node)
+        return pa.table([queue, list(depths.values())], schema=rows.select(["node", "depth"]).schema)[known:]
+
+    both = frontier.unionByName(edges.selectExpr("source", "target AS node"), allowMissingColumns=True)
+    return both.groupBy(F.lit("all")).applyInArrow(search, frontier.schema)
+
+
 def _sharded(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges, shuffled and sorted once for all steps, with a hub's edges cut into `shards`.
 

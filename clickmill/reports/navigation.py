@@ -31,9 +31,14 @@ def click_depths(requests: DataFrame) -> DataFrame:
     source = F.when(is_move(), F.col("referrer")).alias("source")
     unique = requests.where(F.col("url").isNotNull()).select("request_id", source, "url").distinct()
     arrivals = checkpointed(unique.groupBy("source", F.col("url").alias("target")).count())
-    requested = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("count").alias("requests"))
-    home = requested.orderBy(F.desc("requests"), "node").limit(1)
-    depths = shortest_depths(arrivals.where(F.col("source") != F.col("target")), home)
-    pages = arrivals.select(F.explode(F.array("source", "target")).alias("node")).where(F.col("node").isNotNull())
-    both = pages.unionByName(depths, allowMissingColumns=True)
-    return both.groupBy(F.col("node").alias("url")).agg(F.min("depth").alias("depth"))
+    ends = arrivals.selectExpr("stack(2, target, count, source, 0L) AS (url, requests)").where("url IS NOT NULL")
+    totals = ends.groupBy("url").agg(F.sum("requests").alias("requests"))
+    pages = side_table(totals.withColumn("node", F.monotonically_increasing_id()))
+    edges = (
+        arrivals.where(F.col("source") != F.col("target"))
+        .join(pages.joinable.selectExpr("url AS source", "node AS from_node"), "source")
+        .join(pages.joinable.selectExpr("url AS target", "node AS to_node"), "target")
+        .selectExpr("from_node AS source", "to_node AS target")
+    )
+    depths = shortest_depths(edges, pages.frame.orderBy(F.desc("requests"), "url").limit(1))
+    return pages.frame.join(depths, "node", "left").select("url", "depth")
