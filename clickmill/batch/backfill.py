@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from math import ceil, gcd
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.periods import DAY, HOUR, MINUTE, period_start, utc_day
 from clickmill.operators import sketches
-from clickmill.operators.history import history_clicks
+from clickmill.operators.history import HOURS_PER_DAY, during, history_clicks
 from clickmill.operators.joins import SideTable
 from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, listed_counts, sliding_totals, url_counts
 from clickmill.sinks.tables import Table
+from clickmill.storage import checkpointed
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 ROLLUPS = "grain string, period_start timestamp, all_urls boolean, url string, clicks bigint"
@@ -25,18 +28,51 @@ class WindowTables(NamedTuple):
 
 
 def backfill_windows(
-    history: DataFrame, lookup: SideTable, folder: str, windows: Windows = DEFAULT_WINDOWS
+    history: DataFrame,
+    lookup: SideTable,
+    folder: str,
+    windows: Windows = DEFAULT_WINDOWS,
+    days: tuple[date, date] | None = None,
 ) -> WindowTables:
     """Write the three outputs of the window job by event time, with no click late and no window open.
 
-    A window is stored under the day on which it starts, and each day that has a window is replaced.
+    A window is stored under the day on which it starts. The days that have clicks in `history`, from the first
+    to the last of `days` if given, are replaced, and `history` must hold all clicks of those.
+
+    A sliding total can reach across midnight. Totals are therefore summed from a stored table of short `steps`,
+    so that days can be backfilled one by one and in any order. The day before a replaced one is written again,
+    whole, only if such a total of it has changed.
     """
-    clicks = history_clicks(history)
-    outputs = url_counts(clicks, windows.count), sliding_totals(clicks, windows), listed_counts(clicks, lookup, windows)
-    return WindowTables._make(
-        _replace(rows.withColumn("window_day", utc_day("window_start")), f"{folder}/{name}", "window_day")
-        for name, rows in zip(WindowTables._fields, outputs, strict=True)
+    if DAY % windows.count or DAY % windows.listed or windows.total > DAY:
+        raise ValueError("a backfill by day needs windows that fill a day, and totals of at most one")
+    clicks = around = history_clicks(history)
+    if days:
+        first, end = ((day - date(1970, 1, 1)).days * HOURS_PER_DAY for day in (days[0], days[1] + timedelta(1)))
+        clicks, around = during(clicks, range(first, end)), during(clicks, range(first, end + ceil(windows.total / HOUR)))
+    counts, listed = (
+        _replace(_by_day(rows), f"{folder}/{name}", "window_day")
+        for name, rows in (("counts", url_counts(clicks, windows.count)), ("listed_minutes", listed_counts(clicks, lookup, windows)))
     )
+    return WindowTables(counts, _backfill_totals(around, folder, windows, days[1] if days else date.max), listed)
+
+
+def _backfill_totals(clicks: DataFrame, folder: str, windows: Windows, last_day: date) -> Table:
+    """Clicks after `last_day` only complete its last totals."""
+    step = period_start("event_time", gcd(windows.total, windows.total_slide, DAY)).alias("window_start")
+    fresh = checkpointed(_by_day(clicks.groupBy(step).agg(F.count("*").alias("clicks"))))
+    day_no, is_replaced = F.unix_date("window_day"), F.col("window_day") <= last_day
+    steps = _replace(fresh.where(is_replaced), f"{folder}/steps", "window_day")
+    replaced = {day for (day,) in fresh.where(is_replaced).select(day_no).distinct().collect()}
+    eves = {day - 1 for day in replaced} - replaced
+
+    known = steps.read().where(day_no.isin([day + offset for day in replaced for offset in (-1, 0, 1)])).union(fresh)
+    known = known.groupBy(F.col("window_start").alias("event_time")).agg(F.max("clicks").alias("clicks"))
+    totals = checkpointed(_by_day(sliding_totals(known, windows, F.col("clicks"))))
+    table = Table(clicks.sparkSession, f"{folder}/totals", totals.schema, ("window_day",))
+    differences = totals.union(table.read()).where(day_no.isin(eves)).groupBy(*totals.columns).count().where("count = 1")
+    changed = {day for (day,) in differences.select(day_no).distinct().collect()}
+    table.replace_partitions(totals.where(day_no.isin(replaced | changed)))
+    return table
 
 
 def build_rollups(history: DataFrame, path: str) -> Table:
@@ -68,6 +104,10 @@ def build_visitor_sketches(requests: DataFrame, path: str) -> Table:
     return _replace(sketches.daily_visitor_sketches(requests), path, "request_day")
 
 
+def _by_day(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("window_day", utc_day("window_start"))
+
+
 def _replace(rows: DataFrame, path: str, partition: str) -> Table:
     table = Table(rows.sparkSession, path, rows.schema, (partition,))
     table.replace_partitions(rows)

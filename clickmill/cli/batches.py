@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from clickmill.batch.backfill import backfill_windows, build_click_sketches, build_rollups, build_visitor_sketches
+from clickmill.batch.compaction import compact_archive
 from clickmill.batch.daily import MergedDailyCounts, write_daily_counts
 from clickmill.batch.listing import ListingPeriods
 from clickmill.batch.loads import (
@@ -31,6 +33,7 @@ from clickmill.cli.options import (
 from clickmill.operators.encode import CLICK_PARTITIONS
 from clickmill.plans.catalogue import all_plans, summary
 from clickmill.session import build_session
+from clickmill.sinks.archive import archive_table
 from clickmill.sources.lookup import load_lookup
 from clickmill.sources.schemas import TABLES
 from clickmill.sources.topics import CLICKS_TOPIC
@@ -90,7 +93,12 @@ def backfill(options: Namespace) -> None:
     """Recompute the three window outputs from stored clicks, replacing the days that they cover."""
     history = _read(options.clicks, "click_history")
     lookup = load_lookup(history.sparkSession, options.lookup)
-    backfill_windows(history, lookup, options.folder, chosen_windows(options))
+    backfill_windows(history, lookup, options.folder, chosen_windows(options), options.days)
+
+
+def compact(options: Namespace) -> None:
+    """Merge the small files of each finished hour in the archive that `stream archive` keeps in a job's folder."""
+    compact_archive(archive_table(build_session(), f"{options.folder}/archive"))
 
 
 def publish(options: Namespace) -> None:
@@ -123,7 +131,10 @@ def add_commands(commands: Commands) -> None:
     own.add_argument("input", help="a Parquet file or folder")
 
     stored_clicks = "Parquet in the form of click_history"
-    add_command(commands, backfill, add_folder, add_lookup, add_windows).add_argument("clicks", help=stored_clicks)
+    own = add_command(commands, backfill, add_folder, add_lookup, add_windows)
+    own.add_argument("clicks", help=stored_clicks)
+    own.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="replace only these")
+    add_command(commands, compact, add_folder)
     own = add_command(commands, publish, add_topics, add_folder)
     own.add_argument("clicks", help=stored_clicks)
     own.add_argument("--partitions", type=int, default=CLICK_PARTITIONS, help="partitions of the click topic")

@@ -12,11 +12,15 @@ from pyspark.sql import SparkSession
 
 from clickmill.operators.windows import Windows
 from clickmill.session import build_session
+from clickmill.sources.pacing import records_within
 from clickmill.sources.topics import FolderTopic, KafkaTopic, Topic
 from clickmill.streaming.job import CHECKPOINT_SECONDS, StreamJob
 
 Commands = argparse._SubParsersAction
 
+# While it catches up, a live job writes results and a checkpoint about this often.
+_PACED_SECONDS = 10
+
 
 def add_command(
     commands: Commands, command: Callable[[Namespace], None], *shared: Callable[[ArgumentParser], None]
@@ -44,6 +48,7 @@ def add_stream_job(parser: ArgumentParser) -> None:
     add_topics(parser)
     add_folder(parser)
     parser.add_argument("--backlog", action="store_true", help="work off what the input holds, then end")
+    parser.add_argument("--max-records", type=int, help="per micro-batch; a live job on Kafka paces itself by default")
     parser.add_argument("--checkpoint-seconds", type=float, default=CHECKPOINT_SECONDS, help="default: %(default)s")
 
 
@@ -63,6 +68,12 @@ def chosen_topic(spark: SparkSession, options: Namespace, name: str, start: str
     return FolderTopic(spark, name, f"{options.topics}/{name}")
 
 
+def chosen_pace(spark: SparkSession, options: Namespace) -> int | None:
+    """The files of a folder, unlike a broker's offsets, follow no order in time: paced, clicks would come late."""
+    is_live_broker = options.brokers and not options.backlog
+    return options.max_records or (records_within(spark, _PACED_SECONDS) if is_live_broker else None)
+
+
 def chosen_job(options: Namespace) -> StreamJob:
     return StreamJob(build_session(), options.folder, options.backlog, options.checkpoint_seconds)
 

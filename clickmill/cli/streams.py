@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,21 @@ from clickmill.cli.options import (
     add_stream_job,
     add_windows,
     chosen_job,
+    chosen_pace,
     chosen_topic,
     chosen_windows,
 )
 from clickmill.operators.decode import decode_clicks
 from clickmill.session import build_session
+from clickmill.sinks.versions import superseded_folders
 from clickmill.sources.lookup import load_lookup
+from clickmill.sources.pacing import records_within
 from clickmill.sources.schemas import TABLES
-from clickmill.sources.topics import CLICKS_TOPIC, RESULT_TOPICS
+from clickmill.sources.topics import CLICKS_TOPIC, RESULT_TOPICS, Topic
+from clickmill.storage import list_names
 from clickmill.streaming import alerts, dashboards, ingest, results, serving
 from clickmill.streaming.job import StreamJob, request_stop
-from clickmill.streaming.saved_points import open_windows
+from clickmill.streaming.saved_points import open_windows, save_point, start_from
 from clickmill.streaming.windows import WindowOptions, offer_views, print_rows, start_window_job
 
 # Jobs by what they take: the raw records of the click topic, its clicks, its clicks and the url list,
@@ -65,12 +70,18 @@ def windows(options: Namespace) -> None:
         wall_clock=not options.recorded_clock,
         fail_on_bad=options.fail_on_bad,
         colon_names=options.colon_names,
-        read_once=not options.direct,
+        read_once=options.read_once,
     )
     with chosen_job(options) as job:
         counts, totals = (chosen_topic(job.spark, options, name) for name in RESULT_TOPICS)
-        start_window_job(job, _click_records(job, options), options.lookup, counts, totals, choices)
+        if options.start_from:
+            start_from(job.spark, options.start_from, job.folder)
+        per_window = options.max_records or records_within(job.spark, choices.windows.count)
+        paced = chosen_topic(job.spark, options, CLICKS_TOPIC).stream(per_window)
+        start_window_job(job, _click_records(job, options), options.lookup, counts, totals, choices, paced)
         job.wait()
+    if options.save_to:
+        save_point(job, options.save_to)
 
 
 def sql(options: Namespace) -> None:
@@ -105,9 +116,15 @@ def listed(options: Namespace) -> None:
 def consume(options: Namespace) -> None:
     """Follow both result topics: print every payload, load typed tables, or serve the latest counts."""
     with chosen_job(options) as job:
-        records = _result_records(job, options)
+        topics = _result_topics(job, options)
+        records = reduce(DataFrame.union, (topic.stream(chosen_pace(job.spark, options)) for topic in topics))
         for name in dict.fromkeys(options.jobs):
-            _RESULT_JOBS[name](job, records)
+            if name == "tail" and options.commits:
+                store = results.CommitStore(job.spark, options.commits)
+                present = reduce(DataFrame.union, (topic.read() for topic in topics)).where(F.lit(not options.from_start))
+                results.tail_results_as_group(job, records, store.read(), options.group, present=present, store=store)
+            else:
+                _RESULT_JOBS[name](job, records)
         job.wait()
 
 
@@ -133,12 +150,22 @@ def status(options: Namespace) -> None:
     summary.orderBy("output_name").show(truncate=False)
 
 
+def leftovers(options: Namespace) -> None:
+    """List the folders that earlier runs left in a job's serving tables, and that are safe to remove."""
+    spark = build_session()
+    for name in list_names(spark, options.folder):
+        for path in superseded_folders(spark, f"{options.folder}/{name}"):
+            print(path)
+
+
 def add_commands(commands: Commands) -> None:
     own = add_command(commands, windows, add_stream_job, add_lookup, add_windows)
     own.add_argument("--recorded-clock", action="store_true", help="count urls by `received_at`, not the live clock")
     own.add_argument("--fail-on-bad", action="store_true", help="fail at a record that is no click")
     own.add_argument("--colon-names", action="store_true", help="write results with a colon before each member name")
-    own.add_argument("--direct", action="store_true", help="store no clicks: each output reads the topic itself")
+    own.add_argument("--read-once", action="store_true", help="for a backlog: feed the outputs from stored clicks")
+    own.add_argument("--save-to", metavar="PLACE", help="once stopped, keep the job's saved point in this new folder")
+    own.add_argument("--start-from", metavar="PLACE", help="start a job with a new folder from that saved point")
 
     add_command(commands, sql, add_stream_job, add_lookup).add_argument("statement")
     add_command(commands, stream, add_stream_job).add_argument("jobs", nargs="+", choices=_RECORD_JOBS | _CLICK_JOBS)
@@ -146,20 +173,21 @@ def add_commands(commands: Commands) -> None:
 
     own = add_command(commands, consume, add_stream_job)
     own.add_argument("jobs", nargs="+", choices=_RESULT_JOBS)
-    own.add_argument("--from-start", action="store_true", help="on Kafka, do not start at the end")
+    own.add_argument("--from-start", action="store_true", help="on Kafka or in a group, do not start at the end")
+    own.add_argument("--commits", help="tail as a member of a group, whose commits are kept in this folder")
+    own.add_argument("--group", default=results.RESULT_GROUP, help="default: %(default)s")
 
     add_command(commands, forward, add_stream_job).add_argument("lines", help="Parquet in the form of stdout_lines")
     add_command(commands, stop, add_folder)
     add_command(commands, status, add_folder)
+    add_command(commands, leftovers, add_folder)
 
 
 def _click_records(job: StreamJob, options: Namespace) -> DataFrame:
-    return chosen_topic(job.spark, options, CLICKS_TOPIC).stream()
+    return chosen_topic(job.spark, options, CLICKS_TOPIC).stream(chosen_pace(job.spark, options))
 
 
-def _result_records(job: StreamJob, options: Namespace) -> DataFrame:
-    if options.brokers:
-        start = "earliest" if options.from_start else "latest"
-        return chosen_topic(job.spark, options, ",".join(RESULT_TOPICS), start).stream()
-    counts, totals = (chosen_topic(job.spark, options, name).stream() for name in RESULT_TOPICS)
-    return counts.unionByName(totals)
+def _result_topics(job: StreamJob, options: Namespace) -> list[Topic]:
+    start = "earliest" if options.from_start or options.commits else "latest"
+    names = [",".join(RESULT_TOPICS)] if options.brokers else RESULT_TOPICS
+    return [chosen_topic(job.spark, options, name, start) for name in names]

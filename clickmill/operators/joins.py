@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.storage import checkpointed_with
+from clickmill.storage import checkpointed_with, work_folder
 
 BROADCAST_LIMIT_SETTING = "spark.clickmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-SALTS = 32
 
 _BYTES_PER_FIELD = 16
+_FOLDER_BYTES = 64 * 1024 * 1024
+_MOST_PUSHED_HASHES = 20_000
+_PROBED_FILES = {
+    "parquet.block.size": str(512 * 1024),
+    "parquet.bloom.filter.enabled#hash": "true",
+    "parquet.bloom.filter.expected.ndv#hash": "50000",
+}
 
 
 @dataclass(frozen=True)
@@ -56,26 +63,39 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def join_side(rows: DataFrame, side: SideTable, on: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join a stream or table with a side table; `how` is an inner or left kind of join.
+class KnownValues:
+    """A fixed set of values of one column, against which many small frames are checked, such as micro-batches.
 
-    Spark does not split hot keys in a stateful stream, so a side that is too large to broadcast is
-    repeated under several salts, and each input split meets one of the repeats.
+    A set that is too large to broadcast is stored in the order of the values' hashes, in folders and small row
+    groups with Bloom filters. The hashes of a small frame are pushed into the scan, which skips all the rest.
     """
-    if side.is_small:
-        return rows.join(side.joinable, on, how)
-    repeated = side.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
-
-def without_matches(rows: DataFrame, side: SideTable, on: list[str]) -> DataFrame:
-    """The rows of a table that have no match in `side`, whose rows are distinct values of `on`.
-
-    A large side is first cut down to its matches. For few rows, such as a micro-batch, that takes a
-    scan of it and no shuffle.
-    """
-    if not side.is_small:
-        pinned = side_table(rows)
-        rows, side = pinned.frame, pinned.narrowed(side.frame.join(pinned.joinable, on, "left_semi"))
-    return rows.join(side.joinable, on, "left_anti")
+    def __init__(self, values: DataFrame):
+        (self._name,) = values.columns
+        self._values = side_table(values.distinct())
+        self._folders = self._values.size_bytes // _FOLDER_BYTES + 1
+        self._stored = None if self._values.is_small else self._store()
+
+    def without_matches(self, rows: DataFrame) -> DataFrame:
+        """The rows whose value is not in the set. While they are few, the set is not shuffled."""
+        if self._stored is None:
+            return rows.join(self._values.joinable, self._name, "left_anti")
+        pinned, stored = side_table(rows), self._stored
+        if pinned.rows <= _MOST_PUSHED_HASHES:
+            hashes = [own for (own,) in pinned.frame.select(F.xxhash64(self._name)).collect()]
+            stored = stored.where(_is_among("folder", {own % self._folders for own in hashes}) & _is_among("hash", hashes))
+        matches = stored.select(self._name).join(pinned.joinable, self._name, "left_semi")
+        return pinned.frame.join(pinned.narrowed(matches).joinable, self._name, "left_anti")
+
+    def _store(self) -> DataFrame:
+        spark = self._values.frame.sparkSession
+        hashed = self._values.frame.withColumn("hash", F.xxhash64(self._name))
+        hashed = hashed.withColumn("folder", F.pmod("hash", F.lit(self._folders)))
+        writer = hashed.repartition("folder").sortWithinPartitions("folder", "hash").write.options(**_PROBED_FILES)
+        writer.partitionBy("folder").parquet(path := work_folder(spark, "known_values"))
+        return spark.read.schema(hashed.schema).parquet(path)
+
+
+def _is_among(name: str, numbers: Collection[int]) -> Column:
+    """As one expression, since `isin` would make a call to the JVM for each number."""
+    return F.expr(f"{name} IN ({', '.join(f'{number}L' for number in numbers)})") if numbers else F.lit(False)

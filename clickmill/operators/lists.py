@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import SideTable, join_side, side_table
+from clickmill.operators.joins import SideTable, side_table
 
 
 def pin_list(entries: DataFrame) -> SideTable:
@@ -21,8 +21,16 @@ def entries_per_url(lookup: SideTable) -> SideTable:
 
 
 def listed_clicks(clicks: DataFrame, lookup: SideTable) -> DataFrame:
-    """Each click once for every entry of its url in a pinned list, so not at all if it is unlisted."""
-    return join_side(clicks, lookup, ["url"])
+    """Each click once for every entry of its url in a pinned list, so not at all if it is unlisted.
+
+    This join keeps no state, so with a large list Spark splits its hot urls on a stream as it does in batch.
+    """
+    return clicks.join(lookup.joinable, "url")
+
+
+def possibly_listed(clicks: DataFrame, entries: SideTable) -> DataFrame:
+    """The clicks less the unlisted ones, if leaving those out takes no shuffle. It spares a later count their state."""
+    return clicks.join(entries.joinable, "url", "left_semi") if entries.is_small else clicks
 
 
 def listed_urls(entries: DataFrame) -> DataFrame:

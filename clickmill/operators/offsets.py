@@ -29,7 +29,7 @@ def offset_words(records: DataFrame, keys: Sequence[str], extremes: Mapping[str,
     """Per `keys`, which must include the partition, and `word`: the `bits` of the offsets that occur."""
     bits = F.bit_or(_bit_of("record_offset")).alias("bits")
     folds = (fold(source).alias(alias) for alias, (fold, source) in (extremes or {}).items())
-    return records.groupBy(*keys, word_of("record_offset").alias("word")).agg(bits, *folds)
+    return records.groupBy(*keys, word_of(_required("record_offset")).alias("word")).agg(bits, *folds)
 
 
 def without_offsets(words: DataFrame, known: DataFrame) -> DataFrame:
@@ -104,8 +104,7 @@ def _offset_marks(rows: DataFrame, known: DataFrame | None, partition: list[str]
     XOR cancels the bit of an offset that comes twice. If such pairs do not account for all rows of a
     word, some offset comes more often, and then all of that word's offsets are marked.
     """
-    checked = F.coalesce(offset, F.raise_error(f"cannot tell the copies of a row without {offset}"))
-    place, bit = [*partition, word_of(checked).alias("_word")], _bit_of(offset)
+    place, bit = [*partition, word_of(_required(offset)).alias("_word")], _bit_of(offset)
     seen = F.bit_or(bit)
     paired = seen.bitwiseXOR(F.bit_xor(bit))
     copied = F.when(F.count("*") == F.bit_count(seen) + F.bit_count(paired), paired).otherwise(seen)
@@ -115,6 +114,10 @@ def _offset_marks(rows: DataFrame, known: DataFrame | None, partition: list[str]
     return marks.join(known.groupBy(*place).agg(seen.alias("_known")), [*partition, "_word"], "full")
 
 
+def _required(offset: str) -> Column:
+    return F.coalesce(offset, F.raise_error(f"cannot tell the copies of a row without {offset}"))
+
+
 def _bit_of(offset: str) -> Column:
     return F.expr(f"shiftleft(1L, CAST({offset} & {_WORD_SIZE - 1} AS INT))")
 

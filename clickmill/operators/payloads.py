@@ -20,10 +20,9 @@ def with_payload(records: DataFrame, plain_pattern: str) -> DataFrame:
     at about a tenth of the cost of parsing it. For any other text, `payload` is the parsed variant,
     null unless the text is strict JSON.
 
-    Of a repeated member the last one holds. Spark offers that only as a setting of the session,
-    which this function switches on.
+    Of a repeated member the last one holds. Spark offers that only as a setting of the session, which is
+    among `session.DECODING_DEFAULTS`; without it such a text does not count as JSON.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     for name, column in _payload_steps(plain_pattern):
         records = records.withColumn(name, column)
     return records

@@ -4,23 +4,26 @@ Spark's watermark counts milliseconds and closes a session as soon as it reaches
 although an event at that very instant would still extend it. Sessions therefore run on a clock that
 is stretched a thousandfold, one millisecond for each microsecond, with the watermark one tick
 further back. A session then closes exactly when no event within the allowed disorder can join it.
+
+Such a clock spans 290 years. It runs from 1900 to 2190, and a stamp outside them fails the query by name.
 """
 
 from __future__ import annotations
 
+from calendar import timegm
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.periods import MICROS_PER_SECOND, MINUTE, shifted
-from clickmill.operators.joins import SideTable, join_side
-from clickmill.operators.lists import entries_per_url
+from clickmill.functions.periods import MICROS_PER_SECOND, MINUTE, micros_within, shifted
+from clickmill.operators.joins import SideTable
+from clickmill.operators.lists import entries_per_url, possibly_listed
 from clickmill.operators.windows import DEFAULT_WINDOWS
 
 VISIT_GAP_SECONDS = 30 * MINUTE
 SILENCE_SECONDS = 5 * MINUTE
 
-# The stretched clock overflows some 290 years from the epoch; wilder stamps are held at this bound.
-_CLOCK_BOUND = 9 * 10**15
+_CLOCK_START, _CLOCK_END = (timegm((year, 1, 1, 0, 0, 0)) * MICROS_PER_SECOND for year in (1900, 2190))
 
 
 def visits(
@@ -57,15 +60,15 @@ def silences(
 
     On a stream the clicks of any url move time forward, so a url that stays silent is reported too.
     """
-    clocked = _clocked(clicks.select("url", "event_time"), "event_time", disorder)
-    sessions = join_side(clocked, entries_per_url(lookup), ["url"]).groupBy("url", _session(gap))
-    return sessions.agg(F.max("event_time").alias("last_click")).select(
-        "url", "last_click", shifted("last_click", gap).alias("alert_at")
-    )
+    entries = entries_per_url(lookup)
+    clocked = possibly_listed(_clocked(clicks.select("url", "event_time"), "event_time", disorder), entries)
+    sessions = clocked.groupBy("url", _session(gap)).agg(F.max("event_time").alias("last_click"))
+    listed = sessions.join(entries.joinable, "url")
+    return listed.select("url", "last_click", shifted("last_click", gap).alias("alert_at"))
 
 
 def _clocked(events: DataFrame, instant: str, disorder: int) -> DataFrame:
-    ticks = F.greatest(F.least(F.unix_micros(instant), F.lit(_CLOCK_BOUND)), F.lit(-_CLOCK_BOUND))
+    ticks = micros_within(instant, _CLOCK_START, _CLOCK_END) - _CLOCK_START + 1
     delay = f"{disorder * MICROS_PER_SECOND + 1} milliseconds"
     return events.withColumn("clock", F.timestamp_millis(ticks)).withWatermark("clock", delay)
 

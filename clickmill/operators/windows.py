@@ -3,6 +3,9 @@
 Windows are aligned to the epoch and exclude their end; an empty window gives no row. On a stream a
 window is emitted once, when the newest click is `disorder` seconds past its end. Every count is
 summed within each input split before the shuffle, so a hot url costs no more than any other.
+
+Spark's watermark starts at the epoch and would drop every window that ends before it. Windows therefore
+run on a `clock` that is far ahead, and their bounds are set back afterwards.
 """
 
 from __future__ import annotations
@@ -12,15 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.periods import MINUTE, shifted
+from clickmill.functions.periods import DAY, MICROS_PER_SECOND, MINUTE, micros_within, shifted
 from clickmill.functions.records import last_header
-from clickmill.operators.joins import SideTable, join_side
-from clickmill.operators.lists import entries_per_url
+from clickmill.operators.joins import SideTable
+from clickmill.operators.lists import entries_per_url, possibly_listed
 from clickmill.operators.offsets import count_once
 
 # With 2^14 registers, a distinct count has a standard error of 0.8% and takes at most 16 KiB.
 SKETCH_BITS = 14
 
+_LEAD_SECONDS = 100_000 * 365 * DAY
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -38,38 +43,39 @@ DEFAULT_WINDOWS = Windows()
 
 def url_counts(clicks: DataFrame, seconds: int, clock: str = "event_time", disorder: int = 0) -> DataFrame:
     """`clicks` per url in back-to-back windows of the `clock` column."""
-    grouped = _watermarked(clicks, disorder, clock).groupBy(_window(seconds, clock=clock), "url")
+    grouped = with_clock(clicks, disorder, clock).groupBy(_window(seconds), "url")
     return _with_bounds(grouped.agg(F.count("*").alias("clicks")))
 
 
-def sliding_totals(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """The `total` of all clicks in overlapping event-time windows."""
-    grouped = _watermarked(clicks, windows.disorder).groupBy(_window(windows.total, windows.total_slide))
-    return _with_bounds(grouped.agg(F.count("*").alias("total")))
+def sliding_totals(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS, each: Column | None = None) -> DataFrame:
+    """The `total` of all clicks in overlapping event-time windows. A row is one click, or as many as `each` says."""
+    grouped = with_clock(clicks, windows.disorder).groupBy(_window(windows.total, windows.total_slide))
+    return _with_bounds(grouped.agg((F.count("*") if each is None else F.sum(each)).alias("total")))
 
 
 def exact_sliding_totals(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Like `sliding_totals`, but for a table only, and with copies of a record counted once."""
-    placed = clicks.select("partition_no", "record_offset", _window(windows.total, windows.total_slide))
+    placed = with_clock(clicks, 0).select("partition_no", "record_offset", _window(windows.total, windows.total_slide))
     return _with_bounds(count_once(placed, ["window"], "total"))
 
 
 def listed_counts(clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """`url_count` per listed url and window, in which a click counts once for every entry of its url.
 
-    `window_rowtime` is the window's last millisecond. The watermark is taken before the join, so that
-    unlisted clicks move time forward too.
+    `window_rowtime` is the window's last millisecond. The watermark is taken first, so that unlisted clicks
+    move time forward too. The list meets the counts, so no click is ever shuffled by its url.
     """
-    listed = join_side(_watermarked(clicks, windows.disorder), entries_per_url(lookup), ["url"])
-    counts = _with_bounds(listed.groupBy(_window(windows.listed), "url").agg(F.sum("entries").alias("url_count")))
+    entries = entries_per_url(lookup)
+    grouped = possibly_listed(with_clock(clicks, windows.disorder), entries).groupBy(_window(windows.listed), "url")
+    counts = _with_bounds(grouped.agg(F.count("*").alias("clicks"))).join(entries.joinable, "url")
     rowtime = shifted("window_end", -0.001).alias("window_rowtime")
-    return counts.select("url", "window_start", "window_end", rowtime, "url_count")
+    return counts.select("url", "window_start", "window_end", rowtime, F.expr("clicks * entries AS url_count"))
 
 
 def site_counts(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """`clicks` per minute and sending region, which is 'unknown' without a readable `site` header."""
     site = F.coalesce(last_header(F.col("headers"), "site"), F.lit("unknown"))
-    sited = _watermarked(clicks.select("event_time", site.alias("site")), windows.disorder)
+    sited = with_clock(clicks.select("event_time", site.alias("site")), windows.disorder)
     return _with_bounds(sited.groupBy(_window(MINUTE), "site").agg(F.count("*").alias("clicks")))
 
 
@@ -77,18 +83,26 @@ def sliding_distinct_urls(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS)
     """The exact `total` and an estimate of `distinct_urls` per sliding window, in bounded state."""
     # The sketch skips empty strings, and '' is a url like any other, so it is fed hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("url"), SKETCH_BITS)
-    grouped = _watermarked(clicks, windows.disorder).groupBy(_window(windows.total, windows.total_slide))
+    grouped = with_clock(clicks, windows.disorder).groupBy(_window(windows.total, windows.total_slide))
     return _with_bounds(
         grouped.agg(F.count("*").alias("total"), F.hll_sketch_estimate(sketch).alias("distinct_urls"))
     )
 
 
 def sliding_listed_counts(clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """`clicks` per sliding window and listed url, with all other urls together under null."""
-    joined = join_side(_watermarked(clicks, windows.disorder), entries_per_url(lookup), ["url"], "left")
-    listed_url = F.when(F.col("entries").isNotNull(), F.col("url")).alias("url")
-    grouped = joined.groupBy(_window(windows.total, windows.total_slide), listed_url)
-    return _with_bounds(grouped.agg(F.count("*").alias("clicks")))
+    """`clicks` per sliding window and listed url. Those of all other urls are in rows whose url is null."""
+    entries = entries_per_url(lookup)
+
+    def listed_or_null(rows: DataFrame) -> DataFrame:
+        joined = rows.join(entries.joinable, "url", "left")
+        return joined.withColumn("url", F.when(F.col("entries").isNotNull(), F.col("url"))).select(*rows.columns)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        grouped = rows.groupBy(_window(windows.total, windows.total_slide), "url")
+        return _with_bounds(grouped.agg(F.count("*").alias("clicks")))
+
+    clocked = with_clock(clicks, windows.disorder)
+    return counted(listed_or_null(clocked)) if entries.is_small else listed_or_null(counted(clocked))
 
 
 def minute_peaks(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
@@ -100,7 +114,7 @@ def minute_peaks(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataF
         raise ValueError(f"slots of {windows.count} seconds do not fill a minute")
     slot = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(MINUTE)) / windows.count)
     counters = F.array(*(F.count_if(F.col("slot") == index) for index in range(MINUTE // windows.count)))
-    slotted = _watermarked(clicks.select("event_time", "url", slot.alias("slot")), windows.disorder)
+    slotted = with_clock(clicks.select("event_time", "url", slot.alias("slot")), windows.disorder)
     minutes = _with_bounds(slotted.groupBy(_window(MINUTE), "url").agg(counters.alias("slots")))
     peak_offset = (F.array_position("slots", F.array_max("slots")) - 1) * windows.count
     return minutes.select(
@@ -113,14 +127,36 @@ def minute_peaks(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataF
     )
 
 
-def _watermarked(clicks: DataFrame, disorder: int, clock: str = "event_time") -> DataFrame:
-    return clicks.withWatermark(clock, f"{disorder} seconds")
+def minutes_with_prior_clicks(clicks: DataFrame, minutes: int, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Per url and minute with `clicks`, also its `prior_clicks` in that many `minutes` before.
+
+    The minutes' counts feed a sliding window that ends with the minute in question, and so closes with it.
+    """
+    counts = with_clock(clicks, windows.disorder).groupBy(_window(MINUTE), "url").count()
+    timed = counts.select("url", "count", F.unix_seconds("window.end").alias("end"), F.window_time("window").alias("clock"))
+    spans = timed.select("url", "count", "end", _window((minutes + 1) * MINUTE, MINUTE))
+    own = F.sum(F.when(F.col("end") == F.unix_seconds("window.end"), F.col("count")))
+    summed = _with_bounds(spans.groupBy("window", "url").agg(own.alias("clicks"), F.sum("count").alias("all")))
+    start = shifted("window_end", -MINUTE).alias("window_start")
+    return summed.where("clicks > 0").select("url", start, "clicks", F.expr("`all` - clicks AS prior_clicks"))
+
+
+def with_clock(events: DataFrame, disorder: float, instant: str = "event_time") -> DataFrame:
+    """Add the `clock` that runs ahead of the column `instant`, with a watermark `disorder` seconds behind it."""
+    lead = _LEAD_SECONDS * MICROS_PER_SECOND
+    clock = F.timestamp_micros(micros_within(instant, 1 - lead, lead) + lead)
+    return events.withColumn("clock", clock).withWatermark("clock", f"{disorder} seconds")
+
+
+def window_bounds(window: Column) -> list[Column]:
+    """The real `window_start` and `window_end` of a window of the clock."""
+    return [shifted(window[bound], -_LEAD_SECONDS).alias(f"window_{bound}") for bound in ("start", "end")]
 
 
-def _window(seconds: int, slide: int | None = None, clock: str = "event_time") -> Column:
-    return F.window(clock, f"{seconds} seconds", f"{slide or seconds} seconds")
+def _window(seconds: int, slide: int | None = None) -> Column:
+    slide = slide or seconds
+    return F.window("clock", f"{seconds} seconds", f"{slide} seconds", f"{_LEAD_SECONDS % slide} seconds")
 
 
 def _with_bounds(grouped: DataFrame) -> DataFrame:
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return grouped.select(*bounds, *(name for name in grouped.columns if name != "window"))
+    return grouped.select(*window_bounds(F.col("window")), *(name for name in grouped.columns if name != "window"))

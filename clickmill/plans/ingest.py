@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.batch.compaction import compact_archive, hour_inventory
 from clickmill.batch.loads import load_stdout_lines, load_until_first_bad, publish_clicks
-from clickmill.functions.periods import HOUR, period_start
+from clickmill.functions.periods import HOUR, MINUTE, period_no, period_start
 from clickmill.functions.records import byte_length, last_header
 from clickmill.plans.inputs import stored_clicks
 from clickmill.plans.sql_views import CLICKS, RECORDS, STDOUT_LINES
+from clickmill.sinks.archive import ArchiveWriter, archive_table
 from clickmill.sources.schemas import CLICK_RECORD_KEY
 from clickmill.sources.tables import read_table, stream_table
 from clickmill.sources.topics import CLICKS_TOPIC, FolderTopic
-from clickmill.storage import work_folder
+from clickmill.storage import checkpointed, work_folder
 from clickmill.streaming.ingest import archive_records, forward_stdout_clicks, validate_records
 from clickmill.streaming.job import backlog_run
 
@@ -94,6 +96,20 @@ def click_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def click_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic in a file or more per minute and compact it; return each hour's contents and files."""
+    archive = archive_table(spark, work_folder(spark, "compacted_archive"))
+    ArchiveWriter(archive).add(read_table(spark, data_dir, "click_records"), 0, period_no("received_at", MINUTE))
+    before = checkpointed(hour_inventory(archive).selectExpr("hour_start", "files AS files_before"))
+    compact_archive(archive)
+    hours = archive.read().groupBy(period_start("received_at", HOUR).alias("hour_start"))
+    value_bytes = F.coalesce(F.sum(byte_length("record_value")), F.lit(0)).alias("value_bytes")
+    hours = hours.agg(F.count("*").alias("records"), value_bytes).join(before, "hour_start")
+    compacted = (F.col("hour_start") < before.select(F.max("hour_start")).scalar()).alias("compacted")
+    files = "files_before", F.col("files").alias("files_after"), "stored_bytes"
+    return hours.join(hour_inventory(archive), "hour_start").select("hour_start", compacted, "records", "value_bytes", *files)
+
+
 STDOUT_DAILY_INGEST_SQL = f"""WITH {STDOUT_LINES}
 SELECT line_id, site,
        CASE WHEN event_time IS NOT NULL THEN 'click'

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.audits.log import consumer_lag
+from clickmill.operators.offsets import count_once
 from clickmill.plans.sql_views import COMMITS, RESULTS
+from clickmill.sinks.versions import Versions
+from clickmill.sources.replay import LogDeliveries
 from clickmill.sources.schemas import RESULT_RECORD_KEY
 from clickmill.sources.tables import read_table, stream_table
-from clickmill.storage import work_folder
+from clickmill.sources.topics import RESULT_TOPICS
+from clickmill.storage import checkpointed, work_folder
 from clickmill.streaming.job import backlog_run
-from clickmill.streaming.results import load_results, tail_results, tail_results_as_group
+from clickmill.streaming.results import RESULT_GROUP, CommitStore, load_results, tail_results, tail_results_as_group
 from clickmill.streaming.serving import keep_latest_counts, served_counts
 
-# The consumer group that reads the result topics.
-RESULT_GROUP = "1"
+logger = logging.getLogger(__name__)
+
+_LOG = ["topic", "partition_no"]
 
 RESULT_TAIL_SQL = """
 SELECT topic, partition_no, record_offset, coalesce(try(decode(record_value)), '') AS payload,
@@ -43,6 +51,55 @@ def result_tail_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return tail.payloads.read().drop("bad_text")
 
 
+RESULT_GROUP_HANDOVER_SQL = """
+WITH records AS (
+    SELECT DISTINCT topic, partition_no, record_offset, epoch_us(record_ts) AS stamp
+    FROM result_records WHERE topic IN ('counts', 'total')),
+arrivals AS (
+    SELECT *, 3 * (max(stamp) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) - min(stamp) OVER ()) AS way,
+           max(stamp) OVER () - min(stamp) OVER () AS width, 1 + (way >= width)::INT + (way >= 2 * width)::INT AS delivery
+    FROM records),
+logs AS (
+    SELECT topic, partition_no, count(*) AS n, count(*) FILTER (delivery = 2) AS first_run,
+           count(*) FILTER (delivery = 3) AS later, max(record_offset) FILTER (delivery = 2) + 1 AS handover_offset,
+           max(record_offset) + 1 AS log_end
+    FROM arrivals GROUP BY ALL)
+SELECT topic, partition_no, n - first_run - later * sign(first_run) AS skipped, first_run,
+       later * sign(first_run) AS second_run, handover_offset, CASE WHEN first_run > 0 THEN log_end END AS next_offset
+FROM logs"""
+
+
+def result_group_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One member of a group joins after a third of the results, and another carries on from its commits."""
+    folder = work_folder(spark, "handover")
+    records = read_table(spark, data_dir, "result_records").where(F.col("topic").isin(*RESULT_TOPICS))
+    deliveries, store = LogDeliveries(records, 3), CommitStore(spark, f"{folder}/commits")
+
+    def run_member(name: str, joins_after: int, stops_after: int) -> DataFrame:
+        stream = deliveries.through(stream_table(spark, data_dir, "result_records"), stops_after)
+        with backlog_run(spark, f"{folder}/{name}") as job:
+            present = deliveries.through(records, joins_after)
+            tail = tail_results_as_group(job, stream, store.read(), RESULT_GROUP, present=present, store=store)
+        return tail.payloads.read().groupBy(*_LOG).agg(F.count("*").alias(name))
+
+    def report_lag(moment: str) -> None:
+        lag = consumer_lag(store.read(), records)
+        unread = Versions(spark, f"{folder}/lag", lag.schema).write(lag).agg(F.sum("unread")).first()[0]
+        logger.info("%s the second run, group %s lags by %d records; see %s/lag", moment, RESULT_GROUP, unread or 0, folder)
+
+    first = run_member("first_run", joins_after=1, stops_after=2)
+    handover = checkpointed(store.read().selectExpr(*_LOG, "next_offset AS handover_offset"))
+    report_lag("before")
+    second = run_member("second_run", joins_after=3, stops_after=3)
+    report_lag("after")
+    logs = count_once(records, _LOG)
+    for figures in (first, second, handover, store.read()):
+        logs = logs.join(figures, _LOG, "left")
+    return logs.fillna(0, ["first_run", "second_run"]).selectExpr(
+        *_LOG, "records - first_run - second_run AS skipped", "first_run", "second_run", "handover_offset", "next_offset"
+    )
+
+
 RESULT_DECODE_SQL = f"""WITH {RESULTS}
 SELECT topic, partition_no, record_offset, record_ts,
        n IS NOT NULL AND (topic = 'total' OR url IS NOT NULL) AS readable,

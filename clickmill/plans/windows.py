@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.audits.lateness import total_corrections
 from clickmill.batch.backfill import backfill_windows
+from clickmill.batch.loads import publish_clicks
 from clickmill.functions.periods import shifted
 from clickmill.operators.decode import decode_clicks
+from clickmill.operators.offsets import count_once
 from clickmill.operators.results import decode_results
 from clickmill.operators.windows import DEFAULT_WINDOWS
 from clickmill.plans.inputs import lookup_csv, records_in_runs, stored_clicks, streamed_clicks
 from clickmill.plans.sql_views import CLICKS, HISTORY
 from clickmill.sources.lookup import load_lookup
+from clickmill.sources.pacing import records_within
+from clickmill.sources.segments import stream_segments, write_segments
 from clickmill.sources.tables import read_table, stream_table
-from clickmill.sources.topics import COUNTS_TOPIC, TOTAL_TOPIC, FolderTopic
+from clickmill.sources.topics import CLICKS_TOPIC, COUNTS_TOPIC, TOTAL_TOPIC, FolderTopic
 from clickmill.storage import work_folder
 from clickmill.streaming.job import StreamJob, backlog_run
-from clickmill.streaming.saved_points import open_windows
+from clickmill.streaming.results import tail_results
+from clickmill.streaming.saved_points import open_windows, save_point, start_from
 from clickmill.streaming.windows import (
+    PRINTED_OUTPUT,
+    WindowOptions,
     accept_clicks,
+    catch_up,
     offer_views,
     print_listed_minutes,
     publish_sliding_totals,
@@ -32,9 +37,12 @@ from clickmill.streaming.windows import (
     start_window_job,
 )
 
-_PRINTED = "stdout"
 _RECORD_AS_TEXT = "CAST(record_key AS STRING)", "CAST(record_value AS STRING)"
 
+# A backlog is worked off in at least this many steps, unless they would be tiny, and from files of bounded size.
+_LEAST_STEPS, _LEAST_STEP_RECORDS = 5, 100
+_SEGMENT_RECORDS = 1_000_000
+
 CLICK_WINDOWS_JOB_SQL = f"""WITH {CLICKS}
 SELECT 'counts' AS output_name, url, time_bucket(INTERVAL 5 SECOND, received_at) AS window_start,
        window_start + INTERVAL 5 SECOND AS window_end, count(*) AS n
@@ -85,15 +93,47 @@ GROUP BY ALL"""
 def click_windows_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the whole job halfway through the recording and resume it; `run_no` wrote the window."""
     folder = work_folder(spark, "window_job_restart")
-    counts, totals = _topic(spark, folder, COUNTS_TOPIC), _topic(spark, folder, TOTAL_TOPIC)
+    streams = dict(enumerate(records_in_runs(spark, data_dir, 2), start=1))
+    return _runs(spark, folder, lookup_csv(spark, data_dir, folder), streams)
+
+
+SAVED_POINT_ROLLBACK_SQL = f"""WITH {CLICKS},
+span AS (SELECT epoch_us(min(received_at)) AS low, epoch_us(max(received_at)) AS high FROM records),
+thirds AS (
+    SELECT url, record_ts, received_at,
+           1 + (3 * epoch_us(received_at) >= (SELECT 2 * low + high FROM span))::INT
+             + (3 * epoch_us(received_at) >= (SELECT low + 2 * high FROM span))::INT AS third
+    FROM clicks),
+runs AS (
+    SELECT run_no, max(received_at) AS received, max(record_ts) - INTERVAL 20 SECOND AS stamped
+    FROM (SELECT *, unnest(range(third, 4))::INT AS run_no FROM thirds) GROUP BY run_no),
+placed AS (
+    SELECT 'counts' AS output_name, url, time_bucket(INTERVAL 5 SECOND, received_at) AS window_start,
+           window_start + INTERVAL 5 SECOND AS window_end, third
+    FROM thirds
+    UNION ALL
+    SELECT 'total', NULL, time_bucket(INTERVAL 5 SECOND, record_ts) - to_seconds(back) AS since,
+           since + INTERVAL 10 SECOND, third
+    FROM (SELECT *, unnest([0, 5]) AS back FROM thirds)
+    UNION ALL
+    SELECT 'stdout', url, date_trunc('minute', record_ts) AS minute, minute + INTERVAL 1 MINUTE, third
+    FROM thirds JOIN url_lookup USING (url) WHERE url <> '')
+SELECT own.run_no, output_name, url, window_start, window_end, count(*) AS n
+FROM placed JOIN runs own ON third <= own.run_no LEFT JOIN runs saved ON saved.run_no = 1 AND own.run_no > 1
+WHERE window_end <= if(output_name = 'counts', own.received, own.stamped)
+  AND coalesce(window_end > if(output_name = 'counts', saved.received, saved.stamped), true)
+GROUP BY ALL"""
+
+
+def saved_point_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the whole job to a named place after one third and after two, then go on from the first again."""
+    folder = work_folder(spark, "rollback")
     lookup = lookup_csv(spark, data_dir, folder)
-    runs, seen_files = [], set()
-    for run_no, records in enumerate(records_in_runs(spark, data_dir, 2), start=1):
-        with backlog_run(spark, folder) as job:
-            minutes = start_window_job(job, records, lookup, counts, totals)
-        written = _job_outputs(*(_added(output.read(), seen_files) for output in (counts, totals, minutes)))
-        runs.append(written.withColumn("run_no", F.lit(run_no)))
-    return reduce(DataFrame.union, runs)
+    *first_two, everything = records_in_runs(spark, data_dir, 3)
+    original = _runs(spark, f"{folder}/job", lookup, dict(enumerate(first_two, start=1)), f"{folder}/saved")
+    start_from(spark, f"{folder}/saved/after_run_1", f"{folder}/rolled_back")
+    rolled_back = _runs(spark, f"{folder}/rolled_back", lookup, {3: everything})
+    return original.union(rolled_back).select("run_no", *original.drop("run_no").columns)
 
 
 OPEN_WINDOW_REPORT_SQL = f"""WITH {CLICKS}
@@ -103,7 +143,7 @@ FROM clicks WHERE window_end > (SELECT max(received_at) FROM clicks) GROUP BY AL
 UNION ALL
 SELECT 'total', NULL, window_start, window_end, count(*) FROM slides WHERE window_end > (FROM watermark) GROUP BY ALL
 UNION ALL
-SELECT 'listed_minutes', url, date_trunc('minute', record_ts) AS minute, minute + INTERVAL 1 MINUTE AS until, count(*)
+SELECT 'stdout', url, date_trunc('minute', record_ts) AS minute, minute + INTERVAL 1 MINUTE AS until, count(*)
 FROM clicks JOIN url_lookup USING (url) WHERE url <> '' AND until > (FROM watermark) GROUP BY ALL"""
 
 
@@ -112,8 +152,8 @@ def open_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with backlog_run(spark, work_folder(spark, "open_windows")) as job:
         counts, totals = _topic(spark, job.folder, COUNTS_TOPIC), _topic(spark, job.folder, TOTAL_TOPIC)
         records = stream_table(spark, data_dir, "click_records")
-        start_window_job(job, records, lookup_csv(spark, data_dir, job.folder), counts, totals)
-    return open_windows(spark, job.folder)
+        start_window_job(job, records, lookup := lookup_csv(spark, data_dir, job.folder), counts, totals)
+    return open_windows(spark, job.folder, load_lookup(spark, lookup))
 
 
 URL_COUNTS_TO_TOPIC_SQL = f"""WITH {CLICKS}
@@ -135,10 +175,57 @@ def url_counts_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clicks per url and 5 seconds of the live clock; return each url's sum and records."""
     with backlog_run(spark, work_folder(spark, "wall_clock_counts")) as job:
         topic = _topic(spark, job.folder, COUNTS_TOPIC)
-        publish_wall_clock_counts(job, streamed_clicks(spark, data_dir), topic)
+        records = stream_table(spark, data_dir, "click_records", max_records=records_within(spark, DEFAULT_WINDOWS.count))
+        publish_wall_clock_counts(job, decode_clicks(records), topic)
     return decode_results(topic.read()).groupBy("url").agg(F.sum("n").alias("clicks"), F.count("*").alias("windows"))
 
 
+def click_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the recorded topic in paced steps, publishing live counts; return what each step read."""
+    folder, records = work_folder(spark, "catch_up"), read_table(spark, data_dir, "click_records")
+    waiting = count_once(records, []).first()["records"] or 0
+    limit = min(records_within(spark, DEFAULT_WINDOWS.count), max(waiting // _LEAST_STEPS, _LEAST_STEP_RECORDS))
+    segments_per_step = limit // _SEGMENT_RECORDS + 1
+    write_segments(records, f"{folder}/backlog", limit // segments_per_step)
+    with backlog_run(spark, folder) as job:
+        backlog = stream_segments(spark, f"{folder}/backlog", segments_per_step)
+        steps = catch_up(job, backlog, _topic(spark, folder, COUNTS_TOPIC))
+    from_the_end = Window.partitionBy("partition_no").orderBy(F.desc("step_no"))
+    return steps.read().withColumn("unread", F.sum("records").over(from_the_end) - F.col("records"))
+
+
+PUBLISH_COUNT_CONSUME_SQL = f"""WITH {HISTORY},
+published AS (FROM past_clicks WHERE click_time >= 0),
+watermark AS (SELECT max(event_time) - INTERVAL 20 SECOND FROM published),
+slides AS (
+    SELECT time_bucket(INTERVAL 5 SECOND, event_time) + to_seconds(unnest([5, 10])) AS window_end FROM published)
+SELECT 'counts' AS output_name, url, NULL::TIMESTAMP AS window_start, count(*) AS n FROM published GROUP BY url
+UNION ALL
+SELECT 'total', NULL, NULL, count(*) FROM slides WHERE window_end <= (FROM watermark) GROUP BY window_end
+UNION ALL
+SELECT 'stdout', url, date_trunc('minute', event_time) AS minute, count(*)
+FROM published JOIN url_lookup USING (url)
+WHERE url <> '' AND minute + INTERVAL 1 MINUTE <= (FROM watermark) GROUP BY ALL"""
+
+
+def publish_count_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history, run the window job on that topic, and return what its consumer and its printer got."""
+    folder = work_folder(spark, "end_to_end")
+    clicks, counts, totals = (_topic(spark, folder, name) for name in (CLICKS_TOPIC, COUNTS_TOPIC, TOTAL_TOPIC))
+    publish_clicks(read_table(spark, data_dir, "click_history"), clicks, f"{folder}/publisher")
+    with backlog_run(spark, f"{folder}/windows") as job:
+        lookup, paced = lookup_csv(spark, data_dir, folder), clicks.stream(records_within(spark, DEFAULT_WINDOWS.count))
+        minutes = start_window_job(job, clicks.stream(), lookup, counts, totals, WindowOptions(wall_clock=True), paced)
+    with backlog_run(spark, f"{folder}/consumer") as job:
+        payloads = tail_results(job, counts.stream().union(totals.stream()))
+
+    consumed = decode_results(payloads.read().select("topic", F.col("payload").cast("binary").alias("record_value")))
+    sums = consumed.where(F.col("topic") == COUNTS_TOPIC).groupBy("topic", "url").agg(F.sum("n").alias("n"))
+    results = sums.union(consumed.where(F.col("topic") == TOTAL_TOPIC).select(*sums.columns))
+    printed = _output(minutes.read(), F.lit(PRINTED_OUTPUT), "url_count").drop("window_end")
+    return printed.unionByName(results.withColumnRenamed("topic", "output_name"), allowMissingColumns=True)
+
+
 def sliding_total_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the total of each 10-second window, one every 5 seconds; return the records as text."""
     with backlog_run(spark, work_folder(spark, "sliding_totals")) as job:
@@ -209,10 +296,9 @@ def listed_minutes_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     with backlog_run(spark, work_folder(spark, "minutes_from_views")) as job:
         offer_views(streamed_clicks(spark, data_dir), load_lookup(spark, lookup_csv(spark, data_dir, job.folder)))
         minutes = spark.sql(
-            """SELECT url, window.start AS window_start, window.end AS window_end,
-                      window.end - INTERVAL 1 MILLISECOND AS window_rowtime, count(url) AS url_count
-               FROM clicks JOIN url_lookup USING (url)
-               GROUP BY url, window(event_time, '60 seconds')"""
+            """SELECT url, window_start, window_end, window_end - INTERVAL 1 MILLISECOND AS window_rowtime,
+                      clicks * entries AS url_count
+               FROM minute_counts JOIN (SELECT url, count(*) AS entries FROM url_lookup GROUP BY url) USING (url)"""
         )
         table = job.append("answer", minutes)
     return table.read()
@@ -239,7 +325,7 @@ def click_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _output(tables.counts.read(), F.lit(COUNTS_TOPIC), "clicks")
         .union(_output(tables.totals.read().withColumn("url", F.lit(None)), F.lit(TOTAL_TOPIC), "total"))
-        .union(_output(tables.listed_minutes.read(), F.lit(_PRINTED), "url_count"))
+        .union(_output(tables.listed_minutes.read(), F.lit(PRINTED_OUTPUT), "url_count"))
     )
 
 
@@ -255,16 +341,26 @@ def _with_bounds(records: DataFrame) -> DataFrame:
     return records.withColumns({"window_start": start, "window_end": F.col("record_ts")})
 
 
-def _added(rows: DataFrame, seen_files: set[str]) -> DataFrame:
-    """The rows of an append-only table that lie in files not yet seen; those files are then seen."""
-    files = sorted(set(rows.inputFiles()) - seen_files)
-    seen_files.update(files)
-    return rows.sparkSession.read.schema(rows.schema).parquet(*map(unquote, files))
+def _runs(
+    spark: SparkSession, folder: str, lookup: str, streams: dict[int, DataFrame], saved_points: str | None = None
+) -> DataFrame:
+    """Run the whole job on each numbered stream in turn; return its windows with the `run_no` that closed them."""
+    counts, totals = _topic(spark, folder, COUNTS_TOPIC), _topic(spark, folder, TOTAL_TOPIC)
+    end, closed_by = F.unix_micros("window_end"), []
+    for run_no, records in streams.items():
+        with backlog_run(spark, folder) as job:
+            minutes = start_window_job(job, records, lookup, counts, totals)
+        if saved_points:
+            save_point(job, f"{saved_points}/after_run_{run_no}")
+        written = _job_outputs(counts.read(), totals.read(), minutes.read())
+        for name, last_end in written.groupBy("output_name").agg(F.max(end)).collect():
+            closed_by.append(F.when((F.col("output_name") == name) & (end <= last_end), run_no))
+    return written.withColumn("run_no", F.coalesce(*closed_by, F.lit(None).cast("int")))
 
 
 def _job_outputs(counts: DataFrame, totals: DataFrame, minutes: DataFrame) -> DataFrame:
     published = decode_results(_with_bounds(counts.union(totals)))
-    return _output(published, F.col("topic"), "n").union(_output(minutes, F.lit(_PRINTED), "url_count"))
+    return _output(published, F.col("topic"), "n").union(_output(minutes, F.lit(PRINTED_OUTPUT), "url_count"))
 
 
 def _output(windows: DataFrame, name: Column, number: str) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_CLUSTER_PARTITIONS = 200
 
 # Logs compress so well that a few megabytes are seconds of decoding, so small files are split as well.
 SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
 
+# Of a member that a payload repeats, the last one holds.
+DECODING_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 # A backlog can hold more open windows than fit on the heap, so state lives in RocksDB. With a
 # changelog, each checkpoint uploads only what the micro-batch changed.
 STREAM_DEFAULTS = {
@@ -34,6 +39,7 @@ LOCAL_STREAM_DEFAULTS = {
 
 SESSION_DEFAULTS = {
     **SCAN_DEFAULTS,
+    **DECODING_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,17 +62,29 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give the session those settings that its owner has left unset, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
-def apply_stream_defaults(spark: SparkSession) -> None:
-    """Give the session those streaming settings that its owner has left unset.
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Hold the streaming settings while a query starts. It takes a copy, so batch queries never see them.
 
     A stream keeps the number of shuffle partitions that it first ran with, so that is at least one per core.
     """
     local = is_local(spark)
     partitions = max(spark.sparkContext.defaultParallelism, 1 if local else _LEAST_CLUSTER_PARTITIONS)
-    defaults = {**SCAN_DEFAULTS, **STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
-    for name, value in (defaults | LOCAL_STREAM_DEFAULTS if local else defaults).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    defaults = {**SCAN_DEFAULTS, **DECODING_DEFAULTS, **STREAM_DEFAULTS, _SHUFFLE_PARTITIONS: str(partitions)}
+    applied = apply_defaults(spark, defaults | LOCAL_STREAM_DEFAULTS if local else defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

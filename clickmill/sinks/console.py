@@ -5,7 +5,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 Printer = Callable[[DataFrame], None]
 
@@ -20,8 +22,16 @@ def print_lines(lines: DataFrame) -> None:
     console sink would first send all rows to one process and then show only the first few.
     """
 
-    def print_partition(rows: Iterator[Row]) -> None:
-        with open(sys.stdout.fileno(), "wb", buffering=_WHOLE_WRITE, closefd=False) as output:
-            output.writelines(f"{line}\n".encode() for (line,) in rows)
-
-    lines.foreachPartition(print_partition)
+    def print_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(sys.stdout.fileno(), "wb", closefd=False) as output:
+            for batch in filter(len, batches):
+                as_one_list = pa.ListArray.from_arrays([0, len(batch)], batch[0].cast(pa.binary()))
+                text, start = pc.binary_join(as_one_list, b"\n")[0].as_py() + b"\n", 0
+                while start < len(text):
+                    end = text.rfind(b"\n", start, start + _WHOLE_WRITE) + 1 or text.index(b"\n", start) + 1
+                    output.write(text[start:end])
+                    output.flush()
+                    start = end
+        return iter(())
+
+    lines.mapInArrow(print_partition, lines.schema).write.format("noop").mode("append").save()

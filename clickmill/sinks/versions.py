@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickmill.sinks.tables import Table
-from clickmill.storage import OwnFolder, list_names
+from clickmill.storage import OwnFolder, exists, list_names
 
 
 class _Commit(NamedTuple):
@@ -78,6 +78,11 @@ class Versions:
             del self._commits[old]
             self._own.pop(old).remove()
 
+    def left_behind(self, before: int) -> list[str]:
+        """The folders of the lower versions that earlier runs wrote. Only their owner may remove those."""
+        paths = (f"{self._path}/{self._commits[old].folder}" for old in self.numbers if old < before and old not in self._own)
+        return [path for path in paths if exists(self._spark, path)]
+
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of all those versions together."""
         if not numbers:
@@ -140,3 +145,10 @@ class UpsertTable:
 
     def _stored(self, pending: list[int]) -> DataFrame:
         return self._merged.latest().unionByName(self._changes.read(pending))
+
+
+def superseded_folders(spark: SparkSession, upsert_path: str) -> list[str]:
+    """The folders of an `UpsertTable` that no job or reader needs any more; none if the path holds no such table."""
+    merged, changes = (Versions(spark, f"{upsert_path}/{part}", StructType()) for part in ("merged", "changes"))
+    previous = min(merged.numbers[-2:], default=0)
+    return merged.left_behind(previous) + changes.left_behind(previous)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import instant_at
+from clickmill.operators.joins import side_table
 from clickmill.sources.tables import read_table, stream_table
 
 # A part of a recording's time range, from one fraction of it up to another.
@@ -43,3 +44,28 @@ def replay(
             for turn, stretch in enumerate(stretches)
         )
         yield reduce(DataFrame.union, sources)
+
+
+class LogDeliveries:
+    """Recorded logs without times of receipt, cut into deliveries at equal parts of their stamps' range.
+
+    A record cannot arrive before those at lower offsets, so each delivery is a range of offsets in every log.
+    """
+
+    def __init__(self, records: DataFrame, parts: int):
+        extent = records.agg(F.unix_micros(F.min("record_ts")), F.unix_micros(F.max("record_ts")))
+        first, last = (micros or 0 for micros in extent.first())
+        cuts = {part: instant_at(first + ceil((last - first) * Fraction(part, parts))) for part in range(1, parts)}
+        ends = (
+            F.min(F.when(F.col("record_ts") >= cut, F.col("record_offset"))).alias(f"end_{part}")
+            for part, cut in cuts.items()
+        )
+        self._parts = parts
+        self._ends = side_table(records.groupBy("topic", "partition_no").agg(*ends))
+
+    def through(self, records: DataFrame, delivery: int) -> DataFrame:
+        """Those of the records, stored or streamed, that have arrived by the end of a delivery, counted from 1."""
+        if delivery == self._parts:
+            return records
+        placed = records.join(self._ends.joinable, ["topic", "partition_no"])
+        return placed.where(f"end_{delivery} IS NULL OR record_offset < end_{delivery}").select(*records.columns)

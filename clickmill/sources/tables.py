@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.session import DECODING_DEFAULTS, apply_defaults
+from clickmill.sources.pacing import file_limits
 from clickmill.sources.schemas import TABLES
 from clickmill.storage import exists
 
@@ -12,17 +14,21 @@ _NO_DATA_FILE = "_withheld"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table."""
+    """The whole table. A session that has left the settings for decoding its records unset gets them."""
+    apply_defaults(spark, DECODING_DEFAULTS)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, withheld: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, withheld: bool = False, max_records: int | None = None
+) -> DataFrame:
     """The table as a stream from its first row. What it holds at the start is one micro-batch.
 
+    With `max_records` it comes in micro-batches of whole files that hold about that many rows.
     A `withheld` stream shows no files, so a job finds them all new when it resumes without that.
     """
     if not exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).options(**file_limits(max_records))
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}", pathGlobFilter=_NO_DATA_FILE if withheld else None)

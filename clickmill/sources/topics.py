@@ -5,22 +5,32 @@ Both kinds take and give rows in the `RECORD` schema, so no job knows which one
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickmill.operators.encode import CLICK_PARTITIONS, partition_of
 from clickmill.sinks.tables import Table
+from clickmill.sources.pacing import file_limits
 from clickmill.sources.schemas import HEADERS, RECORD
-from clickmill.storage import exists, make_folder, touch
+from clickmill.storage import OwnFolder, list_names, make_folder
 
 CLICKS_TOPIC = "clicks"
 COUNTS_TOPIC = "counts"
 TOTAL_TOPIC = "total"
 RESULT_TOPICS = (COUNTS_TOPIC, TOTAL_TOPIC)
 
+# Each sending is a folder that is named after the offset behind its last record, and after its batch number.
+_SENDING = re.compile(r"sent=(\d+)_(\d*)")
+
+# Spark numbers rows by their task, in the upper bits, and their place in it. Offsets give a task less room.
+_ROW_NUMBER_BITS = 33
+_RECORDS_PER_TASK = 1 << 27
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -52,9 +62,17 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
 
-    def stream(self) -> DataFrame:
-        """The topic's records as they arrive."""
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options).load())
+    def read(self) -> DataFrame:
+        """The records that the topic holds now."""
+        reader = self.spark.read.format("kafka").options(**self.read_options)
+        return from_kafka(reader.load(startingOffsets="earliest"))
+
+    def stream(self, max_records: int | None = None) -> DataFrame:
+        """The topic's records as they arrive, at most `max_records` per micro-batch, from all partitions alike."""
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options(max_records)).load())
+
+    def stream_options(self, max_records: int | None) -> dict[str, str]:
+        return ({"maxOffsetsPerTrigger": str(max_records)} if max_records else {}) | self.read_options
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that sends a stream of records to the topic."""
@@ -69,44 +87,61 @@ class KafkaTopic:
 class FolderTopic:
     """A Parquet folder in place of a topic, written exactly once and by one job.
 
-    An archive of a real topic is such a folder too. A folder assigns no offsets: records that
-    never passed a broker have none, and count as received when their file was written.
+    An archive of a real topic can be read as such a folder too. Like a broker, the folder gives each record that
+    is sent to it a partition, by its key unless it names one, and an offset of its own. Offsets rise from one
+    sending to the next and have gaps. A record counts as received when its file was written.
     """
 
     spark: SparkSession
     name: str
     path: str
+    partitions: int = CLICK_PARTITIONS
 
     def read(self) -> DataFrame:
         """The records written so far."""
-        return self._table.read()
+        return Table(self.spark, self.path, RECORD).read()
 
-    def stream(self) -> DataFrame:
-        """The folder's records from the first one on. The reader may start before the writer."""
+    def stream(self, max_records: int | None = None) -> DataFrame:
+        """The folder's records from the first one on. The reader may start before the writer.
+
+        With `max_records` a micro-batch takes whole files, oldest first, that hold about that many.
+        """
         make_folder(self.spark, self.path)
-        files = self.spark.readStream.schema(RECORD).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(RECORD).options(**file_limits(max_records))
+        files = reader.parquet(self.path, recursiveFileLookup=True)
         return files.withColumn("received_at", F.coalesce("received_at", "_metadata.file_modification_time"))
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that adds a stream of records to the folder."""
-        return self._table.stream_writer(self._addressed(records))
+        return records.writeStream.foreachBatch(self.send)
 
     def send(self, records: DataFrame, batch_no: int | None = None) -> None:
-        """Add a finite set of records. A numbered batch that has arrived whole is not sent again."""
-        receipt = f"{self.path}/_sent/{batch_no}"
-        if batch_no is None:
-            self._table.append(self._addressed(records))
-        elif not exists(self.spark, receipt):
-            self._table.put_batch(self._addressed(records), batch_no)
-            touch(self.spark, receipt)
-
-    @property
-    def _table(self) -> Table:
-        return Table(self.spark, self.path, RECORD)
-
-    def _addressed(self, records: DataFrame) -> DataFrame:
-        absent = {name: F.lit(None) for name in self._table.columns if name not in records.columns}
-        return records.withColumns({**absent, "topic": F.lit(self.name), "ts_type": F.lit(0)})
+        """Add a finite set of records, all at once. A numbered batch that has arrived is not added again."""
+        sendings = [found.groups() for name in list_names(self.spark, self.path) if (found := _SENDING.fullmatch(name))]
+        batch = "" if batch_no is None else str(batch_no)
+        addressed = self._addressed(records, max((int(end) for end, _ in sendings), default=0))
+        # Even a repeated batch is computed to its end, since only then does Spark save the state behind it.
+        incoming, last = OwnFolder(self.spark, self.path, "_incoming"), Observation()
+        Table(self.spark, incoming.path, RECORD).append(addressed.observe(last, F.max("record_offset").alias("offset")))
+        if last.get["offset"] is None or (batch and any(batch == sent for _, sent in sendings)):
+            incoming.remove()
+        else:
+            incoming.publish(f"{self.path}/sent={last.get['offset'] + 1}_{batch}")
+
+    def _addressed(self, records: DataFrame, first_offset: int) -> DataFrame:
+        absent = {name: F.lit(None) for name in ("partition_no", "headers", "received_at") if name not in records.columns}
+        numbered = records.withColumns({**absent, "row_number": F.monotonically_increasing_id()})
+        task, place = F.shiftright("row_number", _ROW_NUMBER_BITS), F.col("row_number") % (1 << _ROW_NUMBER_BITS)
+        place = F.when(place < _RECORDS_PER_TASK, place).otherwise(F.raise_error("too many records in one partition"))
+        by_key = partition_of(F.col("record_key"), self.partitions)
+        return numbered.withColumns(
+            {
+                "topic": F.lit(self.name),
+                "partition_no": F.coalesce("partition_no", by_key, F.col("row_number") % self.partitions),
+                "record_offset": first_offset + task * _RECORDS_PER_TASK + place,
+                "ts_type": F.lit(0),
+            }
+        )
 
 
 Topic = KafkaTopic | FolderTopic

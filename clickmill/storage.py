@@ -80,6 +80,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in the order of their names."""
+    file_system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def set_change_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set when a file was last changed. Raises on a file system that does not keep what it is told."""
+    file_system, location = _resolve(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+    if file_system.getFileStatus(location).getModificationTime() != epoch_millis:
+        raise OSError(f"the file system of {path} cannot set the time of a file")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that must be new."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a path that must be new. The copy appears there whole or not at all."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    copy = OwnFolder(spark, _resolve(spark, target)[1].getParent().toString() or ".", "_copy")
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, copy.path), False, settings)
+    copy.publish(target)
+
+
 class OwnFolder:
     """A folder with a new, random name, and so the only kind of path that is safe to remove."""
 
@@ -94,6 +126,11 @@ class OwnFolder:
         self._markers.append(f"{folder}/{prefix}{self.name}")
         touch(self._spark, self._markers[-1])
 
+    def publish(self, path: str) -> None:
+        """Give the folder its final path, which must be new, in one step."""
+        move(self._spark, self.path, path)
+        self.path = path
+
     def remove(self) -> None:
         """Remove the markers and then the folder."""
         for path in [*self._markers, self.path]:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.periods import MINUTE
 from clickmill.operators.joins import SideTable
 from clickmill.operators.sessions import SILENCE_SECONDS, silences
-from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, url_counts
-from clickmill.sinks.recent import RecentRows
+from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, minutes_with_prior_clicks
 from clickmill.sinks.tables import Table
 from clickmill.streaming.job import StreamJob
 
@@ -32,23 +30,11 @@ def alert_on_spikes(
     job: StreamJob, clicks: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE, windows: Windows = DEFAULT_WINDOWS
 ) -> Table:
     """Report each minute in which a url's clicks far exceed its recent level, when that minute closes."""
-    table = job.table("spikes", "url string, window_start timestamp, clicks bigint, prior_clicks bigint")
-    minutes = url_counts(clicks, MINUTE, disorder=windows.disorder).drop("window_end")
-    memory = rule.minutes * MINUTE
-    levels = RecentRows(job.spark, job.path("recent_levels"), minutes.schema, "window_start", memory)
-    before = Window.partitionBy("url").orderBy(F.unix_seconds("window_start")).rangeBetween(-memory, -1)
+    minutes = minutes_with_prior_clicks(clicks, rule.minutes, windows)
     is_spike = (F.col("clicks") >= rule.min_clicks) & (
         F.col("clicks") * rule.minutes >= F.col("prior_clicks") * rule.factor
     )
-
-    def judge(closed: DataFrame, batch_no: int) -> None:
-        new = levels.add(closed, batch_no).withColumn("is_new", F.lit(True))
-        known = new.unionByName(levels.before(batch_no), allowMissingColumns=True)
-        compared = known.withColumn("prior_clicks", F.coalesce(F.sum("clicks").over(before), F.lit(0)))
-        table.put_batch(compared.where(F.col("is_new") & is_spike), batch_no)
-
-    job.for_each_batch("spikes", minutes, judge)
-    return table
+    return job.append("spikes", minutes.where(is_spike))
 
 
 def alert_on_silence(

@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.periods import hour_of_day, utc_day
 from clickmill.operators.decode import inspect_records
 from clickmill.operators.encode import click_records
 from clickmill.operators.joins import SideTable
 from clickmill.operators.lines import parse_stdout_lines
 from clickmill.operators.lists import listed_clicks
+from clickmill.sinks.archive import ArchiveWriter, archive_table
 from clickmill.sinks.ledger import Ledger
 from clickmill.sinks.tables import Table, sort_into
 from clickmill.sources.schemas import CLICK, CLICK_RECORD_KEY, RECORD, REJECTED_RECORD
@@ -32,10 +32,9 @@ def archive_records(job: StreamJob, records: DataFrame) -> Table:
     A `FolderTopic` on the table's path replays it. Records come in order of receipt, so each task
     writes to few folders and no shuffle is needed.
     """
-    dated = records.withColumns(
-        {"received_day": utc_day("received_at"), "received_hour": hour_of_day("received_at")}
-    )
-    return job.append("archive", dated, "received_day", "received_hour")
+    archive = archive_table(job.spark, job.path("archive"))
+    job.for_each_batch("archive", records, ArchiveWriter(archive).add)
+    return archive
 
 
 def store_records_once(job: StreamJob, records: DataFrame) -> Table:

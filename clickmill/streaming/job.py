@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickmill.session import apply_stream_defaults
+from clickmill.session import stream_defaults
 from clickmill.sinks.tables import Table
 from clickmill.storage import exists, list_names, touch
 
@@ -40,7 +40,6 @@ class StreamJob:
         backlog: bool = False,
         checkpoint_seconds: float = CHECKPOINT_SECONDS,
     ):
-        apply_stream_defaults(spark)
         self.spark = spark
         self.folder = folder
         self.queries: list[StreamingQuery] = []
@@ -73,7 +72,8 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=f"{every_seconds or self._checkpoint_seconds} seconds")
         writer = writer.option("checkpointLocation", checkpoint_path(self.folder, name))
-        self.queries.append(writer.queryName(f"{name} in {self.folder}").start())
+        with stream_defaults(self.spark):
+            self.queries.append(writer.queryName(f"{name} in {self.folder}").start())
 
     def append(self, name: str, rows: DataFrame, *partition_by: str) -> Table:
         """Append a stream, exactly once, to the job's table `name`."""
@@ -81,6 +81,12 @@ class StreamJob:
         self.start(name, table.stream_writer(rows))
         return table
 
+    def put_batches(self, name: str, rows: DataFrame) -> Table:
+        """Like `append`, with a folder per micro-batch that has rows, and no log of files that grows with them."""
+        table = self.table(name, rows.schema)
+        self.for_each_batch(name, rows, table.put_batch)
+        return table
+
     def relay(self, name: str, rows: DataFrame) -> DataFrame:
         """Pass a stream through the job's table `name`, so that it is computed once for all its readers.
 
@@ -92,7 +98,7 @@ class StreamJob:
             self._watch(until=lambda: not self._relays[-1].isActive or self._is_asked_to_stop())
         return table.stream()
 
-    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass each micro-batch and its number to `handle`. After a failure the last one comes again."""
         self.start(name, rows.writeStream.foreachBatch(handle))
 
@@ -149,9 +155,9 @@ class StreamJob:
         return not self._old_requests.issuperset(list_names(self.spark, self.path(_STOP_REQUESTS)))
 
 
-def checkpoint_path(folder: str, name: str) -> str:
-    """Where the job on `folder` keeps the read positions and the state of its query `name`."""
-    return f"{folder}/checkpoints/{name}"
+def checkpoint_path(folder: str, name: str = "") -> str:
+    """Where the job on `folder` keeps the read positions and the state of its query `name`, or of them all."""
+    return f"{folder}/checkpoints/{name}".rstrip("/")
 
 
 def request_stop(spark: SparkSession, folder: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import side_table
@@ -14,13 +14,16 @@ from clickmill.sinks.console import Printer, print_lines
 from clickmill.sinks.ledger import Ledger
 from clickmill.sinks.tables import Table, sort_into
 from clickmill.sinks.versions import Versions
-from clickmill.sources.schemas import RESULT_RECORD, RESULT_RECORD_KEY
+from clickmill.sources.schemas import RESULT_RECORD, RESULT_RECORD_KEY, TABLES
 from clickmill.sources.topics import COUNTS_TOPIC, RESULT_TOPICS, TOTAL_TOPIC
+from clickmill.storage import checkpointed
 from clickmill.streaming.job import StreamJob
 
+# The consumer group that reads the result topics.
+RESULT_GROUP = "1"
+
 _PLACE = "topic string, partition_no bigint, record_offset bigint"
 PAYLOADS = f"{_PLACE}, payload string, bad_text boolean"
-POSITIONS = "consumer_group string, topic string, partition_no bigint, next_offset bigint"
 
 _LOG = ["topic", "partition_no"]
 
@@ -36,6 +39,20 @@ class ResultTables(NamedTuple):
     quarantine: Table
 
 
+class CommitStore:
+    """The latest commit of each group and partition, in the form of `offset_commits`, for one member at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._versions = Versions(spark, path, TABLES["offset_commits"])
+
+    def read(self) -> DataFrame:
+        return self._versions.latest()
+
+    def commit(self, commits: DataFrame) -> None:
+        self._versions.write(_updated(self.read(), commits))
+        self._versions.discard_before(self._versions.numbers[-1] - 1)
+
+
 def tail_results(job: StreamJob, records: DataFrame, printer: Printer = print_lines) -> Table:
     """Print the payload of every result record, and keep what was printed in a table."""
     table = job.table("payloads", PAYLOADS)
@@ -48,27 +65,45 @@ def tail_results(job: StreamJob, records: DataFrame, printer: Printer = print_li
 
 
 def tail_results_as_group(
-    job: StreamJob, records: DataFrame, commits: DataFrame, group: str, printer: Printer = print_lines
+    job: StreamJob,
+    records: DataFrame,
+    commits: DataFrame,
+    group: str,
+    printer: Printer = print_lines,
+    present: DataFrame | None = None,
+    store: CommitStore | None = None,
 ) -> GroupTail:
     """Take over from a consumer group: print, once, each result record that it has not read.
 
-    The first run starts at the group's latest `commits`, and in a partition without one at the end
-    of what is there. From then on the job keeps the group's positions itself. As on a broker, a
-    partition's offsets must not go back from one micro-batch to the next, other than by repeating.
+    The job starts at the group's latest `commits`, and in a partition without one at the end of the records that
+    are `present`, for which its first micro-batch stands by default. A partition that appears later is read from
+    its start. The job keeps its own positions, and commits to the group's `store` what it has printed. As on a
+    broker, a partition's offsets must not go back from one micro-batch to the next, other than by repeating.
     """
-    tail = GroupTail(job.table("payloads", PAYLOADS), Versions(job.spark, job.path("positions"), POSITIONS))
-    own_commits = commits.where((F.col("consumer_group") == group) & F.col("topic").isin(*RESULT_TOPICS))
+    tail = GroupTail(job.table("payloads", PAYLOADS), Versions(job.spark, job.path("positions"), TABLES["offset_commits"]))
+    committed = latest_commits(commits.where((F.col("consumer_group") == group) & F.col("topic").isin(*RESULT_TOPICS)))
 
-    def show(batch: DataFrame, batch_no: int) -> None:
-        saved = tail.positions.latest(before=batch_no) if batch_no else latest_commits(own_commits)
-        positions = side_table(saved.select(*_LOG, "next_offset"))
-        unread = batch.join(positions.joinable, _LOG).where(F.col("record_offset") >= F.col("next_offset"))
-        printer(_printed_lines(tail.payloads.put_batch(unread.drop("next_offset").distinct(), batch_no)))
-        ends = batch.select(*_LOG, (F.col("record_offset") + 1).alias("next_offset"))
-        advanced = ends.unionByName(positions.frame).groupBy(*_LOG).agg(F.max("next_offset").alias("next_offset"))
-        tail.positions.write(advanced.withColumn("consumer_group", F.lit(group)), batch_no)
-        tail.positions.discard_before(batch_no - 1)
+    # Version n of the positions is where micro-batch n starts.
+    def join_group(present: DataFrame) -> None:
+        uncommitted = _ends(present, group).join(committed, _LOG, "left_anti")
+        tail.positions.write(uncommitted.unionByName(committed.withColumn("committed_at", F.current_timestamp())), 0)
 
+    def show(batch: DataFrame, batch_no: int) -> None:
+        if not tail.positions.numbers:
+            join_group(batch)
+        positions = side_table(tail.positions.latest(before=batch_no + 1))
+        placed = batch.join(positions.joinable, _LOG, "left")
+        unread = placed.where("next_offset IS NULL OR record_offset >= next_offset").select(*batch.columns)
+        delivered = tail.payloads.put_batch(unread.distinct(), batch_no)
+        printer(_printed_lines(delivered))
+        advanced = checkpointed(_ends(delivered, group))
+        if store:
+            store.commit(advanced)
+        tail.positions.write(_updated(positions.frame, advanced), batch_no + 1)
+        tail.positions.discard_before(batch_no)
+
+    if present is not None and not tail.positions.numbers:
+        join_group(payload_texts(present))
     job.for_each_batch("payloads", payload_texts(records), show)
     return tail
 
@@ -91,6 +126,16 @@ def load_results(job: StreamJob, records: DataFrame) -> ResultTables:
     return tables
 
 
+def _ends(records: DataFrame, group: str) -> DataFrame:
+    """The commits that say that the group has read these records."""
+    ends = records.groupBy(*_LOG).agg((F.max("record_offset") + 1).alias("next_offset"))
+    return ends.withColumns({"consumer_group": F.lit(group), "committed_at": F.current_timestamp()})
+
+
+def _updated(commits: DataFrame, newer: DataFrame) -> DataFrame:
+    return newer.unionByName(commits.join(newer, ["consumer_group", *_LOG], "left_anti"))
+
+
 def _printed_lines(payloads: DataFrame) -> DataFrame:
     complaint = F.format_string("payload is not UTF-8: topic %s, partition %s, offset %s", *RESULT_RECORD_KEY)
     return payloads.select(F.when(F.col("bad_text"), complaint).otherwise(F.col("payload")).alias("line"))

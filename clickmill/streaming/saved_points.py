@@ -1,29 +1,57 @@
-"""Looking into the folder of a window job, without starting or changing the job."""
+"""Saved points of a window job: keeping one under a name, starting from it, and looking into it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.operators.joins import SideTable
+from clickmill.operators.lists import entries_per_url
+from clickmill.operators.windows import window_bounds
 from clickmill.sinks.tables import Table
-from clickmill.storage import list_names
-from clickmill.streaming.job import checkpoint_path
-from clickmill.streaming.windows import COUNTS_QUERY, MINUTES_QUERY, TOTAL_QUERY
+from clickmill.sources.topics import COUNTS_TOPIC, TOTAL_TOPIC
+from clickmill.storage import copy_folder, exists, list_names
+from clickmill.streaming.job import StreamJob, checkpoint_path
+from clickmill.streaming.windows import COUNTS_QUERY, MINUTES_QUERY, PRINTED_OUTPUT, RELAY_QUERY, TOTAL_QUERY
 
 OPEN_WINDOWS = "output_name string, url string, window_start timestamp, window_end timestamp, n bigint"
 
+_OUTPUTS = {COUNTS_QUERY: COUNTS_TOPIC, TOTAL_QUERY: TOTAL_TOPIC, MINUTES_QUERY: PRINTED_OUTPUT}
 
-def open_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The windows that are still open at the job's last checkpoint, with their `n` clicks so far.
 
-    These are the clicks that no output has reported yet, and that giving up the folder would lose.
-    Each state partition is read by a task of its own.
+def save_point(job: StreamJob, place: str) -> None:
+    """Copy the read positions and open windows of all outputs of a stopped job to the new folder `place`."""
+    if any(query.isActive for query in job.queries):
+        raise ValueError(f"the job in {job.folder} is still running")
+    if job.has_run(RELAY_QUERY):
+        raise ValueError(f"the job in {job.folder} reads its own table of clicks, so it can only be resumed there")
+    copy_folder(job.spark, checkpoint_path(job.folder), checkpoint_path(place))
+
+
+def start_from(spark: SparkSession, place: str, folder: str) -> None:
+    """Prepare a new job `folder` to go on from the saved point in `place`, which stays as it is.
+
+    The job writes again what was written after that point, so it should get topics of its own.
+    """
+    if not exists(spark, checkpoint_path(place)):
+        raise FileNotFoundError(f"there is no saved point in {place}")
+    copy_folder(spark, checkpoint_path(place), checkpoint_path(folder))
+
+
+def open_windows(spark: SparkSession, folder: str, lookup: SideTable | None = None) -> DataFrame:
+    """The windows that are still open in a job's folder or a saved point, with their `n` clicks so far.
+
+    These are the clicks that no output has reported yet, and that giving up the folder would lose. With the
+    job's `lookup`, listed minutes count as they would be printed. Each state partition is read by its own task.
     """
     found = Table(spark, folder, OPEN_WINDOWS).no_rows()
-    for name in (COUNTS_QUERY, TOTAL_QUERY, MINUTES_QUERY):
+    for name, output in _OUTPUTS.items():
         checkpoint = checkpoint_path(folder, name)
         if any(commit.isdigit() for commit in list_names(spark, f"{checkpoint}/commits")):
             state = spark.read.format("statestore").load(checkpoint)
             url = F.lit(None) if name == TOTAL_QUERY else F.col("key.url")
-            found = found.union(state.select(F.lit(name), url, "key.window.start", "key.window.end", "value.*"))
+            rows = state.select(F.lit(output), url, *window_bounds(F.col("key.window")), "value.*").toDF(*found.columns)
+            if lookup and name == MINUTES_QUERY:
+                rows = rows.join(entries_per_url(lookup).joinable, "url").withColumn("n", F.expr("n * entries"))
+            found = found.union(rows.select(*found.columns))
     return found

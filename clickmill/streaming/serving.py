@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.records import utf8_text
 from clickmill.operators import sketches, summaries
 from clickmill.operators.decode import inspect_records
-from clickmill.operators.joins import side_table, without_matches
+from clickmill.operators.joins import KnownValues
 from clickmill.operators.results import decode_results
 from clickmill.sinks.versions import UpsertTable
 from clickmill.sources.topics import COUNTS_TOPIC
@@ -51,12 +51,12 @@ def keep_frequent_urls(
 
 def keep_new_urls(job: StreamJob, clicks: DataFrame, history: DataFrame) -> UpsertTable:
     """The clicked urls that `history` has never seen, each with the time it was `first_received`."""
-    known = side_table(history.select("url").distinct())
+    known = KnownValues(history.select("url"))
     merge = summaries.merge_first_sightings
     table = UpsertTable(job.spark, job.path("new_urls"), "url string, first_received timestamp", merge)
 
     def note_new(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(without_matches(merge(batch), known, ["url"]), batch_no)
+        table.upsert(known.without_matches(merge(batch)), batch_no)
 
     job.for_each_batch("new_urls", clicks.selectExpr("url", "received_at AS first_received"), note_new)
     return table

@@ -15,21 +15,29 @@ from clickmill.operators.windows import DEFAULT_WINDOWS, Windows, listed_counts,
 from clickmill.sinks.console import Printer, print_lines
 from clickmill.sinks.tables import Table
 from clickmill.sources.lookup import load_lookup
+from clickmill.sources.schemas import CLICK_RECORD_KEY, REJECTED_RECORD
 from clickmill.sources.topics import Topic
+from clickmill.storage import cached
 from clickmill.streaming.job import StreamJob
 
 CLICKS_VIEW = "clicks"
 LOOKUP_VIEW = "url_lookup"
+MINUTES_VIEW = "minute_counts"
 
 # The names of the three outputs' queries, and so of their checkpoints.
 COUNTS_QUERY = "counts"
 TOTAL_QUERY = "total"
 MINUTES_QUERY = "listed_minutes"
 
+# What reports call the third output, beside the two topics.
+PRINTED_OUTPUT = "stdout"
+
 # The table that feeds the outputs, and what they need of a click besides its url.
-_RELAY = "decoded"
+RELAY_QUERY = "decoded"
 _RELAYED = ("event_time", "received_at")
 
+_STEPS = "step_no int, partition_no bigint, first_offset bigint, last_offset bigint, records bigint, clicks bigint"
+
 
 @dataclass(frozen=True)
 class WindowOptions:
@@ -38,16 +46,15 @@ class WindowOptions:
     `wall_clock` times the per-url counts by the live clock instead of the records' `received_at`.
     `fail_on_bad` fails the job at a record that is no click instead of setting it aside.
     `colon_names` writes the results in the older format, with a colon before each member name.
-    `read_once` reads and decodes the topic once and feeds the outputs from a table of the clicks.
-    Without it each output reads the topic itself, which is one trigger sooner and stores no clicks.
-    Counts by the live clock always read the topic themselves.
+    `read_once` decodes the topic once, into a table that feeds the outputs and grows with the stream. That
+    suits a backlog. By default each output reads the topic itself, so that the job can run for ever.
     """
 
     windows: Windows = DEFAULT_WINDOWS
     wall_clock: bool = False
     fail_on_bad: bool = False
     colon_names: bool = False
-    read_once: bool = True
+    read_once: bool = False
     printer: Printer = print_lines
 
 
@@ -61,16 +68,21 @@ def start_window_job(
     counts: Topic,
     totals: Topic,
     options: WindowOptions = DEFAULT_OPTIONS,
+    paced_records: DataFrame | None = None,
 ) -> Table:
-    """Start all three outputs, and return the table that keeps the printed minute rows."""
-    if job.has_run(TOTAL_QUERY) and job.has_run(_RELAY) != options.read_once:
+    """Start all three outputs, and return the table that keeps the printed minute rows.
+
+    Counts by the live clock read `paced_records` if given: the same topic, in micro-batches that fit a window.
+    """
+    if job.has_run(TOTAL_QUERY) and job.has_run(RELAY_QUERY) != options.read_once:
         raise ValueError(f"the job in {job.folder} was started with read_once={not options.read_once}")
     lookup = load_lookup(job.spark, lookup_csv)
     take_in = relay_clicks if options.read_once else accept_clicks
     clicks = take_in(job, records, options)
     if options.wall_clock:
         # Relayed clicks come in bursts, one per checkpoint, which would not fall evenly into the windows.
-        publish_wall_clock_counts(job, decode_clicks(records, options.fail_on_bad), counts, options)
+        own_records = records if paced_records is None else paced_records
+        publish_wall_clock_counts(job, decode_clicks(own_records, options.fail_on_bad), counts, options)
     else:
         publish_url_counts(job, clicks, counts, options)
     publish_sliding_totals(job, clicks, totals, options)
@@ -80,16 +92,16 @@ def start_window_job(
 def accept_clicks(job: StreamJob, records: DataFrame, options: WindowOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The clicks among `records`. The other records go to the job's table `rejected`."""
     if not options.fail_on_bad:
-        job.append("rejected", rejected_records(records))
+        job.put_batches("rejected", rejected_records(records))
     return decode_clicks(records, options.fail_on_bad)
 
 
 def relay_clicks(job: StreamJob, records: DataFrame, options: WindowOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Like `accept_clicks`, for a job with several outputs: they all read the job's table `decoded`."""
     if options.fail_on_bad:
-        return job.relay(_RELAY, decode_clicks(records, fail_on_bad=True).select("url", *_RELAYED))
-    both = job.relay(_RELAY, clicks_or_rejected(records, *_RELAYED))
-    job.append("rejected", only_rejected(both))
+        return job.relay(RELAY_QUERY, decode_clicks(records, fail_on_bad=True).select("url", *_RELAYED))
+    both = job.relay(RELAY_QUERY, clicks_or_rejected(records, *_RELAYED))
+    job.put_batches("rejected", only_rejected(both))
     return only_clicks(both)
 
 
@@ -108,19 +120,44 @@ def publish_wall_clock_counts(
 
     Spark aligns its triggers to the epoch, so with one trigger per window a micro-batch is a window.
     That needs no state, and the last window is out as soon as it is counted, where a watermark would
-    hold it until more clicks came.
+    hold it until more clicks came. The source should be paced, so that a micro-batch ends within its window.
     """
     seconds = options.windows.count
     clock = WindowClock(seconds)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        window_end = F.timestamp_seconds(F.lit(clock.claim_window(resumed=batch_no > 0)))
-        counts = batch.groupBy("url").agg(F.count("*").alias("clicks")).withColumn("window_end", window_end)
-        topic.send(count_records(counts, options.colon_names), batch_no)
+        topic.send(count_records(clock.counts_in_next_window(batch, batch_no), options.colon_names), batch_no)
 
     job.start("wall_clock_counts", clicks.select("url").writeStream.foreachBatch(publish), seconds)
 
 
+def catch_up(job: StreamJob, records: DataFrame, topic: Topic, options: WindowOptions = DEFAULT_OPTIONS) -> Table:
+    """Publish live-clock counts while working off a paced backlog, and return the table of what each step read.
+
+    A step is decoded once. Its other records go to the job's table `rejected`, and its position is saved after it.
+    """
+    steps, rejected = job.table("steps", _STEPS), job.table("rejected", REJECTED_RECORD)
+    clock = WindowClock(options.windows.count)
+
+    def take_step(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch) as both:
+            counts = clock.counts_in_next_window(only_clicks(both), batch_no)
+            topic.send(count_records(counts, options.colon_names), batch_no)
+            rejected.put_batch(only_rejected(both), batch_no)
+            partition, offset = (F.coalesce(name, f"rejected.{name}") for name in CLICK_RECORD_KEY)
+            read = both.groupBy(partition.alias("partition_no")).agg(
+                F.min(offset).alias("first_offset"),
+                F.max(offset).alias("last_offset"),
+                F.count("*").alias("records"),
+                F.count("url").alias("clicks"),
+            )
+            steps.put_batch(read.withColumn("step_no", F.lit(batch_no + 1)), batch_no)
+
+    both = clicks_or_rejected(records, *CLICK_RECORD_KEY)
+    job.start("catch_up", both.writeStream.foreachBatch(take_step), options.windows.count)
+    return steps
+
+
 def publish_sliding_totals(
     job: StreamJob, clicks: DataFrame, topic: Topic, options: WindowOptions = DEFAULT_OPTIONS
 ) -> None:
@@ -141,7 +178,12 @@ def print_listed_minutes(
 
 
 def offer_views(clicks: DataFrame, lookup: SideTable, windows: Windows = DEFAULT_WINDOWS) -> None:
-    """Name the stream `clicks`, with its watermark on `event_time`, and the list `url_lookup`, for SQL."""
+    """Name the stream `clicks`, with its watermark on `event_time`, and the list `url_lookup`, for SQL.
+
+    `minute_counts` is the stream counted per url and window. Joined with a large list, it shuffles no single
+    clicks. It also has the windows before 1970, which Spark's watermark drops from a statement's own windows.
+    """
+    url_counts(clicks, windows.listed, disorder=windows.disorder).createOrReplaceTempView(MINUTES_VIEW)
     clicks.withWatermark("event_time", f"{windows.disorder} seconds").createOrReplaceTempView(CLICKS_VIEW)
     lookup.joinable.createOrReplaceTempView(LOOKUP_VIEW)
 
@@ -165,6 +207,11 @@ class WindowClock:
         self._seconds = seconds
         self._claimed_until: int | None = None
 
+    def counts_in_next_window(self, clicks: DataFrame, batch_no: int) -> DataFrame:
+        """A micro-batch's `clicks` per url, with the `window_end` that it claims."""
+        window_end = F.timestamp_seconds(F.lit(self.claim_window(resumed=batch_no > 0)))
+        return clicks.groupBy("url").agg(F.count("*").alias("clicks")).withColumn("window_end", window_end)
+
     def claim_window(self, resumed: bool) -> int:
         """The end of the current window in epoch seconds, after waiting for an unclaimed one.
 

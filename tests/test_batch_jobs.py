@@ -1,5 +1,6 @@
 """The batch jobs: what they write, and that a rerun, also after a stop midway, doubles and loses nothing."""
 
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -99,6 +100,27 @@ def test_a_backfill_files_a_window_under_the_day_it_starts_and_doubles_nothing(s
     assert [table.read().count() for table in tables] == [1, 2, 1]
 
 
+@pytest.mark.parametrize("by_range", [True, False])
+def test_backfilling_day_by_day_equals_one_run_and_leaves_other_days_alone(spark, folder, by_range):
+    times = [-5 * DAY + 100, 100, DAY - 7, DAY - 2, DAY + 2, DAY + 100]
+    lookup = pin_list(frame(spark, "url_lookup", [("/a",)]))
+
+    def backfill(number):
+        clicks = [past_click(time) for time in times if by_range or time // DAY == number]
+        days = (day(number), day(number)) if by_range else None
+        return backfill_windows(frame(spark, "click_history", clicks), lookup, folder, days=days)
+
+    backfill(-5)
+    far_away = data_files(folder)
+    backfill(0)
+    day_before = data_files(folder)
+    tables = backfill(1)
+    assert (day_before if by_range else far_away).items() <= data_files(folder).items()
+    starts = Counter(time // 5 * 5 - back for time in times for back in (0, 5))
+    assert rows_of(tables.totals.read(), "window_start", "total") == sorted(starts.items())
+    assert rows_of(tables.counts.read(), "window_start") == [(time // 5 * 5,) for time in times]
+
+
 def test_rollups_tell_a_null_url_from_all_urls_and_double_nothing(spark, folder):
     for _ in range(2):
         table = build_rollups(frame(spark, "click_history", [past_click(0, None), past_click(60)]), folder)

@@ -7,9 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from clickmill.audits.log import consumer_lag
 from clickmill.cli import main
 from clickmill.operators.sketches import COUNT_MIN_DEPTH
 from clickmill.plans.catalogue import all_plans
+from clickmill.streaming.results import CommitStore
 from tests.support import arrow_table, at, day, past_click, record, request, result, rows_of, write_tables
 
 
@@ -35,7 +37,7 @@ def published(clickmill, folder):
 
 
 def test_clicks_go_from_the_publisher_through_the_window_job_to_the_consumer(clickmill, published, stored, capsys):
-    clickmill("windows --topics @topics --lookup @urls.csv --folder @job --backlog")
+    clickmill("windows --topics @topics --lookup @urls.csv --folder @job --backlog --read-once")
     clickmill("consume tail --topics @topics --folder @consumer --backlog")
     payloads = ['{"key":"/a","count":2}', '{"key":"/b","count":1}', '{"total":2}', '{"total":2}']
     assert [payload for (payload,) in stored("consumer/payloads", "payload")] == payloads
@@ -58,6 +60,30 @@ def test_further_jobs_and_sql_run_on_the_same_topic(clickmill, published, stored
     assert stored("job/answer", "url") == [("/b",)]
 
 
+def test_the_loaders_count_each_record_of_a_folder_topic_once(clickmill, published, stored):
+    for times in (1, 2):
+        clickmill("batch daily-counts @topics/clicks --folder @daily")
+        clickmill("stream validate deduplicate --topics @topics --folder @job --backlog")
+        assert stored("daily/daily_counts", "url", "clicks") == [("/a", 2 * times), ("/b", times)]
+        assert len(stored("job/clicks", "url")) == len(set(stored("job/records", "record_offset"))) == 3 * times
+        clickmill("publish @click_history.parquet --topics @topics --folder @publisher")
+
+
+def test_results_load_into_tables_and_a_group_prints_each_once(clickmill, published, stored, spark, folder):
+    clickmill("windows --topics @topics --lookup @urls.csv --folder @job --backlog --save-to @point")
+    clickmill("consume tables tail --topics @topics --folder @first --commits @group --from-start --backlog")
+    assert stored("first/counts", "url", "n") == [("/a", 2), ("/b", 1)]
+    assert stored("first/totals", "n") == [(2,), (2,)]
+    assert len(stored("first/payloads")) == 4
+
+    clickmill("publish @click_history.parquet --topics @topics --folder @publisher")
+    clickmill("windows --topics @topics --lookup @urls.csv --folder @moved --backlog --start-from @point")
+    commits, counts = CommitStore(spark, f"{folder}/group").read(), spark.read.parquet(f"{folder}/topics/counts")
+    assert sum(unread for (unread,) in rows_of(consumer_lag(commits, counts), "unread")) == 2
+    clickmill("consume tail --topics @topics --folder @second --commits @group --backlog")
+    assert stored("second/payloads", "payload") == [('{"key":"/a","count":2}',), ('{"key":"/b","count":1}',)]
+
+
 def test_printed_clicks_are_forwarded(clickmill, tmp_path, stored):
     (tmp_path / "lines").mkdir()
     write_tables(tmp_path / "lines", stdout_lines=[(1, "north", at(9), "2025-04-01T00:00:01.000Z click /a")])

@@ -1,16 +1,20 @@
 """What the physical plans must look like for the jobs to scale: pruned, pre-aggregated and measured."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill import storage
-from clickmill.operators.joins import SALTS, join_side, side_table
+from clickmill.audits.lateness import late_clicks
+from clickmill.operators.joins import KnownValues, side_table
 from clickmill.operators.offsets import without_copies
 from clickmill.operators.windows import listed_counts, sliding_totals
 from clickmill.plans import reports
 from clickmill.plans.inputs import stored_clicks
 from clickmill.sources.tables import read_table
-from tests.support import frame
+from clickmill.streaming.windows import offer_views
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -44,13 +48,26 @@ def test_the_list_is_broadcast_only_if_it_was_measured_as_small(spark, small_dat
     assert ("Broadcast" in plan_of(listed_counts(stored_clicks(spark, small_data), lookup))) == is_small
 
 
-def test_a_hot_url_meets_a_large_list_in_several_tasks(spark, nothing_is_small, setting):
-    setting("spark.sql.adaptive.enabled", "false")
-    clicks = spark.range(3200, numPartitions=SALTS).select(F.lit("/hot").alias("url"))
-    joined = join_side(clicks, side_table(frame(spark, "url_lookup", [("/hot",)])), ["url"])
-    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(loads) == 3200
-    assert max(loads) <= 2000
+def test_a_large_list_meets_counts_and_never_single_clicks(spark, small_data, plan_of, nothing_is_small):
+    lookup = side_table(read_table(spark, small_data, "url_lookup"))
+    offer_views(stored_clicks(spark, small_data), lookup)
+    from_views = spark.sql("SELECT * FROM minute_counts JOIN url_lookup USING (url)")
+    for plan in map(plan_of, (listed_counts(stored_clicks(spark, small_data), lookup), from_views)):
+        assert plan.index("click_records") < plan.index("partial_count") < plan.index("hashpartitioning")
+
+
+def test_late_clicks_are_decoded_once_and_shuffled_once(spark, small_data, plan_of):
+    plan = plan_of(late_clicks(stored_clicks(spark, small_data)))
+    assert "record_value" not in plan
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert ["newest_before" in columns for columns in shuffled if "url" in columns] == [False, True]
+
+
+def test_a_small_batch_pushes_its_hashes_into_the_scan_of_a_large_set(spark, nothing_is_small, plan_of):
+    known = KnownValues(spark.range(1000).selectExpr("concat('/', id) AS url"))
+    unknown = known.without_matches(frame(spark, "url_lookup", [("/7",), ("/new",)]))
+    assert rows_of(unknown) == [("/new",)]
+    assert "In(hash" in plan_of(unknown)
 
 
 def test_rows_without_a_copy_stay_in_the_task_that_read_them(spark):

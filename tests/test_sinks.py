@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clickmill.operators.offsets import count_once
 from clickmill.sinks.ledger import Ledger, append_once
-from clickmill.sinks.recent import RecentRows
 from clickmill.sinks.revisions import Revisions
 from clickmill.sinks.tables import Table
-from clickmill.sinks.versions import UpsertTable, Versions
-from tests.support import at, data_files, frame, rows_of
+from clickmill.sinks.versions import UpsertTable, Versions, superseded_folders
+from tests.support import data_files, frame, rows_of
 
 PAIRS = "part int, n bigint"
 
@@ -85,6 +85,11 @@ def test_a_row_without_a_position_is_refused(spark, folder):
         append_once(Table(spark, f"{folder}/table", PAIRS), frame(spark, PAIRS, [(0, None)]), ["part", "n"])
 
 
+def test_a_record_without_an_offset_is_never_counted_as_null(spark):
+    with pytest.raises(PySparkException, match="without record_offset"):
+        count_once(frame(spark, "partition_no bigint, record_offset bigint", [(0, None)]), []).collect()
+
+
 def test_a_version_that_failed_is_never_seen(spark, folder):
     Versions(spark, folder, PAIRS).write(frame(spark, PAIRS, [(1, 1)]))
     with pytest.raises(PySparkException):
@@ -112,6 +117,15 @@ def test_upserts_add_up_across_replays_restarts_and_rewrites(spark, folder):
         table.upsert(frame(spark, PAIRS, []), 0)
 
 
+def test_what_earlier_runs_left_is_listed_and_no_reader_needs_it(spark, folder):
+    for batch_no in range(5):
+        UpsertTable(spark, folder, PAIRS, sums, max_pending=1).upsert(frame(spark, PAIRS, [(0, 1)]), batch_no)
+    superseded = superseded_folders(spark, folder)
+    assert [Path(path).name[:2] for path in superseded] == ["v0", "v1"]
+    needed = UpsertTable(spark, folder, PAIRS, sums).read().inputFiles()
+    assert needed and not any(path in file for path in superseded for file in needed)
+
+
 def test_a_revision_that_was_cut_short_is_finished_later(spark, folder, monkeypatch):
     table = Table(spark, f"{folder}/table", PAIRS, ("part",))
     table.append(frame(spark, PAIRS, [(1, 1), (1, 2), (2, 5)]))
@@ -135,12 +149,3 @@ def test_an_applied_revision_leaves_no_copy_behind(spark, folder):
     assert rows_of(table.read()) == [(1, 9)]
     assert Revisions(table).newest == 1
     assert not list(Path(folder, "_revisions").rglob("*.parquet"))
-
-
-def test_recent_rows_forget_what_is_out_of_reach(spark, folder):
-    batches = [frame(spark, "time timestamp", [(at(time),) for time in times]) for times in ([0], [], [89, 90, 100])]
-    recent = RecentRows(spark, folder, batches[0].schema, "time", 10)
-    for batch_no, batch in enumerate([*batches, batches[1]]):
-        recent.add(batch, batch_no)
-    assert rows_of(recent.before(3)) == [(90,), (100,)]
-    assert not list(Path(folder).glob("v0-*"))

@@ -3,11 +3,13 @@
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickmill.functions.records import last_header
 from clickmill.operators.decode import decode_clicks
 from clickmill.operators.lists import pin_list
+from clickmill.operators.positions import latest_commits
 from clickmill.sources.replay import equal_stretches, replay
 from clickmill.sources.tables import stream_table
 from clickmill.sources.topics import FolderTopic
@@ -33,6 +35,10 @@ def deliver(spark, folder):
     return run
 
 
+def spike_alerts(job, records):
+    return alerts.alert_on_spikes(job, decode_clicks(records))
+
+
 def test_a_visit_survives_exactly_thirty_idle_minutes(deliver):
     requests = [
         request(2, 0, "/second"),
@@ -63,10 +69,7 @@ def test_a_spike_is_judged_against_the_ten_minutes_before_it_across_restarts(del
     def minute(number, clicks):
         return [record(0, "/a", 60 * number)] * clicks + [record(0, "/tick", 60 * number + 80)]
 
-    def start(job, records):
-        return alerts.alert_on_spikes(job, decode_clicks(records))
-
-    table = deliver("click_records", start, minute(0, 21), minute(10, 10), minute(11, 10) + minute(12, 10))
+    table = deliver("click_records", spike_alerts, minute(0, 21), minute(10, 10), minute(11, 10) + minute(12, 10))
     assert rows_of(table.read()) == [("/a", 0, 21, 0), ("/a", 660, 10, 10), ("/a", 720, 10, 20)]
 
 
@@ -83,6 +86,36 @@ def test_a_view_that_arrives_after_its_click_is_paired_too(deliver):
     assert rows_of(table.read(), "view_id", "click_id") == [(1, 2)]
 
 
+@pytest.mark.parametrize(
+    ("table", "start", "row", "state"),
+    [
+        ("web_requests", visits.track_click_throughs, lambda day: request(day, day * 86_400), {"joinSide": "left"}),
+        ("click_records", spike_alerts, lambda day: record(day, time=day * 86_400), {"operatorId": 1}),
+    ],
+)
+def test_state_does_not_grow_from_run_to_run(spark, tmp_path, deliver, table, start, row, state):
+    deliver(table, start, *([row(day)] for day in range(4)))
+    (checkpoint,) = tmp_path.glob("checkpoints/*")
+    assert 1 <= spark.read.format("statestore").load(str(checkpoint), **state).count() <= 2
+
+
+def test_requests_before_1970_form_visits_and_click_throughs(deliver):
+    epoch = -at(0).timestamp()
+    requests = [request(1, epoch - 4000), request(2, epoch - 3999, "/b", "/a"), request(3, 0)]
+
+    def start(job, stream):
+        return visits.track_visits(job, stream), visits.track_click_throughs(job, stream)
+
+    sessions, pairs = deliver("web_requests", start, requests)
+    assert rows_of(sessions.read(), "started_at", "requests") == [(epoch - 4000, 2)]
+    assert rows_of(pairs.read(), "view_id", "click_id", "wait_ms") == [(1, 2, 1000)]
+
+
+def test_a_stamp_beyond_the_session_clock_fails_by_name(deliver):
+    with pytest.raises(StreamingQueryException, match="requested_at is 2342"):
+        deliver("web_requests", visits.track_visits, [request(1, 10**10)])
+
+
 def test_a_rewound_feed_adds_no_record_twice_however_old(deliver):
     records = [record(offset, time=-86_400 * offset, partition=offset % 2) for offset in range(9)]
     table = deliver("click_records", ingest.store_records_once, records[:6] * 2, records[3:], records[:1])
@@ -150,7 +183,17 @@ def test_a_group_resumes_from_its_latest_commit_and_then_from_its_own_positions(
 
     tail = deliver("result_records", start, records((0, 1), (0, 2), (0, 2), (1, 4)), records((0, 2), (0, 3), (1, 5)))
     assert sorted(printed) == ["0:2", "0:3", "1:5"]
-    assert rows_of(tail.positions.latest()) == [("1", "counts", 0, 4), ("1", "counts", 1, 6)]
+    assert rows_of(latest_commits(tail.positions.latest())) == [("1", "counts", 0, 4), ("1", "counts", 1, 6)]
+
+
+def test_a_partition_that_appears_after_the_start_is_delivered_from_its_first_record(spark, deliver):
+    printed, later = Printed(), [result(offset, str(offset).encode(), partition=1) for offset in range(3)]
+
+    def start(job, stream):
+        return results.tail_results_as_group(job, stream, frame(spark, "offset_commits", []), "1", printed)
+
+    deliver("result_records", start, [result(0, b"before the start")], later[:2], later[2:])
+    assert sorted(printed) == ["0", "1", "2"]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from clickmill.plans.sql_views import CLICKS
 from clickmill.sources.lookup import load_lookup
 from clickmill.sources.topics import FolderTopic
 from clickmill.streaming.job import StreamJob, backlog_run, request_stop
-from clickmill.streaming.saved_points import open_windows
+from clickmill.streaming.saved_points import open_windows, save_point, start_from
 from clickmill.streaming.windows import (
     WindowOptions,
     offer_views,
@@ -26,7 +26,7 @@ from clickmill.streaming.windows import (
     start_window_job,
 )
 from tests.statements import assert_matches, run_statement
-from tests.support import Feed, Printed, data_files, record, rows_of
+from tests.support import Feed, Printed, at, data_files, record, rows_of
 
 
 class Setup:
@@ -99,6 +99,49 @@ def test_a_resumed_job_keeps_its_open_windows_and_writes_nothing_twice(spark, fo
     assert first_results.items() <= data_files(folder).items()
 
 
+def test_a_named_saved_point_can_be_started_from_again_and_again(spark, folder, setup):
+    setup.feed.add(record(0, time=1), record(1, time=50))
+    with backlog_run(spark, f"{folder}/job") as job:
+        setup.start(job)
+    save_point(job, f"{folder}/point")
+    saved = {path: path.stat().st_mtime_ns for path in Path(folder, "point").rglob("*")}
+    setup.feed.add(record(2, time=51), record(3, time=200), record(4, record_value=None))
+    for name in ("one", "other"):
+        setup.totals = FolderTopic(spark, "total", f"{folder}/{name}/total")
+        start_from(spark, f"{folder}/point", f"{folder}/{name}")
+        with backlog_run(spark, f"{folder}/{name}") as job:
+            minutes = setup.start(job)
+        assert setup.published_totals() == [(55, 2), (60, 2)]
+        assert rows_of(minutes.read(), "window_start", "url_count") == [(0, 3)]
+        assert rows_of(spark.read.parquet(job.path("rejected")), "record_offset") == [(4,)]
+    assert {path: path.stat().st_mtime_ns for path in Path(folder, "point").rglob("*")} == saved
+    with pytest.raises(FileExistsError):
+        save_point(job, f"{folder}/point")
+
+
+def test_by_default_a_live_job_stores_no_clicks_and_a_trigger_reads_only_what_is_new(spark, folder, setup):
+    with StreamJob(spark, f"{folder}/job", checkpoint_seconds=0.1) as job:
+        setup.start(job)
+        for trigger in range(5):
+            setup.feed.add(record(trigger, time=100 * trigger))
+            for query in job.queries:
+                query.processAllAvailable()
+    progress = [own for query in job.queries for own in query.recentProgress]
+    assert max(own.numInputRows for own in progress) == 1
+    assert {path.name for path in Path(job.folder).iterdir()} <= {"checkpoints", "listed_minutes", "rejected"}
+    assert not data_files(job.path("rejected")) and open_windows(spark, job.folder).count() == 4
+
+
+def test_windows_before_1970_are_counted_like_any_other(spark, folder, setup):
+    epoch = -at(0).timestamp()
+    setup.feed.add(record(0, time=epoch - 0.001), record(1, time=epoch - 100), record(2, time=0))
+    with backlog_run(spark, folder) as job:
+        minutes = setup.start(job)
+    assert rows_of(minutes.read(), "window_end", "url_count") == [(epoch - 60, 1), (epoch, 1)]
+    assert setup.published_totals() == [(epoch + end, 1) for end in (-95, -90, 0, 5)]
+    assert rows_of(setup.counts.read(), "record_ts") == [(epoch - 95,), (epoch,)]
+
+
 @pytest.mark.parametrize("read_once", [True, False])
 def test_a_job_cannot_be_resumed_on_another_source(spark, folder, setup, read_once):
     with backlog_run(spark, folder) as job:

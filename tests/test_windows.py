@@ -4,7 +4,7 @@ import pytest
 
 from clickmill.operators.lists import pin_list
 from clickmill.operators.windows import Windows, listed_counts, minute_peaks, sliding_totals, url_counts
-from tests.support import frame, past_click, rows_of
+from tests.support import at, frame, past_click, rows_of
 
 
 def clicks_at(spark, *times_and_urls):
@@ -39,3 +39,8 @@ def test_the_peak_of_a_minute_is_its_earliest_fullest_slot(spark):
 def test_slots_must_fill_a_minute(spark):
     with pytest.raises(ValueError, match="7 seconds"):
         minute_peaks(clicks_at(spark), Windows(count=7))
+
+
+def test_windows_of_any_length_are_aligned_to_the_epoch(spark):
+    start = -(at(0).timestamp() % 17)
+    assert rows_of(url_counts(clicks_at(spark, (0, "/a")), 17)) == [(start, start + 17, "/a", 1)]
