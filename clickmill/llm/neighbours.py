@@ -110,7 +110,7 @@ def build_index(embeddings: DataFrame, options: IndexOptions = IndexOptions()) -
     graph = build_graph(points, -(-len(points) // options.list_rows))
 
     post = partial(_post, graph, longest, options)
-    entries = checkpointed(vectors.mapInArrow(post, f"{vectors.schema.toDDL()}, lists array<int>"))
+    entries = _with_lots(vectors.mapInArrow(post, f"{vectors.schema.toDDL()}, lists array<int>"))
     sizes = np.zeros((2, len(graph.centroids)), np.int64)
     counted = entries.select("vec_id", F.posexplode("lists").alias("place", "list")).groupBy("list")
     for number, *counts in counted.agg(F.count("*"), F.expr("count(DISTINCT if(place = 0, vec_id, NULL))")).collect():
@@ -130,16 +130,16 @@ def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float | None
     if router is None:
         return queries.sparkSession.createDataFrame([], _RESULT)
     route = partial(_route, router, k, ratio or tune_ratio(index, queries, k)[0])
-    probes = checkpointed(queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell bigint, lists array<int>"))
+    probes = _with_lots(queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell bigint, lists array<int>"))
     lanes = side_table(probes.groupBy("cell").agg(F.ceil(F.count("*") / router.cell_rows).alias("lanes")))
-    probes = probes.join(lanes.joinable, "cell").withColumn("lane", F.pmod(F.xxhash64("vec_id"), F.col("lanes")))
+    probes = probes.join(lanes.joinable, "cell").withColumn("lane", F.pmod("lot", F.col("lanes")))
 
     # This table has a row per centroid, so it is bounded by the sample.
     lists = {"list": np.arange(len(router.n_own)), "start": router.bounds[:-1], "size": np.diff(router.bounds)}
     postings = (
-        index.entries.select("vec_id", "embedding", F.explode("lists").alias("list"))
+        index.entries.withColumn("list", F.explode("lists"))
         .join(F.broadcast(queries.sparkSession.createDataFrame(pa.table(lists))), "list")
-        .selectExpr("vec_id", "embedding", "list", f"(start + pmod(xxhash64(vec_id), size)) DIV {router.cell_rows} AS cell")
+        .selectExpr("vec_id", "embedding", "list", f"(start + pmod(lot, size)) DIV {router.cell_rows} AS cell")
         .join(lanes.joinable.toDF("cell", "n_lanes"), "cell")
         .selectExpr("vec_id", "embedding", "list", "cell", "explode(sequence(0, n_lanes - 1)) AS lane")
     )
@@ -187,6 +187,11 @@ def tune_ratio(
     return best
 
 
+def _with_lots(rows: DataFrame) -> DataFrame:
+    """Pin the rows, each with a random `lot` of its own, so that even repeated rows spread over the tasks."""
+    return checkpointed(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """Merge each query's lists of hits, in two steps so that no group grows with the number of cells."""
     hits = hits.withColumn("shard", F.pmod(F.xxhash64("hits"), F.lit(_MERGE_SHARDS)))

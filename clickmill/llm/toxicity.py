@@ -11,19 +11,21 @@ A text's score is a logistic function of its highest margins. Scoring is one pas
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.batches import bounds_of, group_bounds, map_values, owners
 from clickmill.llm.documents import SPACE, WORD_CHARACTER, whole_text
 from clickmill.llm.spans import Spans, familiar_words, find_spans
 from clickmill.llm.subsequence_kernel import N_CODES, KernelMachine, Landmarks
+from clickmill.storage import checkpointed
 
 # A full stop after a single letter ends no sentence, so that `i. d. i. o. t` stays together.
 SENTENCE_BREAK = rf"\n|(?<={WORD_CHARACTER}{{2}}[.!?]){SPACE}+"
@@ -38,12 +40,12 @@ _SPANS_PER_WORST = 100
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """Training takes a sample of each label: at most `sample_docs` documents and about `sample_bytes` of text.
+    """Training takes a sample of each label: at most `sample_docs` documents, until it has `sample_bytes` of text.
 
     `decay` is the kernel's discount per skipped letter, and `cost` the machine's penalty on margin errors.
     """
 
-    sample_docs: int = 20_000
+    sample_docs: int = 5000
     sample_bytes: int = 4 << 20
     landmarks: int = 384
     decay: float = 0.6
@@ -70,18 +72,18 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, options: ToxicityOpti
     `labels` has `doc_id` and `toxic` (0 or 1). Null ids and labels are left out, and if a document has both
     labels it is toxic. The sample depends on the rows alone, and not on their order.
     """
-    verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    by_lot = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    chosen = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    chosen = chosen.withColumn("group", F.row_number().over(by_lot)).where(F.col("group") <= options.sample_docs)
-    sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = sample.groupBy("toxic", "group").agg(F.max("text").alias("text"))
-    sentences = sample.select("toxic", "group", F.posexplode(F.split("text", SENTENCE_BREAK)).alias("place", "sentence"))
-    # Each sentence counts a little more than its bytes, which bounds their number too.
-    so_far = F.sum(F.octet_length("sentence") + 8).over(Window.partitionBy("toxic").orderBy("group", "place"))
-    sentences = sentences.where(F.octet_length("sentence").between(1, options.sample_bytes // 2))
-    sentences = sentences.withColumn("so_far", so_far).where(F.col("so_far") <= options.sample_bytes)
-    return sentences.select("group", "sentence", "toxic")
+    verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    verdicts = verdicts.withColumn("group", F.xxhash64("doc_id"))
+    toxic, clean = (verdicts.where(F.col("toxic") == label).orderBy("group").limit(options.sample_docs) for label in (True, False))
+    sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
+    sample = checkpointed(sample.groupBy("toxic", "group").agg(F.max("text").alias("text")))
+
+    used, last_group = Counter(), {}
+    for label, group, size in sorted(sample.select("toxic", "group", F.octet_length("text")).collect()):
+        if used[label] < options.sample_bytes:
+            used[label], last_group[label] = used[label] + size, group
+    sample = sample.where(F.col("group") <= F.when(F.col("toxic"), last_group.get(True, 0)).otherwise(last_group.get(False, 0)))
+    return sample.select("group", F.explode(F.split("text", SENTENCE_BREAK)).alias("sentence"), "toxic").where("sentence != ''")
 
 
 def train_toxicity(sentences: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> ToxicityModel:

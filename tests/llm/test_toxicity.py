@@ -90,7 +90,8 @@ def test_the_sample_keeps_to_its_bounds(spark):
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(60)])
     assert labelled_sentences(docs, labels, ToxicityOptions(sample_docs=4)).count() == 2 * 4 * 3
     sentences = labelled_sentences(docs, labels, ToxicityOptions(sample_bytes=1000)).collect()
-    assert 1200 < sum(len(row.sentence) for row in sentences) <= 2000
+    longest = max(len(passage(number)) for number in range(60))
+    assert 1900 < sum(len(row.sentence) for row in sentences) < 2 * (1000 + longest)
 
 
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)])
