@@ -1,0 +1,58 @@
+"""Cores of crowds: the many near copies of one text, whose pairs need no comparing.
+
+Take any set of shingles C. Two texts A and B share at least |A & C| + |B & C| - |C| shingles, and they are linked
+if they share t / (1 + t) * (|A| + |B|). So all texts with |A & C| >= t / (1 + t) * |A| + |C| / 2 are linked with
+each other, which takes one comparison each to prove. The best C is what most of the crowd agrees on.
+
+Where only classes are wanted and no link is counted, it is enough that a text is linked with the crowd's leader.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.llm.batches import bounds_of, map_values
+from clickmill.llm.documents import ROW_KEY, row_key, whole_text
+from clickmill.llm.minhash import Similarity, shingles
+from clickmill.operators.joins import side_table
+from clickmill.operators.ordered import top_k
+from clickmill.storage import checkpointed
+
+_VOTERS = 5
+
+# Texts that meet the bound only within rounding are left to be compared.
+_MARGIN = 1e-6
+
+
+def find_cores(docs: DataFrame, crowded: DataFrame, similarity: Similarity, all_linked: bool) -> DataFrame:
+    """Each `node` that is in a `core`. A core is connected, and with `all_linked` every pair in it is a link.
+
+    `crowded` has each text's `node`, `ROW_KEY`, `buckets` and `home`. A text joins the crowd of the most central
+    member of its home bucket, which is the one whose own buckets are fullest.
+    """
+    centrality = F.aggregate("buckets.load", F.lit(0.0), lambda total, load: total + load)
+    crowded = crowded.withColumn("centrality", centrality)
+    in_buckets = crowded.select("node", "centrality", F.inline("buckets")).where("load > 1")
+    leaders = in_buckets.groupBy(F.col("bucket").alias("home")).agg(F.expr("max(struct(centrality, node)).node AS core"))
+    members = side_table(crowded.join(leaders, "home").select("node", "core", "centrality", *ROW_KEY))
+
+    texts = docs.select(*row_key(), "text").join(members.joinable, ROW_KEY).dropDuplicates(["node"])
+    own = map_values(partial(_shingle_lists, similarity.shingle_words), "array<bigint>", whole_text())
+    sets = checkpointed(texts.select("node", "core", "centrality", F.array_distinct(own).alias("own")))
+
+    voters = _VOTERS if all_linked else 1
+    ballots = top_k(sets, ["core"], [F.desc("centrality"), F.desc("node")], voters)
+    votes = ballots.select("core", F.explode("own").alias("shingle")).groupBy("core", "shingle").count()
+    agreed = votes.where(2 * F.col("count") > voters).groupBy("core").agg(F.collect_list("shingle").alias("agreed"))
+    share = similarity.threshold / (1 + similarity.threshold)
+    needed = share * F.size("own") + (0.5 if all_linked else share) * F.size("agreed") + _MARGIN
+    return sets.join(agreed, "core").where(F.size(F.array_intersect("own", "agreed")) >= needed).select("node", "core")
+
+
+def _shingle_lists(width: int, texts: pa.Array) -> pa.Array:
+    hashes, counts = shingles(texts, width)
+    return pa.ListArray.from_arrays(bounds_of(counts), hashes.view("int64"))

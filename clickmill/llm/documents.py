@@ -36,6 +36,17 @@ def row_key(identity: Sequence[str] = IDENTITY) -> list[Column]:
     return [F.xxhash64(F.lit(name), *parts).alias(name) for name in ROW_KEY]
 
 
+def first_row() -> Column:
+    """An aggregate: the `doc_id` and `ROW_KEY` of the row with the least id, null last."""
+    return F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", *ROW_KEY))
+
+
+def is_row(other: str) -> Column:
+    """Whether a row has the `ROW_KEY` that the struct `other` holds."""
+    high, low = (F.col(other)[name] == F.col(name) for name in ROW_KEY)
+    return high & low
+
+
 def keyed(docs: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFrame:
     """Each row as the struct `document` beside its `ROW_KEY`, so that no name of its columns can clash."""
     return docs.select(*row_key(identity), F.struct("*").alias("document"))

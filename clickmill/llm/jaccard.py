@@ -1,15 +1,16 @@
 """The n-gram Jaccard self-join, by Bayesian pruning of MinHash candidates and exact verification.
 
 1. Documents with the same words become one text.
-2. Texts whose MinHash values agree in a band share a bucket. A text's largest bucket, cut to a bounded
-   size, is its block.
-3. Candidates are pruned on their values alone: within each bucket or, where that is crowded, within each
+2. Texts whose MinHash values agree in a band share a bucket. A text's largest bucket is its home.
+3. In crowded buckets, the texts that are provably all alike form a core (see `cores`). Homes and cores are
+   cut into blocks of bounded size.
+4. Candidates are pruned on their values alone: within each bucket or, where that is crowded, within each
    pair of blocks that meet in it.
-4. Only the texts of surviving pairs are fetched. A pair is verified in the one tile where its blocks meet.
-5. Tiles report link counts and spanning trees instead of pairs, and the trees are joined into classes.
+5. Only the texts of surviving pairs are fetched. A pair is verified in the one tile where its blocks meet.
+6. Tiles report link counts and spanning trees instead of pairs, and the trees are joined into classes.
 
-No task holds more than two blocks, and no pair is ever a row. Counting the links of n different texts that are
-all alike still takes n * n / 2 comparisons, which the tiles spread over the cluster.
+No task holds more than two blocks, and no pair is ever a row. Exact copies and cores cost linear work. The
+rest of a crowd, whose pairs may fall on either side of the threshold, is compared in tiles across the cluster.
 """
 
 from __future__ import annotations
@@ -27,36 +28,41 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.batches import bounds_of, group_bounds, map_groups, map_values, packed, ranges, runs, unpacked
 from clickmill.llm.components import connected_components, local_roots
-from clickmill.llm.documents import ROW_KEY, keyed, row_key, whole_text
+from clickmill.llm.cores import find_cores
+from clickmill.llm.documents import ROW_KEY, first_row, is_row, keyed, row_key, whole_text
 from clickmill.llm.minhash import BAND_VALUES, VALUE, Similarity, jaccard_matrix, prune, shingles, signatures
 from clickmill.operators.joins import side_table
-from clickmill.storage import checkpointed
+from clickmill.storage import checkpointed, checkpointed_with
 
 BLOCK_TEXTS = 512
 
 # A block of long texts holds fewer of them: about this many shingles count as one text.
 _SHINGLES_PER_TEXT = 1024
 _PAIRS_AT_ONCE = 1 << 16
+_NO_CORE = -1
 _WORDS_KEY = ["words_high", "words_low"]
 _SKETCH = "words_high bigint, words_low bigint, n_shingles bigint, signature binary"
 _TEXT = ["node", *ROW_KEY, "copies", "block"]
+_TILE = ["tile", "side", "band", "signature", "core", *_TEXT]
+_VISIT = ", ".join(f"{name} bigint" for name in [*_TEXT, "other_block"])
+_LINKS = "node bigint, root bigint, n_links bigint"
 
 # A tile pairs its texts among themselves, or those of its first block with those of its second.
 _AMONG, _FIRST, _SECOND = range(3)
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `class_id`, `n_links` and `best_jaccard`. Other columns are ignored.
+    """One row per row of `docs`: `doc_id`, `class_id` and `n_links`. Other columns are ignored.
 
     Two rows are linked if the Jaccard similarity of their sets of word shingles is at least the threshold.
-    `n_links` counts the other rows that a row is linked to, exact copies and repeated rows included, and
-    `best_jaccard` is the highest of those similarities. `class_id` is the least id that chains of links reach.
+    `n_links` counts the other rows that a row is linked to, exact copies and repeated rows included.
+    `class_id` is the least id that chains of links reach.
 
     Words are compared as they are, and a text of any length whole. A text shorter than a shingle is one
     shingle. A null text or one without words is linked to nothing. Null ids take part, but name a class
     only if it has no other. `block_texts` sizes the tasks and does not change the result.
     """
-    return _classify(docs, similarity, block_texts).select("doc_id", "class_id", "n_links", "best_jaccard")
+    return _classify(docs, similarity, block_texts, count_links=True).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -66,90 +72,106 @@ def drop_near_duplicates(
 
     Equal ids are told apart by a hash of the text. Of rows equal in id and text, one stays.
     """
-    first = _classify(docs, similarity, block_texts).where("is_first").select(*ROW_KEY).distinct()
+    first = _classify(docs, similarity, block_texts, count_links=False).where("is_first").select(*ROW_KEY).distinct()
     return keyed(docs).dropDuplicates(ROW_KEY).join(first, ROW_KEY).select("document.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_links: bool) -> DataFrame:
     sketch = map_values(partial(_sketch, similarity), _SKETCH, whole_text()).alias("sketch")
     rows = checkpointed(docs.select("doc_id", *row_key(), sketch).select("doc_id", *ROW_KEY, "sketch.*"))
     texts = checkpointed(
         rows.where("n_shingles > 0")
         .groupBy(*_WORDS_KEY, "n_shingles", "signature")
-        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY)).alias("first"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(first_row().alias("first"), F.count("*").alias("copies"))
+        .select(*_WORDS_KEY, "signature", "first.*", "copies", F.monotonically_increasing_id().alias("node"), _load(block_texts))
     )
-    visits = _surviving_visits(texts, similarity, block_texts)
-    links = checkpointed(_verified_links(docs, visits, similarity))
+    candidates, measured = checkpointed_with(_with_buckets(texts, similarity), crowded=F.count_if("is_crowded"))
+    if measured["crowded"]:
+        placed = _in_blocks(candidates, find_cores(docs, candidates.where("is_crowded"), similarity, count_links))
+    else:
+        placed = candidates.withColumns({"core": F.lit(_NO_CORE), "block": F.col("home")})
+    tiles = _bucket_tiles(placed).union(_block_tiles(placed)) if measured["crowded"] else _bucket_tiles(placed)
+    visits = map_groups(tiles, "tile", partial(_prune_tiles, similarity), _VISIT, "side").distinct()
+    links = checkpointed(_verified_links(docs, visits, similarity).union(_core_links(placed)))
+    return _with_classes(rows, texts, links)
 
-    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.max("jaccard").alias("jaccard"))
-    linked = linked.join(connected_components(links.select("node", "root")), "node")
-    alike = side_table(
-        texts.join(linked, "node", "left")
-        .where("copies > 1 OR n_links > 0")
-        .select(
-            *_WORDS_KEY,
-            "first.doc_id",
-            *(f"first.{name}" for name in ROW_KEY),
-            F.coalesce("component", "node").alias("component"),
-            F.expr("coalesce(n_links, 0) + copies - 1 AS n_links"),
-            F.expr("if(copies > 1, 1D, jaccard) AS best_jaccard"),
-        )
-    )
-    firsts = alike.frame.groupBy("component").agg(
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", F.struct(*ROW_KEY).alias("key"))).alias("first")
-    )
-    classes = alike.frame.drop("doc_id", *ROW_KEY).join(alike.narrowed(firsts).joinable, "component")
-    return rows.join(alike.narrowed(classes).joinable, _WORDS_KEY, "left").select(
-        "doc_id",
-        *ROW_KEY,
-        F.coalesce("first.doc_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        "best_jaccard",
-        F.coalesce(F.col("first.key") == F.struct(*ROW_KEY), F.lit(True)).alias("is_first"),
-    )
 
+def _load(block_texts: int) -> Column:
+    """The share of a block that a text fills."""
+    return (F.greatest(F.lit(1.0), F.col("n_shingles") / _SHINGLES_PER_TEXT) / block_texts).alias("own_load")
 
-def _surviving_visits(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Each text that has a candidate left after pruning, once for every `other_block` that holds one."""
+
+def _with_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share any `buckets`, each a struct of its `load`, its key and its band."""
     band_bytes = BAND_VALUES * VALUE.itemsize
-    members = texts.select(
-        "node", "n_shingles", "signature", F.explode(F.lit(list(range(similarity.n_values // BAND_VALUES)))).alias("band")
-    ).select(
-        "node",
-        "band",
-        F.greatest(F.lit(1.0), F.col("n_shingles") / _SHINGLES_PER_TEXT).alias("weight"),
-        F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)).alias("bucket"),
-    )
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
-    shared = side_table(sizes.where("size > 1").select("bucket", (F.col("weight") / block_texts).alias("load")))
-    members = members.join(shared.joinable, "bucket")
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
+    members = texts.withColumn("band", F.explode(F.lit(list(range(similarity.n_values // BAND_VALUES)))))
+    members = members.select("node", "band", "own_load", bucket.alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("own_load").alias("load"))
+    members = members.join(side_table(sizes.where("size > 1").drop("size")).joinable, "bucket")
     buckets = members.groupBy("node").agg(F.collect_list(F.struct("load", "bucket", "band")).alias("buckets"))
     home = F.array_max("buckets")
-    block = F.xxhash64(home["bucket"], F.pmod("words_low", F.ceil(home["load"])))
-    placed = checkpointed(
-        texts.join(buckets, "node").select("*", "first.*", block.alias("block")).select(*_TEXT, "signature", "buckets")
-    )
+    return texts.join(buckets, "node").withColumns({"home": home["bucket"], "is_crowded": home["load"] > 1})
+
+
+def _in_blocks(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    housed = candidates.join(side_table(cores).joinable, "node", "left").withColumn("home", F.coalesce("core", "home"))
+    homes = housed.where("is_crowded").groupBy("home").agg(F.ceil(F.sum("own_load")).alias("n_blocks"))
+    block = F.xxhash64("home", F.pmod("words_low", F.col("n_blocks")))
+    return checkpointed(housed.join(side_table(homes).joinable, "home", "left").withColumn("block", block).fillna(_NO_CORE, "core"))
+
 
-    in_buckets = placed.select(*_TEXT, "signature", F.inline("buckets"))
-    by_bucket = in_buckets.where("load <= 1").withColumns({"tile": F.col("bucket"), "side": F.lit(_AMONG)})
-    crowds = in_buckets.where("load > 1").select("bucket", "block").distinct()
-    meetings = side_table(crowds.join(crowds.toDF("bucket", "other_block"), "bucket").drop("bucket").distinct())
-    by_blocks = placed.join(meetings.joinable, "block").withColumns({**_tile_of_blocks(), "band": F.lit(0)})
-    columns = ["tile", "side", "band", "signature", *_TEXT]
-    tiles = by_bucket.select(*columns).union(by_blocks.select(*columns))
-    schema = ", ".join(f"{name} bigint" for name in [*_TEXT, "other_block"])
-    return map_groups(tiles, "tile", partial(_prune_tiles, similarity), schema, "side").distinct()
+def _bucket_tiles(placed: DataFrame) -> DataFrame:
+    in_buckets = placed.select("*", F.inline("buckets")).where("load <= 1")
+    return in_buckets.withColumns({"tile": F.col("bucket"), "side": F.lit(_AMONG)}).select(*_TILE)
+
+
+def _block_tiles(placed: DataFrame) -> DataFrame:
+    """A tile for any two blocks that meet in a crowded bucket, unless they are of the same core."""
+    present = placed.select("block", "core", F.inline("buckets")).where("load > 1")
+    present = checkpointed(present.select("bucket", "core", "block").distinct())
+    others = present.toDF("bucket", "other_core", "other_block")
+    meetings = (
+        present.join(others.drop("other_block").distinct(), "bucket")
+        .where((F.col("core") != F.col("other_core")) | (F.col("core") == _NO_CORE))
+        .join(others, ["bucket", "other_core"])
+    )
+    tiles = placed.join(side_table(meetings.select("block", "other_block").distinct()).joinable, "block")
+    return tiles.withColumns({**_tile_of_blocks(), "band": F.lit(0)}).select(*_TILE)
 
 
 def _verified_links(docs: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked text: its links there, the best of them, and the `root` of its tree there."""
+    """Per tile and linked text: the `root` of its tree there, and its number of links there."""
     pinned = side_table(visits)
     wanted = docs.select(*row_key(), "text").join(pinned.joinable, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
     tiles = wanted.join(pinned.frame.hint("merge"), ROW_KEY).withColumns(_tile_of_blocks())
     tiles = tiles.select("tile", "side", "node", "copies", whole_text().alias("text"))
-    schema = "node bigint, root bigint, n_links bigint, jaccard double"
-    return map_groups(tiles, "tile", partial(_verify_tiles, similarity), schema, "side")
+    return map_groups(tiles, "tile", partial(_verify_tiles, similarity), _LINKS, "side")
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    members = placed.where(F.col("core") != _NO_CORE)
+    cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return members.join(cores, "core").selectExpr("node", "root", "rows - copies AS n_links")
+
+
+def _with_classes(rows: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = linked.join(connected_components(links.select("node", "root")), "node")
+    alike = texts.join(linked, "node", "left").where("copies > 1 OR n_links > 0")
+    alike = alike.withColumns(
+        {"component": F.coalesce("component", "node"), "n_links": F.expr("coalesce(n_links, 0) + copies - 1")}
+    )
+    alike = side_table(alike.select(*_WORDS_KEY, "doc_id", *ROW_KEY, "component", "n_links"))
+    firsts = alike.frame.groupBy("component").agg(first_row().alias("first"))
+    classes = alike.frame.drop("doc_id", *ROW_KEY).join(alike.narrowed(firsts).joinable, "component")
+    return rows.join(alike.narrowed(classes).joinable, _WORDS_KEY, "left").select(
+        "doc_id",
+        *ROW_KEY,
+        F.coalesce("first.doc_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.isnull("first") | is_row("first")).alias("is_first"),
+    )
 
 
 def _tile_of_blocks() -> dict[str, Column]:
@@ -183,8 +205,10 @@ def _prune_tiles(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator[pa.R
     band, least_agreeing = tiles["band"].to_numpy(), similarity.least_agreeing()
     band_keys = values.view(np.uint64).T.copy()
     blocks, block = np.unique(tiles["block"].to_numpy(), return_inverse=True)
-    visits = []
+    core, visits = tiles["core"].to_numpy(), []
     for left, right in _pairs(tiles):
+        is_open = (core[left] != core[right]) | (core[left] == _NO_CORE)
+        left, right = left[is_open], right[is_open]
         # A pair that shares several buckets is left to the first of them.
         for earlier, keys in enumerate(band_keys[: band[left].max(initial=0)]):
             new = np.flatnonzero((keys[left] != keys[right]) | (band[left] <= earlier))
@@ -202,7 +226,7 @@ def _verify_tiles(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[pa.
         yield _summarise_links(tiles, *_links(similarity, tiles))
 
 
-def _links(similarity: Similarity, tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _links(similarity: Similarity, tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = shingles(tiles["text"], similarity.shingle_words)
     values, least_agreeing = signatures(hashes, counts, similarity.n_values), similarity.least_agreeing()
     left, right = np.hstack([prune(values, left, right, least_agreeing) for left, right in _pairs(tiles)])
@@ -213,16 +237,12 @@ def _links(similarity: Similarity, tiles: pa.RecordBatch) -> tuple[np.ndarray, n
         one, other = left[first:last] - start, right[first:last] - start
         jaccard[first:last] = shared[one, other] / (sizes[one] + sizes[other] - shared[one, other])
     linked = jaccard >= similarity.threshold
-    return left[linked], right[linked], jaccard[linked]
+    return left[linked], right[linked]
 
 
-def _summarise_links(tiles: pa.RecordBatch, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> pa.RecordBatch:
+def _summarise_links(tiles: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     node, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
-    n_links, best = np.zeros(len(node), np.int64), np.zeros(len(node))
-    for one, other in ((left, right), (right, left)):
-        np.add.at(n_links, one, copies[other])
-        np.maximum.at(best, one, jaccard)
-    tree, least = local_roots(len(node), left, right), node.copy()
+    n_links, tree, least = np.zeros_like(copies), local_roots(len(node), left, right), node.copy()
+    np.add.at(n_links, np.r_[left, right], copies[np.r_[right, left]])
     np.minimum.at(least, tree, node)
-    found = {"node": node, "root": least[tree], "n_links": n_links, "jaccard": best}
-    return pa.record_batch(found).filter(n_links > 0)
+    return pa.record_batch({"node": node, "root": least[tree], "n_links": n_links}).filter(n_links > 0)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickmill.llm import jaccard
 from clickmill.llm.components import connected_components, local_roots
 from clickmill.llm.jaccard import drop_near_duplicates, jaccard_join
 from clickmill.llm.minhash import Similarity, prune, shingles, signatures
@@ -16,15 +17,15 @@ from tests.support import frame, ordered, rows_of
 def all_pairs(rows, threshold=0.8, width=5):
     words = [words_of(text) for _, text in rows]
     sets = [{tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))} for own in words]
-    links, classes = [[] for _ in rows], [{number} for number in range(len(rows))]
+    links, classes = [0] * len(rows), [{number} for number in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
-        if sets[one] and (jaccard := len(sets[one] & sets[other]) / len(sets[one] | sets[other])) >= threshold:
-            links[one].append(jaccard)
-            links[other].append(jaccard)
+        if sets[one] and len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= threshold:
+            links[one] += 1
+            links[other] += 1
             for member in (joined := classes[one] | classes[other]):
                 classes[member] = joined
     names = [min((rows[member][0] for member in own if rows[member][0] is not None), default=None) for own in classes]
-    return ordered((row[0], name, len(own), max(own, default=None)) for row, name, own in zip(rows, names, links))
+    return ordered((row[0], name, own) for row, name, own in zip(rows, names, links))
 
 
 def awkward_rows():
@@ -63,6 +64,18 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert rows_of(kept, "doc_id", "text") == ordered([rows[1], *rows[4:]])
 
 
+def test_a_crowd_keeps_the_classes_of_all_pairs_when_no_links_are_counted(spark):
+    rows = awkward_rows()
+    kept = rows_of(drop_near_duplicates(documents(spark, rows), block_texts=8), "doc_id")
+    assert kept == ordered([*{(name,) for _, name, _ in all_pairs(rows)}, (1001,)])
+
+
+def test_the_pairs_of_a_tight_crowd_are_counted_without_comparing_any(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "jaccard_matrix", None)
+    rows = [f"{prose(100, 1)} page {number} {prose(100, 2)}" for number in range(3000)]
+    assert rows_of(jaccard_join(documents(spark, rows))) == [(number, 0, 2999) for number in range(3000)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
