@@ -20,7 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.batches import SLICE_BYTES, group_bounds, map_groups, map_values, owners, runs, split_words
-from clickmill.llm.documents import ROW_KEY, WORD_CHARACTER, keyed, rewritten, row_key, whole_text, word_count
+from clickmill.llm.documents import (
+    ROW_KEY,
+    WORD_CHARACTER,
+    first_row,
+    is_row,
+    keyed,
+    rewritten,
+    row_key,
+    whole_text,
+    word_count,
+)
 from clickmill.operators.joins import SideTable, side_table
 from clickmill.storage import checkpointed, checkpointed_with
 
@@ -35,8 +45,8 @@ _PLACE = ["doc_id", *ROW_KEY, "line_no"]
 class TemplateTree:
     """A template keeps the `depth` leading tokens of a line and at least the share `similarity` of the others.
 
-    It recurs if `min_docs` documents hold it. With `spare_originals`, the first of them keeps its lines if such
-    lines are most of its words: it is then the original of a copied text, which would otherwise vanish.
+    It recurs if `min_docs` documents hold it. With `spare_originals`, the first of them keeps such lines if
+    they have more words than it would have left: it is then the original of a copied text, which must not vanish.
     """
 
     depth: int = 2
@@ -68,10 +78,9 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_b
     parsed = checkpointed(parsed.withColumn("template_key", F.xxhash64("template")))
 
     holders = parsed.select("template_key", "doc_id", *ROW_KEY).distinct().groupBy("template_key")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY))[ROW_KEY[0]]
-    counted = holders.agg(F.count("*").alias("n_docs"), first.alias("first"))
+    counted = holders.agg(F.count("*").alias("n_docs"), first_row().alias("first"))
     recurring = parsed.join(side_table(counted.where(F.col("n_docs") >= tree.min_docs)).joinable, "template_key")
-    return recurring.select(*_PLACE, "template", "n_docs", (F.col("first") == F.col(ROW_KEY[0])).alias("is_first"))
+    return recurring.select(*_PLACE, "template", "n_docs", is_row("first").alias("is_first"))
 
 
 def dedup_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_bytes: int = LEAF_BYTES) -> DataFrame:
@@ -96,15 +105,17 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int) -> DataFrame:
     found = recurring_lines(docs, tree, leaf_bytes)
-    own_words = F.when(F.col("is_first") & F.lit(tree.spare_originals), F.size(F.split("template", " ")))
-    found = side_table(found.select(*ROW_KEY, "line_no", own_words.alias("own_words")).distinct())
+    n_words = F.size(F.split("template", " ")).alias("n_words")
+    found = side_table(found.select(*ROW_KEY, "line_no", "is_first", n_words).distinct())
     per_document = found.frame.groupBy(*ROW_KEY).agg(
         F.collect_list("line_no").alias("recurring"),
-        F.collect_list(F.when(F.isnull("own_words"), F.col("line_no"))).alias("borrowed"),
-        F.sum("own_words").alias("own_words"),
+        F.collect_list(F.when(~F.col("is_first"), F.col("line_no"))).alias("borrowed"),
+        F.sum("n_words").alias("recurring_words"),
+        F.sum(F.when(F.col("is_first"), F.col("n_words"))).alias("own_words"),
     )
     text = F.col("document.text")
-    is_original = F.isnotnull("own_words") & (2 * F.col("own_words") > word_count(text))
+    words_left = word_count(text) - F.col("recurring_words")
+    is_original = F.lit(tree.spare_originals) & F.isnotnull("own_words") & (F.col("own_words") > words_left)
     dropped = F.array_sort(F.when(is_original, F.col("borrowed")).otherwise(F.col("recurring")))
 
     def remaining(lines: Column) -> Column:

@@ -75,5 +75,12 @@ def test_the_original_of_a_copied_text_is_spared_but_its_boilerplate_is_not(spar
     assert rows_of(kept, "doc_id", "text", "n_chars") == [(doc_id, text, len(text or "")) for doc_id, text in expected]
 
 
+def test_a_copied_text_outlives_boilerplate_that_is_longer_than_itself(spark):
+    footer, copied = prose(90, 1), prose(20, 2)
+    texts = [f"{prose(200, 10 + number)}\n{footer}" for number in range(2)] + [f"{copied}\n{footer}"] * 5
+    kept = drop_recurring_lines(documents(spark, texts), TemplateTree(spare_originals=True))
+    assert rows_of(kept, "doc_id", "text") == [(0, prose(200, 10)), (1, prose(200, 11)), (2, copied)]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
