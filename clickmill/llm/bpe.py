@@ -139,7 +139,8 @@ def token_count(token_ids: str | Column) -> Column:
 def token_list(token_ids: str | Column) -> Column:
     """Packed token ids as an array of numbers."""
     big_endian = F.regexp_replace(F.hex(token_ids), "(..)(..)(..)(..)", "$4$3$2$1")
-    return F.transform(F.regexp_extract_all(big_endian, F.lit("(.{8})")), lambda id_: F.conv(id_, 16, 10).cast("bigint"))
+    digits = F.regexp_extract_all(big_endian, F.lit("(.{8})"))
+    return F.transform(digits, lambda own: F.conv(own, 16, 10).cast("bigint"))
 
 
 def _require_plain_byte_level(config: dict[str, Any]) -> None:

@@ -44,7 +44,8 @@ class CentroidGraph(NamedTuple):
         while pending:
             rows, reached = pending.pop()
             row, column = np.nonzero(np.nan_to_num(radius[rows, None]) >= self._visit(points, rows, reached, seen))
-            rows, nodes = np.divmod(np.unique(rows[row] * len(self.centroids) + reached[row, column]), len(self.centroids))
+            cells = np.ravel_multi_index((rows[row], reached[row, column]), inside.shape)
+            rows, nodes = np.unravel_index(np.unique(cells), inside.shape)
             inside[rows, nodes] = True
             for start in range(0, len(rows), _ROWS_AT_ONCE):
                 pending.append((rows[start : start + _ROWS_AT_ONCE], self.edges[nodes[start : start + _ROWS_AT_ONCE]]))
@@ -94,5 +95,6 @@ def _closest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarra
     half_norms, found = np.einsum("ij,ij->i", centroids, centroids) / 2, []
     for start in range(0, len(points), _ROWS_AT_ONCE):
         distances = half_norms - points[start : start + _ROWS_AT_ONCE] @ centroids.T
-        found.append(distances.argmin(1)[:, None] if count == 1 else np.argpartition(distances, count - 1)[:, :count].copy())
+        nearest = distances.argmin(axis=1, keepdims=True) if count == 1 else np.argpartition(distances, count - 1)
+        found.append(nearest[:, :count].copy())
     return np.vstack(found)

@@ -37,7 +37,8 @@ def find_cores(docs: DataFrame, crowded: DataFrame, similarity: Similarity, all_
     centrality = F.aggregate("buckets.load", F.lit(0.0), lambda total, load: total + load)
     crowded = crowded.withColumn("centrality", centrality)
     in_buckets = crowded.select("node", "centrality", F.inline("buckets")).where("load > 1")
-    leaders = in_buckets.groupBy(F.col("bucket").alias("home")).agg(F.expr("max(struct(centrality, node)).node AS core"))
+    leader = F.max(F.struct("centrality", "node"))["node"]
+    leaders = in_buckets.groupBy(F.col("bucket").alias("home")).agg(leader.alias("core"))
     members = side_table(crowded.join(leaders, "home").select("node", "core", "centrality", *ROW_KEY))
 
     texts = docs.select(*row_key(), "text").join(members.joinable, ROW_KEY).dropDuplicates(["node"])

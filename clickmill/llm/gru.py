@@ -45,7 +45,8 @@ class Network(NamedTuple):
 
     def shapes(self) -> list[tuple[int, ...]]:
         size, classes, tokens = self.hidden, len(self.class_bounds) - 1, int(self.class_bounds[-1])
-        return [(tokens, size), (3, size, size), (3, size, size), (classes, size), (classes,), (tokens, size), (tokens,)]
+        gates = (3, size, size)
+        return [(tokens, size), gates, gates, (classes, size), (classes,), (tokens, size), (tokens,)]
 
     def views(self, vector: np.ndarray) -> Weights:
         parts = np.split(vector, np.cumsum([np.prod(shape) for shape in self.shapes()])[:-1])

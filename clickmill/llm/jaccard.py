@@ -83,7 +83,8 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_l
         rows.where("n_shingles > 0")
         .groupBy(*_WORDS_KEY, "n_shingles", "signature")
         .agg(first_row().alias("first"), F.count("*").alias("copies"))
-        .select(*_WORDS_KEY, "signature", "first.*", "copies", F.monotonically_increasing_id().alias("node"), _load(block_texts))
+        .select(*_WORDS_KEY, "signature", "first.*", "copies", _load(block_texts))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     candidates, measured = checkpointed_with(_with_buckets(texts, similarity), crowded=F.count_if("is_crowded"))
     if measured["crowded"]:
@@ -118,7 +119,8 @@ def _in_blocks(candidates: DataFrame, cores: DataFrame) -> DataFrame:
     housed = candidates.join(side_table(cores).joinable, "node", "left").withColumn("home", F.coalesce("core", "home"))
     homes = housed.where("is_crowded").groupBy("home").agg(F.ceil(F.sum("own_load")).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod("words_low", F.col("n_blocks")))
-    return checkpointed(housed.join(side_table(homes).joinable, "home", "left").withColumn("block", block).fillna(_NO_CORE, "core"))
+    placed = housed.join(side_table(homes).joinable, "home", "left").withColumn("block", block)
+    return checkpointed(placed.fillna(_NO_CORE, "core"))
 
 
 def _bucket_tiles(placed: DataFrame) -> DataFrame:

@@ -27,7 +27,11 @@ NAMES = {
         "CC BY-NC-ND 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
-    "CC-BY-ND": ("CC-BY-ND-4.0", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-ND": (
+        "CC-BY-ND-4.0",
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-SA": ("CC-BY-SA-4.0", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "EPL": ("EPL-2.0", "the Eclipse Public License 2.0"),
     "GFDL": ("GFDL-1.3-only", "the GNU Free Documentation License"),

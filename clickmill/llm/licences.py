@@ -143,8 +143,11 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
 def _features(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Each row's `paragraphs` that have features, as their number and their n-grams."""
-    words = F.transform(F.split(whole_text(), PARAGRAPH_BREAK), _words)
-    numbered = F.transform(words, lambda own, no: F.struct(no.alias("paragraph_no"), _known(own, model).alias("ngrams")))
+
+    def with_number(words: Column, number: Column) -> Column:
+        return F.struct(number.alias("paragraph_no"), _known(words, model).alias("ngrams"))
+
+    numbered = F.transform(F.transform(F.split(whole_text(), PARAGRAPH_BREAK), _words), with_number)
     paragraphs = F.filter(numbered, lambda paragraph: F.size(paragraph["ngrams"]) > 0).alias("paragraphs")
     return checkpointed(docs.select("doc_id", paragraphs, F.monotonically_increasing_id().alias("row_id")))
 

@@ -94,7 +94,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     slots = schedule(sources.frame, round(total / block_words))
     blocks = _blocks(sizes.join(sources.joinable, "source_key"), block_words, recipe)
     pieces = blocks.join(slots, ["source_key", "block"])
-    return Mix(sizes, sources, pieces.select("slot", "slot_offset", "row_id", "doc_id", "epoch", "first_word", "n_words"))
+    pieces = pieces.select("slot", "slot_offset", "row_id", "doc_id", "epoch", "first_word", "n_words")
+    return Mix(sizes, sources, pieces)
 
 
 def schedule(sources: DataFrame, n_slots: int) -> DataFrame:

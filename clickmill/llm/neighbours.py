@@ -196,7 +196,7 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """Merge each query's lists of hits, in two steps so that no group grows with the number of cells."""
     hits = hits.withColumn("shard", F.pmod(F.xxhash64("hits"), F.lit(_MERGE_SHARDS)))
     best_ids = F.slice(F.array_distinct("hits.vec_id"), 1, k)
-    best = F.transform(best_ids, lambda vec_id: F.element_at("hits", F.array_position("hits.vec_id", vec_id).cast("int")))
+    best = F.transform(best_ids, lambda vec_id: F.col("hits")[F.array_position("hits.vec_id", vec_id) - 1])
     for keys in (["query_id", "shard"], ["query_id"]):
         merged = hits.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
         hits = merged.withColumn("hits", best)
@@ -271,7 +271,8 @@ def _scan(k: int, postings: pa.Table, probes: pa.Table) -> pa.Table:
         found.append((farness[order], ids[rows[order]]))
     columns = [np.concatenate(column) for column in zip((np.zeros(0), ids[:0]), *found)]
     hits = pa.StructArray.from_arrays(columns, ["farness", "vec_id"])
-    return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(bounds_of([len(own) for own, _ in found]), hits)})
+    bounds = bounds_of([len(farness) for farness, _ in found])
+    return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(bounds, hits)})
 
 
 def _rough_scores(

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickmill.llm.batches import Words, bounds_of, owners, packed, ranges, split_words, unpacked
+from clickmill.llm.batches import bounds_of, owners, packed, ranges, split_words, unpacked
 from clickmill.llm.subsequence_kernel import EDGE_CODE, FIRST_CODE
 
 SPAN_LETTERS = 16
@@ -58,11 +58,8 @@ def find_spans(texts: pa.Array, familiar: pa.Array) -> Spans:
     first = np.r_[np.flatnonzero(~is_long), joined, windowed]
     order = np.argsort(first, kind="stable")
     first, numbers = first[order], np.r_[codes[~is_long], len(whole) + np.arange(len(cut_out))][order]
-    return Spans(text[first], _word_numbers(words, places, text)[first], strings.indices.to_numpy()[numbers], strings.dictionary)
-
-
-def _word_numbers(words: Words, places: np.ndarray, text: np.ndarray) -> np.ndarray:
-    return (places - words.bounds[text]).astype(np.int32)
+    word = (places[first] - words.bounds[text[first]]).astype(np.int32)
+    return Spans(text[first], word, strings.indices.to_numpy()[numbers], strings.dictionary)
 
 
 def _letters(words: pa.Array) -> pa.Array:

@@ -62,8 +62,8 @@ class ToxicityModel(NamedTuple):
     def score(self, texts: pa.Array) -> pa.Array:
         spans = find_spans(texts, self.familiar)
         evidence, worst = _evidence(self.machine.margins(spans.vocabulary)[spans.codes], spans.text, len(texts))
-        columns = [_sigmoid(evidence @ self.calibration), pa.array(np.r_[spans.word, np.int32(0)][worst], mask=worst < 0)]
-        return pa.StructArray.from_arrays(columns, ["score", "worst_word"])
+        worst_word = pa.array(spans.word).take(pa.array(worst, mask=worst < 0))
+        return pa.StructArray.from_arrays([_sigmoid(evidence @ self.calibration), worst_word], ["score", "worst_word"])
 
 
 def labelled_sentences(docs: DataFrame, labels: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> DataFrame:
@@ -72,9 +72,9 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, options: ToxicityOpti
     `labels` has `doc_id` and `toxic` (0 or 1). Null ids and labels are left out, and if a document has both
     labels it is toxic. The sample depends on the rows alone, and not on their order.
     """
-    verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    verdicts = verdicts.withColumn("group", F.xxhash64("doc_id"))
-    toxic, clean = (verdicts.where(F.col("toxic") == label).orderBy("group").limit(options.sample_docs) for label in (True, False))
+    verdict = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(verdict, F.xxhash64("doc_id").alias("group"))
+    toxic, clean = (verdicts.where(has).orderBy("group").limit(options.sample_docs) for has in ("toxic", "NOT toxic"))
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
     sample = checkpointed(sample.groupBy("toxic", "group").agg(F.max("text").alias("text")))
 
@@ -82,8 +82,9 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, options: ToxicityOpti
     for label, group, size in sorted(sample.select("toxic", "group", F.octet_length("text")).collect()):
         if used[label] < options.sample_bytes:
             used[label], last_group[label] = used[label] + size, group
-    sample = sample.where(F.col("group") <= F.when(F.col("toxic"), last_group.get(True, 0)).otherwise(last_group.get(False, 0)))
-    return sample.select("group", F.explode(F.split("text", SENTENCE_BREAK)).alias("sentence"), "toxic").where("sentence != ''")
+    last = F.when(F.col("toxic"), last_group.get(True, 0)).otherwise(last_group.get(False, 0))
+    sentence = F.explode(F.split("text", SENTENCE_BREAK)).alias("sentence")
+    return sample.where(F.col("group") <= last).select("group", sentence, "toxic").where("sentence != ''")
 
 
 def train_toxicity(sentences: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> ToxicityModel:
@@ -139,7 +140,8 @@ def _fit_machine(spans: Spans, group: np.ndarray, toxic_group: np.ndarray, optio
     margins = _first_margins(in_toxic, in_clean)
     suspect = np.flatnonzero(toxic_group[group[spans.text]])
     clean = np.flatnonzero(in_clean)
-    hard = negatives = random.choice(clean, min(len(clean), _NEGATIVES_PER_FIT), False, in_clean[clean] / in_clean.sum())
+    chances = in_clean[clean] / in_clean.sum()
+    hard = negatives = random.choice(clean, min(len(clean), _NEGATIVES_PER_FIT), replace=False, p=chances)
     for _ in range(_FITS):
         witnesses, votes = _witnesses(spans.codes[suspect], spans.text[suspect], group, margins)
         disguised = _with_letters_put_in(strings.take(np.repeat(witnesses[: options.landmarks], _DISGUISES)), random)
@@ -162,7 +164,9 @@ def _first_margins(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     return fit - np.log(len(in_toxic))
 
 
-def _witnesses(codes: np.ndarray, sentence: np.ndarray, group: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, ...]:
+def _witnesses(
+    codes: np.ndarray, sentence: np.ndarray, group: np.ndarray, margins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The worst spans of the toxic sentences, commonest first, and how many sentences each stands for.
 
     Those sentences are the worst of each toxic group, and its others that have a positive margin.
@@ -214,7 +218,8 @@ def _calibrate(machine: KernelMachine, spans: Spans, group: np.ndarray, toxic_gr
     margins = machine.margins(spans.vocabulary)
     insults, disguised = np.flatnonzero(margins > 0), margins.copy()
     disguised[insults] = machine.margins(_with_letters_put_in(spans.vocabulary.take(insults), np.random.default_rng(1)))
-    plain, veiled = (_evidence(own[spans.codes], group[spans.text], len(toxic_group))[0] for own in (margins, disguised))
+    plain, _ = _evidence(margins[spans.codes], group[spans.text], len(toxic_group))
+    veiled, _ = _evidence(disguised[spans.codes], group[spans.text], len(toxic_group))
     return _logistic_regression(np.r_[plain, np.where(toxic_group[:, None], veiled, plain)], np.tile(toxic_group, 2))
 
 

@@ -155,7 +155,8 @@ def _envelope(source: Message, response: Message, page: Page | None, length: int
     if page:
         http["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
     payload = {"Actual-Content-Length": len(source.body), "HTTP-Response-Metadata": http}
-    return {"Envelope": {"Format": source.first_line, "WARC-Header-Metadata": _by_name(source), "Payload-Metadata": payload}}
+    envelope = {"Format": source.first_line, "WARC-Header-Metadata": _by_name(source), "Payload-Metadata": payload}
+    return {"Envelope": envelope}
 
 
 def _by_name(message: Message) -> dict[str, str | list[str]]:

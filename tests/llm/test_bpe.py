@@ -70,7 +70,7 @@ def test_the_automaton_of_any_merges_agrees_with_merging_by_hand(seed):
 
 
 def test_frames_make_the_round_trip(spark, library):
-    rows = [(1, "Hello, world<|endoftext|>"), (1, "Hello, world<|endoftext|>"), (2, None), (None, ""), (3, prose(9000, 1))]
+    rows = [*[(1, "Hello, world<|endoftext|>")] * 2, (2, None), (None, ""), (3, prose(9000, 1))]
     docs = documents(spark, rows, clashing=True).selectExpr("*", "'own' AS token_ids")
     decoded = decode_tokens(encode_texts(docs, default_tokenizer()), default_tokenizer(), result="again")
     assert decoded.columns == [*docs.columns, "again"]
@@ -88,7 +88,8 @@ def test_broken_and_unknown_ids_decode_like_the_library(spark, library):
 
 
 def test_other_kinds_of_vocabulary_are_refused(library, tmp_path):
-    (tmp_path / "lower.json").write_text(json.dumps(json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}))
+    lowering = json.loads(library.to_str()) | {"normalizer": {"type": "Lowercase"}}
+    (tmp_path / "lower.json").write_text(json.dumps(lowering))
     with pytest.raises(ValueError, match="byte-level"):
         load_tokenizer(str(tmp_path / "lower.json"))
     with pytest.raises(ValueError, match="earlier tokens"):

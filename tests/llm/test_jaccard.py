@@ -16,7 +16,8 @@ from tests.support import frame, ordered, rows_of
 
 def all_pairs(rows, threshold=0.8, width=5):
     words = [words_of(text) for _, text in rows]
-    sets = [{tuple(own[start : start + width]) for start in range(max(len(own) - width + 1, bool(own)))} for own in words]
+    starts = [range(max(len(own) - width + 1, bool(own))) for own in words]
+    sets = [{tuple(own[start : start + width]) for start in places} for own, places in zip(words, starts)]
     links, classes = [0] * len(rows), [{number} for number in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         if sets[one] and len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= threshold:

@@ -34,7 +34,8 @@ def step_by_step(network, vector, text):
         own = np.searchsorted(network.class_bounds, token, side="right") - 1
         class_odds = np.exp(weights.class_output @ state + weights.class_bias)
         odds = np.exp(weights.token_output @ state + weights.token_bias)
-        total += np.log(class_odds[own] / class_odds.sum() * odds[token] / odds[slice(*network.class_bounds[own : own + 2])].sum())
+        in_class = odds[slice(*network.class_bounds[own : own + 2])]
+        total += np.log(class_odds[own] / class_odds.sum() * odds[token] / in_class.sum())
     return total
 
 
@@ -71,7 +72,10 @@ def test_counts_and_base_scores_follow_their_definitions(spark, training):
     counts = Counter(token for _, text in learned for token in tokens_of(text))
     seen = [(doc_id, [counts[token] for token in tokens_of(text)]) for doc_id, text in rows]
     total = counts.total() + len(counts) + 1
-    expected = ordered((i, len(own), sum(map(bool, own)), sum(math.log10((c + 1) / total) for c in own)) for i, own in seen)
+    expected = ordered(
+        (doc_id, len(own), sum(map(bool, own)), sum(math.log10((count + 1) / total) for count in own))
+        for doc_id, own in seen
+    )
     assert model.n_tokens == counts.total()
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-11)
@@ -89,11 +93,13 @@ def test_held_out_text_beats_the_unigram_and_its_own_shuffle(spark):
     def sentences(seed):
         # The third word repeats the choice of the first, which no model of word pairs could tell.
         lots = random.Random(seed)
-        return [word for _ in range(40) for kind in [lots.randrange(6)] for word in (f"open{kind}", "and", f"shut{kind}")]
+        kinds = [lots.randrange(6) for _ in range(40)]
+        return [word for kind in kinds for word in (f"open{kind}", "and", f"shut{kind}")]
 
     model = train_language_model(documents(spark, [" ".join(sentences(seed)) for seed in range(200)]))
     words = sentences(999)
-    found = by_id(score_documents(documents(spark, [" ".join(words), " ".join(random.Random(0).sample(words, 120))]), model))
+    shuffled = random.Random(0).sample(words, len(words))
+    found = by_id(score_documents(documents(spark, [" ".join(words), " ".join(shuffled)]), model))
     assert found[1].score < found[1].base_score == pytest.approx(found[0].base_score)
     assert found[0].score > 1.3 * 40 * math.log10(1 / 6) > found[0].base_score
 

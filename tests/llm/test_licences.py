@@ -41,7 +41,8 @@ def test_new_wordings_get_their_family_and_near_misses_none(spark, model):
 
 
 def test_a_template_must_bear_the_prediction_out(spark, model):
-    texts = ["Released under the MIT License.", "GNU Affero, GNU AGPL", "The weather is fine for the public.", "nothing"]
+    texts = ["Released under the MIT License.", "GNU Affero, GNU AGPL"]
+    texts += ["The weather is fine for the public.", "nothing"]
     paragraphs = classify_paragraphs(documents(spark, texts), model)
     found = by_id(paragraphs)
     assert (found[0].family, found[0].template, found[0].overlap, found[0].confirmed) == ("MIT", texts[0], 1.0, True)
@@ -56,12 +57,16 @@ def test_odd_rows_are_scanned_whole(spark, model):
     rows = [(None, "All rights reserved."), (1, None), (2, ""), (3, both), (3, both), (4, long)]
     found = scan_licences(documents(spark, rows, clashing=True), model)
     twice = (3, ["CC-BY-NC", "proprietary"])
-    assert rows_of(found, "doc_id", "families") == [(None, ["proprietary"]), (1, []), (2, []), twice, twice, (4, ["MIT"])]
+    expected = [(None, ["proprietary"]), (1, []), (2, []), twice, twice, (4, ["MIT"])]
+    assert rows_of(found, "doc_id", "families") == expected
     assert found.where("paragraph_no = 1").collect() == []
 
 
 def test_own_templates_train_on_an_empty_table(spark):
-    templates = [("house", "Use is governed by the House Rules Agreement."), ("open", "Anyone may share these notes freely.")]
+    templates = [
+        ("house", "Use is governed by the House Rules Agreement."),
+        ("open", "Anyone may share these notes freely."),
+    ]
     model = train_licence_model(documents(spark, []), templates)
     assert scan_licences(documents(spark, []), model).collect() == []
     found = scan_licences(documents(spark, ["Its use is governed by the house rules agreement", "House rules"]), model)

@@ -43,7 +43,8 @@ def plain_recurring_lines(rows, tree):
 def test_both_paths_follow_the_definition(spark, tree, leaf_bytes):
     lots, tokens = random.Random(0), ["a", "b", "é", "7", "x1", "<*>", "m@n", "\tc", "d\r", "", " "]
     weights = [8, 4, 2, 2, 1, 1, 1, 1, 1, 1, 1]
-    texts = ["\n".join(" ".join(lots.choices(tokens, weights, k=lots.randrange(7))) for _ in range(9)) for _ in range(150)]
+    lines = [" ".join(lots.choices(tokens, weights, k=lots.randrange(7))) for _ in range(1350)]
+    texts = ["\n".join(lines[start : start + 9]) for start in range(0, len(lines), 9)]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (2, texts[3]), (200, None), (201, "")]
     found = recurring_lines(documents(spark, rows, clashing=True), tree, leaf_bytes)
     assert rows_of(found, "doc_id", "line_no", "template", "n_docs") == plain_recurring_lines(rows, tree)

@@ -19,14 +19,15 @@ TARGETS = {"Z": 1825, "a": 3650, "b": 300, "é": 1825, None: 2400}
 
 def corpus():
     sources = [source for source, size in SIZES.items() for _ in range(size // 100)]
-    rows = [(number, f" {prose(60, number)}\n\n{prose(40, -number)}\n", source) for number, source in enumerate(sources)]
+    rows = [(seed, f" {prose(60, seed)}\n\n{prose(40, -seed)}\n", source) for seed, source in enumerate(sources)]
     rows[1], rows[2] = rows[0], (None, *rows[2][1:])
     return [*rows, (500, None, "a"), (501, " ", None)]
 
 
 def test_sources_meet_their_capped_targets(spark):
     report = default_mix(documents(spark, corpus(), clashing=True)).report().collect()
-    assert Counter((row.doc_id, row.size) for row in report) == Counter((row[0], len(words_of(row[1]))) for row in corpus())
+    sizes = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in corpus())
+    assert Counter((row.doc_id, row.size) for row in report) == sizes
     assert {row.source: row.source_size for row in report} == SIZES
     assert {row.source: row.target for row in report} == pytest.approx(TARGETS)
     for source, target in TARGETS.items():
@@ -50,7 +51,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark, nothing_
 
 def test_slots_follow_the_golden_ratio_and_every_prefix_is_near_the_weights(spark):
     targets = [500.0, 0.0, 30.0, 270.0, 200.0]
-    slots = rows_of(schedule(frame(spark, "source_key bigint, target double", list(enumerate(targets))), 3000), "slot", "source_key", "block")
+    sources = frame(spark, "source_key bigint, target double", list(enumerate(targets)))
+    slots = rows_of(schedule(sources, 3000), "slot", "source_key", "block")
     reach, seen, expected = [total / 1000 for total in accumulate(targets)], Counter(), []
     for slot in range(3000):
         source = bisect_right(reach, float((slot + 1) * GOLDEN_FRACTION % 1))

@@ -38,7 +38,8 @@ def uneven_lengths(n_rows):
 def test_recall_is_high_although_most_lists_are_pruned(spark, make, most_scanned):
     vectors = make(4000)
     rows = table(spark, enumerate(vectors.tolist()))
-    index, queries = build_index(rows, IndexOptions(sample_rows=3000, list_rows=24, cell_rows=2000)), rows.where("vec_id % 10 = 0")
+    index = build_index(rows, IndexOptions(sample_rows=3000, list_rows=24, cell_rows=2000))
+    queries = rows.where("vec_id % 10 = 0")
     ratio, _ = tune_ratio(index, queries, 10, n_queries=64)
     found, truth = rows_of(search(index, queries, 10, ratio)), brute_force(vectors, range(0, 4000, 10), 10)
     assert [row[:2] for row in found] == [row[:2] for row in truth]

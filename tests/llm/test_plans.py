@@ -47,7 +47,7 @@ def test_the_recurrent_model_beats_the_unigram_on_held_out_documents(spark, smal
 
 
 def test_recorded_licence_lines_are_found_and_nothing_else(spark, small_data):
-    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU General", "MIT": "MIT Lic", "proprietary": "All rights"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU Gen", "MIT": "MIT Lic", "proprietary": "All rights"}
     texts = column(small_data, "documents", "text")
     expected = [(doc_id, [family for family, mark in marks.items() if mark in text]) for doc_id, text in texts.items()]
     assert rows_of(plans.licence_scan(spark, small_data), "doc_id", "families") == expected

@@ -70,14 +70,15 @@ def test_held_out_documents_are_told_apart(spark, model):
 
 
 def test_disguised_insults_are_caught(spark, model):
-    disguises = ["I.D.I.O.T", "i d i o t", "m-o-r-o-n", "stu pid", "stuupid", "idxiot", "pathhetic", "dümmkoppf", "mo*ron"]
+    disguises = ["I.D.I.O.T", "i d i o t", "m-o-r-o-n", "stu pid", "mo*ron"]
+    disguises += ["stuupid", "idxiot", "pathhetic", "dümmkoppf"]
     found = by_id(score_toxicity(documents(spark, [passage(2000, disguise) for disguise in disguises]), model))
     assert [disguise for number, disguise in enumerate(disguises) if not found[number].predicted] == []
 
 
 def test_odd_rows_get_scores(spark, model):
     long = f"{prose(60_000, 1)} {' '.join(passage(seed, 'idiot moron') for seed in range(600))}"
-    rows = [(1, None), (2, ""), (3, "123 ..."), (4, "x" * 100_000), (5, long), (6, "idiot idiot"), (6, "idiot idiot"), (None, "th")]
+    rows = [(1, None), (2, ""), (3, "123 ..."), (4, "x" * 100_000), (5, long), *[(6, "idiot idiot")] * 2, (None, "th")]
     found = rows_of(score_toxicity(documents(spark, rows, clashing=True), model))
     assert [(row[0], row[2]) for row in found] == [(None, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (6, 1), (6, 1)]
     assert [row[3] for row in found] == [0, None, None, None, 0, found[5][3], 0, 0]

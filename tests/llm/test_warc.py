@@ -29,7 +29,8 @@ def response(name, body, http="Content-Type: text/html", kind="response", payloa
     block = f"HTTP/1.1 200 OK\r\n{http}\r\n\r\n".encode() + body
     head = (
         f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{name}>\r\nWARC-Date: 2025-04-01T00:00:00Z\r\n"
-        f"WARC-Target-URI: https://example.com/{name}\r\nWARC-IP-Address: 192.0.2.1\r\nWARC-Block-Digest: {sha1(block)}\r\n"
+        f"WARC-Target-URI: https://example.com/{name}\r\nWARC-IP-Address: 192.0.2.1\r\n"
+        f"WARC-Block-Digest: {sha1(block)}\r\n"
         f"WARC-Payload-Digest: {sha1(payload or body)}\r\nContent-Length: {len(block)}\r\n\r\n"
     )
     return head.encode() + block + b"\r\n\r\n"
@@ -65,7 +66,10 @@ def test_a_response_gets_linked_metadata_and_text(spark):
     assert http["Headers"] == {"Content-Type": "text/html", "Set-Cookie": ["a", "b; c"]}
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Café", "Metas": [{"name": "author", "content": "A & B"}]},
-        "Links": [{"path": "SCRIPT@/src", "url": "app.js"}, {"path": "A@/href", "url": "/next?a=1&b=2", "text": "the next"}],
+        "Links": [
+            {"path": "SCRIPT@/src", "url": "app.js"},
+            {"path": "A@/href", "url": "/next?a=1&b=2", "text": "the next"},
+        ],
     }
 
 
@@ -99,7 +103,10 @@ def test_odd_records_have_defined_results(spark):
         "long": response("long", b"<p>word</p>" * 100_000),
     }
     rows = derived(spark, [*records.items(), (None, page), (None, page)], max_inflated_bytes=1000)
-    found = {name: [(row.record_type, row.source_digests_hold, row.problem) for row in rows if row.name == name] for name in records}
+    found = {
+        name: [(row.record_type, row.source_digests_hold, row.problem) for row in rows if row.name == name]
+        for name in records
+    }
     both = [("metadata", True, None), ("conversion", True, None)]
     assert found == {
         "null": [(None, None, "not_a_record")],
