@@ -152,7 +152,8 @@ def _passing_times(steps: DataFrame) -> DataFrame:
 
     A step before all others stands for the time until every reader has received its first click.
     """
-    later = with_preceding(steps, ["reader"], -F.col("step_no"), _STEP_BLOCK_BITS, {"passed": (F.min, "first_received")})
+    folds = {"passed": (F.min, "first_received")}
+    later = with_preceding(steps, ["reader"], -F.col("step_no"), _STEP_BLOCK_BITS, folds)
     passed = later.select("step_no", F.coalesce("passed", F.lit(_NEVER)).alias("passed"))
     began = steps.groupBy("reader").agg(F.min("first_received").alias("passed"))
     both = passed.union(began.select(F.lit(-_NEVER), "passed"))

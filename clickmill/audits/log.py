@@ -110,7 +110,8 @@ def load_by_partition_count(records: DataFrame, candidates: Sequence[int] = CAND
     tried = per_key.withColumn("partitions", F.explode(F.lit(sorted({*candidates}))))
     has_key = F.col("record_key").isNotNull()
     keyed = F.array(partition_of(F.col("record_key"), F.col("partitions")))
-    placed = tried.withColumn("place", F.explode(F.when(has_key, keyed).otherwise(F.expr("sequence(0, partitions - 1)"))))
+    places = F.when(has_key, keyed).otherwise(F.expr("sequence(0, partitions - 1)"))
+    placed = tried.withColumn("place", F.explode(places))
     load = F.when(has_key, F.col("records")).otherwise(F.expr("(records + partitions - 1 - place) DIV partitions"))
     loads = placed.groupBy("partitions", "place").agg(F.sum(load).alias("load"))
     return loads.groupBy("partitions").agg(

@@ -48,11 +48,10 @@ def backfill_windows(
     clicks = around = history_clicks(history)
     if days:
         first, end = ((day - date(1970, 1, 1)).days * HOURS_PER_DAY for day in (days[0], days[1] + timedelta(1)))
-        clicks, around = during(clicks, range(first, end)), during(clicks, range(first, end + ceil(windows.total / HOUR)))
-    counts, listed = (
-        _replace(_by_day(rows), f"{folder}/{name}", "window_day")
-        for name, rows in (("counts", url_counts(clicks, windows.count)), ("listed_minutes", listed_counts(clicks, lookup, windows)))
-    )
+        clicks = during(around, range(first, end))
+        around = during(around, range(first, end + ceil(windows.total / HOUR)))
+    counts = _replace(_by_day(url_counts(clicks, windows.count)), f"{folder}/counts", "window_day")
+    listed = _replace(_by_day(listed_counts(clicks, lookup, windows)), f"{folder}/listed_minutes", "window_day")
     return WindowTables(counts, _backfill_totals(around, folder, windows, days[1] if days else date.max), listed)
 
 
@@ -69,7 +68,8 @@ def _backfill_totals(clicks: DataFrame, folder: str, windows: Windows, last_day:
     known = known.groupBy(F.col("window_start").alias("event_time")).agg(F.max("clicks").alias("clicks"))
     totals = checkpointed(_by_day(sliding_totals(known, windows, F.col("clicks"))))
     table = Table(clicks.sparkSession, f"{folder}/totals", totals.schema, ("window_day",))
-    differences = totals.union(table.read()).where(day_no.isin(eves)).groupBy(*totals.columns).count().where("count = 1")
+    new_and_stored = totals.union(table.read()).where(day_no.isin(eves))
+    differences = new_and_stored.groupBy(*totals.columns).count().where("count = 1")
     changed = {day for (day,) in differences.select(day_no).distinct().collect()}
     table.replace_partitions(totals.where(day_no.isin(replaced | changed)))
     return table

@@ -121,7 +121,8 @@ def consume(options: Namespace) -> None:
         for name in dict.fromkeys(options.jobs):
             if name == "tail" and options.commits:
                 store = results.CommitStore(job.spark, options.commits)
-                present = reduce(DataFrame.union, (topic.read() for topic in topics)).where(F.lit(not options.from_start))
+                present = reduce(DataFrame.union, (topic.read() for topic in topics))
+                present = present.limit(0) if options.from_start else present
                 results.tail_results_as_group(job, records, store.read(), options.group, present=present, store=store)
             else:
                 _RESULT_JOBS[name](job, records)

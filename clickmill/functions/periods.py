@@ -49,5 +49,5 @@ def instant_at(epoch_micros: int | None) -> Column:
 def micros_within(instant: str, first: int, last: int) -> Column:
     """The epoch microseconds of the column `instant`. A value outside `first` to `last` fails the query."""
     micros = F.unix_micros(instant)
-    complaint = F.format_string(f"{instant} is %s, which is beyond the range of the stream's clock", F.col(instant).cast("string"))
+    complaint = F.format_string(f"{instant} is %s, beyond the range of the clock", F.col(instant).cast("string"))
     return F.when(~micros.between(first, last), F.raise_error(complaint)).otherwise(micros)

@@ -83,7 +83,8 @@ class KnownValues:
         pinned, stored = side_table(rows), self._stored
         if pinned.rows <= _MOST_PUSHED_HASHES:
             hashes = [own for (own,) in pinned.frame.select(F.xxhash64(self._name)).collect()]
-            stored = stored.where(_is_among("folder", {own % self._folders for own in hashes}) & _is_among("hash", hashes))
+            folders = {own % self._folders for own in hashes}
+            stored = stored.where(_is_among("folder", folders) & _is_among("hash", hashes))
         matches = stored.select(self._name).join(pinned.joinable, self._name, "left_semi")
         return pinned.frame.join(pinned.narrowed(matches).joinable, self._name, "left_anti")
 

@@ -133,7 +133,7 @@ def minutes_with_prior_clicks(clicks: DataFrame, minutes: int, windows: Windows
     The minutes' counts feed a sliding window that ends with the minute in question, and so closes with it.
     """
     counts = with_clock(clicks, windows.disorder).groupBy(_window(MINUTE), "url").count()
-    timed = counts.select("url", "count", F.unix_seconds("window.end").alias("end"), F.window_time("window").alias("clock"))
+    timed = counts.withColumns({"end": F.unix_seconds("window.end"), "clock": F.window_time("window")}).drop("window")
     spans = timed.select("url", "count", "end", _window((minutes + 1) * MINUTE, MINUTE))
     own = F.sum(F.when(F.col("end") == F.unix_seconds("window.end"), F.col("count")))
     summed = _with_bounds(spans.groupBy("window", "url").agg(own.alias("clicks"), F.sum("count").alias("all")))

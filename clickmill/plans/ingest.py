@@ -107,7 +107,8 @@ def click_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = hours.agg(F.count("*").alias("records"), value_bytes).join(before, "hour_start")
     compacted = (F.col("hour_start") < before.select(F.max("hour_start")).scalar()).alias("compacted")
     files = "files_before", F.col("files").alias("files_after"), "stored_bytes"
-    return hours.join(hour_inventory(archive), "hour_start").select("hour_start", compacted, "records", "value_bytes", *files)
+    hours = hours.join(hour_inventory(archive), "hour_start")
+    return hours.select("hour_start", compacted, "records", "value_bytes", *files)
 
 
 STDOUT_DAILY_INGEST_SQL = f"""WITH {STDOUT_LINES}

@@ -56,8 +56,9 @@ WITH records AS (
     SELECT DISTINCT topic, partition_no, record_offset, epoch_us(record_ts) AS stamp
     FROM result_records WHERE topic IN ('counts', 'total')),
 arrivals AS (
-    SELECT *, 3 * (max(stamp) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) - min(stamp) OVER ()) AS way,
-           max(stamp) OVER () - min(stamp) OVER () AS width, 1 + (way >= width)::INT + (way >= 2 * width)::INT AS delivery
+    SELECT *, max(stamp) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS arrival,
+           3 * (arrival - min(stamp) OVER ()) AS way, max(stamp) OVER () - min(stamp) OVER () AS width,
+           1 + (way >= width)::INT + (way >= 2 * width)::INT AS delivery
     FROM records),
 logs AS (
     SELECT topic, partition_no, count(*) AS n, count(*) FILTER (delivery = 2) AS first_run,
@@ -85,7 +86,7 @@ def result_group_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     def report_lag(moment: str) -> None:
         lag = consumer_lag(store.read(), records)
         unread = Versions(spark, f"{folder}/lag", lag.schema).write(lag).agg(F.sum("unread")).first()[0]
-        logger.info("%s the second run, group %s lags by %d records; see %s/lag", moment, RESULT_GROUP, unread or 0, folder)
+        logger.info("%s the second run, the group lags by %d records; see %s/lag", moment, unread or 0, folder)
 
     first = run_member("first_run", joins_after=1, stops_after=2)
     handover = checkpointed(store.read().selectExpr(*_LOG, "next_offset AS handover_offset"))
@@ -95,9 +96,9 @@ def result_group_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = count_once(records, _LOG)
     for figures in (first, second, handover, store.read()):
         logs = logs.join(figures, _LOG, "left")
-    return logs.fillna(0, ["first_run", "second_run"]).selectExpr(
-        *_LOG, "records - first_run - second_run AS skipped", "first_run", "second_run", "handover_offset", "next_offset"
-    )
+    runs = ["first_run", "second_run"]
+    skipped = F.expr("records - first_run - second_run AS skipped")
+    return logs.fillna(0, runs).select(*_LOG, skipped, *runs, "handover_offset", "next_offset")
 
 
 RESULT_DECODE_SQL = f"""WITH {RESULTS}

@@ -175,7 +175,8 @@ def url_counts_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clicks per url and 5 seconds of the live clock; return each url's sum and records."""
     with backlog_run(spark, work_folder(spark, "wall_clock_counts")) as job:
         topic = _topic(spark, job.folder, COUNTS_TOPIC)
-        records = stream_table(spark, data_dir, "click_records", max_records=records_within(spark, DEFAULT_WINDOWS.count))
+        per_window = records_within(spark, DEFAULT_WINDOWS.count)
+        records = stream_table(spark, data_dir, "click_records", max_records=per_window)
         publish_wall_clock_counts(job, decode_clicks(records), topic)
     return decode_results(topic.read()).groupBy("url").agg(F.sum("n").alias("clicks"), F.count("*").alias("windows"))
 

@@ -80,7 +80,8 @@ class Versions:
 
     def left_behind(self, before: int) -> list[str]:
         """The folders of the lower versions that earlier runs wrote. Only their owner may remove those."""
-        paths = (f"{self._path}/{self._commits[old].folder}" for old in self.numbers if old < before and old not in self._own)
+        earlier = (number for number in self.numbers if number < before and number not in self._own)
+        paths = (f"{self._path}/{self._commits[number].folder}" for number in earlier)
         return [path for path in paths if exists(self._spark, path)]
 
     def read(self, numbers: Sequence[int]) -> DataFrame:

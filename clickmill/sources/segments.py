@@ -39,7 +39,8 @@ def write_segments(records: DataFrame, path: str, segment_records: int) -> None:
         .selectExpr("partition_no", "turn", f"size DIV {segments} AS share", f"size % {segments} AS spare")
         .withColumn("wrapped", F.expr(f"greatest(turn + spare - {segments}, 0)"))
     )
-    ranked = with_preceding(words, ["partition_no"], F.col("word"), OFFSET_BLOCK_BITS, {"before": (F.sum, F.bit_count("bits"))})
+    folds = {"before": (F.sum, F.bit_count("bits"))}
+    ranked = with_preceding(words, ["partition_no"], F.col("word"), OFFSET_BLOCK_BITS, folds)
     in_word = F.expr("bit_count(bits & ~shiftleft(-1L, CAST(record_offset & 63 AS INT)))")
     placed = (
         records.withColumn("word", word_of("record_offset"))

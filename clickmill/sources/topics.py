@@ -129,7 +129,8 @@ class FolderTopic:
             incoming.publish(f"{self.path}/sent={last.get['offset'] + 1}_{batch}")
 
     def _addressed(self, records: DataFrame, first_offset: int) -> DataFrame:
-        absent = {name: F.lit(None) for name in ("partition_no", "headers", "received_at") if name not in records.columns}
+        optional = "partition_no", "headers", "received_at"
+        absent = {name: F.lit(None) for name in optional if name not in records.columns}
         numbered = records.withColumns({**absent, "row_number": F.monotonically_increasing_id()})
         task, place = F.shiftright("row_number", _ROW_NUMBER_BITS), F.col("row_number") % (1 << _ROW_NUMBER_BITS)
         place = F.when(place < _RECORDS_PER_TASK, place).otherwise(F.raise_error("too many records in one partition"))

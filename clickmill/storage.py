@@ -107,8 +107,8 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     if exists(spark, target):
         raise FileExistsError(f"{target} exists already")
     copy = OwnFolder(spark, _resolve(spark, target)[1].getParent().toString() or ".", "_copy")
-    settings = spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_resolve(spark, source), *_resolve(spark, copy.path), False, settings)
+    files, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    files.copy(*_resolve(spark, source), *_resolve(spark, copy.path), False, settings)
     copy.publish(target)
 
 

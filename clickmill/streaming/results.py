@@ -80,7 +80,8 @@ def tail_results_as_group(
     its start. The job keeps its own positions, and commits to the group's `store` what it has printed. As on a
     broker, a partition's offsets must not go back from one micro-batch to the next, other than by repeating.
     """
-    tail = GroupTail(job.table("payloads", PAYLOADS), Versions(job.spark, job.path("positions"), TABLES["offset_commits"]))
+    own_positions = Versions(job.spark, job.path("positions"), TABLES["offset_commits"])
+    tail = GroupTail(job.table("payloads", PAYLOADS), own_positions)
     committed = latest_commits(commits.where((F.col("consumer_group") == group) & F.col("topic").isin(*RESULT_TOPICS)))
 
     # Version n of the positions is where micro-batch n starts.

@@ -72,9 +72,9 @@ def test_each_step_reports_what_is_still_unread(spark, folder):
 
 def test_all_hours_but_the_newest_become_one_file(spark, folder):
     times = [-1, -1, -61, -HOUR, 0, 2 * HOUR, 2 * HOUR + 60]
-    write_tables(folder, click_records=[record(0, received=time, record_value=b"ab" if time else None) for time in times])
-    found = rows_of(click_archive_compaction(spark, folder))
-    assert [row[:-1] for row in found] == [(-HOUR, True, 4, 8, 3, 1), (0, True, 1, 0, 1, 1), (2 * HOUR, False, 2, 4, 2, 2)]
+    rows = [record(0, received=time, record_value=b"ab" if time else None) for time in times]
+    found = rows_of(click_archive_compaction(spark, write_tables(folder, click_records=rows)).drop("stored_bytes"))
+    assert found == [(-HOUR, True, 4, 8, 3, 1), (0, True, 1, 0, 1, 1), (2 * HOUR, False, 2, 4, 2, 2)]
 
 
 @pytest.fixture
@@ -88,7 +88,8 @@ def archive(spark, folder):
 
 
 def test_a_compaction_that_was_stopped_midway_is_finished_and_then_left_alone(archive, monkeypatch):
-    before, compact_hour = sorted(archive.read().collect()), data_files(f"{archive.path}/received_day=2025-04-01/received_hour=0")
+    before = sorted(archive.read().collect())
+    compact_hour = data_files(f"{archive.path}/received_day=2025-04-01/received_hour=0")
     moves = [compaction.move] * 3
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(compaction, "move", lambda *paths: moves.pop()(*paths))

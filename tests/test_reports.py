@@ -16,7 +16,8 @@ def report(spark, folder):
 def test_a_trend_compares_two_whole_weeks_and_breaks_ties_by_clicks_and_then_bytes(report):
     edges = [past_click(time, "/edge") for time in (-14 * DAY - TICK, -14 * DAY, -7 * DAY - TICK, -7 * DAY, -TICK, 0)]
     level = [past_click(time, url) for url in ("/é", "/z", "/Z") for time in (-DAY, -8 * DAY)]
-    others = [*[past_click(-DAY, "/new")] * 5, past_click(-8 * DAY, "/gone"), past_click(5, "/today"), past_click(-1, None)]
+    others = [past_click(-DAY, "/new")] * 5
+    others += [past_click(-8 * DAY, "/gone"), past_click(5, "/today"), past_click(-1, None)]
     assert report("trending_urls", click_history=edges + level + others) == [
         (1, "/new", 5, 0, 1.5),
         (2, "/edge", 2, 2, 1.0),
@@ -94,7 +95,8 @@ def test_a_series_spans_the_whole_table_and_a_click_leaves_its_sum_after_24_hour
 def test_a_payload_clock_is_in_step_within_exactly_twenty_seconds(report):
     now = int(at(0).timestamp())
     stated = [0, -1, None, 10**11, 10**11 - 1, now + 21, now + 20, now - 20, now - 21, True]
-    rows = [record(n, time=0.9, received=-TICK, record_value=compact({"url": "", "time": t})) for n, t in enumerate(stated)]
+    values = [compact({"url": "", "time": time}) for time in stated]
+    rows = [record(offset, time=0.9, received=-TICK, record_value=value) for offset, value in enumerate(values)]
     assert report("payload_clock_audit", click_records=[*rows, *rows, record(99)]) == [
         (-HOUR, "ahead", 2),
         (-HOUR, "behind", 2),
@@ -135,9 +137,9 @@ def test_records_without_a_key_load_all_partitions_in_turn(report):
 def test_a_share_counts_unlisted_clicks_and_closes_exactly_twenty_seconds_after_its_end(report, request, is_small):
     if not is_small:
         request.getfixturevalue("nothing_is_small")
-    rows = [record(0, url, time) for url, time in [("/a", 0), ("/x", 4), ("/y", 5), ("/a", 10 - TICK), ("/a", 10), ("", 30)]]
-    entries = [("/a",), ("/a",), ("",)]
-    assert report("url_share_of_total", click_records=rows, url_lookup=entries) == [(-5, "/a", 1, 2, 0.5), (0, "/a", 2, 4, 0.5)]
+    clicks = [("/a", 0), ("/x", 4), ("/y", 5), ("/a", 10 - TICK), ("/a", 10), ("", 30)]
+    tables = {"click_records": [record(0, *click) for click in clicks], "url_lookup": [("/a",), ("/a",), ("",)]}
+    assert report("url_share_of_total", **tables) == [(-5, "/a", 1, 2, 0.5), (0, "/a", 2, 4, 0.5)]
 
 
 def test_closed_and_open_windows_together_account_for_every_click(report):
@@ -153,13 +155,15 @@ def test_closed_and_open_windows_together_account_for_every_click(report):
 
 
 def test_a_day_of_web_logs_counts_requests_and_known_visitors_once(report):
-    requests = [request(1, -TICK), *[request(2, 0, status=400)] * 2, request(3, 1, status=399), request(4, 2, visitor=None, status=None)]
-    assert report("web_log_daily_ingest", web_requests=requests) == [(day(-1), "north", 1, 1, 0), (day(0), "north", 3, 1, 1)]
+    requests = [request(1, -TICK), *[request(2, 0, status=400)] * 2]
+    requests += [request(3, 1, status=399), request(4, 2, visitor=None, status=None)]
+    expected = [(day(-1), "north", 1, 1, 0), (day(0), "north", 3, 1, 1)]
+    assert report("web_log_daily_ingest", web_requests=requests) == expected
 
 
 def test_arrivals_go_to_their_host_and_land_on_the_lowest_url_among_equals(report):
-    arrivals = [("/b", "https://WWW.example.org/x"), ("/a", "http://example.org:80"), ("/z", None), ("/z", ""), ("/a", "")]
-    arrivals += [("/a", "app:feed"), ("/a", "/inside"), (None, "")]
+    arrivals = [("/b", "https://WWW.example.org/x"), ("/a", "http://example.org:80"), ("/z", None), ("/z", "")]
+    arrivals += [("/a", ""), ("/a", "app:feed"), ("/a", "/inside"), (None, "")]
     requests = [request(number, 0, *arrival) for number, arrival in enumerate(arrivals)]
     assert report("traffic_source_counts", web_requests=[*requests, requests[0]]) == [
         (day(0), "direct", 3, "/z", 2),
