@@ -34,7 +34,6 @@ _SLICE_BYTES = 8 << 20
 _FITS = 4
 _NEGATIVES_PER_FIT = 1000
 _DISGUISES = 4
-_CLEAN_MARGIN = -1.0
 _SPANS_PER_WORST = 100
 
 
@@ -53,17 +52,19 @@ class ToxicityOptions:
 
 
 class ToxicityModel(NamedTuple):
-    """The `machine`, the short words that are `familiar` from clean text, and the `calibration` of the margins."""
+    """The `machine`, the short words that are `familiar` from clean text, and the curve of the scores."""
 
     machine: KernelMachine
     familiar: pa.Array
-    calibration: np.ndarray
+    offset: float
+    slope: float
 
     def score(self, texts: pa.Array) -> pa.Array:
         spans = find_spans(texts, self.familiar)
-        evidence, worst = _evidence(self.machine.margins(spans.vocabulary)[spans.codes], spans.text, len(texts))
+        severity, worst = _severity(self.machine.margins(spans.vocabulary)[spans.codes], spans.text, len(texts))
         worst_word = pa.array(spans.word).take(pa.array(worst, mask=worst < 0))
-        return pa.StructArray.from_arrays([_sigmoid(evidence @ self.calibration), worst_word], ["score", "worst_word"])
+        score = _sigmoid(self.offset + self.slope * severity)
+        return pa.StructArray.from_arrays([score, worst_word], ["score", "worst_word"])
 
 
 def labelled_sentences(docs: DataFrame, labels: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> DataFrame:
@@ -120,11 +121,11 @@ def fit_sentences(table: pa.Table, options: ToxicityOptions) -> ToxicityModel:
     familiar = familiar_words(texts.filter(~toxic_group[group]))
     spans = find_spans(texts, familiar)
     if len(np.unique(toxic_group[group[spans.text]])) < 2:
-        silent = KernelMachine(np.zeros(N_CODES**3, np.float32), _CLEAN_MARGIN, options.decay)
+        silent = KernelMachine(np.zeros(N_CODES**3, np.float32), -1.0, options.decay)
         odds = (np.count_nonzero(toxic_group) + 0.1) / (np.count_nonzero(~toxic_group) + 0.9)
-        return ToxicityModel(silent, familiar, np.array([np.log(odds), 0, 0]))
+        return ToxicityModel(silent, familiar, np.log(odds), 0.0)
     machine = _fit_machine(spans, group, toxic_group, options)
-    return ToxicityModel(machine, familiar, _calibrate(machine, spans, group, toxic_group))
+    return ToxicityModel(machine, familiar, *_calibrate(machine, spans, group, toxic_group))
 
 
 def _mostly_new(sentences: pa.Array, sizes: np.ndarray) -> np.ndarray:
@@ -197,20 +198,19 @@ def _highest(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return peaks[np.searchsorted(peaks, bounds[:-1])]
 
 
-def _evidence(margins: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: 1, how far its worst span and its worst hundredth rise above clean ones; and that span's place.
+def _severity(margins: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the mean of the margin of its worst span and that of its worst hundredth; and that span's place.
 
     A long clean text has some high margin by chance, but not in every hundred words.
     """
-    evidence, worst = np.tile([1.0, 0, 0], (n_texts, 1)), np.full(n_texts, -1)
+    severity, worst = np.full(n_texts, -1.0), np.full(n_texts, -1)
     peaks = _highest(margins, text)
     worst[text[peaks]] = peaks
-    rises = np.clip(margins, _CLEAN_MARGIN, -_CLEAN_MARGIN) - _CLEAN_MARGIN
-    for number, own in zip(text[peaks], np.split(rises, group_bounds(text)[1:-1])):
+    for number, own in zip(text[peaks], np.split(np.clip(margins, -1, 1), group_bounds(text)[1:-1])):
         count = len(own) // _SPANS_PER_WORST + 1
         top = np.partition(own, -count)[-count:]
-        evidence[number, 1:] = top.max(), top.mean()
-    return evidence, worst
+        severity[number] = (top.max() + top.mean()) / 2
+    return severity, worst
 
 
 def _calibrate(machine: KernelMachine, spans: Spans, group: np.ndarray, toxic_group: np.ndarray) -> np.ndarray:
@@ -218,18 +218,18 @@ def _calibrate(machine: KernelMachine, spans: Spans, group: np.ndarray, toxic_gr
     margins = machine.margins(spans.vocabulary)
     insults, disguised = np.flatnonzero(margins > 0), margins.copy()
     disguised[insults] = machine.margins(_with_letters_put_in(spans.vocabulary.take(insults), np.random.default_rng(1)))
-    plain, _ = _evidence(margins[spans.codes], group[spans.text], len(toxic_group))
-    veiled, _ = _evidence(disguised[spans.codes], group[spans.text], len(toxic_group))
-    return _logistic_regression(np.r_[plain, np.where(toxic_group[:, None], veiled, plain)], np.tile(toxic_group, 2))
+    plain, _ = _severity(margins[spans.codes], group[spans.text], len(toxic_group))
+    veiled, _ = _severity(disguised[spans.codes], group[spans.text], len(toxic_group))
+    return _platt_scaling(np.r_[plain, np.where(toxic_group, veiled, plain)], np.tile(toxic_group, 2))
 
 
-def _logistic_regression(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Newton steps, with a slight penalty that keeps it finite on separable data."""
-    weights, penalty = np.zeros(evidence.shape[1]), 0.1 * np.eye(evidence.shape[1])
+def _platt_scaling(severity: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The offset and slope of a logistic curve, by Newton steps. A slight penalty keeps them finite."""
+    terms, weights, penalty = np.c_[np.ones(len(severity)), severity], np.zeros(2), 0.1 * np.eye(2)
     while True:
-        scores = _sigmoid(evidence @ weights)
-        curvature = (evidence.T * scores * (1 - scores)) @ evidence + penalty
-        step = np.linalg.solve(curvature, evidence.T @ (is_toxic - scores) - penalty @ weights)
+        scores = _sigmoid(terms @ weights)
+        curvature = (terms.T * scores * (1 - scores)) @ terms + penalty
+        step = np.linalg.solve(curvature, terms.T @ (is_toxic - scores) - penalty @ weights)
         weights += step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-6:
             return weights

@@ -86,6 +86,11 @@ def test_odd_rows_get_scores(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_one_insult_at_the_very_end_of_a_long_text_raises_its_score(spark, model):
+    found = by_id(score_toxicity(documents(spark, [prose(50_000, 1), f"{prose(50_000, 1)} idiot"]), model))
+    assert found[1].score > 10 * found[0].score and found[1].worst_word == 50_000
+
+
 def test_the_sample_keeps_to_its_bounds(spark):
     docs = documents(spark, [passage(number) for number in range(60)])
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(60)])
