@@ -77,7 +77,7 @@ class Router(NamedTuple):
         nearest, distances = self.graph.nearest(points, _BEAM)
         enough = np.cumsum(self.n_own[nearest], axis=1) > k
         enough[:, : _LEAST_LISTS - 1] = False
-        least = np.where(enough, distances, np.inf).min(axis=1)
+        least = np.where(enough, distances, np.inf).min(axis=1) * (1 + 1e-5)
         return self.graph.within(points, nearest, np.maximum(least, ratio * np.maximum(distances[:, 0], 1e-6)))
 
 
