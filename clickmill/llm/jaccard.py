@@ -2,15 +2,15 @@
 
 1. Documents with the same words become one text.
 2. Texts whose MinHash values agree in a band share a bucket. A text's largest bucket is its home.
-3. In crowded buckets, the texts that are provably all alike form a core (see `cores`). Homes and cores are
-   cut into blocks of bounded size.
-4. Candidates are pruned on their values alone: within each bucket or, where that is crowded, within each
-   pair of blocks that meet in it.
+3. Crowded buckets are thinned by two exact arguments (see `crowds`): texts that are all alike form a core, and
+   texts that only share a passage meet by their rare shingles. Homes and cores are cut into bounded blocks.
+4. Candidates are pruned on their values alone: within each small bucket and, for the dense rest of a crowd,
+   within each pair of blocks that meet in it.
 5. Only the texts of surviving pairs are fetched. A pair is verified in the one tile where its blocks meet.
 6. Tiles report link counts and spanning trees instead of pairs, and the trees are joined into classes.
 
-No task holds more than two blocks, and no pair is ever a row. Exact copies and cores cost linear work. The
-rest of a crowd, whose pairs may fall on either side of the threshold, is compared in tiles across the cluster.
+No task holds more than two blocks, and no pair is ever a row. Only the dense rest, whose pairs may fall on
+either side of the threshold, takes quadratic work, which the tiles spread over the cluster.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.batches import bounds_of, group_bounds, map_groups, map_values, packed, ranges, runs, unpacked
 from clickmill.llm.components import connected_components, local_roots
-from clickmill.llm.cores import find_cores
+from clickmill.llm.crowds import find_cores, first_shingles, rare_buckets, shingle_sets
 from clickmill.llm.documents import ROW_KEY, first_row, is_row, keyed, row_key, whole_text
 from clickmill.llm.minhash import BAND_VALUES, VALUE, Similarity, jaccard_matrix, prune, shingles, signatures
 from clickmill.operators.joins import side_table
@@ -88,10 +88,14 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_l
     )
     candidates, measured = checkpointed_with(_with_buckets(texts, similarity), crowded=F.count_if("is_crowded"))
     if measured["crowded"]:
-        placed = _in_blocks(candidates, find_cores(docs, candidates.where("is_crowded"), similarity, count_links))
+        sets = shingle_sets(docs, candidates.where("is_crowded"), similarity)
+        firsts = first_shingles(sets, similarity.threshold, block_texts)
+        placed = _in_blocks(candidates, find_cores(sets, similarity.threshold, count_links), firsts)
+        by_rare_shingles = placed.join(rare_buckets(placed), "node").withColumn("band", F.lit(0))
+        tiles = _band_tiles(placed).union(_bucket_tiles(by_rare_shingles)).union(_block_tiles(placed.where("is_dense")))
     else:
         placed = candidates.withColumns({"core": F.lit(_NO_CORE), "block": F.col("home")})
-    tiles = _bucket_tiles(placed).union(_block_tiles(placed)) if measured["crowded"] else _bucket_tiles(placed)
+        tiles = _band_tiles(placed)
     visits = map_groups(tiles, "tile", partial(_prune_tiles, similarity), _VISIT, "side").distinct()
     links = checkpointed(_verified_links(docs, visits, similarity).union(_core_links(placed)))
     return _with_classes(rows, texts, links)
@@ -115,17 +119,21 @@ def _with_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.join(buckets, "node").withColumns({"home": home["bucket"], "is_crowded": home["load"] > 1})
 
 
-def _in_blocks(candidates: DataFrame, cores: DataFrame) -> DataFrame:
-    housed = candidates.join(side_table(cores).joinable, "node", "left").withColumn("home", F.coalesce("core", "home"))
+def _in_blocks(candidates: DataFrame, cores: DataFrame, firsts: DataFrame) -> DataFrame:
+    housed = candidates.join(cores, "node", "left").join(firsts, "node", "left")
+    housed = housed.withColumn("home", F.xxhash64(F.coalesce("core", "home"), "is_dense"))
+    housed = checkpointed(housed.fillna(_NO_CORE, "core"))
     homes = housed.where("is_crowded").groupBy("home").agg(F.ceil(F.sum("own_load")).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod("words_low", F.col("n_blocks")))
-    placed = housed.join(side_table(homes).joinable, "home", "left").withColumn("block", block)
-    return checkpointed(placed.fillna(_NO_CORE, "core"))
+    return housed.join(side_table(homes).joinable, "home", "left").withColumn("block", block)
 
 
-def _bucket_tiles(placed: DataFrame) -> DataFrame:
-    in_buckets = placed.select("*", F.inline("buckets")).where("load <= 1")
-    return in_buckets.withColumns({"tile": F.col("bucket"), "side": F.lit(_AMONG)}).select(*_TILE)
+def _band_tiles(placed: DataFrame) -> DataFrame:
+    return _bucket_tiles(placed.select("*", F.inline("buckets")).where("load <= 1"))
+
+
+def _bucket_tiles(members: DataFrame) -> DataFrame:
+    return members.withColumns({"tile": F.col("bucket"), "side": F.lit(_AMONG)}).select(*_TILE)
 
 
 def _block_tiles(placed: DataFrame) -> DataFrame:

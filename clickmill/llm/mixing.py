@@ -87,6 +87,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     excess is shared out again. Null is a source like any other; one without a positive weight gets nothing.
     Documents without words are never taken. Repeated rows and rows with a null id are documents of their
     own. The mix depends on the rows and the recipe alone, and not on their order or partitioning.
+    The last few slots of a source that is used up may stay short or empty.
     """
     sources = side_table(_targets(sizes, weights, recipe))
     total = sources.frame.agg(F.sum("target")).first()[0] or 0

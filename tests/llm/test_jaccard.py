@@ -8,6 +8,7 @@ import pytest
 
 from clickmill.llm import jaccard
 from clickmill.llm.components import connected_components, local_roots
+from clickmill.llm.crowds import first_shingles, rare_buckets
 from clickmill.llm.jaccard import drop_near_duplicates, jaccard_join
 from clickmill.llm.minhash import Similarity, prune, shingles, signatures
 from tests.llm.corpus import documents, edited, prose, words_of
@@ -77,6 +78,21 @@ def test_the_pairs_of_a_tight_crowd_are_counted_without_comparing_any(spark, mon
     assert rows_of(jaccard_join(documents(spark, rows))) == [(number, 0, 2999) for number in range(3000)]
 
 
+def test_texts_that_share_a_long_passage_keep_the_links_that_their_own_words_make(spark):
+    passage, tails = prose(80, 1), [prose(24 + seed % 9, 10 + seed) for seed in range(60)]
+    texts = [f"{passage} {tail}" for own in tails for tail in (own, edited(own, 2, len(own)))]
+    rows = list(enumerate([*texts, *(f"{passage} {prose(length, length)}" for length in range(25))]))
+    assert rows_of(jaccard_join(documents(spark, rows), block_texts=4)) == all_pairs(rows)
+
+
+def test_only_a_text_that_is_nearly_all_passage_stays_dense(spark):
+    own = {node: [*range(7), *range(100 + 3 * node, 103 + 3 * node)] for node in range(6)}
+    own |= {6: [*range(8), 100, 101], 7: [*range(8), 200], 8: [*range(7), 201]}
+    firsts = first_shingles(frame(spark, "node bigint, own array<bigint>", own.items()), 0.8, 4)
+    assert rows_of(firsts.where("is_dense"), "node") == [(8,)]
+    assert rows_of(rare_buckets(firsts), "node") == [(0,), (6,), (6,), (7,)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
