@@ -39,7 +39,8 @@ def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite each hour but the newest, unless it is compact already, as files of about `file_bytes`.
 
     The new files are written aside and compared with the old ones before they take their place. A run that was
-    stopped during that exchange is finished first. Rows stay as they are, repeated ones too.
+    stopped during that exchange is finished first. Rows stay as they are, repeated ones too. A stream that
+    is replaying the archive meanwhile would take the new files for new records.
     """
     _exchange_checked_hours(archive)
     hours, folder_name = side_table(hour_inventory(archive)), F.concat_ws("/", *HOUR_COLUMNS)

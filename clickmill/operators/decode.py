@@ -58,14 +58,15 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return inspect_records(records).where(F.col("reason").isNotNull()).select(*records.columns, "reason")
 
 
-def clicks_or_rejected(records: DataFrame, *click_columns: str) -> DataFrame:
-    """Both kinds of record from one pass: a click has `url` and `click_columns`, any other only `rejected`.
+def clicks_or_rejected(records: DataFrame, *columns: str) -> DataFrame:
+    """Both kinds of record from one pass: beside `columns`, a click has `url` and any other `rejected`.
 
     `rejected` is a struct that holds the record as `rejected_records` gives it.
     """
     is_click = F.col("reason").isNull()
     return inspect_records(records).select(
-        *(F.when(is_click, F.col(name)).alias(name) for name in ("url", *click_columns)),
+        F.when(is_click, F.col("url")).alias("url"),
+        *columns,
         F.when(~is_click, F.struct(*records.columns, "reason")).alias("rejected"),
     )
 

@@ -144,10 +144,9 @@ def catch_up(job: StreamJob, records: DataFrame, topic: Topic, options: WindowOp
             counts = clock.counts_in_next_window(only_clicks(both), batch_no)
             topic.send(count_records(counts, options.colon_names), batch_no)
             rejected.put_batch(only_rejected(both), batch_no)
-            partition, offset = (F.coalesce(name, f"rejected.{name}") for name in CLICK_RECORD_KEY)
-            read = both.groupBy(partition.alias("partition_no")).agg(
-                F.min(offset).alias("first_offset"),
-                F.max(offset).alias("last_offset"),
+            read = both.groupBy("partition_no").agg(
+                F.min("record_offset").alias("first_offset"),
+                F.max("record_offset").alias("last_offset"),
                 F.count("*").alias("records"),
                 F.count("url").alias("clicks"),
             )

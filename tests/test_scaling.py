@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from clickmill import storage
 from clickmill.audits.lateness import late_clicks
+from clickmill.operators.decode import decode_clicks
 from clickmill.operators.joins import KnownValues, side_table
 from clickmill.operators.offsets import without_copies
 from clickmill.operators.windows import listed_counts, sliding_totals
 from clickmill.plans import reports
 from clickmill.plans.inputs import stored_clicks
+from clickmill.session import STREAM_DEFAULTS
 from clickmill.sources.tables import read_table
+from clickmill.streaming.job import backlog_run
 from clickmill.streaming.windows import offer_views
-from tests.support import frame, rows_of
+from tests.support import Feed, frame, record, rows_of
 
 
 @pytest.fixture
@@ -82,3 +85,15 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(spark)
+
+
+def test_a_stream_gets_its_settings_and_the_session_keeps_its_own(spark, folder, setting):
+    provider, duplicates = "spark.sql.streaming.stateStore.providerClass", "spark.sql.variant.allowDuplicateKeys"
+    setting(duplicates, "false")
+    feed, seen = Feed(spark, folder), []
+    feed.add(record(0))
+    with backlog_run(spark, folder) as job:
+        clicks = decode_clicks(feed.stream())
+        job.for_each_batch("look", clicks, lambda batch, _: seen.append(batch.sparkSession.conf.get(provider)))
+    assert seen == [STREAM_DEFAULTS[provider]]
+    assert (spark.conf.get(provider, None), spark.conf.get(duplicates)) == (None, "false")

@@ -157,8 +157,7 @@ def test_a_late_click_misses_only_its_closed_windows_which_leave_no_state(spark,
         with backlog_run(spark, folder) as job:
             publish_sliding_totals(job, setup.clicks(), setup.totals)
     assert setup.published_totals() == [(5, 1), (10, 1), (15, 2), (20, 1), (35, 1), (40, 1)]
-    state = spark.read.format("statestore").load(job.path("checkpoints/total"))
-    assert rows_of(state.select("key.window.end")) == [(105,), (110,)]
+    assert rows_of(open_windows(spark, folder), "window_end") == [(105,), (110,)]
 
 
 @pytest.mark.parametrize(("read_once", "queries"), [(True, 5), (False, 4)])
