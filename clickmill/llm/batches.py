@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 
 class Words(NamedTuple):
     """The words of some texts: text `i` reads `vocabulary[codes[bounds[i]:bounds[i + 1]]]`."""
@@ -28,13 +30,20 @@ class Words(NamedTuple):
         return np.diff(self.bounds)
 
 
+def releasing(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The batches that have rows. After each, Arrow gives back its free memory, which an idle worker would keep."""
+    for batch in filter(len, batches):
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def map_values(
     function: Callable[[pa.Array], pa.Array], result_type: str, values: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Apply `function` to a column of texts or bytes without nulls, about `slice_bytes` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             for part in slices(batch, slice_bytes):
                 yield function(batch[part])
 
@@ -52,7 +61,7 @@ def map_groups(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in filter(len, batches):
+        for batch in releasing(batches):
             keys = batch[key].to_numpy()
             last_start = int(np.searchsorted(keys, keys[-1]))
             if last_start or (held and held[0][key][0].as_py() != keys[0]):
