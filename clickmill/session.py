@@ -57,7 +57,11 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit holds."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        # Spark does not merge the partitions of a cached frame, and its default of 200 is meant for a cluster.
+        apply_defaults(spark, {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
