@@ -22,13 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.batches import Words, map_values, slices, split_words
+from clickmill.llm.batches import Words, map_values, releasing, slices, split_words
 from clickmill.llm.documents import whole_text
 from clickmill.llm.gru import END, TOKEN, Network, Trainer, unigram_network
 from clickmill.storage import checkpointed, checkpointed_with
 
 _RARE, _FIRST_WORD = 1, 2
 _BATCH_BYTES = 16 << 20
+_LEARNED = "place bigint, weight float, n_tokens bigint"
 _SCORED = "n_tokens bigint, n_rare bigint, network double, held_logs double, rare_logs double, others array<string>"
 
 
@@ -114,7 +115,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         sample = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"))
         for epoch, rows in enumerate([sample, *[texts] * training.epochs]):
             trainer = partial(Trainer, network, weights, training.window, training.rate / (1 + 2 * epoch))
-            weights = _averaged(rows.mapInArrow(partial(_learn, lexicon, trainer), "weighted binary"), weights)
+            weights = _averaged(rows.mapInArrow(partial(_learn, lexicon, trainer), _LEARNED), weights)
     return LanguageModel(counts, n_tokens, n_ends, measured["distinct"], rare_total, lexicon, network, weights)
 
 
@@ -125,7 +126,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the add-one unigram model. `n_known` counts the tokens seen in training. A null text is an empty one.
     Null ids and repeated rows are scored like any other, and other columns are ignored.
     """
-    score = map_values(partial(_score, model.lexicon, model.network, model.weights), _SCORED, whole_text(), _BATCH_BYTES)
+    scorer = partial(_score, model.lexicon, model.network, model.weights)
+    score = map_values(scorer, _SCORED, whole_text(), _BATCH_BYTES)
     scored = docs.select("doc_id", score.alias("scored")).select("doc_id", "scored.*")
     scored = checkpointed(scored.withColumn("row_id", F.monotonically_increasing_id()))
     others = (
@@ -164,9 +166,9 @@ def _lexicon(counts: DataFrame, training: Training) -> Lexicon:
 
 
 def _averaged(learned: DataFrame, before: np.ndarray) -> np.ndarray:
-    vectors = learned.rdd.map(lambda row: np.frombuffer(row.weighted))
-    total = vectors.treeAggregate(np.zeros(1), np.add, np.add, depth=3)
-    return (total[1:] / total[0]).astype(before.dtype) if total[0] else before
+    mean = F.sum(F.col("weight").cast("double") * F.col("n_tokens")) / F.sum("n_tokens")
+    means = learned.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
+    return means["weight"].to_numpy().astype(before.dtype) if len(means) else before
 
 
 def _lower_words(texts: pa.Array) -> Words:
@@ -175,7 +177,7 @@ def _lower_words(texts: pa.Array) -> Words:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's count of each word, and of the ends as the null word."""
-    for batch in batches:
+    for batch in releasing(batches):
         tables = [pa.table({"word": pa.nulls(1, batch["text"].type), "count": [len(batch)]})]
         for part in slices(batch["text"]):
             words = _lower_words(batch["text"][part])
@@ -185,16 +187,19 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
 
-def _learn(lexicon: Lexicon, new_trainer: partial[Trainer], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One vector for the partition: its number of tokens, and the weights that it learned times that number."""
+def _learn(
+    lexicon: Lexicon, new_trainer: partial[Trainer], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each weight as the partition has learned it, with the number of tokens behind it."""
     trainer, n_tokens = new_trainer(), 0
-    for batch in filter(len, batches):
+    for batch in releasing(batches):
         parts = slices(batch["text"], _BATCH_BYTES // 4)
         tokens = np.concatenate([lexicon.tokens(*lexicon.look_up(batch["text"][part])) for part in parts])
         trainer.learn(tokens)
         n_tokens += len(tokens)
     if n_tokens:
-        yield pa.record_batch({"weighted": [(np.r_[1, trainer.vector.astype(np.float64)] * n_tokens).tobytes()]})
+        places = np.arange(len(trainer.vector))
+        yield pa.record_batch({"place": places, "weight": trainer.vector, "n_tokens": np.full_like(places, n_tokens)})
 
 
 def _score(lexicon: Lexicon, network: Network, weights: np.ndarray, texts: pa.Array) -> pa.Array:
