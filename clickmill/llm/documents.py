@@ -61,3 +61,12 @@ def rewritten(rows: DataFrame, text: Column) -> DataFrame:
         unchanged = text.eqNullSafe(F.col("document.text"))
         document = document.withField("n_chars", F.when(unchanged, F.col("document.n_chars")).otherwise(length))
     return rows.select(document.alias("document")).select("document.*")
+
+
+def sample_rows(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """The `size` distinct rows with the lowest `lot`, a 64-bit hash.
+
+    Rows that stand no chance are left out first. Else every partition would send its best to a single task.
+    """
+    share = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+    return rows.where(lot.cast("double") <= (2 * share - 1) * 2**63).distinct().orderBy(lot).limit(size)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from clickmill.llm import licence_texts
-from clickmill.llm.documents import whole_text
+from clickmill.llm.documents import sample_rows, whole_text
 from clickmill.llm.licence_texts import UNKNOWN
 from clickmill.operators.joins import side_table
 from clickmill.storage import checkpointed
@@ -203,7 +203,7 @@ def _variants(texts: DataFrame, model: LicenceModel) -> DataFrame:
 
 
 def _background(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    texts = docs.select(whole_text().alias("text")).orderBy(F.xxhash64("text")).limit(model.options.sample_docs)
+    texts = sample_rows(docs.select(whole_text().alias("text")), F.xxhash64("text"), model.options.sample_docs)
     sample = texts.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text")).distinct()
     sample = sample.select(F.xxhash64("text").alias("lot"), _words(F.col("text")).alias("words"))
     sample = sample.orderBy("lot").limit(model.options.sample_paragraphs)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.batches import bounds_of, group_bounds, owners, ranges, runs
 from clickmill.llm.centroid_graph import CentroidGraph, build_graph
+from clickmill.llm.documents import sample_rows
 from clickmill.operators.joins import side_table
 from clickmill.storage import checkpointed
 
@@ -162,7 +163,7 @@ def tune_ratio(
     index: PostingIndex, queries: DataFrame, k: int, target: float = TARGET_RECALL, n_queries: int = TUNING_QUERIES
 ) -> tuple[float, float]:
     """The least distance ratio at which a sample of `n_queries` reaches the `target` recall, and that recall."""
-    sample = usable_vectors(queries).orderBy(F.xxhash64("vec_id"), "embedding").limit(n_queries).toArrow()
+    sample = sample_rows(usable_vectors(queries), F.xxhash64("vec_id", "embedding"), n_queries).toArrow()
     sample = sample.take(np.unique(sample["vec_id"].to_numpy(), return_index=True)[1])
     if index.router is None or not len(sample):
         return np.inf, 1.0

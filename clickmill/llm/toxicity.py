@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.batches import bounds_of, group_bounds, map_values, owners
-from clickmill.llm.documents import SPACE, WORD_CHARACTER, whole_text
+from clickmill.llm.documents import SPACE, WORD_CHARACTER, sample_rows, whole_text
 from clickmill.llm.spans import Spans, familiar_words, find_spans
 from clickmill.llm.subsequence_kernel import N_CODES, KernelMachine, Landmarks
 from clickmill.storage import checkpointed
@@ -75,7 +75,9 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, options: ToxicityOpti
     """
     verdict = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(verdict, F.xxhash64("doc_id").alias("group"))
-    toxic, clean = (verdicts.where(has).orderBy("group").limit(options.sample_docs) for has in ("toxic", "NOT toxic"))
+    toxic, clean = (
+        sample_rows(verdicts.where(label), F.col("group"), options.sample_docs) for label in ("toxic", "NOT toxic")
+    )
     sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
     sample = checkpointed(sample.groupBy("toxic", "group").agg(F.max("text").alias("text")))
 
