@@ -12,7 +12,7 @@ _ROWS_AT_ONCE = 1024
 
 
 class CentroidGraph(NamedTuple):
-    """Each centroid's edges lead to its nearest ones, to a few far ones, and along a ring that joins them all."""
+    """A centroid's edges lead to those nearest in direction, to a few far ones, and along a ring through all."""
 
     centroids: np.ndarray
     edges: np.ndarray
@@ -72,9 +72,11 @@ def build_graph(sample: np.ndarray, n_lists: int) -> CentroidGraph:
 
     count, random = len(centroids), np.random.default_rng(0)
     degree = min(count, 1 + _NEAR_EDGES + _FAR_EDGES)
+    # The centroid of a tight cluster lies far outside the others. By distance, no edge would lead to it.
+    directions = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-6)
     edges = [
         list(dict.fromkeys([(node + 1) % count, *near[near != node], *random.choice(count, degree, replace=False)]))
-        for node, near in enumerate(_closest(centroids, centroids, min(count, _NEAR_EDGES + 1)))
+        for node, near in enumerate(_closest(directions, directions, min(count, _NEAR_EDGES + 1)))
     ]
     return CentroidGraph(centroids, np.array([targets[:degree] for targets in edges]))
 

@@ -3,7 +3,7 @@
 One more coordinate brings all vectors to the same length, which turns the largest inner product into the
 least distance. Centroids are fitted on a bounded sample and held in memory as a graph. Every vector is posted
 to its nearest list and, if it lies near a boundary, to the next ones too. A query scans the lists whose
-centroid is at most a ratio further from it than the nearest, and that ratio is set by measuring recall.
+centroid is at most a ratio further from it than its nearest few, and that ratio is set by measuring recall.
 
 The lists lie end to end in cells of equal size, which are the units of work. A list that is too long, such as
 that of a much-copied vector, simply spans several cells, and a cell with many queries is scanned in lanes.
@@ -34,7 +34,7 @@ TUNING_QUERIES = 256
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _HITS = "query_id bigint, hits array<struct<farness: double, vec_id: bigint>>"
-_BEAM, _LEAST_LISTS = 16, 4
+_BEAM, _LEAST_LISTS = 16, 8
 _POINTS_AT_ONCE = 512
 _SCORES_AT_ONCE = 1 << 21
 _MERGE_SHARDS = 256
@@ -70,16 +70,21 @@ class Router(NamedTuple):
     cell_rows: int
 
     def select(self, queries: pa.Array, k: int, ratio: float) -> np.ndarray:
-        """Mark each query's lists. Its nearest few always count, and enough of them to hold `k` other vectors."""
-        points = _matrix(queries, self.graph.centroids.shape[1] - 1)
+        """Mark each query's lists. Its nearest few always count, and enough of them to hold `k` other vectors.
+
+        The `ratio` applies to the furthest of those few. Applied to the very nearest, it would leave a query
+        that happens to lie on a centroid with hardly any other list.
+        """
+        points = _matrix(queries, self.graph.centroids.shape[1] - 2)
         points /= np.abs(points).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
         points *= self.usual_length / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
-        points = np.c_[points, np.zeros(len(points))].astype(np.float32)
+        points = np.c_[points, np.zeros((len(points), 2))].astype(np.float32)
         nearest, distances = self.graph.nearest(points, _BEAM)
         enough = np.cumsum(self.n_own[nearest], axis=1) > k
         enough[:, : _LEAST_LISTS - 1] = False
         least = np.where(enough, distances, np.inf).min(axis=1) * (1 + 1e-5)
-        return self.graph.within(points, nearest, np.maximum(least, ratio * np.maximum(distances[:, 0], 1e-6)))
+        yardstick = distances[:, :_LEAST_LISTS].max(axis=1, initial=1e-6)
+        return self.graph.within(points, nearest, np.maximum(least, ratio * yardstick))
 
 
 @dataclass(frozen=True)
@@ -117,7 +122,8 @@ def build_index(embeddings: DataFrame, options: IndexOptions = IndexOptions()) -
     for number, *counts in counted.agg(F.count("*"), F.expr("count(DISTINCT if(place = 0, vec_id, NULL))")).collect():
         sizes[:, number] = counts
     usual_length = float(np.linalg.norm(points[:, :-1], axis=1).mean())
-    return PostingIndex(entries, Router(graph, usual_length, bounds_of(sizes[0]), sizes[1], options.cell_rows))
+    router = Router(_with_spread(graph), usual_length, bounds_of(sizes[0]), sizes[1], options.cell_rows)
+    return PostingIndex(entries, router)
 
 
 def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float | None = None) -> DataFrame:
@@ -188,6 +194,16 @@ def tune_ratio(
     return best
 
 
+def _with_spread(graph: CentroidGraph) -> CentroidGraph:
+    """Add a coordinate that puts a list's squared distance halfway between its centroid's and its vectors' mean.
+
+    Lifted vectors lie on the unit sphere, and the wider a list, the deeper inside lies its centroid, nearer to
+    every query. By centroids alone a tight list, such as that of a much-copied vector, would always come last.
+    """
+    spread = np.maximum(1 - np.einsum("ij,ij->i", graph.centroids, graph.centroids), 0)
+    return graph._replace(centroids=np.c_[graph.centroids, np.sqrt(spread / 2)])
+
+
 def _with_lots(rows: DataFrame) -> DataFrame:
     """Pin the rows, each with a random `lot` of its own, so that even repeated rows spread over the tasks."""
     return checkpointed(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))

@@ -58,6 +58,17 @@ def test_a_much_copied_vector_spans_cells_and_ties_go_to_smaller_ids(spark, noth
     assert rows_of(search(index, rows.where("vec_id % 5 = 0"), 7, np.inf)) == brute_force(vectors, range(0, 600, 5), 7)
 
 
+def test_no_query_misses_a_much_copied_vector_among_scattered_ones(spark):
+    vectors = np.random.default_rng(2).normal(size=(6000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    closest = np.argsort(-(vectors @ vectors[0]), kind="stable")[2000:2020].tolist()
+    wanting = {query for query, _, found, _ in brute_force(vectors, closest, 20) if found == 0}
+    rows = table(spark, enumerate(vectors.tolist()))
+    found = search(build_index(rows), rows.where(rows.vec_id.isin(closest)), 20, ratio=1.0)
+    assert len(wanting) > 5 and {query for (query,) in rows_of(found.where("vec_id = 0"), "query_id")} >= wanting
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [-float("inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (3, [0.5, 4.0]), (3, [0.25, 8.0]), (None, [9.0, 9.0])]
