@@ -92,15 +92,21 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     sources = side_table(_targets(sizes, weights, recipe))
     total = sources.frame.agg(F.sum("target")).first()[0] or 0
     block_words = max(1, min(recipe.block_words, int(total // recipe.min_slots)))
-    slots = schedule(sources.frame, round(total / block_words))
-    blocks = _blocks(sizes.join(sources.joinable, "source_key"), block_words, recipe)
-    pieces = blocks.join(slots, ["source_key", "block"])
+    n_slots = round(total / block_words)
+    quota = (F.count("*") * block_words).alias("quota")
+    quotas = side_table(_dealt_slots(sources.frame, n_slots).groupBy("source_key").agg(quota))
+    docs = sizes.join(sources.joinable, "source_key").join(quotas.joinable, "source_key")
+    pieces = _blocks(docs, block_words, recipe).join(schedule(sources.frame, n_slots), ["source_key", "block"])
     pieces = pieces.select("slot", "slot_offset", "row_id", "doc_id", "epoch", "first_word", "n_words")
     return Mix(sizes, sources, pieces)
 
 
 def schedule(sources: DataFrame, n_slots: int) -> DataFrame:
     """Deal out each `slot` to a `source_key` by the sources' `target`; `block` is its rank within the source."""
+    return _with_total_before(_dealt_slots(sources, n_slots), ["slot"], F.lit(1), "block").drop("shard")
+
+
+def _dealt_slots(sources: DataFrame, n_slots: int) -> DataFrame:
     so_far = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = (
         sources.where("target > 0")
@@ -112,7 +118,7 @@ def schedule(sources: DataFrame, n_slots: int) -> DataFrame:
     cells = F.sequence(F.floor(F.col("low") * _GRID_CELLS), F.floor(F.col("high") * _GRID_CELLS))
     grid = side_table(stretches.select("source_key", "low", "high", F.explode(cells).alias("cell")))
     point = ((F.col("slot") + 1).cast("decimal(18, 0)") * GOLDEN_FRACTION % 1).cast("double")
-    slots = (
+    return (
         sources.sparkSession.range(n_slots)
         .toDF("slot")
         .withColumn("point", point)
@@ -121,7 +127,6 @@ def schedule(sources: DataFrame, n_slots: int) -> DataFrame:
         .where("low <= point AND point < high")
         .select("slot", "source_key", F.floor(F.col("slot") / (math.isqrt(n_slots) + 1)).alias("shard"))
     )
-    return _with_total_before(slots, ["slot"], F.lit(1), "block").drop("shard")
 
 
 def _source_key() -> Column:
@@ -151,16 +156,20 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
-    """The pieces of each source's blocks. Every epoch has a shuffle of its own, and follows on the one before."""
+    """The pieces of each source's blocks. Every epoch has a shuffle of its own, and follows on the one before.
+
+    A source's slots hold `quota` words. Epochs and documents that start beyond it are never cut into pieces.
+    """
     shards = F.ceil(F.sqrt("n_docs"))
     shuffled = (
-        docs.where("size > 0 AND target > 0")
+        docs.where("size > 0")
         .withColumn("epoch", F.explode(F.lit(list(range(recipe.max_epochs)))))
+        .where("epoch * source_size < quota")
         .withColumn("lot", F.xxhash64(F.lit(recipe.seed), "epoch", *ROW_KEY))
         .withColumn("shard", F.col("epoch") * shards + F.pmod("lot", shards))
-        .select("source_key", "shard", "lot", "row_id", "doc_id", "epoch", "size")
+        .select("source_key", "shard", "lot", "row_id", "doc_id", "epoch", "size", "quota")
     )
-    laid_out = _with_total_before(shuffled, ["lot", "row_id"], F.col("size"), "start")
+    laid_out = _with_total_before(shuffled, ["lot", "row_id"], F.col("size"), "start").where("start < quota")
     touched = F.expr(f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})")
     block_start = F.col("block") * block_words
     first, end = F.greatest("start", block_start), F.least(F.col("start") + F.col("size"), block_start + block_words)
