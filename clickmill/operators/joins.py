@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.storage import checkpointed_with, work_folder
+from clickmill.storage import checkpointed, checkpointed_with, work_folder
 
 BROADCAST_LIMIT_SETTING = "spark.clickmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -44,6 +44,14 @@ class SideTable:
         """A frame made of some of this table's rows and columns, so that the same bounds hold for it."""
         return SideTable(frame, self.rows, self.size_bytes)
 
+    def summarised(self, frame: DataFrame) -> SideTable:
+        """Like `narrowed`, for an aggregate of this table that is to be joined on its own key.
+
+        Spark would run the aggregate and the join in one stage, in which AQE cannot split a hot key.
+        So an aggregate that is too large to broadcast is pinned first.
+        """
+        return self.narrowed(frame if self.is_small else checkpointed(frame))
+
 
 def side_table(frame: DataFrame) -> SideTable:
     """Compute a frame of scalar columns once, measuring it on the way."""
