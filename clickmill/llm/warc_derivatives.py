@@ -56,6 +56,7 @@ def build_derivatives(
 
     Every response gets a metadata record, a repeated one too. HTML and plain text of any length also get a
     conversion record, which is empty for an empty page; if the body cannot be unpacked, `problem` says why.
+    A body that the crawler cut, or whose packing breaks off, is converted as far as it goes and is `truncated`.
     Other kinds of record get nothing. Null, damaged and nameless records give one row with only a `problem`.
     """
     if clashes := {name.lower() for name in carry} & set(_RESULT.names):
@@ -90,9 +91,12 @@ def _derive(data: bytes, max_bytes: int) -> list[dict[str, Any]]:
 
     is_http = source.body.startswith(b"HTTP/")
     response = parse_message(source.body) if is_http else Message("", [], source.body)
-    payload, page, problem = entity_body(response), None, None
+    payload, page, truncated = entity_body(response), None, source.get("WARC-Truncated")
     try:
-        page = _page(response, decompressed(response, payload, max_bytes)) if is_http else None
+        content, broke_off = decompressed(response, payload, max_bytes)
+        page = _page(response, content) if is_http else None
+        truncated = truncated or ("unspecified" if broke_off else None)
+        problem = "truncated" if truncated else None
     except ValueError as error:
         problem = str(error)
 
@@ -118,6 +122,7 @@ def _derive(data: bytes, max_bytes: int) -> list[dict[str, Any]]:
             "WARC-Target-URI": target,
             "WARC-Refers-To": source_id,
             "WARC-Concurrent-To": concurrent_to,
+            "WARC-Truncated": truncated if kind == "conversion" else None,
             "WARC-Block-Digest": block_digest,
             "Content-Type": content_type,
         }

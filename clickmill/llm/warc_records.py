@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -18,8 +17,15 @@ from pyspark.sql import functions as F
 RECORD_END = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*|\r)?\n")
+_GZIP_MEMBER = re.compile(rb"\x1f\x8b\x08")
+_PADDING = re.compile(rb"\x00*")
 _BATCH_BYTES = 8 << 20
+_PIECE_BYTES = 16 << 10
+
+# How zlib is told to expect a gzip or zlib header, or none. Servers send `deflate` both with and without.
+_ANY_HEADER, _NO_HEADER = 47, -15
+_CONTENT_CODINGS = {"gzip": [_ANY_HEADER], "x-gzip": [_ANY_HEADER], "deflate": [_ANY_HEADER, _NO_HEADER]}
 
 
 class Message(NamedTuple):
@@ -79,36 +85,39 @@ def digest_holds(stated: str | None, data: bytes) -> bool | None:
 
 
 def entity_body(response: Message) -> bytes:
-    """The body without its chunked transfer coding. Some crawlers undo that and keep the header, which is fine."""
+    """The body without its chunked transfer coding.
+
+    Whatever is not laid out in chunks stays as it is, since some crawlers join them and keep the header.
+    """
     if "chunked" not in (response.get("Transfer-Encoding") or "").lower():
         return response.body
     chunks, place = [], 0
-    while (line := _CHUNK_SIZE.match(response.body, place)) and (size := int(line[1], 16)):
+    while line := _CHUNK_SIZE.match(response.body, place):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
         chunks.append(response.body[line.end() : (place := line.end() + size)])
-    return b"".join(chunks) if chunks or line else response.body
-
-
-def decompressed(response: Message, body: bytes, max_bytes: int) -> bytes:
-    """The body without its content coding. Raises `ValueError`, with the reason, if that cannot be undone."""
-    coding = (response.get("Content-Encoding") or "identity").lower()
-    if coding == "identity":
-        return body
-    for window_bits in {"gzip": [47], "x-gzip": [47], "deflate": [47, -15]}.get(coding, []):
-        try:
-            plain = zlib.decompressobj(window_bits).decompress(body, max_bytes + 1)
-        except zlib.error:
-            continue
-        if len(plain) > max_bytes:
-            raise ValueError("inflates_too_far")
-        return plain
-    raise ValueError("unreadable_content_encoding")
+    return b"".join([*chunks, response.body[place:].removeprefix(b"\r\n")]) if chunks else response.body
+
+
+def decompressed(response: Message, body: bytes, max_bytes: int) -> tuple[bytes, bool]:
+    """The body without its content codings, and whether it broke off before its end.
+
+    Raises `ValueError`, with the reason, if a coding cannot be undone.
+    """
+    broke_off = False
+    for coding in reversed((response.get("Content-Encoding") or "").lower().replace(",", " ").split()):
+        if body and coding != "identity":
+            body, is_cut = _inflated(body, coding, max_bytes)
+            broke_off |= is_cut
+    return body, broke_off
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` of some plain or gzipped archives, with its `file` and its `offset` in the unpacked file.
 
     A task holds one packed file at a time. After damage it goes on with the next record that it can find,
-    and hands on the start of the damaged stretch as a row, so that nothing is lost unseen.
+    and hands on the start of the damaged stretch as a row, so that nothing is lost unseen. A damaged gzip
+    member is marked by an empty record, and the offsets after it count only what could be unpacked.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_split_files, "file string, offset bigint, record binary")
@@ -140,23 +149,83 @@ def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _split_archive(content: pa.Buffer) -> Iterator[tuple[int, bytes]]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2)[:2] == b"\x1f\x8b":
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
+    packed, before = memoryview(content), 0
+    if not (first := _GZIP_MEMBER.match(packed)):
+        yield from _split_records(io.BufferedReader(pa.BufferReader(content)))
+    while first:
+        members = _Members(packed, first.start())
+        yield from ((before + offset, record) for offset, record in _split_records(io.BufferedReader(members)))
+        if members.damaged_at is None:
+            return
+        before += members.tell()
+        yield before, b""
+        first = _GZIP_MEMBER.search(packed, members.damaged_at + 1)
+
+
+def _split_records(stream: io.BufferedReader) -> Iterator[tuple[int, bytes]]:
     offset, damaged = 0, False
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                lines, damaged = [line], False
-                while lines[-1].strip():
-                    lines.append(stream.readline())
-                head = b"".join(lines)
-                length = _block_length(parse_message(head)) or 0
-                block = stream.read(length)
-                yield offset, head + block + RECORD_END * (len(block) == length)
-            elif line.strip() and not damaged:
-                damaged = True
-                yield offset, line
-            offset = stream.tell()
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield offset, b""
+    while line := stream.readline():
+        if line.startswith(b"WARC/"):
+            lines, damaged = [line], False
+            while lines[-1].strip():
+                lines.append(stream.readline())
+            head = b"".join(lines)
+            length = _block_length(parse_message(head)) or 0
+            block = stream.read(length)
+            yield offset, head + block + RECORD_END * (len(block) == length)
+        elif line.strip() and not damaged:
+            damaged = True
+            yield offset, line
+        offset = stream.tell()
+
+
+def _inflated(body: bytes, coding: str, max_bytes: int) -> tuple[bytes, bool]:
+    for window_bits in _CONTENT_CODINGS.get(coding, []):
+        members, pieces = _Members(memoryview(body), 0, window_bits), []
+        while piece := members.read(4 * _PIECE_BYTES):
+            pieces.append(piece)
+            if members.tell() > max_bytes:
+                raise ValueError("inflates_too_far")
+        damage = members.damaged_at
+        if pieces or damage != 0:
+            # Stray bytes after the last member are common, and hold no content.
+            return b"".join(pieces), damage == 0 or bool(damage and _GZIP_MEMBER.match(body, damage))
+    raise ValueError("unreadable_content_encoding")
+
+
+class _Members(io.RawIOBase):
+    """The unpacked bytes of the packed members from `start` on. They end early at one that is `damaged_at`."""
+
+    def __init__(self, packed: memoryview, start: int, window_bits: int = _ANY_HEADER):
+        self.damaged_at: int | None = None
+        self._packed, self._window_bits = packed, window_bits
+        self._member, self._place, self._unpacked = start, start, 0
+        self._inflater = zlib.decompressobj(window_bits)
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._unpacked
+
+    def readinto(self, buffer: memoryview) -> int:
+        plain = b""
+        while not plain and self.damaged_at is None and self._member < len(self._packed):
+            try:
+                plain = self._inflate(len(buffer))
+            except (zlib.error, EOFError):
+                self.damaged_at = self._member
+        buffer[: len(plain)] = plain
+        self._unpacked += len(plain)
+        return len(plain)
+
+    def _inflate(self, most: int) -> bytes:
+        piece, inflater = self._packed[self._place : self._place + _PIECE_BYTES], self._inflater
+        plain = inflater.decompress(piece, most)
+        self._place += len(piece) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+        if inflater.eof:
+            self._member = self._place = _PADDING.match(self._packed, self._place).end()
+            self._inflater = zlib.decompressobj(self._window_bits)
+        elif not piece and not plain:
+            raise EOFError
+        return plain

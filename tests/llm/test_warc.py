@@ -4,7 +4,9 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
+import zlib
 from email.parser import BytesParser
 
 import pytest
@@ -147,3 +149,34 @@ def test_endless_markup_takes_linear_time(markup):
     started = time.process_time()
     assert read_page("first<p>&#" + markup * 50_000).text.startswith("first")
     assert time.process_time() - started < 2
+
+
+@pytest.mark.parametrize("damage", [lambda member: member[:40], lambda member: member[:20] + bytes(30) + member[50:]])
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark, tmp_path, damage):
+    records = [response(number, random.Random(number).randbytes(10 ** (5 - number))) for number in range(5)]
+    members = [gzip.compress(record) for record in records]
+    members[2] = damage(members[2])
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(members) + bytes(512))
+    found = [record for _, record in rows_of(read_warc(spark, str(tmp_path)), "offset", "record")]
+    assert (found[:2], found[-2:]) == (records[:2], records[3:])
+    assert b"" in found[2:-2]
+
+
+def test_no_part_of_a_body_is_lost_unseen(spark):
+    chunked, packed = (f"Content-Type: text/plain\r\n{name}-Encoding: " for name in ("Transfer", "Content"))
+    letter, long = b"Dear reader,\nall is well.", b" ".join(b"%d" % number for number in range(30_000))
+    bodies = {
+        "joined already": (letter, f"{chunked}chunked"),
+        "broken chunks": (b"4\r\nDear\r\n reader,\nall is well.", f"{chunked}chunked"),
+        "two members": (gzip.compress(letter[:9]) + gzip.compress(letter[9:]) + b"\n", f"{packed}gzip"),
+        "packed twice": (gzip.compress(zlib.compress(letter, wbits=-15)), f"{packed}deflate, gzip"),
+        "cut": (gzip.compress(long)[:-1000], f"{packed}gzip"),
+    }
+    records = {name: response(name, *own) for name, own in bodies.items()}
+    records["said so"] = records["joined already"].replace(b"WARC-Date", b"WARC-Truncated: time\r\nWARC-Date")
+    rows = {row.name: row for row in derived(spark, records.items()) if row.record_type == "conversion"}
+    texts = {name: opened(row.record)[1] for name, row in rows.items()}
+    assert long.startswith(texts["cut"]) and len(texts.pop("cut")) > 0.9 * len(long)
+    assert texts == dict.fromkeys(records.keys() - {"cut"}, letter)
+    marks = {name: (row.problem, opened(row.record)[0]["WARC-Truncated"]) for name, row in rows.items() if row.problem}
+    assert marks == {"cut": ("truncated", "unspecified"), "said so": ("truncated", "time")}
