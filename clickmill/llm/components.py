@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import SideTable, total_bytes
+from clickmill.operators.joins import SideTable, side_table, total_bytes
 from clickmill.storage import checkpointed, checkpointed_with
 
 
@@ -40,6 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if found["done"] == found["rows"]:
             return least.frame
         lowered = both_ways.where("other > node").join(least.joinable, "node").select("other", "component")
-        lowest = lowered.groupBy("other").agg(F.min("component").alias("lowest"))
-        joined = lowered.join(lowest, "other").select("component", "lowest").union(lowest)
+        lowest = side_table(lowered.groupBy("other").agg(F.min("component").alias("lowest")))
+        joined = lowered.join(lowest.joinable, "other").select("component", "lowest").union(lowest.frame)
         edges = checkpointed(joined.toDF("node", "other").where("node != other").distinct())

@@ -162,7 +162,7 @@ def _verified_links(docs: DataFrame, visits: DataFrame, similarity: Similarity)
 def _core_links(placed: DataFrame) -> DataFrame:
     members = placed.where(F.col("core") != _NO_CORE)
     cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
-    return members.join(cores, "core").selectExpr("node", "root", "rows - copies AS n_links")
+    return members.join(side_table(cores).joinable, "core").selectExpr("node", "root", "rows - copies AS n_links")
 
 
 def _with_classes(rows: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
@@ -173,8 +173,8 @@ def _with_classes(rows: DataFrame, texts: DataFrame, links: DataFrame) -> DataFr
         {"component": F.coalesce("component", "node"), "n_links": F.expr("coalesce(n_links, 0) + copies - 1")}
     )
     alike = side_table(alike.select(*_WORDS_KEY, "doc_id", *ROW_KEY, "component", "n_links"))
-    firsts = alike.frame.groupBy("component").agg(first_row().alias("first"))
-    classes = alike.frame.drop("doc_id", *ROW_KEY).join(alike.narrowed(firsts).joinable, "component")
+    firsts = alike.summarised(alike.frame.groupBy("component").agg(first_row().alias("first")))
+    classes = alike.frame.drop("doc_id", *ROW_KEY).join(firsts.joinable, "component")
     return rows.join(alike.narrowed(classes).joinable, _WORDS_KEY, "left").select(
         "doc_id",
         *ROW_KEY,

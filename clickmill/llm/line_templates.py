@@ -39,6 +39,7 @@ FIELD = r"[0-9]|[^@]@[^@]|://"
 LEAF_BYTES = 16 << 20
 
 _PLACE = ["doc_id", *ROW_KEY, "line_no"]
+_BALLOT = ["leaf", "place", "token"]
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int) ->
 
     # As the argument of a function the text is split once, and not again for each of its lines.
     shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]
-    rows = keyed(docs).join(found.narrowed(per_document).joinable, ROW_KEY, "left").withColumn("dropped_lines", dropped)
+    rows = keyed(docs).join(found.summarised(per_document).joinable, ROW_KEY, "left")
+    rows = rows.withColumn("dropped_lines", dropped)
     return rows.withColumn("text", F.when(F.isnull("dropped_lines"), text).otherwise(shortened))
 
 
@@ -147,10 +149,12 @@ def _parse_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     shapes = lines.groupBy("leaf", "shape", "tokens").agg(F.count("*").alias("n_lines"))
     ballots = shapes.select("leaf", "shape", "n_lines", F.posexplode("tokens").alias("place", "token"))
-    votes = ballots.groupBy("leaf", "place", "token").agg(F.sum("n_lines").alias("votes"))
-    voted = ballots.join(votes.hint("merge"), ["leaf", "place", "token"]).groupBy("leaf", "shape")
+    votes = ballots.groupBy(*_BALLOT).agg(F.sum("n_lines").alias("votes"), F.count("*").alias("n_shapes"))
+    # A token of a single shape has just that shape's votes, and needs no row in the table.
+    shared = side_table(votes.where("n_shapes > 1").drop("n_shapes"))
+    voted = ballots.join(shared.joinable, _BALLOT, "left").withColumn("votes", F.coalesce("votes", "n_lines"))
     ranked = F.sort_array(F.collect_list(F.when(F.col("place") >= tree.depth, F.col("votes"))), asc=False)
-    voted = voted.agg(
+    voted = voted.groupBy("leaf", "shape").agg(
         F.sort_array(F.collect_list(F.struct("place", "token", "votes"))).alias("voted"),
         F.get(ranked, F.ceil(F.size(ranked) * tree.similarity).cast("int") - 1).alias("least"),
     )

@@ -27,6 +27,7 @@ GOLDEN_FRACTION = Decimal("0.61803398874989485")
 
 _IDENTITY = ("doc_id", "source", "text")
 _GRID_CELLS = 4096
+_REPEATS_PER_TASK = 1024
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,10 @@ class Mix:
         """The measured `docs` as the mix takes them: a row for each time, cut where a source's last block ends."""
         takes = self.pieces.groupBy("row_id", "epoch").agg(F.sum("n_words").cast("int").alias("taken"))
         takes = takes.join(self.sizes, "row_id").select(*ROW_KEY, "size", "taken")
-        rows = keyed(docs, _IDENTITY).dropDuplicates(ROW_KEY).join(takes.hint("merge"), ROW_KEY)
+        distinct = keyed(docs, _IDENTITY).dropDuplicates(ROW_KEY)
+        # Only if the texts are pinned can AQE spread the takes of a much-repeated row over several tasks.
+        much_repeated = self.sizes.groupBy(*ROW_KEY).count().where(F.col("count") > _REPEATS_PER_TASK)
+        rows = (distinct if much_repeated.isEmpty() else checkpointed(distinct)).join(takes.hint("merge"), ROW_KEY)
         words = F.regexp_extract_all("document.text", F.lit(f"{SPACE}*+{WORD_CHARACTER}*+"), 0)
         cut = F.array_join(F.slice(words, 1, F.col("taken")), "")
         return rewritten(rows, F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("document.text")))
