@@ -47,18 +47,19 @@ def split_join_keys(spark, build):
 
 
 @contextmanager
-def losing_shuffles(spark, every_seconds=1.0):
+def losing_shuffles(spark, every_seconds=0.05):
     """Forget all shuffle output now and then, as after the loss of every executor. Yields the jobs that were hit.
 
     A job is hit once at most, since Spark gives up on a stage that fails four times in a row.
     """
-    outputs, status = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), spark.sparkContext.statusTracker()
+    scheduler, status = spark._jsc.sc().dagScheduler(), spark.sparkContext.statusTracker()
+    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
     hit, done = set(), threading.Event()
 
     def lose():
         while not done.wait(every_seconds):
             if (running := set(status.getActiveJobsIds())) and not running & hit:
-                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                scheduler.workerRemoved("only worker", host, "lost for the test")
                 hit.update(running)
 
     thread = threading.Thread(target=lose)

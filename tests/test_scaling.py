@@ -11,12 +11,13 @@ from clickmill.operators.decode import decode_clicks
 from clickmill.operators.joins import KnownValues, side_table
 from clickmill.operators.offsets import without_copies
 from clickmill.operators.windows import listed_counts, sliding_totals
-from clickmill.plans import reports
+from clickmill.plans import daily, reports
 from clickmill.plans.inputs import stored_clicks
 from clickmill.session import STREAM_DEFAULTS
 from clickmill.sources.tables import read_table
 from clickmill.streaming.job import backlog_run
 from clickmill.streaming.windows import offer_views
+from tests.cluster import losing_shuffles, split_join_keys
 from tests.support import Feed, frame, record, rows_of
 
 
@@ -79,6 +80,22 @@ def test_rows_without_a_copy_stay_in_the_task_that_read_them(spark):
     assert {line_id for line_id, _ in moved.collect()} <= {7}
 
 
+def test_a_hot_key_is_split_where_rows_meet_their_own_large_summary(spark):
+    def with_totals():
+        rows = side_table(spark.range(3000, numPartitions=3).selectExpr("id", "if(id % 10 > 0, 0, id) AS page"))
+        return rows.frame.join(rows.summarised(rows.frame.groupBy("page").count()).joinable, "page")
+
+    assert split_join_keys(spark, with_totals) == {("page",)}
+
+
+def test_lost_shuffle_output_changes_no_daily_count(spark, tiny_data):
+    expected = rows_of(daily.daily_url_counts(spark, tiny_data))
+    with losing_shuffles(spark) as hit:
+        found = rows_of(daily.daily_url_counts(spark, tiny_data))
+    assert hit
+    assert found == expected
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(storage, "is_local", lambda _: False)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
