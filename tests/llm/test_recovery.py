@@ -19,7 +19,7 @@ OPERATORS = {
 def test_lost_shuffle_output_changes_nothing(spark, tiny_data, name):
     docs = read_corpus_table(spark, tiny_data).repartition(3, "doc_id")
     expected = rows_of(OPERATORS[name](docs))
-    with losing_shuffles(spark, every_seconds=0.2) as hit:
+    with losing_shuffles(spark, every_seconds=0.15) as hit:
         found = rows_of(OPERATORS[name](docs))
     assert hit
     assert found == expected
