@@ -2,7 +2,8 @@
 
 Prose compresses to a narrow range that depends on its length. Text below that range repeats itself, and
 text above it is noise or encoded data. Fixed chunks are measured too, since a text that is half the one
-and half the other looks ordinary as a whole. Each document is judged alone, so nothing is shuffled.
+and half the other looks ordinary as a whole. A first pass learns the ranges from the corpus itself (see
+`compression_bands`), and a second judges each document by them. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.batches import map_values, split_words
+from clickmill.llm.batches import hash_strings, map_values, split_words
+from clickmill.llm.compression_bands import Bands, CorpusBands, fit_bands, interpolated, script_of
 from clickmill.llm.documents import whole_text
 
 SYMBOLS = b"#*$%&|<>"
 
-# Bytes of text, and the least and most that prose of that length compresses to with zstandard at level 3.
+# Bytes of text, and the least and most that any prose of that length compresses to with zstandard at level 3.
 # The lower limits leave room for two-byte alphabets, and the upper ones lie just below Base64.
 PROSE_BANDS = (
     (64, 0.60, 1.30),
@@ -37,32 +39,48 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _MEASURES = pa.struct(
     [(name, pa.int64()) for name in _COUNTS]
     + [("ratio", pa.float64()), ("n_chunks", pa.int64()), ("n_odd_chunks", pa.int64()), ("fault", pa.string())]
+    + [("script", pa.string()), ("n_bytes", pa.int64()), ("family", pa.int64())]
 )
 _MEASURES_TYPE = (
     f"{', '.join(f'{name} bigint' for name in _COUNTS)}, "
-    "ratio double, n_chunks bigint, n_odd_chunks bigint, fault string"
+    "ratio double, n_chunks bigint, n_odd_chunks bigint, fault string, "
+    "script string, n_bytes bigint, family bigint"
 )
+_FAMILY_WORDS = 5
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Between two lengths of `bands` they are interpolated on a log scale; beyond, they stay."""
+    """The limits. Between two lengths of `bands` they are interpolated on a log scale; beyond, they stay.
+
+    Within `bands`, a ratio may lie `deviations` robust standard deviations from the median of its script and
+    length; 3.5 is the usual limit for outliers (Iglewicz and Hoaglin, 1993). A median needs `min_texts` texts.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    deviations: float = 3.5
+    min_texts: int = 50
 
     def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the most ratio for texts of those lengths."""
-        lengths, least, most = np.transpose(self.bands)
-        place = np.log(np.maximum(n_bytes, 1))
-        return np.interp(place, np.log(lengths), least), np.interp(place, np.log(lengths), most)
+        """The least and the most ratio for texts of those lengths, whatever the corpus."""
+        return interpolated(self.bands, n_bytes)
+
 
+def learn_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> CorpusBands:
+    """The bands of all texts of `docs` that have enough words and not too many repeated ones."""
+    measured = docs.select(_measures(rules, CorpusBands(rules.bands)).alias("measures")).select("measures.*")
+    passed = measured.where(~_base_failed(F.col("n_words"), F.col("n_repeat_words"), rules) & F.isnotnull("ratio"))
+    return fit_bands(passed, rules.bands, rules.deviations, rules.min_texts)
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+
+def assess_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), bands: CorpusBands | None = None
+) -> DataFrame:
     """One row per row of `docs`: `doc_id`, its measures and the verdict. Other columns are ignored.
 
     - `n_words`, `word_chars`, `n_symbols`: words, code points in them, and characters of `SYMBOLS`.
@@ -75,16 +93,21 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null text is an empty one: its counts are 0, its ratio is null, and it is not kept. A ratio that equals
     a limit is within it. A text of any length is measured whole, and repeated rows get equal results.
+    Unless `bands` are given, they are learned from `docs`.
     """
-    measured = docs.select("doc_id", _measures(rules).alias("measures")).select("doc_id", "measures.*")
+    measures = _measures(rules, bands or learn_bands(docs, rules))
+    measured = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
     base_failed = _base_failed(F.col("n_words"), F.col("n_repeat_words"), rules)
     verdicts = base_failed.alias("base_failed"), (~base_failed & F.isnull("fault")).alias("kept")
     return measured.select("doc_id", *_COUNTS, *verdicts, "ratio", "n_chunks", "n_odd_chunks", "fault")
 
 
-def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def filter_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), bands: CorpusBands | None = None
+) -> DataFrame:
     """The rows of `docs` that `assess_quality` keeps, with all their columns."""
-    measured = docs.select(F.struct("*").alias("document"), _measures(rules).alias("measures"))
+    measures = _measures(rules, bands or learn_bands(docs, rules))
+    measured = docs.select(F.struct("*").alias("document"), measures.alias("measures"))
     base_failed = _base_failed(F.col("measures.n_words"), F.col("measures.n_repeat_words"), rules)
     return measured.where(~base_failed & F.isnull("measures.fault")).select("document.*")
 
@@ -93,25 +116,29 @@ def _base_failed(n_words: Column, n_repeat_words: Column, rules: QualityRules) -
     return (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
 
 
-def _measures(rules: QualityRules) -> Column:
-    return map_values(partial(_measure, rules), _MEASURES_TYPE, whole_text())
+def _measures(rules: QualityRules, bands: CorpusBands) -> Column:
+    return map_values(partial(_measure, rules, bands), _MEASURES_TYPE, whole_text())
 
 
-def _measure(rules: QualityRules, texts: pa.Array) -> pa.Array:
+def _measure(rules: QualityRules, bands: CorpusBands, texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     word_lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    word_hashes = hash_strings(words.vocabulary).view(np.int64)
     compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
-    chunk_least, chunk_most = map(float, rules.band(rules.chunk_bytes))
-    bands = zip(*rules.band(pc.binary_length(texts).to_numpy()))
     plain = texts.cast(pa.large_binary()).to_pylist()
+    scripts = [script_of(text) for text in plain]
+    chunk_bands = zip(*bands.limits(np.array(scripts), np.full(len(texts), rules.chunk_bytes)))
+    text_bands = zip(*bands.limits(np.array(scripts), pc.binary_length(texts).to_numpy()))
+    text_codes = np.split(words.codes.astype(np.int64), words.bounds[1:-1])
     rows = []
-    for text, codes, (least, most) in zip(plain, np.split(words.codes.astype(np.int64), words.bounds[1:-1]), bands):
+    for text, codes, script, (least, most), chunk_band in zip(plain, text_codes, scripts, text_bands, chunk_bands):
         lines = [line for line in text.split(b"\n") if line.strip()]
         n_symbols = len(text) - len(text.translate(None, SYMBOLS))
         counts = len(codes), word_lengths[codes].sum(), n_symbols, len(lines) - len(set(lines))
 
         ratio = len(compressor.compress(text)) / len(text) if text else None
         chunk_ratios = [len(compressor.compress(chunk)) / len(chunk) for chunk in _chunks(text, rules.chunk_bytes)]
+        chunk_least, chunk_most = chunk_band
         below, above = sum(r < chunk_least for r in chunk_ratios), sum(r > chunk_most for r in chunk_ratios)
         fault = None
         if text and not least <= ratio <= most:
@@ -119,10 +146,19 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.Array:
         elif chunk_ratios and (below + above) / len(chunk_ratios) > rules.max_odd_chunk_share:
             fault = "repetitive_chunks" if below >= above else "incompressible_chunks"
         repeated = _repeated_words(codes, len(word_lengths))
-        rows.append((*counts, repeated, ratio, len(chunk_ratios), below + above, fault))
+        for_fitting = script, len(text), _family(word_hashes[codes])
+        rows.append((*counts, repeated, ratio, len(chunk_ratios), below + above, fault, *for_fitting))
     return pa.array(rows, _MEASURES)
 
 
+def _family(hashes: np.ndarray) -> int:
+    """The least hash of any window of a few words, which a text shares with its copies and most near copies."""
+    windows = hashes
+    for start in range(1, min(_FAMILY_WORDS, len(hashes))):
+        windows = windows[:-1] * 31 + hashes[start:]
+    return int(windows.min()) if len(windows) else 0
+
+
 def _chunks(text: bytes, size: int) -> list[memoryview]:
     """Chunks of equal size that cover the text, the last by reaching back. A shorter text has none."""
     if len(text) < size:

@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from clickmill.llm import plans
 from clickmill.llm.bpe import decode_tokens
+from clickmill.llm.quality import assess_quality, learn_bands
 from tests.llm.corpus import by_id, documents, edited, prose
 from tests.llm.test_jaccard import all_pairs
 from tests.llm.test_neighbours import brute_force
@@ -32,6 +33,13 @@ def test_the_bands_reject_no_recorded_document_of_good_quality(spark, small_data
     assert {quality[doc_id] for doc_id in quality if found[doc_id].fault and found[doc_id].n_words >= 50} == {0}
 
 
+def test_bands_from_unlabelled_documents_reject_labelled_junk_and_keep_clean_text(spark, large_data):
+    docs, labels = (plans.read_corpus_table(spark, large_data, name) for name in ("documents", "labels"))
+    found = assess_quality(docs.join(labels, "doc_id"), bands=learn_bands(docs.join(labels, "doc_id", "left_anti")))
+    outcomes = Counter(rows_of(found.where("NOT base_failed").join(labels, "doc_id"), "quality", "kept"))
+    assert outcomes[0, False] > outcomes[0, True] and outcomes[1, True] >= 199 * outcomes[1, False]
+
+
 def test_recorded_neighbours_reach_the_recall(spark, large_data):
     vectors = np.array(list(column(large_data, "embeddings", "embedding", "vec_id").values()))
     truth = {(row[0], *row[2:]) for row in brute_force(vectors, range(0, len(vectors), 20), 20)}

@@ -2,12 +2,13 @@
 
 import base64
 import random
+import string
 from collections import Counter
 
 import numpy as np
 
 from clickmill.llm.quality import QualityRules, _repeated_words, assess_quality, filter_quality
-from tests.llm.corpus import by_id, documents, prose, words_of
+from tests.llm.corpus import by_id, documents, edited, prose, vocabulary, words_of
 from tests.support import ordered, rows_of
 
 
@@ -63,6 +64,32 @@ def test_bands_reject_repetition_and_noise_but_keep_prose_of_any_length(spark):
     assert all(row.kept == (row.fault is None) and not row.base_failed for row in found.values())
 
 
+def varied_prose(n_texts):
+    return [prose(round(200 * 20 ** (seed / n_texts)), seed) for seed in range(n_texts)]
+
+
+def test_bands_learned_from_the_corpus_reject_padding_and_random_words(spark):
+    # Both junk texts are made up for the test.
+    lots, clean = random.Random(0), varied_prose(500)
+    gibberish = " ".join("".join(lots.choices(string.ascii_lowercase, k=7)) for _ in range(2000))
+    docs = documents(spark, [prose(600, 1000).replace(" ", "$$$ "), gibberish, *clean])
+    assert rows_of(assess_quality(docs).where("NOT kept"), "doc_id", "fault") == [
+        (0, "repetitive"),
+        (1, "incompressible"),
+    ]
+    assert rows_of(filter_quality(docs), "doc_id") == [(doc_id,) for doc_id in range(2, 502)]
+
+
+def test_neither_other_scripts_nor_a_crowd_of_near_copies_cost_good_texts(spark):
+    def in_alphabet(first, texts):
+        return [text.translate({ord("a") + step: ord(first) + step for step in range(25)}) for text in texts]
+
+    texts = [*varied_prose(500), *in_alphabet("а", varied_prose(100)), *in_alphabet("α", varied_prose(3))]
+    copied = prose(600, 1000, vocabulary(300))
+    found = by_id(assess_quality(documents(spark, [*texts, *(edited(copied, 2, seed) for seed in range(600))])))
+    assert [number for number in range(len(texts)) if not found[number].kept] == []
+
+
 def test_limits_depend_on_the_length():
     assert QualityRules(bands=((100, 0.5, 0.9), (10_000, 0.3, 0.7))).band(1000) == (0.4, 0.8)
 
