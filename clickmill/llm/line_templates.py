@@ -39,7 +39,9 @@ FIELD = r"[0-9]|[^@]@[^@]|://"
 LEAF_BYTES = 16 << 20
 
 _PLACE = ["doc_id", *ROW_KEY, "line_no"]
+_LINE = [*_PLACE, "line_key"]
 _BALLOT = ["leaf", "place", "token"]
+_FEWEST_HOLDERS = 2
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,16 @@ class TemplateTree:
 
     It recurs if `min_docs` documents hold it. With `spare_originals`, the first of them keeps such lines if
     they have more words than it would have left: it is then the original of a copied text, which must not vanish.
+
+    Two documents are enough where lines agree in `passage_words` words, which they hardly do by chance: if the
+    template has so many constants, or the lines are so long and equal. Below `min_docs`, the first keeps its copy.
     """
 
     depth: int = 2
     similarity: float = 0.5
     min_docs: int = 5
     spare_originals: bool = False
+    passage_words: int = 8
 
     def __post_init__(self) -> None:
         if self.depth < 1 or self.min_docs < 2 or not 0 < self.similarity <= 1:
@@ -69,18 +75,20 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_b
     """
     lines = docs.select("doc_id", *row_key(), "text")
     lines = lines.select("doc_id", *ROW_KEY, F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD_CHARACTER))
+    lines = lines.where(F.col("line").rlike(WORD_CHARACTER)).withColumn("line_key", F.xxhash64("line"))
     lines = lines.withColumn("leaf", F.xxhash64(map_values(partial(_leaf_paths, tree), "string", F.col("line"))))
-    crowded = _crowded_leaves(lines, tree, leaf_bytes)
-    schema = f"{lines.select(*_PLACE).schema.toDDL()}, template string"
+    crowded = _crowded_leaves(lines, leaf_bytes)
+    schema = f"{lines.select(*_LINE).schema.toDDL()}, template string"
     parsed = map_groups(lines.join(crowded.joinable, "leaf", "left_anti"), "leaf", partial(_parse, tree), schema)
     if crowded.rows:
         parsed = parsed.unionByName(_parse_across_tasks(lines.join(crowded.joinable, "leaf", "left_semi"), tree))
     parsed = checkpointed(parsed.withColumn("template_key", F.xxhash64("template")))
 
-    holders = parsed.select("template_key", "doc_id", *ROW_KEY).distinct().groupBy("template_key")
-    counted = holders.agg(F.count("*").alias("n_docs"), first_row().alias("first"))
-    recurring = parsed.join(side_table(counted.where(F.col("n_docs") >= tree.min_docs)).joinable, "template_key")
+    shared, tokens = _shared(parsed, "template_key"), F.split("template", " ")
+    recurs = (F.col("n_docs") >= tree.min_docs) | (F.size(F.array_remove(tokens, WILDCARD)) >= tree.passage_words)
+    # Fields and outvoted words can leave a long line few constants. Its exact copies still agree in every word.
+    vague = shared.where(~recurs & (F.size(tokens) >= tree.passage_words)).drop("n_docs", "first")
+    recurring = shared.where(recurs).unionByName(_shared(vague, "line_key"))
     return recurring.select(*_PLACE, "template", "n_docs", is_row("first").alias("is_first"))
 
 
@@ -105,7 +113,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 
 def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int) -> DataFrame:
-    found = recurring_lines(docs, tree, leaf_bytes)
+    found = recurring_lines(docs, tree, leaf_bytes).where(~F.col("is_first") | (F.col("n_docs") >= tree.min_docs))
     n_words = F.size(F.split("template", " ")).alias("n_words")
     found = side_table(found.select(*ROW_KEY, "line_no", "is_first", n_words).distinct())
     per_document = found.frame.groupBy(*ROW_KEY).agg(
@@ -130,13 +138,20 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int) ->
     return rows.withColumn("text", F.when(F.isnull("dropped_lines"), text).otherwise(shortened))
 
 
-def _crowded_leaves(lines: DataFrame, tree: TemplateTree, leaf_bytes: int) -> SideTable:
+def _shared(lines: DataFrame, key: str) -> DataFrame:
+    """The lines whose `key` several documents hold, with their number `n_docs` and the `first` of them."""
+    holders = lines.select(key, "doc_id", *ROW_KEY).distinct().groupBy(key)
+    counted = holders.agg(F.count("*").alias("n_docs"), first_row().alias("first"))
+    return lines.join(side_table(counted.where(F.col("n_docs") >= _FEWEST_HOLDERS)).joinable, key)
+
+
+def _crowded_leaves(lines: DataFrame, leaf_bytes: int) -> SideTable:
     """The leaves that are too large for a task's memory, or larger than its fair share of the lines."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes"))
     leaves, measured = checkpointed_with(leaves, n_lines=F.sum("n_lines"))
     share = (measured["n_lines"] or 0) / int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = (F.col("n_bytes") > leaf_bytes) | (F.col("n_lines") > share)
-    return side_table(leaves.where(crowded & (F.col("n_lines") >= tree.min_docs)).select("leaf"))
+    return side_table(leaves.where(crowded & (F.col("n_lines") >= _FEWEST_HOLDERS)).select("leaf"))
 
 
 def _parse_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -145,7 +160,7 @@ def _parse_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     masked = F.transform(tokens, lambda token: F.when(token.rlike(FIELD), WILDCARD).otherwise(token))
     lines = lines.withColumn("tokens", masked).withColumn("shape", F.xxhash64("tokens"))
     literal = F.when(F.forall("tokens", lambda token: token == WILDCARD), F.array_join(tokens, " "))
-    lines = checkpointed(lines.select(*_PLACE, "leaf", "shape", "tokens", literal.alias("literal")))
+    lines = checkpointed(lines.select(*_LINE, "leaf", "shape", "tokens", literal.alias("literal")))
 
     shapes = lines.groupBy("leaf", "shape", "tokens").agg(F.count("*").alias("n_lines"))
     ballots = shapes.select("leaf", "shape", "n_lines", F.posexplode("tokens").alias("place", "token"))
@@ -161,7 +176,7 @@ def _parse_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     general = F.transform("voted", lambda own: F.when(own["votes"] < F.col("least"), WILDCARD).otherwise(own["token"]))
     templates = voted.select("leaf", "shape", F.array_join(general, " ").alias("template"))
     parsed = lines.drop("tokens").join(side_table(templates).joinable, ["leaf", "shape"])
-    return parsed.select(*_PLACE, F.coalesce("literal", "template").alias("template"))
+    return parsed.select(*_LINE, F.coalesce("literal", "template").alias("template"))
 
 
 def _masked(tokens: pa.Array) -> pa.Array:
@@ -178,12 +193,12 @@ def _leaf_paths(tree: TemplateTree, lines: pa.Array) -> pa.Array:
 def _parse(tree: TemplateTree, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The templates of the lines in some whole leaves, but for those that cannot have enough lines to recur."""
     sizes = np.diff(group_bounds(leaves["leaf"].to_numpy()))
-    leaves = leaves.filter(np.repeat(sizes >= tree.min_docs, sizes))
+    leaves = leaves.filter(np.repeat(sizes >= _FEWEST_HOLDERS, sizes))
     bounds = group_bounds(leaves["leaf"].to_numpy())
     for part in runs(np.add.reduceat(pc.binary_length(leaves["line"]).to_numpy(), bounds[:-1]), SLICE_BYTES):
         lines = leaves[bounds[part.start] : bounds[part.stop]]
         templates, support = _templates(tree, lines["leaf"].to_numpy(), lines["line"].cast(pa.string()))
-        yield lines.select(_PLACE).append_column("template", templates).filter(support >= tree.min_docs)
+        yield lines.select(_LINE).append_column("template", templates).filter(support >= _FEWEST_HOLDERS)
 
 
 def _templates(tree: TemplateTree, leaf: np.ndarray, lines: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from clickmill.llm.line_templates import TemplateTree, dedup_lines, drop_recurring_lines, recurring_lines
+from clickmill.llm.plans import BOILERPLATE
 from tests.llm.corpus import by_id, documents, edited, prose, words_of
 from tests.support import ordered, rows_of
 
@@ -83,5 +84,25 @@ def test_a_copied_text_outlives_boilerplate_that_is_longer_than_itself(spark):
     assert rows_of(kept, "doc_id", "text") == [(0, prose(200, 10)), (1, prose(200, 11)), (2, copied)]
 
 
+@pytest.mark.parametrize("leaf_bytes", [1 << 20, 0])
+def test_a_long_line_of_two_to_four_documents_stays_only_in_the_first(spark, leaf_bytes):
+    stem, figures = prose(49, 3), "Sales were 1 2 3 4 5 6 and"
+    lines = [*[prose(50, 1)] * 2, *[prose(50, 2)] * 4, f"{stem} one", f"{stem} other"]
+    lines += [f"{figures} 7", f"{figures} 7", f"{figures} 8", "Thank you", "Thank you"]
+    own = [prose(200, 10 + number) for number in range(len(lines))]
+    docs = documents(spark, [f"{text}\n{line}" for text, line in zip(own, lines)])
+    expected = [
+        (number, text if number in (1, 3, 4, 5, 7, 9) else f"{text}\n{line}")
+        for number, (text, line) in enumerate(zip(own, lines))
+    ]
+    assert rows_of(dedup_lines(docs, BOILERPLATE, leaf_bytes), "doc_id", "text") == expected
+
+
+def test_the_filter_drops_the_second_copy_of_a_long_line(spark):
+    texts = [f"{prose(200, number)}\n{prose(50, 9)}" for number in range(2)]
+    kept = drop_recurring_lines(documents(spark, texts), BOILERPLATE)
+    assert rows_of(kept, "doc_id", "text") == [(0, texts[0]), (1, prose(200, 1))]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
