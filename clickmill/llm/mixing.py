@@ -4,6 +4,7 @@ The mix is a sequence of slots that hold equally many words. Slot i takes the po
 and goes to the source in whose stretch of the cumulative weights that point lies. These points fill the unit
 interval so evenly that any run of slots, and not just the whole mix, is within a few slots of the weights.
 Each source's documents are shuffled, laid end to end and cut into blocks, and its n-th slot gets its n-th block.
+Its last block ends at its target. Blocks for which the sequence has no slot get extra slots after it.
 
 Only the table of sources, with a row each, is ordered in one task. Documents and slots are ranked in
 shards, so the largest task grows with the square root of the largest source.
@@ -35,7 +36,7 @@ class Recipe:
     """The mix holds `budget` times the words of the corpus, and no document more than `max_epochs` times.
 
     A block has `block_words` words, or fewer if the mix would not fill `min_slots` slots, so that a
-    small mix meets its targets as closely as a large one. `seed` picks the shuffle.
+    small mix is interleaved as finely as a large one. `seed` picks the shuffle.
     """
 
     budget: float = 1.0
@@ -91,16 +92,18 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     excess is shared out again. Null is a source like any other; one without a positive weight gets nothing.
     Documents without words are never taken. Repeated rows and rows with a null id are documents of their
     own. The mix depends on the rows and the recipe alone, and not on their order or partitioning.
-    The last few slots of a source that is used up may stay short or empty.
+    Each source gives its target, rounded to a whole word and at least one if it is positive. So its last block
+    may be short, and the few slots that it is dealt beyond that one stay empty.
     """
     sources = side_table(_targets(sizes, weights, recipe))
     total = sources.frame.agg(F.sum("target")).first()[0] or 0
     block_words = max(1, min(recipe.block_words, int(total // recipe.min_slots)))
     n_slots = round(total / block_words)
-    quota = (F.count("*") * block_words).alias("quota")
-    quotas = side_table(_dealt_slots(sources.frame, n_slots).groupBy("source_key").agg(quota))
-    docs = sizes.join(sources.joinable, "source_key").join(quotas.joinable, "source_key")
-    pieces = _blocks(docs, block_words, recipe).join(schedule(sources.frame, n_slots), ["source_key", "block"])
+    quota = F.greatest(F.round("target").cast("bigint"), F.lit(1))
+    quotas = sources.narrowed(sources.frame.where("target > 0").withColumn("quota", quota))
+    slots = schedule(sources.frame, n_slots).unionByName(_extra_slots(quotas.frame, n_slots, block_words))
+    docs = sizes.join(quotas.joinable, "source_key")
+    pieces = _blocks(docs, block_words, recipe).join(slots, ["source_key", "block"])
     pieces = pieces.select("slot", "slot_offset", "row_id", "doc_id", "epoch", "first_word", "n_words")
     return Mix(sizes, sources, pieces)
 
@@ -133,6 +136,21 @@ def _dealt_slots(sources: DataFrame, n_slots: int) -> DataFrame:
     )
 
 
+def _extra_slots(quotas: DataFrame, n_slots: int, block_words: int) -> DataFrame:
+    """A `slot` from `n_slots` on for each `block` of a source's `quota` that its dealt slots do not hold."""
+    dealt = _dealt_slots(quotas, n_slots).groupBy("source_key").agg(F.count("*").alias("dealt"))
+    so_far = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    short = (
+        quotas.join(dealt, "source_key", "left")
+        .fillna(0, "dealt")
+        .withColumn("needed", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
+        .where("needed > dealt")
+        .withColumn("end", n_slots + F.sum(F.col("needed") - F.col("dealt")).over(so_far))
+    )
+    blocks = checkpointed(short).withColumn("block", F.explode(F.sequence("dealt", F.col("needed") - 1)))
+    return blocks.select("source_key", "block", (F.col("end") - F.col("needed") + F.col("block")).alias("slot"))
+
+
 def _source_key() -> Column:
     return F.xxhash64("source", F.isnull("source")).alias("source_key")
 
@@ -162,7 +180,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 def _blocks(docs: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
     """The pieces of each source's blocks. Every epoch has a shuffle of its own, and follows on the one before.
 
-    A source's slots hold `quota` words. Epochs and documents that start beyond it are never cut into pieces.
+    A source gives `quota` words. Epochs and documents that start beyond it are never cut into pieces.
     """
     shards = F.ceil(F.sqrt("n_docs"))
     shuffled = (
@@ -174,9 +192,10 @@ def _blocks(docs: DataFrame, block_words: int, recipe: Recipe) -> DataFrame:
         .select("source_key", "shard", "lot", "row_id", "doc_id", "epoch", "size", "quota")
     )
     laid_out = _with_total_before(shuffled, ["lot", "row_id"], F.col("size"), "start").where("start < quota")
-    touched = F.expr(f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})")
+    laid_out = laid_out.withColumn("stop", F.least(F.col("start") + F.col("size"), "quota"))
+    touched = F.expr(f"sequence(start DIV {block_words}, (stop - 1) DIV {block_words})")
     block_start = F.col("block") * block_words
-    first, end = F.greatest("start", block_start), F.least(F.col("start") + F.col("size"), block_start + block_words)
+    first, end = F.greatest("start", block_start), F.least("stop", block_start + block_words)
     return laid_out.withColumn("block", F.explode(touched)).withColumns(
         {"slot_offset": first - block_start, "first_word": first - F.col("start"), "n_words": end - first}
     )

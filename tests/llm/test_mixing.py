@@ -69,7 +69,9 @@ def test_slots_hold_equally_many_words_and_the_documents_are_what_was_taken(spar
     slots = defaultdict(list)
     for slot, offset, n_words in rows_of(mix.pieces, "slot", "slot_offset", "n_words"):
         slots[slot] += range(offset, offset + n_words)
-    assert slots == {slot: list(range(64)) for slot in range(156)}
+    # The targets of 3,333, 5,000 and 1,667 words are 156 whole blocks, and last blocks of 5, 8 and 3 words.
+    assert sorted(slots.values()) == [list(range(n_words)) for n_words in (3, 5, 8, *[64] * 156)]
+    assert sorted(slots) == list(range(159))
 
     taken, texts, mixed = Counter(), {row[0]: row[1] for row in corpus()}, mix.documents(docs)
     assert mixed.columns == docs.columns
@@ -80,6 +82,18 @@ def test_slots_hold_equally_many_words_and_the_documents_are_what_was_taken(spar
     assert taken == dict(mix.report().where("taken > 0").groupBy("doc_id").sum("taken").collect())
 
 
+def test_sources_smaller_than_a_block_meet_their_targets(spark):
+    targets = {"large": 50_000, "speck": 0.2, **{f"small {number}": 30 + 70 * number for number in range(20)}}
+    rows = [(seed, prose(int(target) + 1, seed), source) for seed, (source, target) in enumerate(targets.items())]
+    docs = documents(spark, rows)
+    weights = frame(spark, "source string, weight double", [(source, float(own)) for source, own in targets.items()])
+    budget = sum(targets.values()) / sum(len(words_of(text)) for _, text, _ in rows)
+    mix = plan_mix(measure_documents(docs), weights, Recipe(budget=budget, block_words=1024, min_slots=1))
+    expected = targets | {"speck": 1}
+    assert dict(rows_of(mix.report(), "source", "taken")) == expected
+    assert {row.source: len(words_of(row.text)) for row in mix.documents(docs).collect()} == expected
+
+
 def test_tables_without_words_give_an_empty_mix(spark):
     assert default_mix(documents(spark, [])).report().collect() == []
     assert rows_of(default_mix(documents(spark, [None])).report()) == [(0, 0, 0, 0.0, 0, "web", None)]
