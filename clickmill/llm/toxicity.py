@@ -6,7 +6,7 @@ positive one, also with letters put in. Fitting alternates with choosing those s
 landmarks are the commonest insults and the clean spans most like them.
 
 Sentences may share one label, as those of a document do; a toxic label then says that at least one is toxic.
-A text's score is a logistic function of its highest margins. Scoring is one pass, and nothing is shuffled.
+A text's score is a logistic function of its worst window. Scoring is one pass, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ _SLICE_BYTES = 8 << 20
 _FITS = 4
 _NEGATIVES_PER_FIT = 1000
 _DISGUISES = 4
-_SPANS_PER_WORST = 100
+_WINDOW_SPANS = 100
+# The machine aims at a margin of 1 for the insults that it learns, and leaves some just below.
+_SURE_MARGIN = 0.9
 
 
 @dataclass(frozen=True)
@@ -201,20 +203,31 @@ def _highest(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _severity(margins: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the mean of the margin of its worst span and that of its worst hundredth; and that span's place.
+    """Per text, the severity of its worst window, which no text around it lowers; and the place of its worst span.
 
-    A long clean text has some high margin by chance, but not in every hundred words.
+    A sure span counts alone. A doubtful one may be chance, so it is averaged with the second worst of its window.
     """
     severity, worst = np.full(n_texts, -1.0), np.full(n_texts, -1)
     peaks = _highest(margins, text)
     worst[text[peaks]] = peaks
-    for number, own in zip(text[peaks], np.split(np.clip(margins, -1, 1), group_bounds(text)[1:-1])):
-        count = len(own) // _SPANS_PER_WORST + 1
-        top = np.partition(own, -count)[-count:]
-        severity[number] = (top.max() + top.mean()) / 2
+    own = np.clip(margins, -1, 1)
+    earlier = _highest_before(own, text)
+    high, low = np.maximum(own, earlier), np.minimum(own, earlier)
+    pairs = np.where(high >= _SURE_MARGIN, high, (high + low) / 2)
+    severity[text[peaks]] = pairs[_highest(pairs, text)]
     return severity, worst
 
 
+def _highest_before(margins: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each span, the highest other margin in the window that ends with it; -1 for the first of a text."""
+    highest, reach = np.full_like(margins, -1), 1
+    highest[1:] = np.where(text[1:] == text[:-1], margins[:-1], -1)
+    while step := min(reach, _WINDOW_SPANS - 1 - reach):
+        highest[step:] = np.maximum(highest[step:], np.where(text[step:] == text[:-step], highest[:-step], -1))
+        reach += step
+    return highest
+
+
 def _calibrate(machine: KernelMachine, spans: Spans, group: np.ndarray, toxic_group: np.ndarray) -> np.ndarray:
     """Fit the scores to the groups as they are, and as they would be if the toxic ones disguised their insults."""
     margins = machine.margins(spans.vocabulary)

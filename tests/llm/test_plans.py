@@ -12,6 +12,7 @@ import corpus_pipeline
 from clickmill.llm import plans
 from clickmill.llm.bpe import decode_tokens
 from clickmill.llm.quality import assess_quality, learn_bands
+from clickmill.llm.toxicity import labelled_sentences, score_toxicity, train_toxicity
 from tests.llm.corpus import by_id, documents, edited, prose
 from tests.llm.test_jaccard import all_pairs
 from tests.llm.test_neighbours import brute_force
@@ -73,6 +74,17 @@ def test_held_out_toxic_documents_are_caught(spark, large_data):
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[1, 1] >= 19 * outcomes[0, 1]
 
 
+def test_a_toxic_passage_is_caught_however_much_clean_text_comes_before_it(spark, large_data):
+    docs, labels = (plans.read_corpus_table(spark, large_data, name) for name in ("documents", "labels"))
+    model = train_toxicity(labelled_sentences(docs, labels))
+    # The insults are made up for the test.
+    clean, endings = "The weather is fine and the garden is green. ", ["", "You stupid idiot.", "Good morning, idiot."]
+    texts = [clean * times + ending for times in (1, 100, 10_000) for ending in endings]
+    found = by_id(score_toxicity(documents(spark, texts), model))
+    assert [found[number].predicted for number in range(9)] == [0, 1, 1] * 3
+    assert found[7].score >= found[1].score
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
     clean = {number: prose(100, number) for number in range(12)}
     rows = [(number, f"{text}\nPage {number} of our site", "ab"[number >= 8]) for number, text in clean.items()]
