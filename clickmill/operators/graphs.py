@@ -45,18 +45,20 @@ def shortest_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The `depth` of each numbered `node` that edges (`source`, `target`) lead to from one of the `roots`.
 
     The edges are partitioned once for several levels, of which only the frontier is pinned. Then the edges into
-    all nodes reached are dropped. Most nodes of a site lie in the first few levels; once the edges that are left
-    measure as small, one task follows them to any depth, which saves a job for each level of the long tail.
+    all nodes reached are dropped. The first levels, where most nodes of a site lie, are joins at every size, and so
+    are further ones while they widen. Only then, and once the edges that are left measure as small, one task follows
+    them to any depth, which saves a job for each level of the long tail.
     """
     frontier = side_table(roots.select("node").distinct().withColumn("depth", F.lit(0)))
-    reached, found = frontier, []
+    reached, found, in_tail = frontier, [], False
     while frontier.rows:
         onward = side_table(edges.join(reached.joinable.selectExpr("node AS target"), "target", "left_anti"))
         found, edges = _folded([*found, reached]), onward.frame
-        if onward.is_small and frontier.is_small:
+        if in_tail and onward.is_small and frontier.is_small:
             return reduce(DataFrame.union, (part.frame for part in found), _deeper_in_one_task(edges, frontier.frame))
         with cached(_sharded(frontier.frame, edges.withColumn("share", F.lit(0.0)))) as links:
             reached, frontier = _next_levels(links, frontier)
+        in_tail = frontier.rows * _STEPS_PER_CHECKPOINT <= reached.rows
     return reduce(DataFrame.union, (part.frame for part in found), reached.frame)
 
 
