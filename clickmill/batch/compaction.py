@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import DAY, HOUR
+from clickmill.functions.records import byte_length
 from clickmill.operators.joins import side_table
+from clickmill.session import archive_defaults
 from clickmill.sinks.archive import HOUR_COLUMNS, archive_table
 from clickmill.sinks.tables import Table
 from clickmill.sources.schemas import CLICK_RECORD_KEY
@@ -17,12 +19,20 @@ FILE_BYTES = 128 * 1024 * 1024
 # An hour is compact if it has one file, and at most one more for each time this many bytes.
 COMPACT_BYTES = 16 * 1024 * 1024
 
+# About this many bytes of unpacked rows are sorted by one task.
+SORT_BYTES = 64 * 1024 * 1024
+
 # Below this folder of the archive lie the files that were replaced, for its owner to expire.
 RETIRED = "_retired"
 
 _STAGED = "_compacted"
 _FOOTER_BYTES = 4096
 _RUN_BITS = 16
+_ORDER = (*HOUR_COLUMNS, *CLICK_RECORD_KEY)
+
+# An unpacked row takes about this many bytes besides those of its payload columns.
+_ROW_BYTES = 200
+_PAYLOAD = ("record_key", "record_value", "headers")
 
 
 def hour_inventory(archive: Table) -> DataFrame:
@@ -41,26 +51,34 @@ def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> None:
     The new files are written aside and compared with the old ones before they take their place. A run that was
     stopped during that exchange is finished first. Rows stay as they are, repeated ones too. A stream that
     is replaying the archive meanwhile would take the new files for new records.
+
+    No task holds a file's unpacked rows: ranges of offsets are sorted apart, and a file takes them as they arrive.
     """
     _exchange_checked_hours(archive)
     hours, folder_name = side_table(hour_inventory(archive)), F.concat_ws("/", *HOUR_COLUMNS)
     is_over = F.col("hour_start") < hours.frame.select(F.max("hour_start")).scalar()
     due = hours.frame.where(is_over & (F.col("files") > 1 + F.col("stored_bytes") / COMPACT_BYTES))
-    if not (names := [name for (name,) in due.select(folder_name).collect()]):
-        return
     wanted = F.greatest(F.ceil((F.col("stored_bytes") - F.col("files") * _FOOTER_BYTES) / file_bytes), F.lit(1))
-    old = archive.read().where(folder_name.isin(names))
+    if not (n_files := dict(due.select(folder_name, wanted).collect())):
+        return
+    old = archive.read().where(folder_name.isin(list(n_files)))
+    contents = _contents(old)
+    first_file = F.sum(wanted).over(Window.orderBy("hour_start")) - wanted
+    layout = hours.narrowed(due.select(*HOUR_COLUMNS, wanted.alias("wanted"), first_file.alias("first_file")))
     # Runs of offsets stay together and in order, so that they compress well and readers can skip them.
     run = F.xxhash64("partition_no", F.shiftright("record_offset", _RUN_BITS))
     filed = (
-        old.join(hours.narrowed(due.select(*HOUR_COLUMNS, wanted.alias("wanted"))).joinable, list(HOUR_COLUMNS))
-        .repartition(*HOUR_COLUMNS, F.pmod(run, F.col("wanted")))
-        .sortWithinPartitions(*HOUR_COLUMNS, *CLICK_RECORD_KEY)
-        .select(*old.columns)
+        old.join(layout.joinable, list(HOUR_COLUMNS))
+        .select(*old.columns, (F.col("first_file") + F.pmod(run, F.col("wanted"))).cast("int").alias("file_no"))
+        .repartitionByRange(sum(hour.unpacked_bytes for hour in contents) // SORT_BYTES + 1, *_ORDER)
+        .sortWithinPartitions(*_ORDER)
+        .repartitionById(sum(n_files.values()), "file_no")
+        .drop("file_no")
     )
     staged = OwnFolder(archive.spark, f"{archive.path}/{_STAGED}", "unchecked")
-    filed.write.partitionBy(*HOUR_COLUMNS).parquet(staged.path)
-    if differing := _contents(old) ^ _contents(archive_table(archive.spark, staged.path).read()):
+    with archive_defaults(archive.spark):
+        filed.write.partitionBy(*HOUR_COLUMNS).parquet(staged.path)
+    if differing := contents ^ _contents(archive_table(archive.spark, staged.path).read()):
         staged.remove()
         raise RuntimeError(f"the new files differ from the old ones in {sorted({row[:2] for row in differing})}")
     staged.publish(f"{archive.path}/{_STAGED}/{staged.name.removeprefix('un')}")
@@ -68,10 +86,12 @@ def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> None:
     staged.remove()
 
 
-def _contents(rows: DataFrame) -> set[tuple]:
-    """Each hour with its number of rows and the sum of their hashes."""
+def _contents(rows: DataFrame) -> set[Row]:
+    """Each hour with its number of rows, the sum of their hashes, and about how many `unpacked_bytes` they take."""
     digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
-    return set(rows.groupBy(*HOUR_COLUMNS).agg(F.count("*"), digest).collect())
+    lengths = (F.coalesce(byte_length(F.col(name).cast("string")), F.lit(0)) for name in _PAYLOAD)
+    unpacked_bytes = F.sum(sum(lengths, F.lit(_ROW_BYTES))).alias("unpacked_bytes")
+    return set(rows.groupBy(*HOUR_COLUMNS).agg(F.count("*"), digest, unpacked_bytes).collect())
 
 
 def _exchange_checked_hours(archive: Table) -> None:

@@ -37,6 +37,14 @@ LOCAL_STREAM_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# Before it writes to partition folders, a task sorts all its rows, and raw records unpack to ten times their size.
+ARCHIVE_DEFAULTS = {
+    # A task with rows for fewer folders than this writes them as they come.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Any other sorts its input split.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
 SESSION_DEFAULTS = {
     **SCAN_DEFAULTS,
     **DECODING_DEFAULTS,
@@ -77,6 +85,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def archive_defaults(spark: SparkSession) -> Iterator[None]:
+    """Hold the settings that bound a task's memory while raw records are written to their folders."""
+    applied = apply_defaults(spark, ARCHIVE_DEFAULTS)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Hold the streaming settings while a query starts. It takes a copy, so batch queries never see them.

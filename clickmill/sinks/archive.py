@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.periods import hour_of_day, utc_day
+from clickmill.session import archive_defaults
 from clickmill.sinks.tables import Table
 from clickmill.sources.schemas import RECORD
 from clickmill.storage import OwnFolder, exists, find_files, move
@@ -32,7 +33,8 @@ class ArchiveWriter:
             folder = OwnFolder(spark, f"{path}/_batches", "incoming")
             places = dict(zip(HOUR_COLUMNS, (utc_day("received_at"), hour_of_day("received_at"))))
             placed = records.withColumns({**places, "file_by": F.lit(0) if file_by is None else file_by})
-            placed.write.partitionBy(*HOUR_COLUMNS, "file_by").parquet(folder.path)
+            with archive_defaults(records.sparkSession):
+                placed.write.partitionBy(*HOUR_COLUMNS, "file_by").parquet(folder.path)
             folder.publish(written)
             if self._last_batch:
                 self._last_batch.remove()

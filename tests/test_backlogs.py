@@ -1,9 +1,14 @@
 """Long-running streams: paced catching up, and compacting the archive that they leave."""
 
+import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from clickmill.batch import compaction
 from clickmill.batch.compaction import compact_archive, hour_inventory
@@ -14,10 +19,11 @@ from clickmill.plans.ingest import click_archive_compaction
 from clickmill.plans.windows import click_backlog_catchup
 from clickmill.sinks.archive import ArchiveWriter, archive_table
 from clickmill.sources.segments import stream_segments, write_segments
+from clickmill.sources.tables import read_table
 from clickmill.sources.topics import FolderTopic, KafkaTopic
 from clickmill.streaming.job import backlog_run
 from clickmill.streaming.windows import WindowOptions, catch_up, publish_wall_clock_counts
-from tests.support import data_files, frame, record, rows_of, write_tables
+from tests.support import arrow_table, data_files, frame, record, rows_of, write_tables
 
 HOUR = 3600
 SECOND_WINDOWS = WindowOptions(Windows(count=1))
@@ -108,3 +114,54 @@ def test_new_files_that_differ_replace_nothing(archive, monkeypatch):
     with pytest.raises(RuntimeError, match="differ"):
         compact_archive(archive)
     assert data_files(archive.path) == files
+
+
+def test_an_hour_that_unpacks_to_much_is_sorted_in_parts_and_still_becomes_one_file(spark, folder, monkeypatch):
+    archive, n_rows = archive_table(spark, folder), 20_000
+    # The payload is made up for the test: the hour is 160 MB in memory, and next to nothing in its files.
+    bulky = frame(spark, "click_records", [record(0, record_value=b"x" * 8000)]).drop("record_offset")
+    offsets = spark.range(n_rows, numPartitions=4).select((F.col("id") * 7 % n_rows).alias("record_offset"))
+    ArchiveWriter(archive).add(offsets.crossJoin(F.broadcast(bulky)), 0)
+    ArchiveWriter(archive).add(frame(spark, "click_records", [record(n_rows, received=HOUR)]), 1)
+    sorted_by_task, sort = [], DataFrame.sortWithinPartitions
+
+    def counted(rows, *order):
+        sorted_by_task.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(DataFrame, "sortWithinPartitions", counted)
+    compact_archive(archive)
+    assert sum(sorted_by_task) == n_rows and max(sorted_by_task) < n_rows / 2
+    (file,) = data_files(f"{folder}/received_day=2025-04-01/received_hour=0")
+    assert pq.read_table(file, columns=["record_offset"])["record_offset"].to_pylist() == list(range(n_rows))
+
+
+def test_the_task_that_writes_a_compacted_file_does_not_sort_it(spark, archive, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path):
+        statement = "EXPLAIN INSERT INTO compacted_hours SELECT * FROM {rows}"
+        plans.append(spark.sql(statement, rows=writer._df).first().plan)
+        write(writer, path)
+
+    layout = f"USING parquet PARTITIONED BY (received_day, received_hour) LOCATION '{archive.path}'"
+    spark.sql(f"CREATE TABLE compacted_hours ({archive.schema}) {layout}")
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    try:
+        compact_archive(archive)
+    finally:
+        spark.sql("DROP TABLE compacted_hours")
+    (last_stage,) = [plan.partition("Exchange")[0] for plan in plans]
+    assert "WriteFiles" in last_stage and "Sort" not in last_stage
+
+
+def test_a_large_batch_is_archived_in_small_splits_and_the_session_keeps_its_settings(spark, folder, setting):
+    setting("spark.sql.files.minPartitionNum", "1")
+    # The payloads are made up for the test: 40 MB of noise, which does not compress.
+    rows = [record(offset, record_value=random.Random(offset).randbytes(100_000)) for offset in range(400)]
+    pq.write_table(arrow_table("click_records", rows), f"{folder}/click_records.parquet", row_group_size=20)
+    archive, records = archive_table(spark, f"{folder}/archive"), read_table(spark, folder, "click_records")
+    settings = spark.conf.getAll
+    ArchiveWriter(archive).add(records, 0)
+    assert len(data_files(archive.path)) == 2 and archive.read().count() == len(rows)
+    assert spark.conf.getAll == settings
