@@ -73,23 +73,8 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_b
     a row of numbers, is its own template. Rows equal in id and text are one document, and the first document
     is that with the least id, null last. Leaves above `leaf_bytes` take another path to the same result.
     """
-    lines = docs.select("doc_id", *row_key(), "text")
-    lines = lines.select("doc_id", *ROW_KEY, F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD_CHARACTER)).withColumn("line_key", F.xxhash64("line"))
-    lines = lines.withColumn("leaf", F.xxhash64(map_values(partial(_leaf_paths, tree), "string", F.col("line"))))
-    crowded = _crowded_leaves(lines, leaf_bytes)
-    schema = f"{lines.select(*_LINE).schema.toDDL()}, template string"
-    parsed = map_groups(lines.join(crowded.joinable, "leaf", "left_anti"), "leaf", partial(_parse, tree), schema)
-    if crowded.rows:
-        parsed = parsed.unionByName(_parse_across_tasks(lines.join(crowded.joinable, "leaf", "left_semi"), tree))
-    parsed = checkpointed(parsed.withColumn("template_key", F.xxhash64("template")))
-
-    shared, tokens = _shared(parsed, "template_key"), F.split("template", " ")
-    recurs = (F.col("n_docs") >= tree.min_docs) | (F.size(F.array_remove(tokens, WILDCARD)) >= tree.passage_words)
-    # Fields and outvoted words can leave a long line few constants. Its exact copies still agree in every word.
-    vague = shared.where(~recurs & (F.size(tokens) >= tree.passage_words)).drop("n_docs", "first")
-    recurring = shared.where(recurs).unionByName(_shared(vague, "line_key"))
-    return recurring.select(*_PLACE, "template", "n_docs", is_row("first").alias("is_first"))
+    recurring = _recurring(_parsed_lines(docs, tree, leaf_bytes, "template"), tree)
+    return recurring.select(*_PLACE, "template", "n_docs", "is_first")
 
 
 def dedup_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_bytes: int = LEAF_BYTES) -> DataFrame:
@@ -113,11 +98,12 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 
 def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int) -> DataFrame:
-    found = recurring_lines(docs, tree, leaf_bytes).where(~F.col("is_first") | (F.col("n_docs") >= tree.min_docs))
-    n_words = F.size(F.split("template", " ")).alias("n_words")
-    found = side_table(found.select(*ROW_KEY, "line_no", "is_first", n_words).distinct())
-    per_document = found.frame.groupBy(*ROW_KEY).agg(
-        F.collect_list("line_no").alias("recurring"),
+    # A template is as long as its line. Its key and its counts of words decide just as well what is dropped.
+    found = _recurring(_parsed_lines(docs, tree, leaf_bytes), tree)
+    found = found.where(~F.col("is_first") | (F.col("n_docs") >= tree.min_docs))
+    found = found.select(*ROW_KEY, "line_no", "is_first", "n_words").distinct()
+    per_document = found.groupBy(*ROW_KEY).agg(
+        F.collect_list(F.when(F.col("is_first"), F.col("line_no"))).alias("own"),
         F.collect_list(F.when(~F.col("is_first"), F.col("line_no"))).alias("borrowed"),
         F.sum("n_words").alias("recurring_words"),
         F.sum(F.when(F.col("is_first"), F.col("n_words"))).alias("own_words"),
@@ -125,7 +111,7 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int) ->
     text = F.col("document.text")
     words_left = word_count(text) - F.col("recurring_words")
     is_original = F.lit(tree.spare_originals) & F.isnotnull("own_words") & (F.col("own_words") > words_left)
-    dropped = F.array_sort(F.when(is_original, F.col("borrowed")).otherwise(F.col("recurring")))
+    dropped = F.array_sort(F.when(is_original, F.col("borrowed")).otherwise(F.concat("own", "borrowed")))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
@@ -133,11 +119,40 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int) ->
 
     # As the argument of a function the text is split once, and not again for each of its lines.
     shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]
-    rows = keyed(docs).join(found.summarised(per_document).joinable, ROW_KEY, "left")
+    # Measured by document and not by line, so that the texts are shuffled only if this very table is too large.
+    rows = keyed(docs).join(side_table(per_document).joinable, ROW_KEY, "left")
     rows = rows.withColumn("dropped_lines", dropped)
     return rows.withColumn("text", F.when(F.isnull("dropped_lines"), text).otherwise(shortened))
 
 
+def _parsed_lines(docs: DataFrame, tree: TemplateTree, leaf_bytes: int, *further: str) -> DataFrame:
+    """The lines that may recur, pinned with their `template_key`, `n_words`, `n_constants` and `further` columns."""
+    lines = docs.select("doc_id", *row_key(), "text")
+    lines = lines.select("doc_id", *ROW_KEY, F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
+    lines = lines.where(F.col("line").rlike(WORD_CHARACTER)).withColumn("line_key", F.xxhash64("line"))
+    lines = lines.withColumn("leaf", F.xxhash64(map_values(partial(_leaf_paths, tree), "string", F.col("line"))))
+    crowded = _crowded_leaves(lines, leaf_bytes)
+    schema = f"{lines.select(*_LINE).schema.toDDL()}, template string"
+    parsed = map_groups(lines.join(crowded.joinable, "leaf", "left_anti"), "leaf", partial(_parse, tree), schema)
+    if crowded.rows:
+        parsed = parsed.unionByName(_parse_across_tasks(lines.join(crowded.joinable, "leaf", "left_semi"), tree))
+    tokens = F.split("template", " ")
+    counts = {"n_words": F.size(tokens), "n_constants": F.size(F.array_remove(tokens, WILDCARD))}
+    parsed = parsed.withColumns({"template_key": F.xxhash64("template"), **counts})
+    # Spark frees the shuffle of all lines only once nothing refers to the frame that ran it, so that gets no name.
+    return checkpointed(parsed.select(*_LINE, "template_key", *counts, *further))
+
+
+def _recurring(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The parsed lines that recur, with `n_docs` and `is_first`."""
+    shared = _shared(parsed, "template_key")
+    recurs = (F.col("n_docs") >= tree.min_docs) | (F.col("n_constants") >= tree.passage_words)
+    # Fields and outvoted words can leave a long line few constants. Its exact copies still agree in every word.
+    vague = shared.where(~recurs & (F.col("n_words") >= tree.passage_words)).drop("n_docs", "first")
+    recurring = shared.where(recurs).unionByName(_shared(vague, "line_key"))
+    return recurring.withColumn("is_first", is_row("first"))
+
+
 def _shared(lines: DataFrame, key: str) -> DataFrame:
     """The lines whose `key` several documents hold, with their number `n_docs` and the `first` of them."""
     holders = lines.select(key, "doc_id", *ROW_KEY).distinct().groupBy(key)

@@ -4,11 +4,15 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from clickmill.llm.line_templates import TemplateTree, dedup_lines, drop_recurring_lines, recurring_lines
 from clickmill.llm.plans import BOILERPLATE
+from clickmill.operators.joins import BROADCAST_LIMIT_SETTING
+from clickmill.storage import shared_folder
 from tests.llm.corpus import by_id, documents, edited, prose, words_of
 from tests.support import ordered, rows_of
 
@@ -104,5 +108,33 @@ def test_the_filter_drops_the_second_copy_of_a_long_line(spark):
     assert rows_of(kept, "doc_id", "text") == [(0, texts[0]), (1, prose(200, 1))]
 
 
+def test_texts_are_not_shuffled_while_the_line_numbers_of_their_documents_can_be_broadcast(spark, setting, capsys):
+    setting(BROADCAST_LIMIT_SETTING, "10000")
+    text = "\n".join(prose(10, number) for number in range(500))
+    found = dedup_lines(documents(spark, [text, text]), BOILERPLATE)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows_of(found) == [(0, text, 500, []), (1, "", 500, list(range(500)))]
+
+
+def test_what_is_pinned_of_copied_lines_is_far_smaller_than_their_text(spark, monkeypatch):
+    text = "\n".join(prose(2000, number) for number in range(60))
+    docs, shared = documents(spark, [text, text]), Path(shared_folder(spark))
+    pinned, checkpoint = [], DataFrame.checkpoint
+
+    def held(rows):
+        # Spark removes the files of a frame that nothing refers to.
+        pinned.append(checkpoint(rows))
+        return pinned[-1]
+
+    monkeypatch.setattr(DataFrame, "checkpoint", held)
+    first_id = spark.sparkContext.emptyRDD().id()
+    assert rows_of(dedup_lines(docs, BOILERPLATE), "doc_id", "text") == [(0, text), (1, "")]
+    ids = range(first_id, spark.sparkContext.emptyRDD().id())
+    stored = sum(file.stat().st_size for own in ids for file in shared.glob(f"*/rdd-{own}/part-*"))
+    assert 0 < stored < len(text) / 10
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

@@ -52,6 +52,11 @@ def test_the_list_is_broadcast_only_if_it_was_measured_as_small(spark, small_dat
     assert ("Broadcast" in plan_of(listed_counts(stored_clicks(spark, small_data), lookup))) == is_small
 
 
+def test_a_side_is_measured_with_the_items_of_its_arrays(spark):
+    side = side_table(frame(spark, "numbers array<int>", [(list(range(1000)),), ([],), (None,)]))
+    assert side.rows == 3 and 4000 < side.size_bytes < 4200
+
+
 def test_a_large_list_meets_counts_and_never_single_clicks(spark, small_data, plan_of, nothing_is_small):
     lookup = side_table(read_table(spark, small_data, "url_lookup"))
     offer_views(stored_clicks(spark, small_data), lookup)
