url_spike_alerts: shuffle minute counts before copying them

Symptom: Spike alerts shuffled about three times the bytes that they read.
Evidence: On 2.0 million records (50 MB), each url's minute count was copied into eleven sliding windows before a shuffle, which moved 5.6 million rows and 138 of the 157 MB.
Fix: Shuffle the counts by url and make the copies afterwards, summing them in session windows, whose state Spark partitions by url alone. The state's layout changes, so an existing spike job must start on a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 551 s, shuffle 1.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 126 -> 122 MB; at 6 GB of input CPU 2533 -> 2062 s, shuffle 9.42 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 629 -> 562 s, shuffle 1.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 126 -> 122 MB.

@@ -130,13 +130,20 @@ def minute_peaks(clicks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataF
 def minutes_with_prior_clicks(clicks: DataFrame, minutes: int, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Per url and minute with `clicks`, also its `prior_clicks` in that many `minutes` before.
 
-    The minutes' counts feed a sliding window that ends with the minute in question, and so closes with it.
+    A minute's count goes into its own sum and those of the next `minutes`, each of which closes with its minute.
+    Spark partitions time windows by url and window, which would shuffle all those copies, but sessions by url
+    alone. So each sum is a session in its minute's last microsecond, and the copies are made after the shuffle.
     """
     counts = with_clock(clicks, windows.disorder).groupBy(_window(MINUTE), "url").count()
-    timed = counts.withColumns({"end": F.unix_seconds("window.end"), "clock": F.window_time("window")}).drop("window")
-    spans = timed.select("url", "count", "end", _window((minutes + 1) * MINUTE, MINUTE))
-    own = F.sum(F.when(F.col("end") == F.unix_seconds("window.end"), F.col("count")))
-    summed = _with_bounds(spans.groupBy("window", "url").agg(own.alias("clicks"), F.sum("count").alias("all")))
+    timed = counts.select("url", "count", F.window_time("window").alias("clock")).repartition("url")
+    copies = timed.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(minutes).cast("bigint"))))
+    later = F.timestamp_micros(F.unix_micros("clock") + F.col("ahead") * MINUTE * MICROS_PER_SECOND)
+    # A column's metadata is what ties it to the watermark.
+    copies = copies.withColumn("clock", later).withMetadata("clock", timed.schema["clock"].metadata)
+    own = F.sum(F.when(F.col("ahead") == 0, F.col("count")))
+    grouped = copies.groupBy(F.session_window("clock", "1 microsecond"), "url")
+    sessions = grouped.agg(own.alias("clicks"), F.sum("count").alias("all"))
+    summed = _with_bounds(sessions.withColumnRenamed("session_window", "window"))
     start = shifted("window_end", -MINUTE).alias("window_start")
     return summed.where("clicks > 0").select("url", start, "clicks", F.expr("`all` - clicks AS prior_clicks"))
 

@@ -73,6 +73,32 @@ def test_a_spike_is_judged_against_the_ten_minutes_before_it_across_restarts(del
     assert rows_of(table.read()) == [("/a", 0, 21, 0), ("/a", 660, 10, 10), ("/a", 720, 10, 20)]
 
 
+def test_a_minute_is_copied_to_the_later_ones_only_after_the_last_shuffle(spark, folder, capsys):
+    feed = Feed(spark, folder)
+    feed.add(record(0), record(1, time=80))
+    with backlog_run(spark, folder) as job:
+        spike_alerts(job, feed.stream())
+    job.queries[0].explain()
+    last_stage, *earlier_stages = capsys.readouterr().out.split("Exchange")
+    assert len(earlier_stages) == 2 and "explode" in last_stage
+    assert not any("Expand" in stage or "explode" in stage for stage in earlier_stages)
+
+
+def test_spikes_count_repeats_and_odd_urls_but_no_unstamped_or_broken_records(deliver):
+    before_1970 = -at(0).timestamp() - 60
+    clicks = [record(0, None), record(1, ""), record(2, {}), record(3, "/old", before_1970)]
+    others = [record(4, record_ts=None), record(5, record_value=None)]
+    table = deliver("click_records", spike_alerts, (clicks + others) * 10 + [record(6, time=80)])
+    assert rows_of(table.read()) == [("", 0, 20, 0), ("/old", before_1970, 10, 0), ("null", 0, 10, 0)]
+
+
+@pytest.mark.parametrize(("newest", "closed"), [(139.999, 1), (140, 2)])
+def test_neighbouring_minutes_alert_apart_as_each_closes_and_a_late_click_raises_no_level(deliver, newest, closed):
+    first = [record(0, time=60 - TICK), record(1, time=60)] * 10 + [record(2, "/tick", 80)]
+    table = deliver("click_records", spike_alerts, first, [record(3, time=0), record(4, "/tick", newest)])
+    assert rows_of(table.read()) == [("/a", 0, 10, 0), ("/a", 60, 10, 10)][:closed]
+
+
 def test_a_click_through_waits_more_than_nothing_and_at_most_ten_minutes(deliver):
     view = request(1, 599.5, "/page")
     clicks = [request(10 + place, 599.5 + wait, None, "/page") for place, wait in enumerate([0, TICK, 600, 600 + TICK])]
