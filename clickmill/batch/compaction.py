@@ -26,6 +26,7 @@ SORT_BYTES = 64 * 1024 * 1024
 RETIRED = "_retired"
 
 _STAGED = "_compacted"
+_HOUR_FOLDER = "received_day=([^/]+)/received_hour=([^/]+)/[^/]+$"
 _FOOTER_BYTES = 4096
 _RUN_BITS = 16
 _ORDER = (*HOUR_COLUMNS, *CLICK_RECORD_KEY)
@@ -36,16 +37,21 @@ _PAYLOAD = ("record_key", "record_value", "headers")
 
 
 def hour_inventory(archive: Table) -> DataFrame:
-    """Per hour with records: its folder's columns, its `hour_start`, and its `files` and their `stored_bytes`."""
+    """Per hour with files: its folder's columns, its `hour_start`, and its `files` and their `stored_bytes`.
+
+    The files are listed, and none is opened.
+    """
     make_folder(archive.spark, archive.path)
-    rows = archive.spark.read.schema(archive.schema).parquet(archive.path)
-    files = rows.select(*HOUR_COLUMNS, "_metadata.file_name", "_metadata.file_size").distinct()
+    # The hour is taken from the path, since an empty archive has no partition columns to discover.
+    day, hour = (F.regexp_extract("path", _HOUR_FOLDER, group) for group in (1, 2))
+    listed = archive.spark.read.format("binaryFile").load(archive.path)
+    files = listed.select(day.try_cast("date"), hour.try_cast("int"), "length").toDF(*HOUR_COLUMNS, "file_size")
     hours = files.groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("files"), F.sum("file_size").alias("stored_bytes"))
     seconds = F.unix_date("received_day").cast("bigint") * DAY + F.col("received_hour") * HOUR
     return hours.withColumn("hour_start", F.timestamp_seconds(seconds))
 
 
-def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> None:
+def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite each hour but the newest, unless it is compact already, as files of about `file_bytes`.
 
     The new files are written aside and compared with the old ones before they take their place. A run that was
@@ -53,14 +59,16 @@ def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> None:
     is replaying the archive meanwhile would take the new files for new records.
 
     No task holds a file's unpacked rows: ranges of offsets are sorted apart, and a file takes them as they arrive.
+
+    Returns the `hour_inventory` from before the rewrite, in which every hour but the newest `is_over`.
     """
     _exchange_checked_hours(archive)
-    hours, folder_name = side_table(hour_inventory(archive)), F.concat_ws("/", *HOUR_COLUMNS)
-    is_over = F.col("hour_start") < hours.frame.select(F.max("hour_start")).scalar()
-    due = hours.frame.where(is_over & (F.col("files") > 1 + F.col("stored_bytes") / COMPACT_BYTES))
+    is_over = (F.col("hour_start") < F.max("hour_start").over(Window.partitionBy())).alias("is_over")
+    hours, folder_name = side_table(hour_inventory(archive).select("*", is_over)), F.concat_ws("/", *HOUR_COLUMNS)
+    due = hours.frame.where(F.col("is_over") & (F.col("files") > 1 + F.col("stored_bytes") / COMPACT_BYTES))
     wanted = F.greatest(F.ceil((F.col("stored_bytes") - F.col("files") * _FOOTER_BYTES) / file_bytes), F.lit(1))
     if not (n_files := dict(due.select(folder_name, wanted).collect())):
-        return
+        return hours.frame
     old = archive.read().where(folder_name.isin(list(n_files)))
     contents = _contents(old)
     first_file = F.sum(wanted).over(Window.orderBy("hour_start")) - wanted
@@ -84,6 +92,7 @@ def compact_archive(archive: Table, file_bytes: int = FILE_BYTES) -> None:
     staged.publish(f"{archive.path}/{_STAGED}/{staged.name.removeprefix('un')}")
     _exchange_checked_hours(archive)
     staged.remove()
+    return hours.frame
 
 
 def _contents(rows: DataFrame) -> set[Row]:

@@ -15,7 +15,7 @@ from clickmill.sinks.archive import ArchiveWriter, archive_table
 from clickmill.sources.schemas import CLICK_RECORD_KEY
 from clickmill.sources.tables import read_table, stream_table
 from clickmill.sources.topics import CLICKS_TOPIC, FolderTopic
-from clickmill.storage import checkpointed, work_folder
+from clickmill.storage import work_folder
 from clickmill.streaming.ingest import archive_records, forward_stdout_clicks, validate_records
 from clickmill.streaming.job import backlog_run
 
@@ -100,15 +100,13 @@ def click_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in a file or more per minute and compact it; return each hour's contents and files."""
     archive = archive_table(spark, work_folder(spark, "compacted_archive"))
     ArchiveWriter(archive).add(read_table(spark, data_dir, "click_records"), 0, period_no("received_at", MINUTE))
-    before = checkpointed(hour_inventory(archive).selectExpr("hour_start", "files AS files_before"))
-    compact_archive(archive)
+    before = compact_archive(archive).selectExpr("hour_start", "is_over AS compacted", "files AS files_before")
     hours = archive.read().groupBy(period_start("received_at", HOUR).alias("hour_start"))
     value_bytes = F.coalesce(F.sum(byte_length("record_value")), F.lit(0)).alias("value_bytes")
     hours = hours.agg(F.count("*").alias("records"), value_bytes).join(before, "hour_start")
-    compacted = (F.col("hour_start") < before.select(F.max("hour_start")).scalar()).alias("compacted")
     files = "files_before", F.col("files").alias("files_after"), "stored_bytes"
     hours = hours.join(hour_inventory(archive), "hour_start")
-    return hours.select("hour_start", compacted, "records", "value_bytes", *files)
+    return hours.select("hour_start", "compacted", "records", "value_bytes", *files)
 
 
 STDOUT_DAILY_INGEST_SQL = f"""WITH {STDOUT_LINES}

@@ -23,7 +23,7 @@ from clickmill.sources.tables import read_table
 from clickmill.sources.topics import FolderTopic, KafkaTopic
 from clickmill.streaming.job import backlog_run
 from clickmill.streaming.windows import WindowOptions, catch_up, publish_wall_clock_counts
-from tests.support import arrow_table, data_files, frame, record, rows_of, write_tables
+from tests.support import arrow_table, at, data_files, frame, record, rows_of, write_tables
 
 HOUR = 3600
 SECOND_WINDOWS = WindowOptions(Windows(count=1))
@@ -83,6 +83,18 @@ def test_all_hours_but_the_newest_become_one_file(spark, folder):
     assert found == [(-HOUR, True, 4, 8, 3, 1), (0, True, 1, 0, 1, 1), (2 * HOUR, False, 2, 4, 2, 2)]
 
 
+def test_hours_before_1970_are_compacted_and_rows_without_a_time_are_left_alone(spark, folder):
+    archive, before_1970 = archive_table(spark, folder), -at(0).timestamp() - HOUR
+    assert compact_archive(archive).isEmpty()
+    rows = [record(0, received_at=None), record(0, received=before_1970, record_value=None), record(0)]
+    for batch_no in range(2):
+        ArchiveWriter(archive).add(frame(spark, "click_records", rows).coalesce(1), batch_no)
+    before = rows_of(compact_archive(archive), "hour_start", "is_over", "files")
+    assert before == [(None, None, 2), (before_1970, True, 2), (0, False, 2)]
+    assert rows_of(hour_inventory(archive), "hour_start", "files") == [(None, 2), (before_1970, 1), (0, 2)]
+    assert archive.read().count() == 6
+
+
 @pytest.fixture
 def archive(spark, folder):
     """Three hours with two files each, and one with a single file. The second batch is handed in twice."""
@@ -93,6 +105,14 @@ def archive(spark, folder):
     return table
 
 
+def test_the_inventory_opens_no_file(archive):
+    for file in data_files(archive.path):
+        # The damage is made up for the test: a reader of the rows would fail on it.
+        file.write_bytes(b"x" * 100)
+    found = rows_of(hour_inventory(archive), "hour_start", "files", "stored_bytes")
+    assert found == [(0, 1, 100), (HOUR, 2, 200), (2 * HOUR, 2, 200), (3 * HOUR, 2, 200)]
+
+
 def test_a_compaction_that_was_stopped_midway_is_finished_and_then_left_alone(archive, monkeypatch):
     before = sorted(archive.read().collect())
     compact_hour = data_files(f"{archive.path}/received_day=2025-04-01/received_hour=0")
