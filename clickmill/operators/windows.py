saved_point_rollback: read the outputs once, not after every run

Symptom: After each run, all results so far were read and decoded again, only to learn which windows that run had closed.
Evidence: On 2.0 million records this took 9 of 36 Parquet scans and 1.8 of 24.3 million rows read.
Fix: Take that bound from each output's last watermark and read the results once, at the end. click_windows_restart shares the change and was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2342 -> 1997 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.41 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5631 -> 2939 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 27.08 -> 25.81 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2635 -> 1232 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.41 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -160,6 +160,11 @@ def window_bounds(window: Column) -> list[Column]:
     return [shifted(window[bound], -_LEAD_SECONDS).alias(f"window_{bound}") for bound in ("start", "end")]
 
 
+def real_time(clock: Column) -> Column:
+    """The instant that a reading of the clock stands for."""
+    return shifted(clock, -_LEAD_SECONDS)
+
+
 def _window(seconds: int, slide: int | None = None) -> Column:
     slide = slide or seconds
     return F.window("clock", f"{seconds} seconds", f"{slide} seconds", f"{_LEAD_SECONDS % slide} seconds")

@@ -23,7 +23,7 @@ from clickmill.sources.topics import CLICKS_TOPIC, COUNTS_TOPIC, TOTAL_TOPIC, Fo
 from clickmill.storage import work_folder
 from clickmill.streaming.job import StreamJob, backlog_run
 from clickmill.streaming.results import tail_results
-from clickmill.streaming.saved_points import open_windows, save_point, start_from
+from clickmill.streaming.saved_points import closed_until, open_windows, save_point, start_from
 from clickmill.streaming.windows import (
     PRINTED_OUTPUT,
     WindowOptions,
@@ -347,16 +347,15 @@ def _runs(
 ) -> DataFrame:
     """Run the whole job on each numbered stream in turn; return its windows with the `run_no` that closed them."""
     counts, totals = _topic(spark, folder, COUNTS_TOPIC), _topic(spark, folder, TOTAL_TOPIC)
-    end, closed_by = F.unix_micros("window_end"), []
+    closed_by = []
     for run_no, records in streams.items():
         with backlog_run(spark, folder) as job:
             minutes = start_window_job(job, records, lookup, counts, totals)
         if saved_points:
             save_point(job, f"{saved_points}/after_run_{run_no}")
-        written = _job_outputs(counts.read(), totals.read(), minutes.read())
-        for name, last_end in written.groupBy("output_name").agg(F.max(end)).collect():
-            closed_by.append(F.when((F.col("output_name") == name) & (end <= last_end), run_no))
-    return written.withColumn("run_no", F.coalesce(*closed_by, F.lit(None).cast("int")))
+        for name, until in closed_until(job).items():
+            closed_by.append(F.when((F.col("output_name") == name) & (F.col("window_end") <= until), run_no))
+    return _job_outputs(counts.read(), totals.read(), minutes.read()).withColumn("run_no", F.coalesce(*closed_by))
 
 
 def _job_outputs(counts: DataFrame, totals: DataFrame, minutes: DataFrame) -> DataFrame:

@@ -65,6 +65,11 @@ class StreamJob:
         """Whether the folder holds a checkpoint of the query `name`."""
         return exists(self.spark, checkpoint_path(self.folder, name))
 
+    def watermark(self, name: str) -> str | None:
+        """The watermark of the last micro-batch that the query `name` took in this run, if any, as ISO text."""
+        (progress,) = (query.lastProgress for query in self.queries if query.name == f"{name} in {self.folder}")
+        return progress.eventTime.get("watermark") if progress else None
+
     def start(self, name: str, writer: DataStreamWriter, every_seconds: float | None = None) -> None:
         """Start one query. `name` identifies its checkpoint, so it must stay the same across runs."""
         if self._backlog:

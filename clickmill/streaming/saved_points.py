@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import SideTable
 from clickmill.operators.lists import entries_per_url
-from clickmill.operators.windows import window_bounds
+from clickmill.operators.windows import real_time, window_bounds
 from clickmill.sinks.tables import Table
 from clickmill.sources.topics import COUNTS_TOPIC, TOTAL_TOPIC
 from clickmill.storage import copy_folder, exists, list_names
@@ -38,6 +38,11 @@ def start_from(spark: SparkSession, place: str, folder: str) -> None:
     copy_folder(spark, checkpoint_path(place), checkpoint_path(folder))
 
 
+def closed_until(job: StreamJob) -> dict[str, Column]:
+    """Per output of a job that has run, the instant up to which its windows are closed and written. Reads no rows."""
+    return {output: real_time(F.lit(job.watermark(name)).cast("timestamp")) for name, output in _OUTPUTS.items()}
+
+
 def open_windows(spark: SparkSession, folder: str, lookup: SideTable | None = None) -> DataFrame:
     """The windows that are still open in a job's folder or a saved point, with their `n` clicks so far.
 

@@ -26,7 +26,7 @@ from clickmill.streaming.windows import (
     start_window_job,
 )
 from tests.statements import assert_matches, run_statement
-from tests.support import Feed, Printed, at, data_files, record, rows_of
+from tests.support import Feed, Printed, at, data_files, record, rows_of, write_tables
 
 
 class Setup:
@@ -119,6 +119,31 @@ def test_a_named_saved_point_can_be_started_from_again_and_again(spark, folder,
         save_point(job, f"{folder}/point")
 
 
+def test_a_rollback_tells_which_run_closed_each_window_and_reads_its_results_once(spark, folder, monkeypatch):
+    start, topics_read, read = -at(0).timestamp() - 600, [], FolderTopic.read
+
+    def noted(topic):
+        topics_read.append(topic.path)
+        return read(topic)
+
+    first = [record(0, "/a", start)] * 2 + [record(1, None, start + 80)]
+    second = [record(2, time=start + 150, record_value=None)]
+    third = [record(3, "/a", start, received=start + 250), record(4, "", start + 300)]
+    write_tables(folder, click_records=first + second + third, url_lookup=[("/a",), ("/a",), ("",), (None,)])
+    monkeypatch.setattr(FolderTopic, "read", noted)
+    assert rows_of(plans.saved_point_rollback(spark, folder).drop("window_start")) == [
+        (1, "counts", "/a", start + 5, 2),
+        (1, "stdout", "/a", start + 60, 4),
+        (1, "total", None, start + 5, 2),
+        (1, "total", None, start + 10, 2),
+        (3, "counts", "/a", start + 255, 1),
+        (3, "counts", "null", start + 85, 1),
+        (3, "total", None, start + 85, 1),
+        (3, "total", None, start + 90, 1),
+    ]
+    assert len(topics_read) == len(set(topics_read)) == 4
+
+
 def test_by_default_a_live_job_stores_no_clicks_and_a_trigger_reads_only_what_is_new(spark, folder, setup):
     with StreamJob(spark, f"{folder}/job", checkpoint_seconds=0.1) as job:
         setup.start(job)
